@@ -16,6 +16,22 @@ def distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"({2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, {cap}))))"
 
 
+def bearing(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The course, clockwise from north, on which the great circle to a second position sets out."""
+    here, there, across = f"radians({lat1})", f"radians({lat2})", f"radians({lon2} - {lon1})"
+    northward = f"cos({here}) * sin({there}) - sin({here}) * cos({there}) * cos({across})"
+    return f"pmod(degrees(atan2(sin({across}) * cos({there}), {northward})), 360)"
+
+
+def destination(lat: str, lon: str, course: str, metres: str) -> tuple[str, str]:
+    """The latitude and longitude reached along the great circle that sets out on a course."""
+    here, heading, arc = f"radians({lat})", f"radians({course})", f"({metres} / {EARTH_RADIUS_M})"
+    up = f"sin({here}) * cos({arc}) + cos({here}) * sin({arc}) * cos({heading})"
+    out = f"cos({here}) * cos({arc}) - sin({here}) * sin({arc}) * cos({heading})"
+    east = f"sin({arc}) * sin({heading})"
+    return f"degrees(atan2({up}, hypot({out}, {east})))", wrapped(f"{lon} + degrees(atan2({east}, {out}))")
+
+
 def micrometres(metres: str) -> str:
     """A distance rounded to 6 decimals, as a whole number: ranks by it ignore floating-point noise."""
     return f"floor({metres} * 1e6 + 0.5D)"

@@ -17,8 +17,9 @@ NO_LATITUDE, NO_LONGITUDE = 91, 0
 HAS_POSITION = all_of(geo.on_globe(), f"lon != {NO_LONGITUDE}")
 IS_FIXED_TRANSMITTER = f"coalesce(lower(mobile_type) IN ({literals(FIXED_TRANSMITTERS)}), false)"
 
-# The report columns that the conditions of this module test.
-SCREENED_COLUMNS = ("ts", "mmsi", "lat", "lon", "sog", "name", "nav_status", "mobile_type")
+# The report columns that the row rules test, and that ``screen`` tests.
+RULE_COLUMNS = ("mmsi", "lat", "lon", "sog", "name", "nav_status", "mobile_type")
+SCREENED_COLUMNS = ("ts", *RULE_COLUMNS)
 
 
 def in_period(settings: SearchSettings = DEFAULTS) -> str:

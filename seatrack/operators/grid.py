@@ -10,6 +10,8 @@ into shards. The rows of a cell's busiest sender get shards of their own, which
 not visit: a transmitter that floods one spot is not compared with itself.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +22,7 @@ from seatrack.functions import geo
 from seatrack.functions.clock import seconds_between, shifted, time_slot, time_slots
 from seatrack.functions.sql import Sql, all_of, exprs, literal
 from seatrack.operators.rows import computed_once
+from seatrack.settings import SearchSettings
 from seatrack.sources.scratch import materialize
 
 Thinning = Callable[[DataFrame], DataFrame]
@@ -57,21 +60,19 @@ class Grid:
     merge_copies: Thinning | None = None
     shard_rows: int = 2_000
 
+    @classmethod
+    def of(cls, settings: SearchSettings, **options) -> Grid:
+        """The grid for the distance band and time tolerance of a search."""
+        return cls(settings.max_distance_m, settings.time_tolerance_s, settings.min_distance_m, **options)
+
     def pairs(self, fixes: DataFrame, involving: str | None = None) -> DataFrame:
         """Every two near fixes once, with the lower sender as side a. Reads ``fixes`` several times.
 
         ``involving`` names a boolean column; pairs in which it holds for neither fix are not looked for.
         """
-        fixes, crowded = self._prepared(fixes)
-        in_order = f"{self.sender}_a < {self.sender}_b"
-        if involving:
-            once = f"NOT {involving}_b OR {in_order}"
-            found = self._join(fixes.where(involving), fixes, crowded, once)
-        else:
-            once = f"ts_a < ts_b OR (ts_a = ts_b AND {in_order})"
-            found = self._join(fixes, fixes, crowded, once, look_back=False)
+        found = self.within_distance(self.within_box(self.meetings(fixes, involving)))
         sides = [
-            f"IF({in_order}, {column}_{side}, {column}_{other}) AS {column}_{side}"
+            f"IF({self._in_order}, {column}_{side}, {column}_{other}) AS {column}_{side}"
             for column in fixes.columns
             if column not in self.by
             for side, other in ("ab", "ba")
@@ -83,7 +84,38 @@ class Grid:
 
         Places need not have a sender; one that does is not matched with its own fixes.
         """
-        return self._join(places, *self._prepared(fixes))
+        return self.within_distance(self.within_box(self._join(places, *self._prepared(fixes))))
+
+    def visits(self, fixes: DataFrame) -> DataFrame:
+        """Each fix once per cell (``slot``, ``band``, ``sector``) that it visits to meet later fixes."""
+        return self._in_touched_cells(fixes, look_back=False).selectExpr(
+            *fixes.columns, "_slot AS slot", "_band AS band", "pmod(_sector, _around) AS sector"
+        )
+
+    def meetings(self, fixes: DataFrame, involving: str | None = None) -> DataFrame:
+        """The first stage of ``pairs``: two fixes meet at most once, the visitor being side a."""
+        fixes, crowded = self._prepared(fixes)
+        if involving:
+            return self._join(fixes.where(involving), fixes, crowded).where(f"NOT {involving}_b OR {self._in_order}")
+        visitor_is_first = f"ts_a < ts_b OR (ts_a = ts_b AND {self._in_order})"
+        return self._join(fixes, fixes, crowded, look_back=False).where(visitor_is_first)
+
+    def within_box(self, meetings: DataFrame) -> DataFrame:
+        """The second stage: tests that need no trigonometry, which Spark makes inside the join."""
+        in_box = all_of(
+            f"abs(unix_micros(ts_a) - unix_micros(ts_b)) <= {literal(self.max_s)} * 1000000L",
+            f"abs(lat_a - lat_b) <= {self._lat_reach}",
+            f"{geo.angle_between('lon_a', 'lon_b')} <= _lon_reach",
+        )
+        return meetings.where(in_box).drop("_lon_reach")
+
+    def within_distance(self, meetings: DataFrame) -> DataFrame:
+        """The last stage: the exact distance."""
+        return (
+            computed_once(meetings, distance_m=geo.distance_m("lat_a", "lon_a", "lat_b", "lon_b"))
+            .where(f"distance_m >= {literal(self.min_m)} AND distance_m <= {literal(self.max_m)}")
+            .selectExpr("*", f"abs({seconds_between('ts_a', 'ts_b')}) AS time_diff_s")
+        )
 
     def _prepared(self, fixes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The fixes to join, and the plan for splitting their crowded cells if there are any."""
@@ -114,14 +146,7 @@ class Grid:
         share = min(1.0, _SAMPLED_ROWS_PER_SHARD / self.shard_rows)
         return self._in_own_cell(fixes.sample(share, seed=0))
 
-    def _join(
-        self,
-        places: DataFrame,
-        fixes: DataFrame,
-        crowded: DataFrame | None,
-        condition: str = "true",
-        look_back: bool = True,
-    ) -> DataFrame:
+    def _join(self, places: DataFrame, fixes: DataFrame, crowded: DataFrame | None, look_back: bool = True) -> DataFrame:
         visitors, residents = self._in_touched_cells(places, look_back), self._in_own_cell(fixes)
         keys = ["_cell", *self.by]
         if crowded is not None:
@@ -132,25 +157,13 @@ class Grid:
             renamed = (f"{column} AS {column}_{suffix}" for column in columns if column not in self.by)
             return rows.selectExpr(*keys, *renamed, *extra)
 
-        in_box = all_of(
-            f"{self.sender}_a != {self.sender}_b" if self.sender in places.columns else "true",
-            condition,
-            f"abs(unix_micros(ts_a) - unix_micros(ts_b)) <= {literal(self.max_s)} * 1000000L",
-            f"abs(lat_a - lat_b) <= {self._lat_reach}",
-            f"{geo.angle_between('lon_a', 'lon_b')} <= _lon_reach",
-        )
         # Size estimates do not see the copies made of the visitors, so a broadcast is ruled out.
-        candidates = (
+        met = (
             side(visitors, places.columns, "a", "_lon_reach")
             .join(side(residents, fixes.columns, "b").hint("merge"), keys)
-            .where(in_box)
-            .drop("_cell", "_shard", "_lon_reach")
-        )
-        return (
-            computed_once(candidates, distance_m=geo.distance_m("lat_a", "lon_a", "lat_b", "lon_b"))
-            .where(f"distance_m >= {literal(self.min_m)} AND distance_m <= {literal(self.max_m)}")
-            .selectExpr("*", f"abs({seconds_between('ts_a', 'ts_b')}) AS time_diff_s")
+            .drop("_cell", "_shard")
         )
+        return met.where(f"{self.sender}_a != {self.sender}_b") if self.sender in places.columns else met
 
     def _sharded(self, visitors: DataFrame, residents: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add ``_shard``: negative for a crowded cell's busiest sender, and 0 in a quiet cell."""
@@ -185,6 +198,10 @@ class Grid:
             .selectExpr("*", f"{self._cell('_slot', '_band', '_sector', '_around')} AS _cell")
         )
 
+    @property
+    def _in_order(self) -> str:
+        return f"{self.sender}_a < {self.sender}_b"
+
     @property
     def _lat_reach(self) -> str:
         return geo.lat_reach(literal(self.max_m))

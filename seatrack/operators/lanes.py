@@ -49,7 +49,7 @@ def lane_network(
         "to_waypoint",
         *ends,
         f"{geo.distance_m(*ends)} / {geo.NAUTICAL_MILE_M} AS length_nm",
-        f"pmod(degrees(atan2({geo.east_m(*ends)}, {geo.north_m('from_lat', 'to_lat')})), 360) AS bearing_deg",
+        f"{geo.bearing(*ends)} AS bearing_deg",
         "n_passages",
         "n_vessels",
         "mean_sog",

@@ -43,13 +43,8 @@ def search_grid(
 
     Fixes ``differing_in`` one of those columns are not copies.
     """
-    return Grid(
-        max_m=settings.max_distance_m,
-        max_s=settings.time_tolerance_s,
-        min_m=settings.min_distance_m,
-        by=by,
-        merge_copies=partial(first_per, keys=(*by, *POSITION_COLUMNS, *differing_in), order=tie_break),
-    )
+    first_copies = partial(first_per, keys=(*by, *POSITION_COLUMNS, *differing_in), order=tie_break)
+    return Grid.of(settings, by=by, merge_copies=first_copies)
 
 
 def close_pairs(

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatrack.operators.cleaning import POSITION_COLUMNS, clean
+from seatrack.functions.sql import exprs
+from seatrack.jobs.closest_encounter import report_trajectories
+from seatrack.operators.cleaning import POSITION_COLUMNS, clean, drop_jumps, with_steps
 from seatrack.operators.episodes import episodes
-from seatrack.operators.filters import SCREENED_COLUMNS
-from seatrack.operators.pairs import close_pairs
+from seatrack.operators.filters import SCREENED_COLUMNS, breaks_a_rule, screen
+from seatrack.operators.pairs import as_report, close_pairs, closest_encounters
+from seatrack.operators.tracks import build_tracks
 from seatrack.settings import DEFAULTS, SearchSettings
 from seatrack.sources.reports import REPORT_COLUMNS, type_reports
 from seatrack.sources.scratch import materialize
@@ -14,7 +17,7 @@ from seatrack.sources.tables import read_table
 
 def reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The archive as typed reports, with all columns unless some are named."""
-    return type_reports(read_table(spark, data_dir, "ais_reports"), list(dict.fromkeys(columns or REPORT_COLUMNS)))
+    return type_reports(read_table(spark, data_dir, "ais_reports"), columns or REPORT_COLUMNS)
 
 
 def reports_to_screen(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -22,12 +25,50 @@ def reports_to_screen(spark: SparkSession, data_dir: str, *extra: str) -> DataFr
     return reports(spark, data_dir, "record_id", *SCREENED_COLUMNS, *extra)
 
 
+def fixes(spark: SparkSession, data_dir: str, *extra: str, settings: SearchSettings = DEFAULTS) -> DataFrame:
+    """Number, vessel, time, position and ``extra`` columns of the cleaned fixes."""
+    return clean(reports_to_screen(spark, data_dir, *extra), settings).selectExpr("record_id", *POSITION_COLUMNS, *extra)
+
+
 def stored_fixes(spark: SparkSession, data_dir: str, *extra: str, settings: SearchSettings = DEFAULTS) -> DataFrame:
-    """Number, vessel, time, position and ``extra`` columns of the cleaned fixes, as a stored table."""
-    fixes = clean(reports_to_screen(spark, data_dir, *extra), settings)
-    return materialize(fixes.selectExpr("record_id", *POSITION_COLUMNS, *extra))
+    """The ``fixes`` as a stored table."""
+    return materialize(fixes(spark, data_dir, *extra, settings=settings))
+
+
+def worldwide_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning leaves when there is no study period or area."""
+    usable = reports_to_screen(spark, data_dir).where(f"ts IS NOT NULL AND NOT {breaks_a_rule()}")
+    return drop_jumps(usable.drop("nav_status", "mobile_type"))
+
+
+def closest_with_tracks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The report of the closest encounter, and the two vessels' tracks around it."""
+    cleaned = stored_fixes(spark, data_dir, "name", "sog", "cog")
+    report = as_report(closest_encounters(cleaned))
+    return report, report_trajectories(report, cleaned)
 
 
 def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of the default search."""
     return episodes(close_pairs(stored_fixes(spark, data_dir)))
+
+
+def steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screened reports, each compared with the vessel's previous one."""
+    return with_steps(screen(reports_to_screen(spark, data_dir)))
+
+
+def tracks(spark: SparkSession, data_dir: str, *motion: str) -> DataFrame:
+    """The complete tracks, with those of ``sog`` and ``cog`` that are named."""
+    return build_tracks(reports(spark, data_dir, "record_id", *POSITION_COLUMNS, "mobile_type", *motion))
+
+
+def stored_tracks(spark: SparkSession, data_dir: str, *motion: str) -> DataFrame:
+    """The ``tracks`` without their record numbers, as a stored table."""
+    return materialize(tracks(spark, data_dir, *motion).drop("record_id"))
+
+
+def csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``file_name`` and first line (``header``) of each delivered file."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return lines.groupBy("file_name").agg(*exprs("min_by(line_text, line_no) AS header"))

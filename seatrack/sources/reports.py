@@ -21,6 +21,10 @@ _RENAMED = {"name": "ship_name", "nav_status": "navigational_status", "mobile_ty
 
 REPORT_FIELDS = (*_PARSED, *_RENAMED)
 REPORT_COLUMNS = ("record_id", "received_at", *REPORT_FIELDS)
+FIELD_SCHEMA = (
+    "ts TIMESTAMP, mmsi BIGINT, lat DOUBLE, lon DOUBLE, sog DOUBLE, cog DOUBLE,"
+    " name STRING, nav_status STRING, mobile_type STRING"
+)
 
 
 def type_reports(raw: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
@@ -29,6 +33,7 @@ def type_reports(raw: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> Dat
     ``columns`` may name any of ``REPORT_FIELDS`` and any column of ``raw`` to pass through. Parsing
     is the dearest part of a scan, so ask only for what is needed.
     """
+    columns = list(dict.fromkeys(columns))
     parsed = {column: f"parsed_{column}" for column in columns if column in _PARSED}
     rows = computed_once(raw, **{alias: _PARSED[column] for column, alias in parsed.items()})
     origin = _RENAMED | parsed

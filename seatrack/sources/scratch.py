@@ -32,14 +32,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/seatrack-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table without lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a table without lineage, in their own session or ``spark``.
 
     Unlike a cache, the table survives lost executors. Being Parquet, it lets later steps read only
     their columns and gives the planner a measured size on which to base broadcasts. It is removed
     when the enclosing ``scratch_scope`` ends, or else with the application.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     table, scope = SharedPath(spark, folder), _tables_in_scope.get()
