@@ -1,7 +1,78 @@
-"""One encounter drawn as an SVG chart."""
+"""One encounter drawn as an SVG chart: north up, to scale, centred on the closest approach."""
 
-from pyspark.sql import DataFrame
+from html import escape
+
+from pyspark.sql import DataFrame, Row
+
+from seatrack.functions import geo
+from seatrack.functions.clock import utc_text
+from seatrack.functions.sql import literal
+from seatrack.operators.rows import first_per
+from seatrack.operators.trajectories import plot_marks
+
+# The chart reaches this many pixels from its centre, and the tracks this many.
+_EDGE, _DRAWN = 400, 320
+_COLOURS = {"a": "#0072b2", "b": "#d55e00", "both": "#000000"}
+_MARK_SHAPES = {
+    "start": "m0,-7 l7,12 h-14 z",
+    "end": "m-6,-6 h12 v12 h-12 z",
+    "time": "m0,-4 l4,4 l-4,4 l-4,-4 z",
+    "closest": "m0,-10 l3,7 l7,3 l-7,3 l-3,7 l-3,-7 l-7,-3 l7,-3 z",
+}
+# Captions of marks that can fall on one spot are written at different heights.
+_CAPTION_DROP = {"start": -12, "end": 22, "time": 4, "closest": -14}
 
 
 def encounter_svg(report: DataFrame, tracks: DataFrame) -> str:
-    raise NotImplementedError
+    """The chart of a report and its trajectories, or a note that there is no encounter.
+
+    Only what is drawn is fetched: the marks, and one position per vessel and second of the window.
+    """
+    encounter = report.selectExpr("*", f"{utc_text('ts_a')} AS time").first()
+    if encounter is None:
+        return _document([_text(0, 0, "No encounter found", "middle")])
+
+    ends = (literal(encounter.lat), literal(encounter.lon), "lat", "lon")
+    away, angle = geo.distance_m(*ends), f"radians({geo.bearing(*ends)})"
+    on_chart = ("*", f"{away} * sin({angle}) AS x", f"-{away} * cos({angle}) AS y")
+    points = first_per(tracks, ["role", "ts"], ["seq"]).selectExpr(*on_chart).orderBy("seq").collect()
+    marks = plot_marks(report, tracks).selectExpr(*on_chart).collect()
+    scale = _DRAWN / max(1.0, *(abs(metres) for point in points for metres in (point.x, point.y)))
+
+    title = f"{encounter.distance_m:.2f} m and {encounter.time_diff_s} s apart, {encounter.time} UTC"
+    return _document([
+        _text(0, 24 - _EDGE, f"{title}, at {encounter.lat:.6f}, {encounter.lon:.6f}", "middle"),
+        *(_track([point for point in points if point.role == role], _COLOURS[role], scale) for role in "ab"),
+        *(_mark(mark, scale) for mark in marks),
+        f'<path d="M-{_DRAWN},{_EDGE - 24} h100" stroke="#000000"/>',
+        _text(108 - _DRAWN, _EDGE - 20, f"{100 / scale:.0f} m"),
+    ])
+
+
+def _track(points: list[Row], colour: str, scale: float) -> str:
+    corners = " ".join(f"{point.x * scale:.1f},{point.y * scale:.1f}" for point in points)
+    return f'<polyline points="{corners}" fill="none" stroke="{colour}" stroke-width="2"/>'
+
+
+def _mark(mark: Row, scale: float) -> str:
+    x, y = mark.x * scale, mark.y * scale
+    shape = f'<path d="M{x:.1f},{y:.1f} {_MARK_SHAPES[mark.mark]}" fill="{_COLOURS[mark.role]}"/>'
+    # Captions run towards the middle, where there is room for them.
+    gap, anchor = (-10, "end") if x > 0 else (10, "start")
+    return shape + _text(x + gap, y + _CAPTION_DROP[mark.mark], mark.caption, anchor)
+
+
+def _text(x: float, y: float, content: str, anchor: str = "start") -> str:
+    printable = "".join(character if character.isprintable() else " " for character in content)
+    return f'<text x="{x:.1f}" y="{y:.1f}" text-anchor="{anchor}">{escape(printable)}</text>'
+
+
+def _document(elements: list[str]) -> str:
+    corner, size = -_EDGE, 2 * _EDGE
+    return "\n".join([
+        f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="{corner} {corner} {size} {size}"'
+        ' font-family="sans-serif" font-size="12">',
+        f'<rect x="{corner}" y="{corner}" width="{size}" height="{size}" fill="#ffffff"/>',
+        *elements,
+        "</svg>\n",
+    ])

@@ -46,7 +46,7 @@ def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_report_archive(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The archive after all deliveries: each report once, with its number of copies."""
     archive = ReportArchive(spark, store_dir or new_folder(spark, "archive"))
-    for number, reports in deliveries(inputs.reports(spark, data_dir)).items():
+    for number, reports in _deliveries(inputs.reports(spark, data_dir)).items():
         archive.load(number, reports)
     return archive.reports().select("record_id", "report_date", "mmsi", "ts", "lat", "lon", "n_copies", "last_received_at")
 
@@ -54,7 +54,7 @@ def deduplicated_report_archive(spark: SparkSession, data_dir: str, store_dir: s
 def incremental_pair_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored close pairs after all deliveries, each with the delivery since which it has been there."""
     store = PairStore(spark, store_dir or new_folder(spark, "pairs"))
-    for number, reports in deliveries(inputs.reports_to_screen(spark, data_dir, "received_at")).items():
+    for number, reports in _deliveries(inputs.reports_to_screen(spark, data_dir, "received_at")).items():
         store.load(number, reports)
     return store.pairs()
 
@@ -62,12 +62,12 @@ def incremental_pair_store(spark: SparkSession, data_dir: str, store_dir: str |
 def vessel_register_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The register after all deliveries: one current record per vessel."""
     register = VesselRegister(spark, store_dir or new_folder(spark, "register"))
-    for number, messages in deliveries(read_table(spark, data_dir, "static_messages")).items():
+    for number, messages in _deliveries(read_table(spark, data_dir, "static_messages")).items():
         register.load(number, messages)
     return register.vessels()
 
 
-def deliveries(rows: DataFrame, cuts: Sequence[datetime] = DELIVERY_CUTS) -> dict[int, DataFrame]:
+def _deliveries(rows: DataFrame, cuts: Sequence[datetime] = DELIVERY_CUTS) -> dict[int, DataFrame]:
     """A table as the deliveries in which it arrived, numbered from 1."""
     not_before = ["true", *(f"received_at >= {literal(cut)}" for cut in cuts)]
     before = [*(f"received_at < {literal(cut)}" for cut in cuts), "true"]
