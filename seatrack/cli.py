@@ -146,9 +146,10 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     reading = {bool: {"action": argparse.BooleanOptionalAction}, datetime: {"type": datetime.fromisoformat}}
     group = parser.add_argument_group("search settings")
     for setting in fields(SearchSettings):
+        kind = type(setting.default)
         group.add_argument(
             "--" + setting.name.replace("_", "-"),
             default=setting.default,
             help=setting.metadata["meaning"] + " (default: %(default)s)",
-            **reading.get(setting.type, {"type": setting.type}),
+            **reading.get(kind, {"type": kind}),
         )

@@ -44,7 +44,7 @@ def _cast_if_matching(text: str, pattern: str, sql_type: str) -> str:
     # Spark's cast also accepts '1d', '1f', '0x1p3' and control characters as padding. Text that
     # plainly has none of these, which is nearly all, is spared the regular expression.
     plain = (
-        f"{text} >= '+' AND substr({text}, -1) BETWEEN '0' AND '9'"
+        f"{text} >= '+' AND {text} < ':' AND substr({text}, -1) BETWEEN '0' AND '9'"
         f" AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
     )
     return f"IF(({plain}) OR {text} RLIKE {literal(pattern)}, try_cast({text} AS {sql_type}), NULL)"

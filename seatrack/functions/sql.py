@@ -17,7 +17,8 @@ def literal(value: Sql | str | bool | int | float | date) -> str:
     if isinstance(value, Sql):
         return value
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would expand ${...} even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     if isinstance(value, datetime):
         instant = value if value.tzinfo else value.replace(tzinfo=timezone.utc)
         return f"TIMESTAMP '{instant.isoformat()}'"

@@ -29,12 +29,12 @@ def cluster_routes(voyages: DataFrame, settings: SearchSettings = DEFAULTS, n_cl
         .selectExpr(*_VOYAGE, "start_lat", f"start_lon * {scale}", "end_lat", f"end_lon * {scale}")
         .toDF(*_VOYAGE, *_AXES)
     )
-    n_points = points.count()
+    n_points, n_distinct = points.selectExpr("count(*)", f"count(DISTINCT {', '.join(_AXES)})").first()
     points = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-    if n_points < 2:
+    if n_distinct < 2:
         clustered = points.selectExpr("*", "0 AS cluster_id")
     else:
-        k_means = KMeans(k=n_clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=SEED)
+        k_means = KMeans(k=min(n_clusters, n_distinct), predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=SEED)
         clustered = k_means.fit(in_fixed_layout(points, _VOYAGE, n_points)).transform(points)
 
     centres = clustered.groupBy("cluster_id").agg(*exprs(*(f"avg({axis}) AS centre_{axis}" for axis in _AXES)))

@@ -43,6 +43,8 @@ _HEADERS = REQUIRED_HEADERS | OPTIONAL_HEADERS
 CHECK_COLUMNS = ("file_name", "status", "columns_found", "missing_required", "backfilled")
 REFUSAL = "format_string('%s: %s; missing [%s], found [%s]', file_name, status, missing_required, columns_found)"
 
+# The parser fails on a line with more fields than this, and its own limit is within reach of junk.
+_MAX_FIELDS_IN_A_LINE = 250_000
 _MAX_BROADCAST_LAYOUTS = 500_000
 _MAX_LOGGED_REFUSALS = 1_000
 
@@ -106,7 +108,8 @@ class CsvFiles:
         # With a declared column left unread, the parser picks fields by position and takes short
         # and long lines in its stride instead of treating each as malformed.
         schema = ", ".join(f"{name} STRING" for name in (*fields, "surplus"))
-        reader = self.spark.read.format("csv").schema(schema).options(header=True, escape='"')
+        reader = self.spark.read.format("csv").schema(schema)
+        reader = reader.options(header=True, escape='"', maxColumns=_MAX_FIELDS_IN_A_LINE)
         return self._load(reader).selectExpr("_metadata.file_path", *fields)
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
