@@ -1,50 +1,59 @@
-"""Reading text as times and numbers. Bad text gives null, with ANSI mode on or off."""
+"""Reading text as times and numbers. Bad text gives null, with ANSI mode on or off.
+
+Every query pays for this on every row, so usual text takes the shortest path that is still exact.
+"""
 
 import re
 from collections.abc import Sequence
 
+from seatrack.functions.clock import DAY_S, HOUR_S, MINUTE_S
 from seatrack.functions.sql import literal
 
 # The forms in which receivers write the time of a fix.
 TIMESTAMP_FORMATS = ("dd/MM/yyyy HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss")
 
+_TIME_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
 _WHOLE_NUMBER = r"^\s*+[+-]?\d++\s*+\z"
 _DECIMAL_NUMBER = r"^\s*+[+-]?(?:[\d.]++(?:[eE][+-]?\d++)?|(?i:nan|infinity|inf))\s*+\z"
 
 
 def parse_timestamp(text: str, formats: Sequence[str] = TIMESTAMP_FORMATS) -> str:
-    """A UTC time in the first of the zero-padded numeric ``formats`` that fits exactly.
+    """A UTC time in the first of ``formats`` that fits exactly and gives a real date.
 
-    A failed parse costs the JVM an exception, so a format is only tried on text that has its
-    length and its first separator. The year 0000 does not exist.
+    A format arranges the zero-padded fields yyyy, MM, dd, HH, mm and ss with any separators.
     """
-    attempts = []
-    for pattern in formats:
-        separator = re.search(r"[^A-Za-z]", pattern)
-        fits = (
-            f"substr({text}, {separator.start() + 1}, 1) = {literal(separator.group())}"
-            f" AND octet_length({text}) = {len(pattern)} AND NOT contains({text}, '0000')"
-        )
-        parsed = f"try_to_timestamp(concat({text}, 'Z'), {literal(pattern + 'X')})"
-        attempts.append(f"IF({fits}, {parsed}, NULL)")
-    return f"coalesce({', '.join(attempts)})"
+    return f"timestamp_seconds(coalesce({', '.join(_epoch_seconds(text, form) for form in formats)}))"
 
 
 def parse_long(text: str) -> str:
     """An optionally signed whole number within 64 bits, ignoring surrounding white space."""
-    return _cast_if_matching(text, _WHOLE_NUMBER, "BIGINT")
+    # Spark's cast would also take control characters for padding.
+    is_unpadded = f"{text} >= '+' AND {text} < ':' AND contains('0123456789', substr({text}, -1))"
+    return f"IF(({is_unpadded}) OR {text} RLIKE {literal(_WHOLE_NUMBER)}, try_cast({text} AS BIGINT), NULL)"
 
 
 def parse_double(text: str) -> str:
     """A decimal number, NaN or infinity, ignoring surrounding white space."""
-    return _cast_if_matching(text, _DECIMAL_NUMBER, "DOUBLE")
+    # Spark's cast would also take '1d', '1f' and '0x1p3'. With an exponent appended it takes only
+    # plain decimals, and the few other numbers are left to the regular expression.
+    plain = f"IF({text} >= '+' AND {text} < ':', try_cast(concat({text}, 'e0') AS DOUBLE), NULL)"
+    return f"coalesce({plain}, IF({text} RLIKE {literal(_DECIMAL_NUMBER)}, try_cast({text} AS DOUBLE), NULL))"
 
 
-def _cast_if_matching(text: str, pattern: str, sql_type: str) -> str:
-    # Spark's cast also accepts '1d', '1f', '0x1p3' and control characters as padding. Text that
-    # plainly has none of these, which is nearly all, is spared the regular expression.
-    plain = (
-        f"{text} >= '+' AND {text} < ':' AND substr({text}, -1) BETWEEN '0' AND '9'"
-        f" AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+def _epoch_seconds(text: str, form: str) -> str:
+    shape = re.sub("|".join(_TIME_FIELDS), lambda field: _TIME_FIELDS[field.group()], rf"^{re.escape(form)}\z")
+    year, month, day, hour, minute, second = (
+        f"substr({text}, {form.index(field) + 1}, {len(field)})" for field in _TIME_FIELDS
+    )
+    days = f"unix_date(try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE))"
+    clock = (
+        f"try_cast({field} AS INT) * {unit_s}" for field, unit_s in [(hour, HOUR_S), (minute, MINUTE_S), (second, 1)]
     )
-    return f"IF(({plain}) OR {text} RLIKE {literal(pattern)}, try_cast({text} AS {sql_type}), NULL)"
+    return f"IF({text} RLIKE {literal(shape)}, {days} * {DAY_S}L + {' + '.join(clock)}, NULL)"

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.jobs.plot import encounter_svg
 from seatrack.jobs.report_text import NO_RESULT_TEXT, REPORT_TEXT
-from seatrack.operators.cleaning import BY_RECORD, BY_VALUES, clean, vessel_timeline
+from seatrack.operators.cleaning import BY_RECORD, BY_VALUES, drop_jumps, vessel_timeline
 from seatrack.operators.pairs import as_report, closest_encounters
-from seatrack.operators.stages import STAGES, count_stages, diagnose
+from seatrack.operators.stages import STAGES, diagnose, screen_and_count, with_clean_count
 from seatrack.operators.trajectories import trajectories
 from seatrack.settings import DEFAULTS, SearchSettings
 from seatrack.sources.csv_files import FILE_PATTERN, load_folder
 from seatrack.sources.files import SharedPath
 from seatrack.sources.reports import REPORT_FIELDS, REQUIRED_RAW_COLUMNS, type_reports
-from seatrack.sources.scratch import materialize, new_folder
+from seatrack.sources.scratch import ScratchFolder, materialize
 from seatrack.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def search_csv_folder(
     """Search the CSV files of a folder and write the results, naming the files that were refused."""
     delivery = load_folder(spark, input_dir, pattern)
     (SharedPath(spark, output_dir) / REFUSED_FILE).write_text("".join(f"{line}\n" for line in delivery.refusals))
-    result = search(delivery.raw, f"{input_dir}/{pattern}", settings, BY_VALUES)
+    result = search(type_reports(delivery.raw, REPORT_FIELDS), f"{input_dir}/{pattern}", settings, BY_VALUES)
     result.write(output_dir)
     return result
 
@@ -74,26 +74,23 @@ def search_archive(
 ) -> SearchResult:
     """Search the loaded archive and write the results."""
     raw = read_table(spark, data_dir, "ais_reports", required=REQUIRED_RAW_COLUMNS)
-    result = search(raw, f"ais_reports in {data_dir}", settings)
+    result = search(type_reports(raw, ("record_id", *REPORT_FIELDS)), f"ais_reports in {data_dir}", settings)
     result.write(output_dir)
     return result
 
 
 def search(
-    raw: DataFrame, source: str, settings: SearchSettings = DEFAULTS, tie_break: Sequence[str] = BY_RECORD
+    reports: DataFrame, source: str, settings: SearchSettings = DEFAULTS, tie_break: Sequence[str] = BY_RECORD
 ) -> SearchResult:
-    """Search raw text reports; ``source`` names them in messages.
-
-    The input is read twice: once to clean it, and once, for time and position only, to count it.
-    """
-    reports = type_reports(raw, (*REPORT_FIELDS, *tie_break))
-    fixes = materialize(clean(reports, settings, vessel_timeline(tie_break=tie_break)))
+    """Search typed reports, reading them once; ``source`` names them in messages."""
+    screened, counts = screen_and_count(reports, settings)
+    fixes = materialize(drop_jumps(screened, settings, vessel_timeline(tie_break=tie_break)))
     report = as_report(closest_encounters(fixes, settings, tie_break=tie_break))
     written = report.selectExpr(REPORT_TEXT).first()
     found = written is not None
 
-    counts = count_stages(type_reports(raw, ("ts", "lat", "lon")), fixes, settings)
-    summary = diagnose(counts, str(found), source, settings).selectExpr("*", f"{NO_RESULT_TEXT} AS text").first()
+    diagnosis = diagnose(with_clean_count(counts, fixes), str(found), source, settings)
+    summary = diagnosis.selectExpr("*", f"{NO_RESULT_TEXT} AS text").first()
     stage_counts = {stage: summary[column] for column, stage, _ in STAGES}
     for stage, count in stage_counts.items():
         log.info("%s: %d rows", stage, count)
@@ -112,7 +109,7 @@ def report_trajectories(
 def write_trajectories(tracks: DataFrame, output_dir: str) -> None:
     """Write one encounter's tracks as a single CSV file, ordered by vessel and time."""
     spark = tracks.sparkSession
-    parts = SharedPath(spark, new_folder(spark, "scratch"))
+    parts = ScratchFolder(spark)
     tracks.selectExpr(*TRAJECTORY_COLUMNS).coalesce(1).sortWithinPartitions("role", "seq").write.options(
         timeZone="UTC",
         timestampFormat="yyyy-MM-dd HH:mm:ss",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from seatrack.functions.clock import DAY_S, time_slot, time_slots
 from seatrack.functions.sql import exprs, literal
 from seatrack.jobs.report_text import NO_RESULT_TEXT, REPORT_TEXT
-from seatrack.operators.cleaning import POSITION_COLUMNS, drop_jumps, vessel_timeline
+from seatrack.operators.cleaning import NUMBERED_POSITION, drop_jumps, vessel_timeline
 from seatrack.operators.filters import breaks_a_rule, in_period, in_study, latitude_span
 from seatrack.operators.pairs import as_report, closest_first, search_grid, very_close_pairs
 from seatrack.operators.rows import first_per, stacked
@@ -45,7 +45,7 @@ def search_runs(reports: DataFrame, saved: DataFrame, source: str) -> DataFrame:
     in_area = _in_area(reports, cleanings)
     fixes = materialize(
         drop_jumps(in_area.where(f"NOT {breaks_a_rule(FROM_COLUMNS)}"), FROM_COLUMNS, vessel_timeline(["cleaning_id"]))
-        .selectExpr("cleaning_id", "record_id", *POSITION_COLUMNS, "name", "sog")
+        .selectExpr("cleaning_id", *NUMBERED_POSITION, "name", "sog")
     )
 
     stages = {"n_period": _in_period(reports, cleanings), "n_area": in_area, "n_clean": fixes}

@@ -20,7 +20,7 @@ _PRIOR_VESSELS = 4
 
 
 def score_movements(tracks: DataFrame, cell_deg: float = 0.05, min_score: float = 3.0) -> DataFrame:
-    """Every fix with its ``speed_score``, ``course_score``, their sum ``score`` and, from ``min_score`` up, a ``reason``.
+    """Add ``speed_score``, ``course_score``, their sum ``score`` and, from ``min_score`` up, a ``reason``.
 
     Each map cell has a histogram of speeds and one of courses, in which every vessel has one vote
     however often it reports. A fix is judged by the votes of the *other* vessels, so no behaviour

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from seatrack.functions import geo
 from seatrack.functions.clock import HOUR_S, seconds_between, shifted, time_slot, time_slots
-from seatrack.functions.sql import literal, over
-from seatrack.operators.timeline import SO_FAR
+from seatrack.functions.sql import SO_FAR, literal, over
 from seatrack.operators.tracks import continues_voyage
 from seatrack.settings import DEFAULTS
 from seatrack.sources.scratch import materialize
@@ -47,7 +46,9 @@ def forecast_positions(tracks: DataFrame, train_before: datetime) -> DataFrame:
     return (
         examples.where(f"ts >= {cut}")
         .selectExpr("*", f"{bearing} AS bearing", f"hypot({along}, {across}) AS way_m")
-        .selectExpr("mmsi", "ts", "target_ts", "actual_lat", "actual_lon", f"{lat} AS predicted_lat", f"{lon} AS predicted_lon")
+        .selectExpr(
+            "mmsi", "ts", "target_ts", "actual_lat", "actual_lon", f"{lat} AS predicted_lat", f"{lon} AS predicted_lon"
+        )
         .selectExpr("*", f"{geo.distance_m('predicted_lat', 'predicted_lon', 'actual_lat', 'actual_lon')} AS error_m")
     )
 
@@ -69,7 +70,9 @@ def _moves(tracks: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"lag({column}) {over(*in_slice)} AS prev_{column}" for column in ("ts", "lat", "lon")))
         .selectExpr("*", f"sum({starts_voyage}) {over(*in_slice, SO_FAR)} AS voyage")
         .selectExpr("*", "struct(voyage, ts, lat, lon, sog, cog) AS fix")
-        .selectExpr("*", f"first(fix) {over(*in_slice, ahead)} AS target", f"first(fix) {over(*in_slice, behind)} AS past")
+        .selectExpr(
+            "*", f"first(fix) {over(*in_slice, ahead)} AS target", f"first(fix) {over(*in_slice, behind)} AS past"
+        )
         .where(f"slice = {time_slot('ts', slice_s)} AND target.voyage = voyage")
         .where(f"sog >= {literal(DEFAULTS.min_sog_kn)} AND cog IS NOT NULL")
         .selectExpr("mmsi", "ts", "lat", "lon", "sog", "cog", "target", "IF(past.voyage = voyage, past, NULL) AS past")

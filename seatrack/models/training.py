@@ -20,7 +20,8 @@ _MAX_CLASSES = 100
 
 def split_of(key: str, label: str) -> str:
     """'unlabelled' without a label, 'test' for every fifth key, else 'train'."""
-    return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {key} % {_HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    is_held_out = f"{key} % {_HOLD_OUT_EVERY} = 0"
+    return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {is_held_out} THEN 'test' ELSE 'train' END"
 
 
 def in_fixed_layout(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:

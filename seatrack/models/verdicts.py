@@ -27,11 +27,11 @@ def predict_verdicts(notices: DataFrame, tracks: DataFrame) -> DataFrame:
     second, that bounds the rows from which a notice's features are made.
     """
     named = with_vessels(notices).where(NAMES_AN_ENCOUNTER)
+    vessels = per_vessel(named).select("notice_id", "noticed_at", "role", "mmsi")
+    second = seconds_between("noticed_at", "ts")
     features = (
-        fixes_around(per_vessel(named).select("notice_id", "noticed_at", "role", "mmsi"), tracks, "noticed_at", WINDOW_S)
-        .selectExpr(
-            "notice_id", "role = 'a' AS is_a", f"{seconds_between('noticed_at', 'ts')} AS second", "lat", "lon", "sog", "cog"
-        )
+        fixes_around(vessels, tracks, "noticed_at", WINDOW_S)
+        .selectExpr("notice_id", "role = 'a' AS is_a", f"{second} AS second", "lat", "lon", "sog", "cog")
         .groupBy("notice_id")
         .applyInArrow(_describe, "notice_id BIGINT, described ARRAY<DOUBLE>")
     )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
 from seatrack.functions.clock import seconds_between, utc_date
-from seatrack.functions.sql import exprs, literal, over
+from seatrack.functions.sql import WHOLE, exprs, literal, over
 from seatrack.operators.cleaning import VESSEL_TIMELINE
 from seatrack.operators.episodes import EPISODE_KEY
 from seatrack.operators.pairs import VESSEL_PAIR, per_vessel, search_grid
 from seatrack.operators.rows import computed_once
-from seatrack.operators.timeline import WHOLE
 from seatrack.operators.trajectories import fixes_around
 from seatrack.settings import DEFAULTS
 from seatrack.sources.scratch import materialize
@@ -107,7 +106,7 @@ def suspects(
     close = episodes.where(f"distance_m <= {literal(within_m)}").selectExpr(*EPISODE_KEY, "closest_ts", "distance_m")
     spans = {"before": "ts <= closest_ts", "after": f"{seconds_between('closest_ts', 'ts')} > {reaction_s}"}
     medians = {
-        f"sog_{span}_{role}": f"percentile_disc(0.5) WITHIN GROUP (ORDER BY IF(role = '{role}' AND {during}, sog, NULL))"
+        f"sog_{span}_{role}": _lower_median(f"IF(role = '{role}' AND {during}, sog, NULL)")
         for role in "ab"
         for span, during in spans.items()
     }
@@ -130,6 +129,10 @@ def suspects(
     )
 
 
+def _lower_median(value: str) -> str:
+    return f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})"
+
+
 def _legs(fixes: DataFrame, max_gap_s: int) -> DataFrame:
     """Per vessel and slot, the straight ``leg`` that gives its position in each second from ``since`` to ``until``.
 

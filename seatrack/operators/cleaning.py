@@ -17,6 +17,7 @@ BY_RECORD = ("record_id",)
 BY_VALUES = ("lat", "lon", "sog", "cog", "name")
 
 POSITION_COLUMNS = ("mmsi", "ts", "lat", "lon")
+NUMBERED_POSITION = ("record_id", *POSITION_COLUMNS)
 FIX_COLUMNS = ("record_id", "mmsi", "name", "ts", "lat", "lon", "sog", "cog")
 STEP_COLUMNS = ("prev_ts", "prev_lat", "prev_lon", "step_m", "gap_s", "implied_kn", "is_jump")
 
@@ -67,4 +68,4 @@ def clean(
     reports: DataFrame, settings: SearchSettings = DEFAULTS, timeline: Timeline = VESSEL_TIMELINE
 ) -> DataFrame:
     """Apply the period, the area and the row rules, and then drop the jumps among what is left."""
-    return drop_jumps(screen(reports, settings).drop("nav_status", "mobile_type"), settings, timeline)
+    return drop_jumps(screen(reports, settings), settings, timeline)

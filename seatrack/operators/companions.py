@@ -32,14 +32,16 @@ def companions(
     footprints = materialize(
         tracks.groupBy("mmsi", *exprs(f"{utc_date('ts')} AS fix_date"))
         .agg(*exprs(f"collect_set({cell}) AS cells"))
-        .where(f"size(cells) >= {min_cells}")
+        .selectExpr("*", "size(cells) AS size")
+        .where(f"size >= {min_cells}")
     )
-    lowest = [
-        f"array_min(transform(cells, cell -> xxhash64(cell, band, {number})))" for number in range(_HASHES_PER_BAND)
-    ]
+    signature = ", ".join(f"min(xxhash64(cell, band, {number}))" for number in range(_HASHES_PER_BAND))
     buckets = (
-        footprints.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("mmsi", "fix_date", "size(cells) AS size", f"xxhash64({', '.join(lowest)}) AS bucket")
+        footprints.selectExpr("mmsi", "fix_date", "size", "explode(cells) AS cell")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .groupBy("mmsi", "fix_date", "size", "band")
+        .agg(*exprs(f"xxhash64({signature}) AS bucket"))
+        .drop("band")
     )
 
     def side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
@@ -54,9 +56,9 @@ def companions(
         .distinct()
     )
     return (
-        proposed.join(side(footprints, "a", "mmsi", "cells"), ["fix_date", "mmsi_a"])
-        .join(side(footprints, "b", "mmsi", "cells"), ["fix_date", "mmsi_b"])
+        proposed.join(side(footprints, "a", "mmsi", "cells", "size"), ["fix_date", "mmsi_a"])
+        .join(side(footprints, "b", "mmsi", "cells", "size"), ["fix_date", "mmsi_b"])
         .selectExpr("*", "bigint(size(array_intersect(cells_a, cells_b))) AS n_shared")
-        .selectExpr(*proposed.columns, "n_shared", "n_shared / (size(cells_a) + size(cells_b) - n_shared) AS similarity")
+        .selectExpr(*proposed.columns, "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
         .where(f"similarity >= {threshold}")
     )

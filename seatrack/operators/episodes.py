@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions.clock import seconds_between
 from seatrack.functions.names import is_rescue_name
-from seatrack.functions.sql import exprs, over
+from seatrack.functions.sql import SO_FAR, exprs, over
 from seatrack.operators.pairs import EVENT_SLOT_S, MIDPOINT, RANKED_DISTANCE, VESSEL_PAIR
-from seatrack.operators.timeline import SO_FAR
 
 EPISODE_KEY = (*VESSEL_PAIR, "start_ts")
 

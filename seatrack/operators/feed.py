@@ -43,7 +43,11 @@ def daily_quality(reports: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS n_originals"))
     )
     return counts.join(originals, "arrival_date", "left").selectExpr(
-        "arrival_date", "n_reports", *_FAULTS, "n_identifiable - coalesce(n_originals, 0) AS n_repeats", "n_transmitters"
+        "arrival_date",
+        "n_reports",
+        *_FAULTS,
+        "n_identifiable - coalesce(n_originals, 0) AS n_repeats",
+        "n_transmitters",
     )
 
 

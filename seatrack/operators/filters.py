@@ -17,8 +17,9 @@ NO_LATITUDE, NO_LONGITUDE = 91, 0
 HAS_POSITION = all_of(geo.on_globe(), f"lon != {NO_LONGITUDE}")
 IS_FIXED_TRANSMITTER = f"coalesce(lower(mobile_type) IN ({literals(FIXED_TRANSMITTERS)}), false)"
 
-# The report columns that the row rules test, and that ``screen`` tests.
-RULE_COLUMNS = ("mmsi", "lat", "lon", "sog", "name", "nav_status", "mobile_type")
+# The report columns that only the row rules need, all that they test, and all that ``screen`` tests.
+RULE_ONLY_COLUMNS = ("nav_status", "mobile_type")
+RULE_COLUMNS = ("mmsi", "lat", "lon", "sog", "name", *RULE_ONLY_COLUMNS)
 SCREENED_COLUMNS = ("ts", *RULE_COLUMNS)
 
 
@@ -82,7 +83,7 @@ def breaks_a_rule(settings: SearchSettings = DEFAULTS) -> str:
 
 def screen(reports: DataFrame, settings: SearchSettings = DEFAULTS) -> DataFrame:
     """The reports of the study period and circle that break no row rule."""
-    return reports.where(all_of(in_study(settings), f"NOT {breaks_a_rule(settings)}"))
+    return reports.where(all_of(in_study(settings), f"NOT {breaks_a_rule(settings)}")).drop(*RULE_ONLY_COLUMNS)
 
 
 def rejections(reports: DataFrame, settings: SearchSettings = DEFAULTS) -> DataFrame:

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CONTRACTION = 200
 # PageRank steps between two stored states.
-_STEPS_PER_CHECKPOINT = 9
+_STEPS_PER_CHECKPOINT = 7
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a
     polylogarithmic number of passes however long the chains are. Both steps are an aggregation and
-    a join, so a hub's neighbours never gather in one task. Before each shuffle, tasks contract
+    a join, so no list of a hub's neighbours is ever built. Before each pass, tasks contract
     whatever is already connected among their own edges.
     """
     edges = _contracted(links.toDF("node", "parent"))
@@ -62,8 +62,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
             state = _rank_step(state, routes, damping, weight)
         state = materialize(state)
         change, smallest, total = state.selectExpr("max(change)", "min(averaged)", "sum(averaged * strength)").first()
-        # Half the tolerance is kept for scaling the scores to a sum of 1.
-        if total is None or change * damping / (1 - damping) <= smallest * tolerance / 2:
+        # Every step preserves the total, so dividing by it adds no error.
+        if total is None or change * damping / (1 - damping) <= smallest * tolerance:
             return state.selectExpr("node", "strength", f"averaged * strength / {literal(total or 1.0)} AS score")
         log.info("PageRank still changes by up to %.3g", change)
 
@@ -100,7 +100,8 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its parent's lowest parent. An edge's parent is always its smaller end."""
-    grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    # Stored, because Spark splits a skewed join only when both sides come straight from a shuffle.
+    grandparents = materialize(_lowest_parents(edges)).withColumnRenamed("node", "parent")
     return edges.join(grandparents, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 

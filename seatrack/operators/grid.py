@@ -146,7 +146,9 @@ class Grid:
         share = min(1.0, _SAMPLED_ROWS_PER_SHARD / self.shard_rows)
         return self._in_own_cell(fixes.sample(share, seed=0))
 
-    def _join(self, places: DataFrame, fixes: DataFrame, crowded: DataFrame | None, look_back: bool = True) -> DataFrame:
+    def _join(
+        self, places: DataFrame, fixes: DataFrame, crowded: DataFrame | None, look_back: bool = True
+    ) -> DataFrame:
         visitors, residents = self._in_touched_cells(places, look_back), self._in_own_cell(fixes)
         keys = ["_cell", *self.by]
         if crowded is not None:

@@ -56,11 +56,11 @@ def name_history(messages: DataFrame) -> DataFrame:
     """Each vessel's declared names as consecutive intervals; the current one has no ``valid_to``."""
     named = (
         attributable(messages)
-        .selectExpr("mmsi", "sent_at", "message_id", f"{unless_placeholder('trim(ship_name)')} AS ship_name")
+        .selectExpr("mmsi", "sent_at", "~message_id AS age", f"{unless_placeholder('trim(ship_name)')} AS ship_name")
         .where("ship_name IS NOT NULL")
     )
     changes = (
-        Timeline(("mmsi",), ("sent_at", "message_id DESC"), DAY_S)
+        Timeline(("mmsi",), ("sent_at", "age"), DAY_S)
         .with_previous(named, ("ship_name",), one_per_instant=True)
         .where("ship_name IS DISTINCT FROM prev_ship_name")
         .select("mmsi", "sent_at", "ship_name")

@@ -16,27 +16,33 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
 from seatrack.functions.arrays import distances_m
-from seatrack.functions.clock import DAY_S, time_slot
-from seatrack.functions.sql import exprs, literal, over
+from seatrack.functions.clock import DAY_S
+from seatrack.functions.sql import BEFORE, exprs, literal, over
+from seatrack.operators.cleaning import NUMBERED_POSITION
 from seatrack.operators.rows import stacked
-from seatrack.operators.timeline import BEFORE
+from seatrack.operators.timeline import Timeline
 from seatrack.operators.tracks import longest_silence_s
 from seatrack.settings import DEFAULTS, SearchSettings
 from seatrack.sources.scratch import materialize
 
-_SLICE = ["mmsi", "slice"]
+# A scan streams through its slice, and the longer the slices, the fewer corrections are passed on.
+LONG_SLICES = Timeline(("mmsi",), ("ts", "record_id"), DAY_S, max_slice_rows=50_000_000)
+
+_SLICE = ["mmsi", "_slice"]
 _FIX = ("second", "record_id", "lat", "lon")
 _FIRST_SEARCH_WIDTH = 16
 
 
-def judge_by_last_good_fix(fixes: DataFrame, settings: SearchSettings = DEFAULTS, slice_s: int = DAY_S) -> DataFrame:
+def judge_by_last_good_fix(
+    fixes: DataFrame, settings: SearchSettings = DEFAULTS, timeline: Timeline = LONG_SLICES
+) -> DataFrame:
     """Each fix's ``record_id``, ``mmsi`` and ``ts``, the ``compared_record_id`` and whether it ``is_kept``.
 
     A fix is kept if it comes after a long silence or can be reached at a believable speed, a gap
     of no time counting as one second.
     """
     limits = {"max_gap_s": longest_silence_s(settings), "max_m_per_s": settings.max_implied_kn * geo.KNOT_M_PER_S}
-    rows = fixes.selectExpr("*", f"{time_slot('ts', slice_s)} AS slice", "unix_seconds(ts) AS second")
+    rows = timeline.sliced(fixes.select(*NUMBERED_POSITION)).selectExpr("*", "unix_seconds(ts) AS second")
     scans = [_scanned(rows, limits)]
     slices = _linked(_summary(scans[0]).selectExpr("*", "0 AS scan_no", "bigint(NULL) AS started_from"), **limits)
 
@@ -68,7 +74,7 @@ def _linked(slices: DataFrame, max_gap_s: int, max_m_per_s: float) -> DataFrame:
     gap_s = "(first.second - good_before.second)"
     step_m = geo.distance_m("good_before.lat", "good_before.lon", "first.lat", "first.lon")
     fails = f"{gap_s} <= {max_gap_s} AND {step_m} > {literal(max_m_per_s)} * {gap_s}"
-    good_before = f"max(last_good) {over(['mmsi'], ['slice'], BEFORE)}"
+    good_before = f"max(last_good) {over(['mmsi'], ['_slice'], BEFORE)}"
     return materialize(
         slices.selectExpr(*_SLICE, "first", "last_good", "scan_no", "started_from", f"{good_before} AS good_before")
         .selectExpr("*", f"IF({fails}, good_before, NULL) AS start")

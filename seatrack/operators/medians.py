@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatrack.functions.sql import all_of, exprs, over
-from seatrack.operators.timeline import SO_FAR
+from seatrack.functions.sql import SO_FAR, all_of, exprs, over
 
 # The sketch errs by at most 1 / accuracy in rank, so these quantiles surely enclose the middle.
 _ACCURACY = 10_000

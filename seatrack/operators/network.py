@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from seatrack.functions.clock import HOUR_S, time_slots
-from seatrack.functions.sql import exprs, over
+from seatrack.functions.sql import BEFORE, exprs, over
 from seatrack.operators.episodes import EPISODE_KEY
 from seatrack.operators.graph import connected_components, page_rank
 from seatrack.operators.pairs import VESSEL_PAIR, per_vessel
-from seatrack.operators.timeline import BEFORE
 from seatrack.sources.scratch import materialize
 
 

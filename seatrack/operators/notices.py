@@ -30,7 +30,9 @@ def witnesses(
     places = (
         with_vessels(notices)
         .where(f"noticed_at IS NOT NULL AND {geo.on_globe('latitude', 'longitude')}")
-        .selectExpr("notice_id", "noticed_at AS ts", "latitude AS lat", "longitude AS lon", "array(mmsi_a, mmsi_b) AS named")
+        .selectExpr(
+            "notice_id", "noticed_at AS ts", "latitude AS lat", "longitude AS lon", "array(mmsi_a, mmsi_b) AS named"
+        )
     )
     return (
         Grid(within_m, within_s)

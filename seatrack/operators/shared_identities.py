@@ -6,7 +6,7 @@ from seatrack.functions import geo
 from seatrack.functions.clock import DAY_S, time_slot, utc_date
 from seatrack.functions.names import usable_name
 from seatrack.functions.sql import exprs
-from seatrack.operators.cleaning import POSITION_COLUMNS, vessel_timeline, with_steps
+from seatrack.operators.cleaning import NUMBERED_POSITION, POSITION_COLUMNS, vessel_timeline, with_steps
 from seatrack.operators.graph import connected_components
 from seatrack.operators.grid import Grid
 from seatrack.operators.medians import aggregate_with_median
@@ -32,7 +32,9 @@ _MIN_TRACK_POSITIONS = 3
 
 def conflicts(steps: DataFrame, min_jumps: int = MIN_DAILY_JUMPS) -> DataFrame:
     """The identities and days with at least ``min_jumps`` jumps among the rows of ``with_steps``."""
-    jumps = materialize(steps.selectExpr("mmsi", f"{utc_date('ts')} AS fix_date", "IF(is_jump, step_m, NULL) AS jump_m"))
+    jumps = materialize(
+        steps.selectExpr("mmsi", f"{utc_date('ts')} AS fix_date", "IF(is_jump, step_m, NULL) AS jump_m")
+    )
     day = ["mmsi", "fix_date"]
     suspect_days = (
         jumps.groupBy(*day)
@@ -40,7 +42,8 @@ def conflicts(steps: DataFrame, min_jumps: int = MIN_DAILY_JUMPS) -> DataFrame:
         .where(f"n_jumps >= {min_jumps}")
         .selectExpr("*", "n_jumps / n_fixes AS jump_share")
     )
-    return suspect_days.join(aggregate_with_median(jumps.where("jump_m IS NOT NULL"), day, "jump_m", "median_jump_m"), day)
+    medians = aggregate_with_median(jumps.where("jump_m IS NOT NULL"), day, "jump_m", "median_jump_m")
+    return suspect_days.join(medians, day)
 
 
 def split_tracks(
@@ -56,8 +59,9 @@ def split_tracks(
     identity (null for a stray position that fits no ship), and whether cleaning discards the report
     before (``was_jump``) and after (``is_jump``) the split.
     """
-    fix = ("record_id", *POSITION_COLUMNS)
-    steps = materialize(with_steps(screened, settings).selectExpr(*fix, "sog", "cog", "name", "is_jump AS was_jump"))
+    steps = materialize(
+        with_steps(screened, settings).selectExpr(*NUMBERED_POSITION, "sog", "cog", "name", "is_jump AS was_jump")
+    )
     identities = materialize(
         steps.where("was_jump")
         .groupBy("mmsi", *exprs(time_slot("ts", DAY_S)))
@@ -69,16 +73,23 @@ def split_tracks(
     shared = steps.join(identities, "mmsi", "left_semi")
     positions = materialize(
         first_per(shared, POSITION_COLUMNS, ["record_id"]).selectExpr(
-            *fix, "sog", f"IF({geo.is_course('cog')}, cog, NULL) AS cog", f"crc32(lower({usable_name('name')})) AS name"
+            *NUMBERED_POSITION,
+            "sog",
+            f"IF({geo.is_course('cog')}, cog, NULL) AS cog",
+            f"crc32(lower({usable_name('name')})) AS name",
         )
     )
     assigned = shared.join(_numbered_tracks(positions, settings), list(POSITION_COLUMNS), "left")
     # Strays are numbered 0 while they pass through the window, whose keys cannot be null.
     rejudged = with_steps(assigned.fillna(0, "track_no"), settings, vessel_timeline(by=["track_no"])).selectExpr(
-        *fix, "true AS is_shared", "nullif(track_no, 0) AS track_no", "was_jump", "is_jump OR track_no = 0 AS is_jump"
+        *NUMBERED_POSITION,
+        "true AS is_shared",
+        "nullif(track_no, 0) AS track_no",
+        "was_jump",
+        "is_jump OR track_no = 0 AS is_jump",
     )
     single_ships = steps.join(identities, "mmsi", "left_anti").selectExpr(
-        *fix, "false AS is_shared", "1 AS track_no", "was_jump", "was_jump AS is_jump"
+        *NUMBERED_POSITION, "false AS is_shared", "1 AS track_no", "was_jump", "was_jump AS is_jump"
     )
     return single_ships.unionByName(rejudged)
 
@@ -89,9 +100,10 @@ def _numbered_tracks(positions: DataFrame, settings: SearchSettings) -> DataFram
     for look_back_s in _LOOK_BACK_S:
         links.append(materialize(_best_origins(unexplained, positions, look_back_s, settings)))
         unexplained = unexplained.join(links[-1], "record_id", "left_anti")
-    # With an identity's day in one task, most of each chain is contracted before any further shuffle.
-    chains = connected_components(stacked(*links).repartition("mmsi", "day").select("record_id", "origin"))
-    members = materialize(positions.select("record_id", *POSITION_COLUMNS).join(chains.toDF("record_id", "chain"), "record_id"))
+    # With each task on one stretch of time, most of a chain is contracted before any further shuffle.
+    in_time_order = stacked(*links).repartitionByRange("mmsi", "ts").sortWithinPartitions("mmsi", "ts")
+    chains = connected_components(in_time_order.select("record_id", "origin")).toDF("record_id", "chain")
+    members = materialize(positions.select(*NUMBERED_POSITION).join(chains, "record_id"))
     tracks = (
         members.groupBy("mmsi", "chain")
         .agg(*exprs("min(ts) AS start_ts", "count(*) AS n_positions"))
@@ -116,5 +128,5 @@ def _best_origins(positions: DataFrame, earlier: DataFrame, look_back_s: int, se
         .where(f"miss_m <= {_POSITION_NOISE_M} + {_MANOEUVRE_SHARE} * {way_m}")
     )
     return first_per(candidates, ["record_id_a"], [f"miss_m + {_AGE_PENALTY} * time_diff_s", "record_id_b"]).selectExpr(
-        "record_id_a AS record_id", "record_id_b AS origin", "mmsi", f"{time_slot('ts_a', DAY_S)} AS day"
+        "record_id_a AS record_id", "record_id_b AS origin", "mmsi", "ts_a AS ts"
     )

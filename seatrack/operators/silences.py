@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
 from seatrack.functions.clock import seconds_between, time_slot
-from seatrack.functions.sql import exprs, literal, over
+from seatrack.functions.sql import SO_FAR, exprs, literal, over
 from seatrack.operators.rows import stacked
-from seatrack.operators.timeline import SO_FAR
 from seatrack.operators.tracks import TRACK_TIMELINE, longest_silence_s
 from seatrack.settings import DEFAULTS, SearchSettings
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions.clock import utc_text
 from seatrack.functions.sql import literal
-from seatrack.operators.filters import in_period, in_study
-from seatrack.operators.rows import stacked
+from seatrack.operators.filters import RULE_ONLY_COLUMNS, breaks_a_rule, in_period, in_study
+from seatrack.operators.rows import computed_once, stacked
 from seatrack.settings import DEFAULTS, SearchSettings
+from seatrack.sources.scratch import materialize
 
 # Each stage's count column, its name, and the outcome of a search whose data ends there.
 STAGES = (
@@ -18,18 +19,28 @@ STAGES = (
 COUNT_COLUMNS = tuple(column for column, _, _ in STAGES)
 
 
-def count_stages(reports: DataFrame, fixes: DataFrame, settings: SearchSettings = DEFAULTS) -> DataFrame:
-    """One row with ``COUNT_COLUMNS``, given the typed reports and the cleaned fixes made from them.
+def screen_and_count(reports: DataFrame, settings: SearchSettings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The screened reports, and one row with ``n_raw``, ``n_period`` and ``n_area``, from one pass over the input.
 
-    These are aggregates and not observed metrics, which would count a repeated task twice.
+    A dropped report is stored as nothing but the stage that it reached. Observed metrics would save
+    even that, but they count a task twice if it is repeated after losing an executor.
     """
-    partial_counts = stacked(
-        reports.selectExpr(
-            "count(*) AS n_raw", f"count_if({in_period(settings)}) AS n_period", f"count_if({in_study(settings)}) AS n_area"
-        ),
-        fixes.selectExpr("count(*) AS n_clean"),
+    reached = f"""CASE WHEN {in_period(settings)} IS NOT TRUE THEN 1
+                       WHEN {in_study(settings)} IS NOT TRUE THEN 2
+                       WHEN {breaks_a_rule(settings)} THEN 3
+                       ELSE 4 END"""
+    kept = (f"IF(reached = 4, {name}, NULL) AS {name}" for name in reports.columns if name not in RULE_ONLY_COLUMNS)
+    staged = materialize(computed_once(reports, reached=reached).selectExpr("reached", *kept))
+    counts = staged.selectExpr(
+        "count(*) AS n_raw", "count_if(reached > 1) AS n_period", "count_if(reached > 2) AS n_area"
     )
-    return partial_counts.selectExpr(*(f"max({column}) AS {column}" for column in COUNT_COLUMNS))
+    return staged.where("reached = 4").drop("reached"), counts
+
+
+def with_clean_count(counts: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Complete the counts of ``screen_and_count`` with the number of cleaned ``fixes``."""
+    both = stacked(counts, fixes.selectExpr("count(*) AS n_clean"))
+    return both.selectExpr(*(f"max({column}) AS {column}" for column in COUNT_COLUMNS))
 
 
 def stage_table(counts: DataFrame) -> DataFrame:

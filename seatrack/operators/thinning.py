@@ -32,7 +32,9 @@ def simplify(tracks: DataFrame, tolerance_m: float = 50.0, piece_fixes: int = 50
     )
 
 
-def _needed(voyage_no: np.ndarray, second: np.ndarray, lat: np.ndarray, lon: np.ndarray, tolerance_m: float) -> np.ndarray:
+def _needed(
+    voyage_no: np.ndarray, second: np.ndarray, lat: np.ndarray, lon: np.ndarray, tolerance_m: float
+) -> np.ndarray:
     """Start from the voyages' ends; in each pass, every stretch that errs too much gains its worst fix."""
     boundary = np.r_[True, voyage_no[1:] != voyage_no[:-1], True]
     needed = boundary[:-1] | boundary[1:]

@@ -1,35 +1,80 @@
 """Ordered work per key that stays parallel when one key holds a large share of all rows.
 
 A window partitioned by vessel alone sends every report of a factory-default identity to one task.
-A ``Timeline`` partitions by key *and* time slice, and then stitches the slices together from at
-most two rows of each. Results are exactly those of the plain window, for any slice length.
+A ``Timeline`` partitions by key *and* slice of time, and then stitches the slices together from at
+most two rows of each. Results are exactly those of the plain window, however the slices are cut.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.functions.clock import HOUR_S, time_slot
-from seatrack.functions.sql import exprs, over
-from seatrack.sources.scratch import materialize
+from seatrack.functions.sql import BEFORE, SO_FAR, exprs, over
+from seatrack.operators.rows import first_per
+from seatrack.sources.scratch import largest_source_bytes, materialize
 
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# Floods are found in a sample in which a slice of the greatest allowed size leaves this many rows.
+_SAMPLED_ROWS_PER_SLICE = 50
+# The fullest slices are broadcast. Any beyond this number stay whole, with the same result.
+_MAX_CUT_SLICES = 500_000
+# Slices are numbered this far apart, which leaves room for the parts of those that are cut.
+_MAX_PARTS = 2**20
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``: a timestamp, then tie-breaks.
+    """Rows grouped by ``keys`` and sorted by the columns ``order``: a timestamp, then tie-breaks.
 
-    Keys and the timestamp must not be null.
+    Keys and the timestamp must not be null. A slice spans ``slice_s``, unless a key floods it with
+    more than ``max_slice_rows``; pass None where the data rules that out. Looking for floods costs a
+    pass over the rows, which is saved if no source is larger than ``small_source_bytes``.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_s: int = HOUR_S
+    max_slice_rows: int | None = 2_000_000
+    small_source_bytes: int = 256 * 2**20
+
+    def sliced(self, rows: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Add ``_slice``, a number that never falls along a key's rows.
+
+        A flooded slice, be it by copies of a single report, is cut into even ranges of the order,
+        after ``thin`` has had the chance to reduce its rows.
+        """
+        rows = rows.selectExpr("*", f"{time_slot(self.order[0], self.slice_s)} * {_MAX_PARTS} AS _slice")
+        if self.max_slice_rows is None or largest_source_bytes(rows) <= self.small_source_bytes:
+            return rows
+
+        rows = materialize(rows)
+        share = min(1.0, _SAMPLED_ROWS_PER_SLICE / self.max_slice_rows)
+        flooded = materialize(
+            rows.sample(share, seed=0)
+            .groupBy(*self._slice_key)
+            .agg(*exprs(f"count(*) / {share * self.max_slice_rows}D AS _load"))
+            .where("_load > 1")
+            .orderBy(F.desc("_load"))
+            .limit(_MAX_CUT_SLICES)
+        )
+        (load,) = flooded.selectExpr("sum(_load)").first()
+        if load is None:
+            return rows
+
+        flood, calm = (rows.join(F.broadcast(flooded), self._slice_key, how) for how in ("left_semi", "left_anti"))
+        if thin:
+            flood = materialize(thin(flood))
+        # A row's place in a stored table is repeatable, and parts even rows that are equal throughout.
+        parts = flood.repartitionByRange(
+            min(2 * math.ceil(load), _MAX_PARTS), *self.keys, *self.order, F.monotonically_increasing_id()
+        )
+        # Stored, because the ranges come from a sample and must be the same for every reader.
+        cut = materialize(parts.withColumn("_slice", F.expr("_slice + spark_partition_id()")))
+        return calm.unionByName(cut).select(rows.columns)
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str], one_per_instant: bool = False) -> DataFrame:
         """Add ``prev_<column>`` from the row before, however long ago that was.
@@ -37,17 +82,13 @@ class Timeline:
         With ``one_per_instant``, only the first row of each key and timestamp is kept beforehand,
         at no extra shuffle.
         """
-        rows = self._sliced(rows)
-        if one_per_instant:
-            ts = self.order[0]
-            repeats = f"lag({ts}) {self._in_slice()} <=> {ts} AS _repeats"
-            rows = rows.selectExpr("*", repeats).where("NOT _repeats").drop("_repeats")
-        return self._with_neighbour(rows, {f"prev_{column}": column for column in columns}, "lag", "lead")
+        sliced = self._first_per_instant(rows) if one_per_instant else self.sliced(rows)
+        return self._with_neighbour(sliced, {f"prev_{column}": f"lag({column})" for column in columns}, "_opens")
 
     def with_next(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``next_<column>`` from the row after."""
-        wanted = {f"next_{column}": column for column in columns}
-        return self._with_neighbour(self._sliced(rows), wanted, "lead", "lag")
+        wanted = {f"next_{column}": f"lead({column})" for column in columns}
+        return self._with_neighbour(self.sliced(rows), wanted, "_closes")
 
     def with_running_sum(self, rows: DataFrame, **values: str) -> DataFrame:
         """Add, under each name, the sum of a non-null value over the rows up to this one."""
@@ -73,9 +114,8 @@ class Timeline:
         step_sums, maxima = step_sums or {}, maxima or {}
         rest = [column for column in rows.columns if column not in (*self.keys, *self.order)]
         row = f"struct({', '.join([*self.order, *rest])})"
-        single_rows = self._sliced(rows).repartition(*self.keys, "_slice").selectExpr(
-            *self.keys,
-            "_slice",
+        single_rows = self.sliced(rows).repartition(*self._slice_key).selectExpr(
+            *self._slice_key,
             f"{row} AS first",
             f"{row} AS last",
             "1L AS n_rows",
@@ -89,52 +129,52 @@ class Timeline:
         whole = self._join_pieces(regrouped.drop("_closes"), continues, step_sums, maxima)
         return whole.drop("_slice", "_opens", "_closes")
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{time_slot(self.order[0], self.slice_s)} AS _slice")
+    @property
+    def _slice_key(self) -> list[str]:
+        return [*self.keys, "_slice"]
 
-    def _in_slice(self, frame: str = "") -> str:
-        return over([*self.keys, "_slice"], self.order, frame)
-
-    def _with_neighbour(self, rows: DataFrame, wanted: Mapping[str, str], look: str, look_away: str) -> DataFrame:
-        in_slice, across_slices = self._in_slice(), over(self.keys, self.order)
-        local = rows.selectExpr(
-            "* EXCEPT (_slice)",
-            *(f"{look}({column}) {in_slice} AS {name}" for name, column in wanted.items()),
-            f"{look}(false, 1, true) {in_slice} AS _looks_out",
-            f"{look_away}(false, 1, true) {in_slice} AS _is_looked_at",
+    def _first_per_instant(self, rows: DataFrame) -> DataFrame:
+        ts = self.order[0]
+        return (
+            self.sliced(rows, thin=partial(first_per, keys=[*self.keys, ts], order=self.order))
+            .selectExpr("*", f"lag({ts}) {over(self._slice_key, self.order)} <=> {ts} AS _repeats")
+            .where("NOT _repeats")
+            .drop("_repeats")
         )
-        inner = local.where("NOT (_looks_out OR _is_looked_at)").drop("_looks_out", "_is_looked_at")
-        ends = local.where("_looks_out OR _is_looked_at").selectExpr(
-            f"* EXCEPT (_looks_out, _is_looked_at, {', '.join(wanted)})",
-            *(
-                f"IF(_looks_out, {look}({column}) {across_slices}, {name}) AS {name}"
-                for name, column in wanted.items()
-            ),
+
+    def _with_neighbour(self, sliced: DataFrame, wanted: Mapping[str, str], looks_out: str) -> DataFrame:
+        """Both branches below read the same shuffle, and only the slices' end rows are shuffled again."""
+        columns = [column for column in sliced.columns if column != "_slice"]
+        in_slice, across_slices = over(self._slice_key, self.order), over(self.keys, ["_slice", "_closes"])
+        local = sliced.selectExpr(
+            "*",
+            *(f"{neighbour} {in_slice} AS {name}" for name, neighbour in wanted.items()),
+            f"lag(false, 1, true) {in_slice} AS _opens",
+            f"lead(false, 1, true) {in_slice} AS _closes",
         )
-        return inner.unionByName(ends)
+        stitched = (f"IF({looks_out}, {value} {across_slices}, {name}) AS {name}" for name, value in wanted.items())
+        inner = local.where("NOT (_opens OR _closes)").drop("_slice", "_opens", "_closes")
+        return inner.union(local.where("_opens OR _closes").selectExpr(*columns, *stitched))
 
     def _with_running(self, rows: DataFrame, values: Mapping[str, str], aggregate: str, combined: str) -> DataFrame:
-        sliced = self._sliced(materialize(rows))
-        slice_key = [*self.keys, "_slice"]
-        earlier_slices = over(self.keys, ["_slice"], BEFORE)
+        sliced = self.sliced(materialize(rows))
+        earlier_slices, so_far = over(self.keys, ["_slice"], BEFORE), over(self._slice_key, self.order, SO_FAR)
         carried = (
-            sliced.groupBy(*slice_key)
+            sliced.groupBy(*self._slice_key)
             .agg(*exprs(*(f"{aggregate}({value}) AS {name}" for name, value in values.items())))
-            .selectExpr(*slice_key, *(f"{aggregate}({name}) {earlier_slices} AS _before_{name}" for name in values))
+            .selectExpr(*self._slice_key, *(f"{aggregate}({name}) {earlier_slices} AS _{name}" for name in values))
         )
-        running = [
-            combined.format(own=f"{aggregate}({value}) {self._in_slice(SO_FAR)}", earlier=f"_before_{name}")
-            + f" AS {name}"
+        running = (
+            combined.format(own=f"{aggregate}({value}) {so_far}", earlier=f"_{name}") + f" AS {name}"
             for name, value in values.items()
-        ]
-        return sliced.join(carried.hint("merge"), slice_key).selectExpr(*rows.columns, *running)
+        )
+        return sliced.join(carried.hint("merge"), self._slice_key).selectExpr(*rows.columns, *running)
 
     def _join_pieces(
         self, pieces: DataFrame, continues: str, step_sums: Mapping[str, str], maxima: Mapping[str, str]
     ) -> DataFrame:
         """Merge neighbouring pieces of runs within each slice; only one that ``_opens`` can join."""
-        slice_key = [*self.keys, "_slice"]
-        in_slice = over(slice_key, ["first"])
+        in_slice = over(self._slice_key, ["first"])
         return (
             pieces.selectExpr(
                 "*",
@@ -143,8 +183,8 @@ class Timeline:
                 f"lead(false, 1, true) {in_slice} AS _closes",
             )
             .selectExpr("*", f"_opens AND earlier IS NOT NULL AND coalesce({continues}, false) AS _joins")
-            .selectExpr("*", f"sum(int(NOT _joins)) {over(slice_key, ['first'], SO_FAR)} AS _run")
-            .groupBy(*slice_key, "_run")
+            .selectExpr("*", f"sum(int(NOT _joins)) {over(self._slice_key, ['first'], SO_FAR)} AS _run")
+            .groupBy(*self._slice_key, "_run")
             .agg(*exprs(
                 "min(first) AS first",
                 "max(last) AS last",

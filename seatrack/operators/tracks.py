@@ -10,8 +10,8 @@ from seatrack.operators.filters import HAS_POSITION, IS_FIXED_TRANSMITTER
 from seatrack.operators.timeline import Timeline
 from seatrack.settings import DEFAULTS, SearchSettings
 
-# A track has one fix per second, so time alone orders it.
-TRACK_TIMELINE = Timeline(("mmsi",), ("ts",))
+# A track has one fix per second, so time alone orders it and bounds its slices.
+TRACK_TIMELINE = Timeline(("mmsi",), ("ts",), max_slice_rows=None)
 
 _STEP_M = geo.distance_m("earlier.lat", "earlier.lon", "later.lat", "later.lon")
 _STEP_S = seconds_between("earlier.ts", "later.ts")
@@ -25,7 +25,9 @@ def build_tracks(reports: DataFrame, settings: SearchSettings = DEFAULTS) -> Dat
     """
     located = reports.where(all_of("ts IS NOT NULL AND mmsi IS NOT NULL", HAS_POSITION, f"NOT {IS_FIXED_TRANSMITTER}"))
     believable = {"sog": f"sog >= 0 AND sog <= {literal(settings.max_sog_kn)}", "cog": geo.is_course("cog")}
-    motion = [f"IF({test}, {column}, NULL) AS {column}" for column, test in believable.items() if column in reports.columns]
+    motion = [
+        f"IF({test}, {column}, NULL) AS {column}" for column, test in believable.items() if column in reports.columns
+    ]
     fixes = located.selectExpr("mmsi", "ts", "record_id", "lat", "lon", *motion)
     return drop_jumps(fixes, settings, one_per_second=True)
 
@@ -75,7 +77,7 @@ def voyages(tracks: DataFrame, settings: SearchSettings = DEFAULTS) -> DataFrame
         f"sailed_m / {geo.NAUTICAL_MILE_M} AS distance_nm",
         "max_sog",
     )
-    numbered = Timeline(("mmsi",), ("start_ts",), DAY_S).with_running_sum(found, _voyages="1")
+    numbered = Timeline(("mmsi",), ("start_ts",), DAY_S, max_slice_rows=None).with_running_sum(found, _voyages="1")
     return numbered.selectExpr("mmsi", "int(_voyages) AS voyage_no", "* EXCEPT (mmsi, _voyages)")
 
 

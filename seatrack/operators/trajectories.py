@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seatrack.functions.clock import MINUTE_S, minutes_label, seconds_between, shifted, time_slot, time_slots
-from seatrack.functions.sql import over
+from seatrack.functions.sql import WHOLE, over
 from seatrack.operators.cleaning import BY_RECORD
 from seatrack.operators.pairs import per_vessel
-from seatrack.operators.timeline import WHOLE
 from seatrack.settings import DEFAULTS, SearchSettings
 
 # A plotted track gets a time label at its start and about this many more.

@@ -57,8 +57,9 @@ def visits(tracks: DataFrame, zones: DataFrame, settings: SearchSettings = DEFAU
     """One row per stay of a vessel in a zone. Any fix outside ends a stay, and so does a long silence."""
     linked = TRACK_TIMELINE.with_previous(tracks.selectExpr(*POSITION_COLUMNS), ("ts",))
     inside = ZoneIndex(zones).inside(linked).drop("lat", "lon")
-    stays = f"later.prev_ts = earlier.ts AND {seconds_between('earlier.ts', 'later.ts')} <= {longest_silence_s(settings)}"
-    return Timeline(("zone_id", "mmsi"), ("ts",)).runs(inside, stays).selectExpr(
+    gap_s = seconds_between("earlier.ts", "later.ts")
+    stays = f"later.prev_ts = earlier.ts AND {gap_s} <= {longest_silence_s(settings)}"
+    return Timeline(("zone_id", "mmsi"), ("ts",), max_slice_rows=None).runs(inside, stays).selectExpr(
         "zone_id", "mmsi", "first.ts AS entry_ts", "last.ts AS exit_ts", "n_rows AS n_fixes", "first.zone_kind"
     )
 

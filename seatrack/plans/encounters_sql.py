@@ -61,7 +61,10 @@ SYNCHRONISED_CLOSEST_APPROACH_SQL = f"""
     ), distances AS (
         SELECT mmsi_a, mmsi_b, start_ts, distance_m AS reported_m, e.tick,
             CASE WHEN a.tick = b.tick THEN {metres('a.lat', 'a.lon', 'b.lat', 'b.lon')} END AS apart_m
-        FROM (SELECT *, unnest(range(epoch(start_ts)::BIGINT - 120, epoch(end_ts)::BIGINT + 121)) AS tick FROM ({EPISODES})) e
+        FROM (
+            SELECT *, unnest(range(epoch(start_ts)::BIGINT - 120, epoch(end_ts)::BIGINT + 121)) AS tick
+            FROM ({EPISODES})
+        ) e
         LEFT JOIN positions a ON a.mmsi = mmsi_a AND a.tick = e.tick
         LEFT JOIN positions b ON b.mmsi = mmsi_b AND b.tick = e.tick
     )
@@ -104,7 +107,8 @@ COLLISION_SUSPECTS_SQL = f"""
         GROUP BY 1, 2, 3, 4, 5, 6
     )
     SELECT mmsi_a, mmsi_b, start_ts, a.closest_ts, a.distance_m,
-        a.sog_before AS sog_before_a, a.sog_after AS sog_after_a, b.sog_before AS sog_before_b, b.sog_after AS sog_after_b,
+        a.sog_before AS sog_before_a, a.sog_after AS sog_after_a, b.sog_before AS sog_before_b,
+        b.sog_after AS sog_after_b,
         a.outcome AS outcome_a, b.outcome AS outcome_b
     FROM behaviour a JOIN behaviour b USING (mmsi_a, mmsi_b, start_ts)
     WHERE a.mmsi < b.mmsi AND (a.outcome != 'sailed_on' OR b.outcome != 'sailed_on')"""
@@ -130,7 +134,10 @@ CLASSIFIED_ENCOUNTERS_SQL = f"""
 ENCOUNTER_TYPE_SUMMARY_SQL = f"""
     SELECT type_pair, geometry, count(*) AS n_episodes, count(*) FILTER (distance_m <= 100) AS n_within_100m,
         list_unique(list(mmsi_a) || list(mmsi_b))::BIGINT AS n_vessels, median(distance_m) AS median_distance_m
-    FROM (SELECT *, least(type_a, type_b) || '|' || greatest(type_a, type_b) AS type_pair FROM ({CLASSIFIED_ENCOUNTERS_SQL}))
+    FROM (
+        SELECT *, least(type_a, type_b) || '|' || greatest(type_a, type_b) AS type_pair
+        FROM ({CLASSIFIED_ENCOUNTERS_SQL})
+    )
     GROUP BY CUBE (type_pair, geometry) HAVING n_episodes > 0"""
 
 ENCOUNTER_HOTSPOTS_SQL = f"""
@@ -158,10 +165,12 @@ VESSEL_ENCOUNTER_EXPOSURE_SQL = f"""
 OPEN_WATER_DAILY_CLOSEST_SQL = f"""
     WITH episodes AS MATERIALIZED ({EPISODES})
     SELECT closest_ts::DATE AS encounter_date,
-        row_number() OVER (PARTITION BY closest_ts::DATE ORDER BY round(distance_m, 6), mmsi_a, mmsi_b, start_ts)::INT AS place,
+        row_number() OVER (PARTITION BY closest_ts::DATE ORDER BY round(distance_m, 6), mmsi_a, mmsi_b, start_ts)::INT
+            AS place,
         mmsi_a, mmsi_b, closest_ts, distance_m, lat, lon
     FROM episodes
-    ANTI JOIN (FROM ({in_zones('FROM episodes')}) WHERE zone_kind IN ('harbour', 'anchorage')) USING (mmsi_a, mmsi_b, start_ts)
+    ANTI JOIN (FROM ({in_zones('FROM episodes')}) WHERE zone_kind IN ('harbour', 'anchorage'))
+    USING (mmsi_a, mmsi_b, start_ts)
     QUALIFY place <= 3"""
 
 ENCOUNTER_GROUPS_SQL = f"""
@@ -182,7 +191,8 @@ MULTI_VESSEL_SITUATIONS_SQL = f"""
     ), reached AS (
         SELECT episode, episode AS origin FROM sides UNION SELECT other, origin FROM reached JOIN links USING (episode)
     )
-    SELECT min(start_ts) AS start_ts, arg_min(mmsi_a, episode) AS first_mmsi_a, arg_min(mmsi_b, episode) AS first_mmsi_b,
+    SELECT min(start_ts) AS start_ts, arg_min(mmsi_a, episode) AS first_mmsi_a,
+        arg_min(mmsi_b, episode) AS first_mmsi_b,
         max(end_ts) AS end_ts, count(DISTINCT episode) AS n_episodes, count(DISTINCT mmsi) AS n_vessels,
         min(distance_m) AS min_distance_m
     FROM sides JOIN (SELECT episode, min(origin) AS situation FROM reached GROUP BY episode) USING (episode)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.functions.sql import exprs
 from seatrack.jobs.closest_encounter import report_trajectories
-from seatrack.operators.cleaning import POSITION_COLUMNS, clean, drop_jumps, with_steps
+from seatrack.operators.cleaning import NUMBERED_POSITION, clean, drop_jumps, with_steps
 from seatrack.operators.episodes import episodes
-from seatrack.operators.filters import SCREENED_COLUMNS, breaks_a_rule, screen
+from seatrack.operators.filters import RULE_ONLY_COLUMNS, SCREENED_COLUMNS, breaks_a_rule, screen
 from seatrack.operators.pairs import as_report, close_pairs, closest_encounters
 from seatrack.operators.tracks import build_tracks
 from seatrack.settings import DEFAULTS, SearchSettings
@@ -27,7 +27,8 @@ def reports_to_screen(spark: SparkSession, data_dir: str, *extra: str) -> DataFr
 
 def fixes(spark: SparkSession, data_dir: str, *extra: str, settings: SearchSettings = DEFAULTS) -> DataFrame:
     """Number, vessel, time, position and ``extra`` columns of the cleaned fixes."""
-    return clean(reports_to_screen(spark, data_dir, *extra), settings).selectExpr("record_id", *POSITION_COLUMNS, *extra)
+    cleaned = clean(reports_to_screen(spark, data_dir, *extra), settings)
+    return cleaned.selectExpr(*NUMBERED_POSITION, *extra)
 
 
 def stored_fixes(spark: SparkSession, data_dir: str, *extra: str, settings: SearchSettings = DEFAULTS) -> DataFrame:
@@ -38,7 +39,7 @@ def stored_fixes(spark: SparkSession, data_dir: str, *extra: str, settings: Sear
 def worldwide_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning leaves when there is no study period or area."""
     usable = reports_to_screen(spark, data_dir).where(f"ts IS NOT NULL AND NOT {breaks_a_rule()}")
-    return drop_jumps(usable.drop("nav_status", "mobile_type"))
+    return drop_jumps(usable.drop(*RULE_ONLY_COLUMNS))
 
 
 def closest_with_tracks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +61,7 @@ def steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracks(spark: SparkSession, data_dir: str, *motion: str) -> DataFrame:
     """The complete tracks, with those of ``sog`` and ``cog`` that are named."""
-    return build_tracks(reports(spark, data_dir, "record_id", *POSITION_COLUMNS, "mobile_type", *motion))
+    return build_tracks(reports(spark, data_dir, *NUMBERED_POSITION, "mobile_type", *motion))
 
 
 def stored_tracks(spark: SparkSession, data_dir: str, *motion: str) -> DataFrame:

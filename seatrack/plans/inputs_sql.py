@@ -135,7 +135,8 @@ def in_episodes(pairs: str) -> str:
         SELECT *, count(*) FILTER (pause_s > 600) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY event_ts) AS episode_no
         FROM (
             SELECT *,
-                date_diff('second', lag(event_ts) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY event_ts), event_ts) AS pause_s
+                date_diff('second', lag(event_ts) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY event_ts), event_ts)
+                    AS pause_s
             FROM ({pairs})
         )"""
 

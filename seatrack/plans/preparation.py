@@ -41,8 +41,8 @@ def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reports are left after loading, the period, the area and cleaning."""
-    counts = stages.count_stages(inputs.reports(spark, data_dir, "ts", "lat", "lon"), inputs.fixes(spark, data_dir))
-    return stages.stage_table(counts)
+    screened, counts = stages.screen_and_count(inputs.reports_to_screen(spark, data_dir))
+    return stages.stage_table(stages.with_clean_count(counts, cleaning.drop_jumps(screened)))
 
 
 def last_good_fix_filter(spark: SparkSession, data_dir: str) -> DataFrame:

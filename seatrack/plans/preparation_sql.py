@@ -16,7 +16,7 @@ from seatrack.plans.inputs_sql import (
 _UNMARKED = stripped("replace(replace(cell, chr(65279), ''), '#', '')")
 
 HEADERS = f"""
-    SELECT file_name, min(line_no) AS header_no, string_split(arg_min(line_text, line_no), ',') AS cells,
+    SELECT file_name, string_split(arg_min(line_text, line_no), ',') AS cells,
         [trim(regexp_replace(translate({_UNMARKED}, ' /-', '___'), '_+', '_', 'g'), '_') FOR cell IN cells] AS names,
         [lower(name) FOR name IN names] AS folded
     FROM csv_lines GROUP BY file_name"""

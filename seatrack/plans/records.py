@@ -48,7 +48,9 @@ def deduplicated_report_archive(spark: SparkSession, data_dir: str, store_dir: s
     archive = ReportArchive(spark, store_dir or new_folder(spark, "archive"))
     for number, reports in _deliveries(inputs.reports(spark, data_dir)).items():
         archive.load(number, reports)
-    return archive.reports().select("record_id", "report_date", "mmsi", "ts", "lat", "lon", "n_copies", "last_received_at")
+    return archive.reports().select(
+        "record_id", "report_date", "mmsi", "ts", "lat", "lon", "n_copies", "last_received_at"
+    )
 
 
 def incremental_pair_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -15,10 +15,13 @@ DAILY_FEED_QUALITY_SQL = f"""
     SELECT received_at::DATE AS arrival_date, count(*) AS n_reports, count(*) - count(ts) AS n_bad_time,
         count(*) - count(mmsi) AS n_bad_mmsi, count(*) - count(sog) AS n_no_speed,
         count(*) - count(*) FILTER ({ON_GLOBE} AND lon != 0) AS n_bad_position,
-        count(*) FILTER (received_at > ts + INTERVAL 600 SECOND) AS n_late, count(*) FILTER (received_at < ts) AS n_future,
+        count(*) FILTER (received_at > ts + INTERVAL 600 SECOND) AS n_late,
+        count(*) FILTER (received_at < ts) AS n_future,
         count(*) FILTER (copy_no > 1 AND mmsi IS NOT NULL AND ts IS NOT NULL) AS n_repeats,
         count(DISTINCT mmsi) AS n_transmitters
-    FROM (SELECT *, row_number() OVER (PARTITION BY mmsi, ts ORDER BY received_at, record_id) AS copy_no FROM ({REPORTS}))
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY mmsi, ts ORDER BY received_at, record_id) AS copy_no FROM ({REPORTS})
+    )
     GROUP BY ALL"""
 
 HEAVY_TRANSMITTERS_SQL = f"""
@@ -34,7 +37,8 @@ VESSEL_DISPLAY_NAMES_SQL = f"""
     FROM (SELECT *, {usable_name('name')} AS usable FROM ({REPORTS})) WHERE mmsi IS NOT NULL GROUP BY mmsi"""
 
 VESSEL_NAME_HISTORY_SQL = f"""
-    SELECT mmsi, row_number() OVER w::INT AS version_no, name AS ship_name, sent_at AS valid_from, lead(sent_at) OVER w AS valid_to
+    SELECT mmsi, row_number() OVER w::INT AS version_no, name AS ship_name, sent_at AS valid_from,
+        lead(sent_at) OVER w AS valid_to
     FROM (
         FROM (
             SELECT mmsi, sent_at, trim(ship_name, ' ') AS name FROM ({MESSAGES})

@@ -56,9 +56,13 @@ _RUNS = """
 _RUN_PERIODS = f"FROM ({_RUNS}) JOIN ({REPORTS}) ON ts BETWEEN start_ts AND end_ts"
 _RUN_AREAS = f"{_RUN_PERIODS} WHERE {km_from('center_lat', 'center_lon')} <= radius_nm * 1.852"
 _RUN_RULES = passes_rules(
-    too_fast="sog > max_sog_kn OR isnan(sog)", not_moving="sog < min_sog_kn", rescue=f"exclude_rescue AND {RULES['rescue']}"
+    too_fast="sog > max_sog_kn OR isnan(sog)",
+    not_moving="sog < min_sog_kn",
+    rescue=f"exclude_rescue AND {RULES['rescue']}",
+)
+_RUN_FIXES = without_jumps(
+    steps_of(f"{_RUN_AREAS} AND {_RUN_RULES}", "run_id, mmsi", limits=("max_gap_h", "max_implied_kn"))
 )
-_RUN_FIXES = without_jumps(steps_of(f"{_RUN_AREAS} AND {_RUN_RULES}", "run_id, mmsi", limits=("max_gap_h", "max_implied_kn")))
 _RUN_PAIRS = near(_RUN_FIXES, "a.min_distance_m", "a.max_distance_m", "a.time_tolerance_s", by="run_id")
 
 CLOSEST_ENCOUNTER_PER_RUN_SQL = report_of(

@@ -14,9 +14,9 @@ from seatrack.operators.grid import Grid
 from seatrack.plans import inputs
 from seatrack.settings import DEFAULTS
 from seatrack.sources import csv_files
+from seatrack.sources.scratch import materialize
 
 _GRID = Grid.of(DEFAULTS)
-_FIX = ("record_id", *cleaning.POSITION_COLUMNS)
 _PAIR = ("record_id_a", "record_id_b", *pairs.PAIR_KEY)
 
 
@@ -121,7 +121,7 @@ def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the jump test leaves of the reports that pass the row rules, with no period or area."""
-    return inputs.worldwide_fixes(spark, data_dir).selectExpr(*_FIX)
+    return inputs.worldwide_fixes(spark, data_dir).selectExpr(*cleaning.NUMBERED_POSITION)
 
 
 def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,10 +196,10 @@ def encounter_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_stage_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage counts and outcome of the default search, with the reason if it finds nothing."""
-    fixes = inputs.stored_fixes(spark, data_dir)
+    screened, counts = stages.screen_and_count(inputs.reports_to_screen(spark, data_dir))
+    fixes = materialize(cleaning.drop_jumps(screened))
     found = not pairs.closest_encounters(fixes).isEmpty()
-    counts = stages.count_stages(inputs.reports(spark, data_dir, "ts", "lat", "lon"), fixes)
-    return stages.diagnose(counts, str(found), "ais_reports")
+    return stages.diagnose(stages.with_clean_count(counts, fixes), str(found), "ais_reports")
 
 
 def trajectory_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,12 +220,12 @@ def minutes_from_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last fix of each of the two tracks."""
-    return _tracks(spark, data_dir).where("is_endpoint").selectExpr("role", "seq", *_FIX)
+    return _tracks(spark, data_dir).where("is_endpoint").selectExpr("role", "seq", *cleaning.NUMBERED_POSITION)
 
 
 def track_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evenly spaced fixes of the two tracks that get a time label."""
-    return _tracks(spark, data_dir).where("is_labelled").selectExpr("role", "seq", *_FIX)
+    return _tracks(spark, data_dir).where("is_labelled").selectExpr("role", "seq", *cleaning.NUMBERED_POSITION)
 
 
 def _passing(spark: SparkSession, data_dir: str, rule: str, *columns: str) -> DataFrame:

@@ -29,7 +29,8 @@ def _passing(rule: str, columns: str) -> str:
 
 
 NORMALIZE_HEADERS_SQL = f"""
-    SELECT file_name, generate_subscripts(cells, 1)::INT AS position, unnest(cells) AS cell, unnest(names) AS column_name
+    SELECT file_name, generate_subscripts(cells, 1)::INT AS position, unnest(cells) AS cell,
+        unnest(names) AS column_name
     FROM ({HEADERS})"""
 
 REQUIRE_COLUMNS_SQL = f"""

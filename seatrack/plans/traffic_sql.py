@@ -6,7 +6,8 @@ VESSEL_TRACKS_SQL = TRACKS
 
 VOYAGE_SEGMENTS_SQL = f"""
     SELECT mmsi, voyage_no, min(ts) AS start_ts, max(ts) AS end_ts,
-        arg_min(lat, ts) AS start_lat, arg_min(lon, ts) AS start_lon, arg_max(lat, ts) AS end_lat, arg_max(lon, ts) AS end_lon,
+        arg_min(lat, ts) AS start_lat, arg_min(lon, ts) AS start_lon, arg_max(lat, ts) AS end_lat,
+        arg_max(lon, ts) AS end_lon,
         count(*) AS n_fixes, coalesce(sum(step_m) FILTER (NOT starts), 0) / 1852 AS distance_nm, max(sog) AS max_sog
     FROM ({VOYAGE_FIXES}) GROUP BY ALL"""
 
@@ -28,7 +29,8 @@ STATIONARY_PERIODS_SQL = f"""
         count(*) AS n_fixes, arg_min(lat, ts) AS lat, arg_min(lon, ts) AS lon
     FROM (
         SELECT *,
-            count(*) FILTER (sog >= 0.5 OR gap_s > 21600 OR step_m > 500) OVER (PARTITION BY mmsi ORDER BY ts) AS period_no
+            count(*) FILTER (sog >= 0.5 OR gap_s > 21600 OR step_m > 500) OVER (PARTITION BY mmsi ORDER BY ts)
+                AS period_no
         FROM ({steps_of(f'FROM ({TRACKS}) WHERE sog IS NOT NULL')})
     )
     WHERE sog < 0.5 GROUP BY mmsi, period_no HAVING duration_s >= 600"""
@@ -37,7 +39,8 @@ MINUTE_RESAMPLED_TRACKS_SQL = f"""
     WITH steps AS MATERIALIZED ({steps_of(TRACKS)}), between_fixes AS (
         SELECT *, epoch(minute_ts - prev_ts) / gap_s AS share
         FROM (
-            SELECT *, unnest(range(date_trunc('minute', prev_ts) + INTERVAL 1 MINUTE, ts, INTERVAL 1 MINUTE)) AS minute_ts
+            SELECT *,
+                unnest(range(date_trunc('minute', prev_ts) + INTERVAL 1 MINUTE, ts, INTERVAL 1 MINUTE)) AS minute_ts
             FROM steps WHERE gap_s <= 600
         )
     )
@@ -50,19 +53,24 @@ MINUTE_RESAMPLED_TRACKS_SQL = f"""
     FROM between_fixes"""
 
 _NUMBERED_TRACKS = f"""
-    SELECT mmsi, ts, lat, lon, sum(CASE WHEN gap_s > 21600 THEN 2 ELSE 1 END) OVER (PARTITION BY mmsi ORDER BY ts) AS fix_no
+    SELECT mmsi, ts, lat, lon,
+        sum(CASE WHEN gap_s > 21600 THEN 2 ELSE 1 END) OVER (PARTITION BY mmsi ORDER BY ts) AS fix_no
     FROM ({steps_of(TRACKS)})"""
 
 ZONE_VISITS_SQL = f"""
     SELECT zone_id, mmsi, min(ts) AS entry_ts, max(ts) AS exit_ts, count(*) AS n_fixes, zone_kind
-    FROM (SELECT *, fix_no - row_number() OVER (PARTITION BY zone_id, mmsi ORDER BY ts) AS stay FROM ({in_zones(_NUMBERED_TRACKS)}))
+    FROM (
+        SELECT *, fix_no - row_number() OVER (PARTITION BY zone_id, mmsi ORDER BY ts) AS stay
+        FROM ({in_zones(_NUMBERED_TRACKS)})
+    )
     GROUP BY zone_id, mmsi, stay, zone_kind"""
 
 HARBOUR_FLOWS_SQL = f"""
     SELECT from_zone_id, to_zone_id, origin.zone_name AS from_name, goal.zone_name AS to_name,
         count(*) AS n_trips, count(DISTINCT mmsi) AS n_vessels, median(trip_s) AS median_trip_s
     FROM (
-        SELECT mmsi, lag(zone_id) OVER w AS from_zone_id, zone_id AS to_zone_id, epoch(entry_ts - lag(exit_ts) OVER w) AS trip_s
+        SELECT mmsi, lag(zone_id) OVER w AS from_zone_id, zone_id AS to_zone_id,
+            epoch(entry_ts - lag(exit_ts) OVER w) AS trip_s
         FROM ({ZONE_VISITS_SQL}) WHERE zone_kind = 'harbour' WINDOW w AS (PARTITION BY mmsi ORDER BY entry_ts, zone_id)
     )
     JOIN sea_zones origin ON origin.zone_id = from_zone_id JOIN sea_zones goal ON goal.zone_id = to_zone_id
@@ -76,7 +84,8 @@ BERTHING_AREA_DISCOVERY_SQL = f"""
         SELECT DISTINCT a.cell_no, b.cell_no AS other FROM periods a
         JOIN periods b ON abs(a.lat_cell - b.lat_cell) <= 1 AND abs(a.lon_cell - b.lon_cell) <= 1
     ), reached AS (
-        SELECT cell_no, cell_no AS origin FROM periods UNION SELECT other, origin FROM reached JOIN links USING (cell_no)
+        SELECT cell_no, cell_no AS origin FROM periods UNION SELECT other, origin FROM reached JOIN links
+        USING (cell_no)
     ), charted AS (
         SELECT cell_no FROM ({in_zones('FROM periods')}) WHERE zone_kind IN ('harbour', 'anchorage')
     )
@@ -89,7 +98,10 @@ BERTHING_AREA_DISCOVERY_SQL = f"""
 SPACE_TIME_CELLS_SQL = f"""
     WITH placed AS MATERIALIZED (SELECT mmsi, date_trunc('minute', ts) AS bucket_ts, {cell(0.01)} FROM ({FIXES}))
     SELECT here.*, count(DISTINCT mmsi) AS n_vessels_around
-    FROM (SELECT bucket_ts, lat_cell, lon_cell, count(*) AS n_fixes, count(DISTINCT mmsi) AS n_vessels FROM placed GROUP BY ALL) here
+    FROM (
+        SELECT bucket_ts, lat_cell, lon_cell, count(*) AS n_fixes, count(DISTINCT mmsi) AS n_vessels
+        FROM placed GROUP BY ALL
+    ) here
     JOIN placed ON placed.bucket_ts BETWEEN here.bucket_ts - INTERVAL 1 MINUTE AND here.bucket_ts + INTERVAL 1 MINUTE
     WHERE abs(placed.lat_cell - here.lat_cell) <= 1 AND abs(placed.lon_cell - here.lon_cell) <= 1
     GROUP BY ALL"""

@@ -5,18 +5,21 @@ another column order. Here the headers are collected into a table of layouts fir
 then read by position, in parallel splits, and each row is joined to the layout of its file.
 """
 
+import io
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.functions.names import column_name, matches_glob
 from seatrack.functions.sql import exprs, literal, literals
 from seatrack.sources.reports import REPORT_FIELDS, type_reports
-from seatrack.sources.scratch import materialize
+from seatrack.sources.scratch import largest_source_bytes, materialize
 from seatrack.sources.tables import UnusableInput
 
 log = logging.getLogger(__name__)
@@ -86,24 +89,31 @@ class CsvFiles:
     spark: SparkSession
     paths: Sequence[str]
     pattern: str = FILE_PATTERN
+    small_delivery_bytes: int = 2**30
 
     def headers(self) -> DataFrame:
-        """``file_path``, ``file_name`` and first line (``header``) of each file that is not empty."""
-        opening_lines = (
-            self._load(self.spark.read.format("text"))
-            .where("_metadata.file_block_start = 0")
-            .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS read_order")
-        )
+        """``file_path``, ``file_name`` and first line (``header``) of each file that is not empty.
+
+        Spark cannot stop reading a file after one line. For a large delivery, tasks therefore open
+        the files through Arrow, provided that it knows the file system.
+        """
+        lines = self._load(self.spark.read.format("text")).select("_metadata", "value")
+        if largest_source_bytes(lines) > self.small_delivery_bytes and _can_open(lines.first()[0].file_path):
+            listing = self._load(self.spark.read.format("binaryFile")).select("_metadata.file_path")
+            headers = listing.mapInArrow(_first_lines, "file_path STRING, header STRING")
+        else:
+            headers = (
+                lines.where("_metadata.file_block_start = 0")
+                .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS read_order")
+                .groupBy("file_path")
+                .agg(*exprs("min_by(value, read_order) AS header"))
+            )
         # file_path is a URL, in which a plus sign stands for itself.
         file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-        return (
-            opening_lines.groupBy("file_path")
-            .agg(*exprs("min_by(value, read_order) AS header"))
-            .selectExpr("*", f"{file_name} AS file_name")
-        )
+        return headers.selectExpr("*", f"{file_name} AS file_name")
 
     def fields(self, width: int) -> DataFrame:
-        """``file_path`` and the text of ``field_1`` to ``field_<width>`` for each non-blank data line."""
+        """``file_path`` and the texts ``field_1`` to ``field_<width>`` of each file's non-blank lines but the first."""
         fields = _field_names(width)
         # With a declared column left unread, the parser picks fields by position and takes short
         # and long lines in its stride instead of treating each as malformed.
@@ -164,5 +174,25 @@ def load_folder(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -
     return delivery
 
 
+def _first_line(url: str) -> str:
+    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", url))
+    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", errors="replace") as text:
+        return text.readline().removesuffix("\n")
+
+
+def _first_lines(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in listing:
+        yield files.append_column("header", pa.array(map(_first_line, files["file_path"].to_pylist()), pa.string()))
+
+
+def _can_open(url: str) -> bool:
+    try:
+        _first_line(url)
+    except (OSError, pa.ArrowException) as error:
+        log.info("Scanning the files for their headers, as Arrow cannot open %s: %s", url, error)
+        return False
+    return True
+
+
 def _field_names(width: int) -> list[str]:
     return [f"field_{position}" for position in range(1, width + 1)]

@@ -48,9 +48,3 @@ class SharedPath:
         """Give a finished file its final name, which must be free."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"Cannot publish {self} as {target}")
-
-    def remove(self) -> None:
-        self._file_system.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._file_system.deleteOnExit(self._path)

@@ -35,6 +35,9 @@ def type_reports(raw: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> Dat
     """
     columns = list(dict.fromkeys(columns))
     parsed = {column: f"parsed_{column}" for column in columns if column in _PARSED}
-    rows = computed_once(raw, **{alias: _PARSED[column] for column, alias in parsed.items()})
+    # One step per field keeps each generated method small enough for the JVM to compile.
+    rows = raw
+    for column, alias in parsed.items():
+        rows = computed_once(rows, **{alias: _PARSED[column]})
     origin = _RENAMED | parsed
-    return rows.selectExpr(*(f"{origin.get(column, column)} AS {column}" for column in columns))
+    return rows.selectExpr(*(f"{origin[column]} AS {column}" if column in origin else column for column in columns))

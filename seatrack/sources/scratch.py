@@ -12,7 +12,10 @@ from seatrack.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_tables_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("tables_in_scope", default=None)
+# Dictionaries and success markers take time to write and do not pay off in a table read a few times.
+_SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
+_folders_in_scope: ContextVar[list | None] = ContextVar("folders_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,32 +35,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/seatrack-{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder(SharedPath):
+    """A new folder for passing data. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_later(self) -> None:
+        """Remove the written folder when the enclosing ``scratch_scope`` ends, or else with the application."""
+        scope = _folders_in_scope.get()
+        if scope is None:
+            self._file_system.deleteOnExit(self._path)
+        else:
+            scope.append(self)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a table without lineage, in their own session or ``spark``.
+    """Compute ``rows`` once and return them as a scratch table without lineage, in their own session or ``spark``.
 
     Unlike a cache, the table survives lost executors. Being Parquet, it lets later steps read only
-    their columns and gives the planner a measured size on which to base broadcasts. It is removed
-    when the enclosing ``scratch_scope`` ends, or else with the application.
+    their columns and gives the planner a measured size on which to base broadcasts.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    table, scope = SharedPath(spark, folder), _tables_in_scope.get()
-    if scope is None:
-        table.remove_at_exit()
-    else:
-        scope.append(table)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark)
+    rows.write.options(**_SHORT_LIVED).parquet(str(folder))
+    folder.remove_later()
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+def largest_source_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that ``rows`` derive from; huge if Spark does not know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes in this block, so a long-lived job leaves none."""
-    tables: list[SharedPath] = []
-    outer = _tables_in_scope.set(tables)
+    """Remove the scratch tables that are made in this block, so that a long-lived job leaves none."""
+    folders: list[ScratchFolder] = []
+    outer = _folders_in_scope.set(folders)
     try:
         yield
     finally:
-        _tables_in_scope.reset(outer)
-        for table in tables:
-            table.remove()
+        _folders_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()

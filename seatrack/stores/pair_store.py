@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.functions.clock import DAY_S, shifted, utc_date
 from seatrack.functions.sql import literals
-from seatrack.operators.cleaning import POSITION_COLUMNS, drop_jumps
+from seatrack.operators.cleaning import NUMBERED_POSITION, drop_jumps
 from seatrack.operators.filters import screen
 from seatrack.operators.pairs import PAIR_KEY, close_pairs
 from seatrack.operators.tracks import longest_silence_s
@@ -52,9 +52,8 @@ class PairStore:
         tolerance_s = self._settings.time_tolerance_s
         reach_s = longest_silence_s(self._settings) + tolerance_s
         with scratch_scope(), self._store.commit(f"delivery {delivery_no}") as changes:
-            delivered = materialize(
-                screen(reports, self._settings).selectExpr("record_id", *POSITION_COLUMNS, f"{utc_date('ts')} AS fix_date")
-            )
+            screened = screen(reports, self._settings)
+            delivered = materialize(screened.selectExpr(*NUMBERED_POSITION, f"{utc_date('ts')} AS fix_date"))
             affected = f"sequence({utc_date(shifted('ts', -tolerance_s))}, {utc_date(shifted('ts', reach_s))})"
             dates = distinct_dates(delivered, f"explode({affected})")
             if dates:

@@ -2,13 +2,12 @@
 
 Overwriting a table in place loses data if the job stops halfway. Here every change is written to a
 new folder, and only a small log entry, published last, makes it count. An interrupted change is
-never seen, and a finished one is recognised by its label and not made again. Nothing is deleted.
-One process writes to a store at a time.
+never seen, and a finished one is recognised by its label and not made again. Nothing is deleted;
+``Store.unused_folders`` lists what may be. One process writes to a store at a time.
 """
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -66,20 +65,20 @@ class Changes:
 class Store:
     """The committed state of the tables in a folder, with the ``labels`` and latest ``notes`` of its commits."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, commits_per_summary: int = 100):
         self.spark = spark
         self.labels: list[str] = []
         self.notes: dict[str, int] = {}
+        self._versions: dict[str, dict[str, list[str]]] = {}
         self._folder = SharedPath(spark, folder)
         self._log = self._folder / "_commits"
-        self._versions: dict[str, dict[str, list[str]]] = defaultdict(dict)
-        for name in self._log.names():
-            if name.endswith(".json"):
-                self._take_in(json.loads((self._log / name).read_text()))
+        self._commits_per_summary = commits_per_summary
+        for entry in self._entries_since_summary():
+            self._take_in(entry)
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """A table, or only some ``dates`` of it; empty if nothing was committed yet."""
-        live = self._versions[table.name]
+        live = self._versions.get(table.name, {})
         base = f"{self._folder}/{table.name}"
         partitions = live if dates is None else table.partitions(dates)
         paths = [f"{base}/{version}/{partition}" for partition in partitions for version in live.get(partition, ())]
@@ -93,16 +92,43 @@ class Store:
         changes = Changes(self._folder)
         yield changes
         entry = {"label": label, "notes": changes.notes, "writes": changes.writes}
+        if (len(self.labels) + 1) % self._commits_per_summary == 0:
+            entry["summary"] = [self.labels, self.notes, self._versions]
         draft = self._log / f"{uuid.uuid4()}.draft"
         draft.write_text(json.dumps(entry))
         draft.publish_as(self._log / f"{len(self.labels):010d}.json")
         self._take_in(entry)
 
+    def unused_folders(self) -> list[str]:
+        """Data that was replaced or never committed. It may be deleted while nothing else uses the store."""
+        unused = []
+        for table, partitions in self._versions.items():
+            for version in (self._folder / table).names():
+                folder = self._folder / f"{table}/{version}"
+                in_use = {partition for partition, versions in partitions.items() if version in versions}
+                if not in_use:
+                    unused.append(str(folder))
+                elif _WHOLE_TABLE not in in_use:
+                    unused += [f"{folder}/{name}" for name in folder.names() if "=" in name and name not in in_use]
+        return unused
+
+    def _entries_since_summary(self) -> list[dict]:
+        """Some entries sum up all before them, so opening a long-lived store reads only the last few."""
+        entries = []
+        for name in reversed(self._log.names()):
+            if name.endswith(".json"):
+                entries.append(json.loads((self._log / name).read_text()))
+                if "summary" in entries[-1]:
+                    break
+        return entries[::-1]
+
     def _take_in(self, entry: dict) -> None:
+        if "summary" in entry:
+            self.labels, self.notes, self._versions = entry["summary"]
         self.labels.append(entry["label"])
         self.notes.update(entry["notes"])
         for write in entry["writes"]:
-            live = self._versions[write["table"]]
+            live = self._versions.setdefault(write["table"], {})
             for partition in write["superseded"]:
                 live.pop(partition, None)
             for partition in write["written"]:

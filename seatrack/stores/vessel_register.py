@@ -22,7 +22,8 @@ _FIELDS = {
 
 # A stored field remembers the message it came from, so an older message cannot overwrite it.
 _STAMPED = (
-    f"{name} STRUCT<sent_at: TIMESTAMP, message_id: BIGINT, value: {sql_type}>" for name, (sql_type, _) in _FIELDS.items()
+    f"{name} STRUCT<sent_at: TIMESTAMP, message_id: BIGINT, value: {sql_type}>"
+    for name, (sql_type, _) in _FIELDS.items()
 )
 _VESSELS = Table("vessels", f"mmsi BIGINT, {', '.join(_STAMPED)}, last_sent_at TIMESTAMP, n_messages BIGINT")
 # The messages already counted. A repeat has the time of the original, so only its month is consulted.

@@ -11,7 +11,9 @@ from seatrack.streaming.job import StoreJob
 _FILES = Table("files", ", ".join(f"{column} STRING" for column in CHECK_COLUMNS))
 
 
-def watch_folder(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, files_per_batch: int = 1_000) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, files_per_batch: int = 1_000
+) -> DataFrame:
     """A stream with the ``path`` of each matching file that appears in a folder. Files must appear complete."""
     return (
         spark.readStream.format("binaryFile")

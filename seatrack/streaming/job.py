@@ -51,7 +51,8 @@ class AppendJob(StreamJob):
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/output")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", f"{self.folder}/output")
+        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/output")
+        return writer.partitionBy(*self.partition_by)
 
 
 class StoreJob(StreamJob):

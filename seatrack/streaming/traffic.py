@@ -16,7 +16,9 @@ from seatrack.streaming.job import AppendJob
 class TrafficWindows(AppendJob):
     """Appends the traffic of each map cell in ten-minute windows that start every five minutes."""
 
-    schema = "window_start TIMESTAMP, lat_cell BIGINT, lon_cell BIGINT, n_fixes BIGINT, n_vessels BIGINT, max_sog DOUBLE"
+    schema = (
+        "window_start TIMESTAMP, lat_cell BIGINT, lon_cell BIGINT, n_fixes BIGINT, n_vessels BIGINT, max_sog DOUBLE"
+    )
     cell_deg = 0.1
 
     def transform(self, source: DataFrame) -> DataFrame:

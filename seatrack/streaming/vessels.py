@@ -51,7 +51,9 @@ class SignalLossAlerts(AppendJob):
     for the vessel to return; closing the feed would raise one for every vessel still under way.
     """
 
-    schema = "mmsi BIGINT, heard_since TIMESTAMP, last_ts TIMESTAMP, n_reports BIGINT, lat DOUBLE, lon DOUBLE, sog DOUBLE"
+    schema = (
+        "mmsi BIGINT, heard_since TIMESTAMP, last_ts TIMESTAMP, n_reports BIGINT, lat DOUBLE, lon DOUBLE, sog DOUBLE"
+    )
     silence_s = 1_800
 
     def transform(self, source: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ _JUNK = {
     "longitude": [None, "181", "0", "-0", "0.0", "inf", "14.245f", "+14.245", "1_4", "."],
     "sog": [None, "102.3", "-1", "nan", "50", "50.1", "0.5", ".49", "1e400", "fast", "3."],
     "cog": [None, "360", "360.1", "-0.1", "0", "NAN", "?"],
-    "ship_name": [None, "", " ", "Unknown", "\tNONE\xa0", "nan", "　Ægir  II ", "SeaRescuer", "x" * 1500],
+    "ship_name": [None, "", " ", "Unknown", "\tNONE\xa0", "nan", "\u3000Ægir  II ", "SeaRescuer", "x" * 1500],
     "navigational_status": [None, "MOORED", "Moored ", "At anchor", "aground", "Not under command"],
     "type_of_mobile": [None, "Base Station", "ATON", " AtoN", "SAR Airborne"],
 }
@@ -184,9 +184,13 @@ def _voyage(rng: random.Random, mmsi: int, place: tuple[float, float], start: da
         east += sog * 0.5144 * step_s * math.sin(math.radians(course))
         offsets = rng.choices([[0], [0, 0], [0, 37], [9_000], [9_000, 9_000], [9_000, 0]], [80, 8, 6, 3, 1, 2])[0]
         for offset in offsets:
-            delay_s = rng.choices([0, 2.5, 200, 600, 600.000001, -0.5, 86_400, 11 * 86_400], [40, 30, 12, 6, 2, 2, 4, 4])
+            delay_s = rng.choices(
+                [0, 2.5, 200, 600, 600.000001, -0.5, 86_400, 11 * 86_400], [40, 30, 12, 6, 2, 2, 4, 4]
+            )
             form = rng.choice(["%d/%m/%Y", "%Y-%m-%d", "%Y/%m/%d"])
-            row = report(mmsi, ts, moved(north + offset, east, place), delay_s[0], sog=str(sog), cog=f"{course % 360:.1f}")
+            row = report(
+                mmsi, ts, moved(north + offset, east, place), delay_s[0], sog=str(sog), cog=f"{course % 360:.1f}"
+            )
             row["timestamp_text"] = ts.strftime(f"{form} %H:%M:%S")
             if mmsi == 104 and rng.random() < 0.6:
                 row["ship_name"] = "Rescue 4"
@@ -200,10 +204,16 @@ def _voyage(rng: random.Random, mmsi: int, place: tuple[float, float], start: da
 def _csv_lines(rng: random.Random, reports: list[dict]) -> list[dict]:
     usual = "timestamp_text type_of_mobile mmsi latitude longitude navigational_status sog cog ship_name"
     layouts = {
-        "aisdk-2021-12-10_a.csv": ("﻿# Timestamp,Type of mobile,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Name", usual),
-        "aisdk-2021-12-10_b.csv": ("NAME,sog, longitude ,_Latitude_,mmsi,#timestamp,", "ship_name sog longitude latitude mmsi timestamp_text"),
+        "aisdk-2021-12-10_a.csv": (
+            "\ufeff# Timestamp,Type of mobile,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Name", usual
+        ),
+        "aisdk-2021-12-10_b.csv": (
+            "NAME,sog, longitude ,_Latitude_,mmsi,#timestamp,", "ship_name sog longitude latitude mmsi timestamp_text"
+        ),
         "aisdk-2021-12-.csv": ("Timestamp,MMSI,Latitude,Longitude", "timestamp_text mmsi latitude longitude"),
-        "aisdk-2021-12-11_c.csv": ("Timestamp,MMSI,Latitude,Longitude,a b,A-B", "timestamp_text mmsi latitude longitude"),
+        "aisdk-2021-12-11_c.csv": (
+            "Timestamp,MMSI,Latitude,Longitude,a b,A-B", "timestamp_text mmsi latitude longitude"
+        ),
         "aisdk-2021-12-11_d.csv": ("Timestamp;MMSI;Latitude;Longitude", "mmsi"),
         "aisdk-2021-12-11_e.csv": ("", "mmsi"),
         "AISDK-2021-12-11_f.csv": ("Timestamp,MMSI,Latitude,Longitude", "timestamp_text mmsi latitude longitude"),
@@ -264,7 +274,9 @@ def _zones(rng: random.Random) -> list[dict]:
         centre, corners = moved(north_m, east_m), []
         for corner in range(n_corners):
             angle, reach_m = 2 * math.pi * corner / n_corners, rng.uniform(150, 600)
-            corners.append(dict(zip(("lat", "lon"), moved(reach_m * math.cos(angle), reach_m * math.sin(angle), centre))))
+            corners.append(
+                dict(zip(("lat", "lon"), moved(reach_m * math.cos(angle), reach_m * math.sin(angle), centre)))
+            )
         return corners
 
     def box(south: float, west: float, north: float, east: float) -> list[dict]:
@@ -284,7 +296,12 @@ def _zones(rng: random.Random) -> list[dict]:
         ("harbour", None),
     ]
     return [
-        {"zone_id": -number, "zone_name": f"Zone {number}" if number % 2 else None, "zone_kind": kind, "corners": corners}
+        {
+            "zone_id": -number,
+            "zone_name": f"Zone {number}" if number % 2 else None,
+            "zone_kind": kind,
+            "corners": corners,
+        }
         for number, (kind, corners) in enumerate(shapes, 1)
     ]
 

@@ -39,8 +39,13 @@ def test_screening_keeps_what_lies_on_a_limit(spark, tmp_path):
 def test_the_box_holds_the_whole_circle_anywhere(spark):
     for centre in [(55.0, 14.0), (-12.0, 180.0), (89.5, 30.0), (-89.1, -179.0)]:
         settings = DEFAULTS.but(center_lat=centre[0], center_lon=centre[1])
-        ring = [moved(92_599 * north / 5, 92_599 * east / 5, centre) for north, east in [(5, 0), (-5, 0), (0, 5), (3, -4), (-4, 3)]]
-        assert frame(spark, "lat DOUBLE, lon DOUBLE", ring).where(filters.in_bounding_box(settings)).count() == len(ring)
+        ring = [
+            moved(92_599 * north / 5, 92_599 * east / 5, centre)
+            for north, east in [(5, 0), (-5, 0), (0, 5), (3, -4), (-4, 3)]
+        ]
+        assert frame(
+            spark, "lat DOUBLE, lon DOUBLE", ring
+        ).where(filters.in_bounding_box(settings)).count() == len(ring)
 
 
 def test_jump_test(spark):

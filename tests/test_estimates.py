@@ -24,7 +24,9 @@ def test_few_distinct_vessels_are_counted_exactly(spark, awkward):
 
 
 def test_many_distinct_vessels_are_estimated_closely_whatever_is_repeated(spark):
-    reports = spark.range(120_000).selectExpr("id AS mmsi", "timestamp_seconds(id) AS ts", "id % 3 + 0.5D AS lat", "1D AS lon")
+    reports = spark.range(120_000).selectExpr(
+        "id AS mmsi", "timestamp_seconds(id) AS ts", "id % 3 + 0.5D AS lat", "1D AS lon"
+    )
 
     def estimates(rows) -> dict:
         return {tuple(row[:3]): (row.n_reports, row.approx_vessels) for row in distinct_transmitters(rows).collect()}
@@ -43,7 +45,8 @@ def test_quantiles_are_within_half_a_point_of_rank(spark, sample_data):
     assert len(estimates) == 7 * len(values)
     for row in estimates:
         ordered = values[row.fix_date, row.measure]
-        below, up_to = bisect.bisect_left(ordered, row.estimate - 1e-6), bisect.bisect_right(ordered, row.estimate + 1e-6)
+        below = bisect.bisect_left(ordered, row.estimate - 1e-6)
+        up_to = bisect.bisect_right(ordered, row.estimate + 1e-6)
         assert row.n_values == len(ordered) and below < up_to
         assert 100 * below / len(ordered) - 0.5 <= row.percentile <= 100 * up_to / len(ordered) + 0.5
 
@@ -67,7 +70,11 @@ def test_pair_volume_is_within_a_tenth(spark, awkward, daily_sample):
 
 def test_pair_volume_notices_when_a_few_fixes_make_all_pairs(spark):
     fixes = spark.range(20_003).selectExpr(
-        "id AS record_id", "IF(id < 3, 1L, 2L) AS mmsi", "timestamp_seconds(id % 60) AS ts", "IF(id < 3, 55D, 55.001D) AS lat", "14D AS lon"
+        "id AS record_id",
+        "IF(id < 3, 1L, 2L) AS mmsi",
+        "timestamp_seconds(id % 60) AS ts",
+        "IF(id < 3, 55D, 55.001D) AS lat",
+        "14D AS lon",
     )
     (day,) = estimate_pair_volume(materialize(fixes), WIDE).collect()
     assert day.approx_pairs == pytest.approx(60_000, rel=0.1)

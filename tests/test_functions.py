@@ -62,7 +62,11 @@ def test_great_circle_distance(spark):
 
 
 def test_destination_undoes_bearing_and_distance(spark):
-    trips = [(*start, *moved(700, east_m, start)) for start in [(55.0, 14.0), (-3.0, 179.999), (89.999, 20.0)] for east_m in (-900, 900)]
+    trips = [
+        (*start, *moved(700, east_m, start))
+        for start in [(55.0, 14.0), (-3.0, 179.999), (89.999, 20.0)]
+        for east_m in (-900, 900)
+    ]
     ends = ("lat1", "lon1", "lat2", "lon2")
     lat, lon = geo.destination("lat1", "lon1", geo.bearing(*ends), geo.distance_m(*ends))
     for trip, reached in zip(trips, evaluate(spark, f"array({lat}, {lon})", POSITIONS, trips)):
@@ -79,9 +83,19 @@ def test_cells_and_times_go_down_also_below_zero(spark):
     check(spark, geo.grid_cell("x", 0.01), "x DOUBLE", {0.019: 1, -0.001: -1})
     before_epoch = datetime(1969, 12, 31, 23, 59, 59)
     check(spark, clock.time_bucket("x", 60), "x TIMESTAMP", {before_epoch: datetime(1969, 12, 31, 23, 59)})
-    check(spark, clock.utc_date("x"), "x TIMESTAMP", {before_epoch: date(1969, 12, 31), datetime(1970, 1, 1): date(1970, 1, 1)})
+    check(
+        spark,
+        clock.utc_date("x"),
+        "x TIMESTAMP",
+        {before_epoch: date(1969, 12, 31), datetime(1970, 1, 1): date(1970, 1, 1)},
+    )
     check(spark, clock.utc_text("x"), "x TIMESTAMP", {before_epoch: "1969-12-31 23:59:59"})
-    check(spark, clock.midpoint_time("a", "b"), "a TIMESTAMP, b TIMESTAMP", {(before_epoch, datetime(1970, 1, 1)): before_epoch})
+    check(
+        spark,
+        clock.midpoint_time("a", "b"),
+        "a TIMESTAMP, b TIMESTAMP",
+        {(before_epoch, datetime(1970, 1, 1)): before_epoch},
+    )
 
 
 def test_minute_labels_keep_the_sign_and_go_to_the_even_minute(spark):
@@ -91,22 +105,36 @@ def test_minute_labels_keep_the_sign_and_go_to_the_even_minute(spark):
 
 def test_display_names(spark):
     unusable = dict.fromkeys([None, "", " \t", "Unknown", "\xa0NaN ", "none"], "MMSI 7")
-    usable = {"\t Ægir  II　": "Ægir  II", "NONE SUCH": "NONE SUCH", "a" + " " * 50_000 + "b": "a" + " " * 50_000 + "b"}
+    usable = {
+        "\t Ægir  II\u3000": "Ægir  II", "NONE SUCH": "NONE SUCH", "a" + " " * 50_000 + "b": "a" + " " * 50_000 + "b"
+    }
     check(spark, names.display_name("x", "7"), "x STRING", unusable | usable)
 
 
 def test_column_names(spark):
-    expected = {"﻿# Timestamp": "Timestamp", "a / b-c": "a_b_c", "\t_Next port/ETA_ ": "Next_port_ETA", "#": ""}
+    expected = {"\ufeff# Timestamp": "Timestamp", "a / b-c": "a_b_c", "\t_Next port/ETA_ ": "Next_port_ETA", "#": ""}
     check(spark, names.column_name("x"), "x STRING", expected)
 
 
 def test_file_patterns(spark):
-    expected = {"a-1x.csv": True, "bb-2.csv": True, "a-0.csv": False, "a-1.csv.tmp": False, "A-1.csv": False, "a-1xcsv": False}
+    expected = {
+        "a-1x.csv": True, "bb-2.csv": True, "a-0.csv": False, "a-1.csv.tmp": False, "A-1.csv": False, "a-1xcsv": False
+    }
     check(spark, names.matches_glob("x", "{a,b?}-[!0]*.csv"), "x STRING", expected)
 
 
 def test_constants_survive_the_trip_through_sql(spark):
-    values = ["it's a \\n", "${env:HOME}", True, -3, -0.1, 1e-9, math.inf, date(2021, 12, 1), datetime(2021, 12, 1, 0, 0, 0, 5)]
+    values = [
+        "it's a \\n",
+        "${env:HOME}",
+        True,
+        -3,
+        -0.1,
+        1e-9,
+        math.inf,
+        date(2021, 12, 1),
+        datetime(2021, 12, 1, 0, 0, 0, 5),
+    ]
     row = records(spark.range(1).selectExpr(*(f"{literal(value)} AS c{i}" for i, value in enumerate(values))))[0]
     assert list(row.values()) == values
     ahead = datetime(2021, 12, 1, 2, tzinfo=timezone(timedelta(hours=2)))

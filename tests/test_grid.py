@@ -31,7 +31,9 @@ def brute_force(fixes: list[tuple], grid: Grid) -> list[tuple[int, int]]:
     return sorted(
         (a[0], b[0])
         for a, b in itertools.permutations(fixes, 2)
-        if a[1] < b[1] and abs((a[2] - b[2]).total_seconds()) <= grid.max_s and grid.min_m <= metres(*a[3:], *b[3:]) <= grid.max_m
+        if a[1] < b[1]
+        and abs((a[2] - b[2]).total_seconds()) <= grid.max_s
+        and grid.min_m <= metres(*a[3:], *b[3:]) <= grid.max_m
     )
 
 
@@ -39,7 +41,9 @@ def found(pairs) -> list[tuple[int, int]]:
     return sorted(map(tuple, pairs.select("record_id_a", "record_id_b").collect()))
 
 
-@pytest.mark.parametrize("grid", [Grid(500.0, 120, 0.5), Grid(3.0, 0), Grid(40_000.0, 7, 9_000.0), Grid(3e7, 900)], ids=str)
+@pytest.mark.parametrize(
+    "grid", [Grid(500.0, 120, 0.5), Grid(3.0, 0), Grid(40_000.0, 7, 9_000.0), Grid(3e7, 900)], ids=str
+)
 def test_pairs_are_complete_and_unique_anywhere(spark, grid):
     fixes = scatter(min(1.5 * grid.max_m, 5e6), 2 * grid.max_s + 1)
     assert found(grid.pairs(frame(spark, FIX_SCHEMA, fixes))) == brute_force(fixes, grid) != []
@@ -60,7 +64,11 @@ def test_all_forms_of_the_join_agree_with_and_without_shards(spark, shard_rows):
 def test_a_flooding_transmitter_is_not_compared_with_itself(spark):
     """Compared with each other, its 300,000 positions in one cell would take hours."""
     flood = spark.range(300_000).selectExpr(
-        "id AS record_id", "5L AS mmsi", "TIMESTAMP '2021-12-05 12:00:00Z' AS ts", "55.225D + id * 1e-10 AS lat", "14.245D AS lon"
+        "id AS record_id",
+        "5L AS mmsi",
+        "TIMESTAMP '2021-12-05 12:00:00Z' AS ts",
+        "55.225D + id * 1e-10 AS lat",
+        "14.245D AS lon",
     )
     passers = frame(spark, FIX_SCHEMA, [(-1, 1, at(10), *moved(-100)), (-2, 9, at(-10), *moved(450))])
     assert found(close_pairs(materialize(flood.union(passers)))) == [(-1, 0), (299_999, -2)]
@@ -69,14 +77,21 @@ def test_a_flooding_transmitter_is_not_compared_with_itself(spark):
 def test_copies_are_merged_before_they_are_paired(spark):
     """Paired one by one, these would give ten billion rows."""
     copies = spark.range(200_000).selectExpr(
-        "id AS record_id", "id % 2 AS mmsi", "TIMESTAMP '2021-12-05 12:00:00Z' AS ts", "55.225D + id % 2 * 1e-4 AS lat", "14.245D AS lon"
+        "id AS record_id",
+        "id % 2 AS mmsi",
+        "TIMESTAMP '2021-12-05 12:00:00Z' AS ts",
+        "55.225D + id % 2 * 1e-4 AS lat",
+        "14.245D AS lon",
     )
     assert found(close_pairs(materialize(copies))) == [(0, 1)]
 
 
 def test_limits_of_a_pair(spark):
     others = [(0, 0.0), (0, 0.4), (0, 0.6), (0, 499.0), (0, 501.0), (120, 9.0), (-120, 9.0), (121, 9.0)]
-    fixes = [(0, 0, at(59), *CENTRE), *((n, n, at(59 + gap_s), *moved(0, east_m)) for n, (gap_s, east_m) in enumerate(others, 1))]
+    fixes = [
+        (0, 0, at(59), *CENTRE),
+        *((n, n, at(59 + gap_s), *moved(0, east_m)) for n, (gap_s, east_m) in enumerate(others, 1)),
+    ]
     assert found(close_pairs(frame(spark, FIX_SCHEMA, fixes)).where("mmsi_a = 0")) == [(0, 3), (0, 4), (0, 6), (0, 7)]
 
 

@@ -1,6 +1,7 @@
 """The CSV reader and the whole jobs, with the files they leave. All damaged lines are made up for the test."""
 
 import csv
+import gzip
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -11,7 +12,7 @@ from seatrack import cli
 from seatrack.jobs.ingest import ingest_folder
 from seatrack.plans import search
 from seatrack.plans.search_sql import RUN_OUTCOMES_SQL
-from seatrack.sources.csv_files import load_folder
+from seatrack.sources.csv_files import CsvFiles, load_folder
 from seatrack.sources.tables import UnusableInput
 from tests.compare import assert_matches_sql, assert_same_rows, records
 from tests.made_up import NOON, arrow_table, at, moved
@@ -29,19 +30,22 @@ def deliver(folder: Path, files: dict[str, list[str]], line_end: str = "\n") ->
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
     folder = deliver(tmp_path / "in [new]", {
         "aisdk-2021-12-05 a+b%.csv": [
-            "﻿# Timestamp,MMSI,Latitude,Longitude,Name",
+            "\ufeff# Timestamp,MMSI,Latitude,Longitude,Name",
             '05/12/2021 12:00:00,1,55.5,14.5," ALBA, THE\\"',
             "",
             "05/12/2021 12:00:00,2",
             "x,3,,," + "," * 30_000,
             '# junk,4,,,""',
         ],
-        "aisdk-2021-12-06.csv": ["sog,longitude,extra,LATITUDE,mmsi,#timestamp", "3.5,14.5,?,55.5,5,2021-12-05 12:00:00", HEADER],
+        "aisdk-2021-12-06.csv": [
+            "sog,longitude,extra,LATITUDE,mmsi,#timestamp", "3.5,14.5,?,55.5,5,2021-12-05 12:00:00", HEADER
+        ],
         "aisdk-2021-12-07.csv": ["Timestamp,MMSI,Lat,Lon", "05/12/2021 12:00:00,6,55.5,14.5"],
         "aisdk-2021-12-08.csv": [f"{HEADER},mmsi", "05/12/2021 12:00:00,7,55.5,14.5,7"],
         "aisdk-2021-12-09.csv.tmp": [HEADER, "05/12/2021 12:00:00,8,55.5,14.5"],
     }, line_end="\r\n")
-    reports = ingest_folder(spark, folder, str(tmp_path / "out")).select("file_name", "ts", "mmsi", "lat", "sog", "name")
+    loaded = ingest_folder(spark, folder, str(tmp_path / "out"))
+    reports = loaded.select("file_name", "ts", "mmsi", "lat", "sog", "name")
     expected = [
         ("aisdk-2021-12-05 a+b%.csv", NOON, 1, 55.5, None, " ALBA, THE\\"),
         ("aisdk-2021-12-05 a+b%.csv", NOON, 2, None, None, None),
@@ -51,8 +55,17 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
         ("aisdk-2021-12-06.csv", None, None, None, None, None),
     ]
     assert_same_rows(records(reports), [dict(zip(reports.columns, row)) for row in expected])
-    assert "aisdk-2021-12-07.csv: missing_columns; missing [Latitude,Longitude], found [Timestamp,MMSI,Lat,Lon]" in caplog.text
-    assert sorted(pq.read_table(tmp_path / "out/files")["status"].to_pylist()) == ["missing_columns", "name_collision", "ok", "ok"]
+    assert "12-07.csv: missing_columns; missing [Latitude,Longitude], found [Timestamp,MMSI,Lat,Lon]" in caplog.text
+    statuses = pq.read_table(tmp_path / "out/files")["status"].to_pylist()
+    assert sorted(statuses) == ["missing_columns", "name_collision", "ok", "ok"]
+
+
+def test_headers_are_the_same_whether_files_are_scanned_or_only_opened(spark, tmp_path):
+    folder = deliver(tmp_path / "in box", {"a+b %.csv": ["\ufeffÅ,b\r", "1"], "blank.csv": ["", "1"], "empty.csv": []})
+    (tmp_path / "in box/packed.csv.gz").write_bytes(gzip.compress(b"c,d\n1,2"))
+    for small_delivery_bytes in (0, 2**30):
+        headers = CsvFiles(spark, [folder], "*", small_delivery_bytes).headers().select("file_name", "header")
+        assert dict(headers.collect()) == {"a+b %.csv": "Å,b", "blank.csv": "", "packed.csv.gz": "c,d"}
 
 
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
@@ -77,8 +90,12 @@ def test_closest_command_writes_its_files_and_a_rerun_replaces_them(spark, tmp_p
         return [(at(second + offset_s), *moved(north_m, 5 * second * heading)) for second in range(-660, 661, 60)]
 
     folder = deliver(tmp_path / "in", {
-        "one.csv": [f"{HEADER},Name,SOG", *(f'{ts},11,{lat},{lon}," A & B, ""II"" ",9.7' for ts, lat, lon in track(0, 0, 1))],
-        "two.csv": ["longitude,latitude,mmsi,timestamp", *(f"{lon},{lat},22,{ts}" for ts, lat, lon in track(20, 7, -1))],
+        "one.csv": [
+            f"{HEADER},Name,SOG", *(f'{ts},11,{lat},{lon}," A & B, ""II"" ",9.7' for ts, lat, lon in track(0, 0, 1))
+        ],
+        "two.csv": [
+            "longitude,latitude,mmsi,timestamp", *(f"{lon},{lat},22,{ts}" for ts, lat, lon in track(20, 7, -1))
+        ],
         "bad.csv": ["MMSI"],
     })
     output = tmp_path / "out"
@@ -98,7 +115,8 @@ def test_closest_command_writes_its_files_and_a_rerun_replaces_them(spark, tmp_p
     assert tracks[0]["name"] == ' A & B, "II" '
     assert (output / "stage_counts.csv").read_text().splitlines()[-1] == "4,after cleaning,46"
     assert (output / "refused_files.txt").read_text().startswith("bad.csv: missing_columns")
-    assert {'A & B, "II" (11) start', "MMSI 22 (22) end", "-10 min"} <= set(ElementTree.parse(output / "encounter.svg").getroot().itertext())
+    captions = set(ElementTree.parse(output / "encounter.svg").getroot().itertext())
+    assert {'A & B, "II" (11) start', "MMSI 22 (22) end", "-10 min"} <= captions
 
     assert cli.main([*command, "--max-distance-m", "10"]) == 2
     assert "0.5 to 10.0 m" in (output / "report.txt").read_text()

@@ -52,7 +52,8 @@ def test_forecasts_cover_the_right_moves(spark, awkward):
         forecasts.select("mmsi", "ts", "target_ts", "actual_lat", "actual_lon"),
         awkward,
         f"""WITH fixes AS MATERIALIZED ({VOYAGE_FIXES})
-            SELECT mmsi, a.ts, min(b.ts) AS target_ts, arg_min(b.lat, b.ts) AS actual_lat, arg_min(b.lon, b.ts) AS actual_lon
+            SELECT mmsi, a.ts, min(b.ts) AS target_ts, arg_min(b.lat, b.ts) AS actual_lat,
+                arg_min(b.lon, b.ts) AS actual_lon
             FROM fixes a JOIN fixes b USING (mmsi, voyage_no)
             WHERE a.sog >= 0.5 AND a.cog IS NOT NULL AND a.ts >= '2021-12-24' AND epoch(b.ts - a.ts) BETWEEN 300 AND 360
             GROUP BY ALL""",
@@ -61,7 +62,10 @@ def test_forecasts_cover_the_right_moves(spark, awkward):
 
 def test_forecasts_beat_dead_reckoning_on_later_days(spark, sample_data):
     data_dir = sample_data / "sf0.01"
-    fixes = {(fix["mmsi"], fix["second"]): fix for fix in query(data_dir, f"SELECT *, epoch(ts) AS second FROM ({VOYAGE_FIXES})")}
+    fixes = {
+        (fix["mmsi"], fix["second"]): fix
+        for fix in query(data_dir, f"SELECT *, epoch(ts) AS second FROM ({VOYAGE_FIXES})")
+    }
     forecasts = learning.position_forecast_model(spark, str(data_dir))
     errors, reckoning_errors, ways = [], [], []
     for row in forecasts.selectExpr("*", "unix_seconds(ts) AS second", "unix_seconds(target_ts) AS target_s").collect():
@@ -69,7 +73,8 @@ def test_forecasts_beat_dead_reckoning_on_later_days(spark, sample_data):
         way_m, course = fix["sog"] * 1852 / 3600 * (row.target_s - row.second), math.radians(fix["cog"])
         assert row.error_m == pytest.approx(metres(row.predicted_lat, row.predicted_lon, *actual), abs=1e-3)
         errors.append(row.error_m)
-        reckoning_errors.append(metres(*moved(way_m * math.cos(course), way_m * math.sin(course), (fix["lat"], fix["lon"])), *actual))
+        reckoned = moved(way_m * math.cos(course), way_m * math.sin(course), (fix["lat"], fix["lon"]))
+        reckoning_errors.append(metres(*reckoned, *actual))
         ways.append(metres(fix["lat"], fix["lon"], *actual))
     assert len(errors) >= 1_000
     assert np.mean(errors) <= min(np.mean(ways) / 5, np.mean(reckoning_errors))
@@ -79,9 +84,12 @@ def test_forecasts_beat_dead_reckoning_on_later_days(spark, sample_data):
 def test_route_clusters_are_tight_and_settled(spark, sample_data, scale):
     squeeze = math.cos(math.radians(CENTRE[0]))
     expected = {
-        (trip["mmsi"], trip["voyage_no"]): [trip["start_lat"], trip["start_lon"] * squeeze, trip["end_lat"], trip["end_lon"] * squeeze]
+        (trip["mmsi"], trip["voyage_no"]): [
+            trip["start_lat"], trip["start_lon"] * squeeze, trip["end_lat"], trip["end_lon"] * squeeze
+        ]
         for trip in query(sample_data / scale, VOYAGE_SEGMENTS_SQL)
-        if trip["n_fixes"] >= 2 and all(metres(*CENTRE, trip[f"{end}_lat"], trip[f"{end}_lon"]) <= 92_600 for end in ("start", "end"))
+        if trip["n_fixes"] >= 2
+        and all(metres(*CENTRE, trip[f"{end}_lat"], trip[f"{end}_lon"]) <= 92_600 for end in ("start", "end"))
     }
     rows = learning.route_clusters(spark, str(sample_data / scale)).collect()
     assert sorted(row[:2] for row in rows) == sorted(expected)
@@ -95,7 +103,9 @@ def test_route_clusters_are_tight_and_settled(spark, sample_data, scale):
 
 
 def test_fewer_distinct_voyages_than_clusters(spark):
-    schema = "mmsi BIGINT, voyage_no INT, n_fixes BIGINT, start_lat DOUBLE, start_lon DOUBLE, end_lat DOUBLE, end_lon DOUBLE"
+    schema = (
+        "mmsi BIGINT, voyage_no INT, n_fixes INT, start_lat DOUBLE, start_lon DOUBLE, end_lat DOUBLE, end_lon DOUBLE"
+    )
     voyages = [(mmsi, 1, 2, *CENTRE, *moved(north_m)) for mmsi, north_m in enumerate([0, 0, 5_000])]
     first, twin, other = cluster_routes(frame(spark, schema, voyages)).orderBy("mmsi").collect()
     assert first.cluster_id == twin.cluster_id != other.cluster_id
@@ -114,7 +124,9 @@ def test_unusual_movement_stands_out_only_where_there_is_a_custom(spark):
     unknowable = [*passage(104, sog=35.0, north_m=50_000), (105, at(0), *CENTRE, None, None)]
     scored = score_movements(frame(spark, TRACK_SCHEMA, usual + unusual + unknowable)).collect()
     assert len(scored) == len(usual + unusual + unknowable)
-    assert {(row.mmsi, row.reason) for row in scored if row.score > 0} == {(101, "wrong_way"), (102, "drifting"), (103, "unusual_speed")}
+    assert {(row.mmsi, row.reason) for row in scored if row.score > 0} == {
+        (101, "wrong_way"), (102, "drifting"), (103, "unusual_speed")
+    }
 
 
 def test_lanes_follow_shared_traffic_and_join_up(spark):

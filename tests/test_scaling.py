@@ -16,21 +16,26 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", ["clean_positions", "vessel_tracks", "minute_resampled_tracks", "stationary_periods", "zone_visits"])
+@pytest.mark.parametrize(
+    "name", ["clean_positions", "vessel_tracks", "minute_resampled_tracks", "stationary_periods", "zone_visits"]
+)
 def test_the_archive_is_scanned_and_parsed_once(spark, awkward, name):
     plan = executed_plan(QUERIES[name](spark, awkward))
     assert len(re.findall(r"FileScan parquet \[[^\]]*timestamp_text", plan)) == 1
     assert plan.count("try_cast(latitude") == 1
 
 
-@pytest.mark.parametrize("name", ["proximity_pairs", "episode_trajectories", "zone_visits", "reporting_gaps", "notice_witnesses"])
+@pytest.mark.parametrize(
+    "name", ["proximity_pairs", "episode_trajectories", "zone_visits", "reporting_gaps", "notice_witnesses"]
+)
 def test_range_joins_are_equi_joins_without_python(spark, awkward, name):
-    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|SinglePartition", executed_plan(QUERIES[name](spark, awkward)))
+    plan = executed_plan(QUERIES[name](spark, awkward))
+    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|SinglePartition", plan)
 
 
 def test_only_needed_columns_are_read(spark, awkward):
-    (read,) = set(re.findall(r"FileScan parquet \[([^\]]*)", re.sub(r"#\d+L?", "", executed_plan(QUERIES["heavy_transmitters"](spark, awkward)))))
-    assert read == "received_at,mmsi"
+    plan = re.sub(r"#\d+L?", "", executed_plan(QUERIES["heavy_transmitters"](spark, awkward)))
+    assert set(re.findall(r"FileScan parquet \[([^\]]*)", plan)) == {"received_at,mmsi"}
 
 
 def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(spark):

@@ -1,6 +1,6 @@
 """Deliveries take effect exactly once, also when they are repeated or interrupted."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -9,9 +9,10 @@ from seatrack.sources.files import SharedPath
 from seatrack.sources.tables import read_table
 from seatrack.stores.pair_store import PairStore
 from seatrack.stores.report_archive import ReportArchive
+from seatrack.stores.store import Store, Table
 from seatrack.stores.vessel_register import VesselRegister, register_of
 from tests.compare import assert_same_rows, records
-from tests.made_up import NOON, at, moved, numbered, report, write_tables
+from tests.made_up import NOON, at, frame, moved, numbered, report, write_tables
 
 
 def load_with_a_crash(monkeypatch, open_store, delivery_no: int, rows) -> None:
@@ -27,6 +28,22 @@ def load_with_a_crash(monkeypatch, open_store, delivery_no: int, rows) -> None:
     open_store().load(delivery_no, rows)
 
 
+def test_a_reopened_store_has_all_commits_and_knows_its_unused_data(spark, tmp_path):
+    daily, total = Table("daily", "n INT, day DATE", "day"), Table("total", "n INT")
+    for n, days in enumerate([(1, 2), (2,), (3,)]):
+        dates = [date(2021, 12, day) for day in days]
+        with Store(spark, str(tmp_path), commits_per_summary=2).commit(f"load {n}") as changes:
+            changes.replace(daily, frame(spark, daily.schema, [(n, day) for day in dates]), dates)
+            changes.append(total, frame(spark, total.schema, [(n,)]))
+            changes.notes[f"note {n}"] = n
+    store = Store(spark, str(tmp_path))
+    assert (store.labels, list(store.notes.values())) == (["load 0", "load 1", "load 2"], [0, 1, 2])
+    assert sorted((row.day.day, row.n) for row in store.read(daily).collect()) == [(1, 0), (2, 1), (3, 2)]
+    assert store.read(total).count() == 3
+    (unused,) = store.unused_folders()
+    assert unused.endswith("day=2021-12-02") and not any(unused in path for path in store.read(daily).inputFiles())
+
+
 def test_archive(spark, tmp_path, monkeypatch):
     first = [
         report(1, NOON, delay_s=9, cog="NaN", latitude="0", ship_name=None),
@@ -71,7 +88,9 @@ def test_late_reports_remove_and_restore_pairs_of_the_next_day(spark, tmp_path,
         return PairStore(spark, str(tmp_path / "pairs"))
 
     def stored() -> list[tuple]:
-        return sorted((row.mmsi_a, row.mmsi_b, round(row.distance_m), row.since_delivery) for row in store().pairs().collect())
+        return sorted(
+            (row.mmsi_a, row.mmsi_b, round(row.distance_m), row.since_delivery) for row in store().pairs().collect()
+        )
 
     store().load(1, reports.where("record_id <= 3"))
     assert stored() == [(1, 2, 100, 1), (2, 3, 450, 1)]

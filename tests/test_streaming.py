@@ -30,7 +30,9 @@ class Feed:
         self._record_ids, self._files = itertools.count(1), itertools.count()
 
     def deliver(self, *reports: dict, clock: datetime | None = None) -> None:
-        rows = [{**row, "record_id": next(self._record_ids)} for row in reports] + [{"received_at": clock}] * bool(clock)
+        rows = [{**row, "record_id": next(self._record_ids)} for row in reports]
+        if clock:
+            rows.append({"received_at": clock})
         pq.write_table(arrow_table("ais_reports", rows), self.source / f"{next(self._files)}.parquet")
         self.resume()
 
@@ -44,10 +46,15 @@ class Feed:
 
 def test_routing(spark, tmp_path):
     feed = Feed(spark, tmp_path, ReportRouting)
-    feed.deliver(report(1, NOON, delay_s=-0.001), report(1, NOON, timestamp_text="never"), report(1, NOON, latitude=None))
-    feed.deliver(report(1, NOON, sog="0"), report(1, NOON, delay_s=600), report(1, NOON, delay_s=600.001), clock=at(700))
+    feed.deliver(
+        report(1, NOON, delay_s=-0.001), report(1, NOON, timestamp_text="never"), report(1, NOON, latitude=None)
+    )
+    feed.deliver(
+        report(1, NOON, sog="0"), report(1, NOON, delay_s=600), report(1, NOON, delay_s=600.001), clock=at(700)
+    )
     feed.resume()
-    assert feed.output("record_id", "route") == list(enumerate(["future", "no_time", "outside", "rejected", "accepted", "late"], 1))
+    routes = ["future", "no_time", "outside", "rejected", "accepted", "late"]
+    assert feed.output("record_id", "route") == list(enumerate(routes, 1))
     assert (feed.job().accepted().count(), feed.job().quarantine().count()) == (1, 5)
 
 
@@ -93,7 +100,9 @@ def test_traffic_windows_count_repeats_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, TrafficWindows)
     feed.deliver(report(1, at(0), sog=None), report(1, at(299)), clock=at(899))
     assert feed.output("*") == []
-    feed.deliver(report(1, at(299), delay_s=600, sog="12"), report(2, at(300), delay_s=600, sog=None), clock=END_OF_FEED)
+    feed.deliver(
+        report(1, at(299), delay_s=600, sog="12"), report(2, at(300), delay_s=600, sog=None), clock=END_OF_FEED
+    )
     assert feed.output("window_start", "n_fixes", "n_vessels", "max_sog") == [
         (at(-300), 2, 1, 12.0), (at(0), 3, 2, 12.0), (at(300), 1, 1, None),
     ]
@@ -101,7 +110,11 @@ def test_traffic_windows_count_repeats_once(spark, tmp_path):
 
 def test_zone_hours_come_out_while_the_stream_runs(spark, tmp_path):
     triangle = [{"lat": 55.0, "lon": 14.0}, {"lat": 55.0, "lon": 14.5}, {"lat": 55.3, "lon": 14.25}]
-    zones = frame(spark, "zone_id BIGINT, zone_kind STRING, corners ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>", [(8, None, triangle)])
+    zones = frame(
+        spark,
+        "zone_id BIGINT, zone_kind STRING, corners ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>",
+        [(8, None, triangle)],
+    )
     feed = Feed(spark, tmp_path, ZoneOccupancy, zones=zones)
     feed.deliver(report(1, at(10)), report(2, at(10), moved(30_000)))
     feed.deliver(report(1, at(10), delay_s=5), report(3, at(3_599)), report(3, at(4_201)))

@@ -16,15 +16,36 @@ PLAIN = "OVER (PARTITION BY key ORDER BY ts, id)"
 def events(spark):
     rng = random.Random(3)
     rows = [
-        (rng.choice([1, 1, 1, 2, 3]), at(int(rng.expovariate(1 / 90)) * rng.choice([1, 1, 400])), number, rng.choice([None, 0, 1, 1]))
+        (
+            rng.choice([1, 1, 1, 2, 3]),
+            at(int(rng.expovariate(1 / 90)) * rng.choice([1, 1, 400])),
+            number,
+            rng.choice([None, 0, 1, 1]),
+        )
         for number in range(600)
     ]
-    return frame(spark, "key INT, ts TIMESTAMP, id INT, value INT", [*rows, (4, at(0), 600, 1)]).repartition(3)
+    burst = [(2, at(70), number, rng.choice([0, 1])) for number in range(600, 700)]
+    return frame(spark, "key INT, ts TIMESTAMP, id INT, value INT", [*rows, *burst, (4, at(0), 0, 1)]).repartition(3)
 
 
-@pytest.fixture(params=[1, 60, 10**9])
+SLICINGS = {
+    "by second": {"slice_s": 1},
+    "by minute": {"slice_s": 60},
+    "whole": {"slice_s": 10**9},
+    "floods cut": {"slice_s": 60, "max_slice_rows": 40, "small_source_bytes": 0},
+}
+
+
+@pytest.fixture(params=SLICINGS)
 def timeline(request):
-    return Timeline(["key"], ["ts", "id"], slice_s=request.param)
+    return Timeline(["key"], ["ts", "id"], **SLICINGS[request.param])
+
+
+def test_a_flood_of_exact_copies_is_spread_and_still_has_one_first_row(spark):
+    rows = spark.range(90_000).selectExpr("1 AS key", "timestamp_seconds(IF(id % 3 = 0, 5000, id * 60)) AS ts")
+    timeline = Timeline(["key"], ["ts"], max_slice_rows=5_000, small_source_bytes=0)
+    assert timeline.sliced(rows).groupBy("_slice").count().where("count > 5000").isEmpty()
+    assert timeline.with_previous(rows, ["ts"]).where("ts = prev_ts").count() == 29_999
 
 
 def test_neighbours(events, timeline):
@@ -52,5 +73,9 @@ def test_runs(events, timeline):
     for (key, _), run in itertools.groupby(ordered, lambda row: (row["key"], row["value"])):
         ids = [row["id"] for row in run]
         way = float(sum(abs(later - earlier) for earlier, later in itertools.pairwise(ids)))
-        expected.append({"key": key, "begins": ids[0], "ends": ids[-1], "n_rows": len(ids), "way": way, "top": max(ids)})
-    assert_same_rows(records(runs.selectExpr("key", "first.id AS begins", "last.id AS ends", "n_rows", "way", "top")), expected)
+        expected.append(
+            {"key": key, "begins": ids[0], "ends": ids[-1], "n_rows": len(ids), "way": way, "top": max(ids)}
+        )
+    assert_same_rows(
+        records(runs.selectExpr("key", "first.id AS begins", "last.id AS ends", "n_rows", "way", "top")), expected
+    )

@@ -3,10 +3,9 @@
 import itertools
 import random
 from collections import defaultdict
+from dataclasses import replace
 
-import pytest
-
-from seatrack.operators.last_good_fix import judge_by_last_good_fix
+from seatrack.operators.last_good_fix import LONG_SLICES, judge_by_last_good_fix
 from seatrack.operators.thinning import simplify
 from seatrack.plans.inputs_sql import SCREENED, VOYAGE_FIXES
 from seatrack.plans.preparation import last_good_fix_filter, shared_identity_track_split
@@ -39,11 +38,14 @@ def test_rejections_run_on_across_slices_and_batches(spark):
     two_ships = [(1, second, rng.choice([0, 900_000])) for second in range(0, 20_000, 50)]
     long_outage = [(2, 0, 0), *((2, second, 3_000_000) for second in range(100, 26_000, 100))]
     same_second = [(3, 0, 0), (3, 0, 40), (3, 0, 82), (3, 0, 81)]
-    rows = [(n, mmsi, at(second), *moved(north_m)) for n, (mmsi, second, north_m) in enumerate(two_ships + long_outage + same_second)]
+    rows = [
+        (n, mmsi, at(second), *moved(north_m))
+        for n, (mmsi, second, north_m) in enumerate(two_ships + long_outage + same_second)
+    ]
     fixes = frame(spark, FIX_SCHEMA, rows)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     try:
-        verdicts = records(judge_by_last_good_fix(fixes, slice_s=5_000))
+        verdicts = records(judge_by_last_good_fix(fixes, timeline=replace(LONG_SLICES, slice_s=5_000)))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_same_rows(verdicts, judge_one_by_one(records(fixes)))
@@ -52,7 +54,9 @@ def test_rejections_run_on_across_slices_and_batches(spark):
 def error_m(fix: dict, before: dict, after: dict) -> float:
     share = (fix["ts"] - before["ts"]) / (after["ts"] - before["ts"])
     eastward = (after["lon"] - before["lon"] + 180) % 360 - 180
-    return metres(fix["lat"], fix["lon"], before["lat"] + share * (after["lat"] - before["lat"]), before["lon"] + share * eastward)
+    return metres(
+        fix["lat"], fix["lon"], before["lat"] + share * (after["lat"] - before["lat"]), before["lon"] + share * eastward
+    )
 
 
 def corners_needed(voyage: list[dict]) -> int:
