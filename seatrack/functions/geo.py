@@ -70,7 +70,7 @@ def eastward(from_lon: str, to_lon: str) -> str:
 
 def lat_reach(metres: str) -> str:
     """Degrees of latitude that a distance can span, padded against rounding."""
-    return f"least(degrees({metres} / {EARTH_RADIUS_M}) * 1.000001D + 1e-9, 180D)"
+    return f"least(degrees(greatest({metres}, 0) / {EARTH_RADIUS_M}) * 1.000001D + 1e-9, 180D)"
 
 
 def lon_reach(lat: str, metres: str) -> str:

@@ -5,13 +5,15 @@ with the number of runs. Runs that differ only in how they pair fixes share thei
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatrack.functions.clock import DAY_S, time_slot, time_slots
-from seatrack.functions.sql import exprs, literal
+from seatrack.functions.geo import on_globe
+from seatrack.functions.sql import all_of, exprs, literal
 from seatrack.jobs.report_text import NO_RESULT_TEXT, REPORT_TEXT
 from seatrack.operators.cleaning import NUMBERED_POSITION, drop_jumps, vessel_timeline
-from seatrack.operators.filters import breaks_a_rule, in_period, in_study, latitude_span
-from seatrack.operators.pairs import as_report, closest_first, search_grid, very_close_pairs
+from seatrack.operators.filters import breaks_a_rule, in_circle, in_period, latitude_span
+from seatrack.operators.pairs import as_report, closest_first, first_look_m, outranks_all_beyond, search_grid
 from seatrack.operators.rows import first_per, stacked
 from seatrack.operators.stages import diagnose
 from seatrack.settings import DEFAULTS, FROM_COLUMNS
@@ -79,18 +81,33 @@ def _in_period(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
 def _in_area(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
     south, north = latitude_span(FROM_COLUMNS)
     areas = cleanings.selectExpr("*", f"explode(sequence(floor({south}), floor({north}))) AS degree")
-    return reports.selectExpr("*", "floor(lat) AS degree").join(areas, "degree").where(in_study(FROM_COLUMNS))
+    located = reports.where(on_globe()).selectExpr("*", "floor(lat) AS degree")
+    return located.join(areas, "degree").where(all_of(in_period(FROM_COLUMNS), in_circle(FROM_COLUMNS)))
 
 
 def _closest_per_run(fixes: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's closest pair. Only the runs without a very close one search their whole band."""
-
-    def fixes_of(some_runs: DataFrame) -> DataFrame:
-        return materialize(fixes.join(some_runs, "cleaning_id").drop("cleaning_id"))
-
-    by = ("run_id", *_PAIRING)
-    feasible = runs.where("max_distance_m >= greatest(min_distance_m, 0) AND time_tolerance_s >= 0")
-    feasible = feasible.selectExpr("cleaning_id", *by)
-    found = materialize(first_per(very_close_pairs(fixes_of(feasible), FROM_COLUMNS, by), ["run_id"], closest_first()))
-    farther = search_grid(FROM_COLUMNS, by).pairs(fixes_of(feasible.join(found, "run_id", "left_anti")))
-    return found.unionByName(first_per(farther, ["run_id"], closest_first()))
+    feasible = runs.where("max_distance_m >= min_distance_m").select("run_id", "cleaning_id", *_PAIRING)
+    narrowed = feasible.withColumn("max_distance_m", F.expr(first_look_m(FROM_COLUMNS)))
+    found = materialize(_closest_within_limits(fixes, narrowed).where(outranks_all_beyond("max_distance_m")))
+    remaining = materialize(feasible.join(found, "run_id", "left_anti"))
+    if fixes.join(remaining, "cleaning_id", "left_semi").isEmpty():
+        return found
+    return found.unionByName(_closest_within_limits(fixes, remaining))
+
+
+def _closest_within_limits(fixes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs of one cleaning share a search with their widest limits, and each picks from its pairs."""
+    widest = runs.groupBy("cleaning_id").agg(*exprs(
+        "min(min_distance_m) AS min_distance_m",
+        "max(max_distance_m) AS max_distance_m",
+        "max(time_tolerance_s) AS time_tolerance_s",
+    ))
+    candidates = (
+        search_grid(FROM_COLUMNS, by=("cleaning_id", *_PAIRING))
+        .pairs(fixes.join(materialize(widest), "cleaning_id"))
+        .drop(*_PAIRING)
+        .join(runs, "cleaning_id")
+        .where("distance_m BETWEEN min_distance_m AND max_distance_m AND time_diff_s <= time_tolerance_s")
+    )
+    return first_per(candidates, ["run_id"], closest_first())

@@ -1,70 +1,101 @@
-"""Scoring fixes by how unusual their speed and course are for the place."""
+"""Scoring fixes by how unusual their speed, course and turning are for the place."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
+from seatrack.functions.clock import MINUTE_S, seconds_between
 from seatrack.functions.sql import exprs
+from seatrack.operators.tracks import TRACK_TIMELINE
 from seatrack.sources.scratch import materialize
 
 _CELL = ("lat_cell", "lon_cell")
+_MEASURES = ("speed", "course", "turn")
 
-# Upper limits of the speed bands in knots; the last band is open. Courses have as many sectors.
+# Each measure has this many bins: sectors of the compass, or the ranges between these limits.
+_N_BINS = 8
 _SPEED_LIMITS_KN = (0.5, 3, 6, 10, 15, 21, 30)
-_N_BINS = len(_SPEED_LIMITS_KN) + 1
-# Below this speed a reported course is noise.
+_TURN_LIMITS_DEG_PER_MIN = (5, 10, 20, 35, 60, 100, 150)
+
+# Below this speed a reported course is noise, and so is a turn measured over a longer gap.
 _STEERAGE_KN = 1.0
+_MAX_TURN_GAP_S = 180
 # The share of a vote that goes to each neighbouring bin, so that bin edges matter little.
 _SPILL = 0.25
 # Every cell starts with this many imaginary vessels that do everything equally often.
-_PRIOR_VESSELS = 4
+_PRIOR_VESSELS = 2
 
 
-def score_movements(tracks: DataFrame, cell_deg: float = 0.05, min_score: float = 3.0) -> DataFrame:
-    """Add ``speed_score``, ``course_score``, their sum ``score`` and, from ``min_score`` up, a ``reason``.
+def score_movements(tracks: DataFrame, cell_deg: float = 0.05, min_score: float = 2.5) -> DataFrame:
+    """Add ``speed_score``, ``course_score``, ``turn_score``, their sum ``score``, and a ``reason``.
 
-    Each map cell has a histogram of speeds and one of courses, in which every vessel has one vote
-    however often it reports. A fix is judged by the votes of the *other* vessels, so no behaviour
-    becomes usual by being kept up. A score is the number of times its bin's share must be doubled
-    to reach that of an even spread: 0 is ordinary, and where few vessels pass (``n_other_vessels``)
-    nothing can score high. Reasons are 'wrong_way', 'drifting' and 'unusual_speed'.
-    Reads ``tracks`` twice.
+    Each map cell has a histogram per measure, in which every vessel has one vote however often it
+    reports. A fix is judged by the votes of the *other* vessels, so no behaviour becomes usual by
+    being kept up. A score is the number of times its bin's share must be doubled to reach that of
+    an even spread: 0 is ordinary, and where few vessels pass (``n_other_vessels``) nothing can score
+    high. If a single score reaches ``min_score``, the highest names the reason: 'wrong_way',
+    'evading', 'drifting' or 'unusual_speed'.
     """
-    speed_bin = " + ".join(f"int(sog >= {limit})" for limit in _SPEED_LIMITS_KN)
-    course_bin = f"IF(sog >= {_STEERAGE_KN}, int(cog * {_N_BINS} / 360), NULL)"
-    binned = tracks.selectExpr("*", *geo.map_cell(cell_deg), f"{speed_bin} AS speed_bin", f"{course_bin} AS course_bin")
-
-    bins = {measure: [f"{measure}_{number}" for number in range(_N_BINS)] for measure in ("speed", "course")}
-    shares = (
-        f"coalesce(avg(int({measure}_bin = {number})), 0) AS {name}"
-        for measure, names in bins.items()
-        for number, name in enumerate(names)
-    )
-    votes = materialize(binned.groupBy(*_CELL, "mmsi").agg(*exprs(*shares)))
-    totals = votes.groupBy(*_CELL).agg(*exprs(
-        "count(*) - 1 AS n_other_vessels", *(f"sum({name}) AS all_{name}" for names in bins.values() for name in names)
-    ))
-    histograms = (
-        f"array({', '.join(f'round(all_{name} - {name}, 6)' for name in names)}) AS {measure}_votes"
-        for measure, names in bins.items()
-    )
-    others = votes.join(totals, list(_CELL)).selectExpr(*_CELL, "mmsi", "n_other_vessels", *histograms)
-
-    reason = f"""CASE WHEN score < {min_score} THEN NULL
-                      WHEN course_score > speed_score THEN 'wrong_way'
+    binned = materialize(_binned(tracks, cell_deg))
+    scores = [f"{measure}_score" for measure in _MEASURES]
+    highest = f"greatest({', '.join(scores)})"
+    reason = f"""CASE WHEN {highest} < {min_score} THEN NULL
+                      WHEN turn_score = {highest} THEN 'evading'
+                      WHEN course_score = {highest} THEN 'wrong_way'
                       WHEN speed_bin <= 1 THEN 'drifting'
                       ELSE 'unusual_speed' END"""
-    speed_score = _surprise("speed", "greatest(speed_bin - 1, 0)", f"least(speed_bin + 1, {_N_BINS - 1})")
-    course_score = _surprise("course", f"pmod(course_bin - 1, {_N_BINS})", f"pmod(course_bin + 1, {_N_BINS})")
     return (
-        binned.join(others, [*_CELL, "mmsi"])
-        .selectExpr("*", f"{speed_score} AS speed_score", f"{course_score} AS course_score")
-        .selectExpr("*", "speed_score + course_score AS score")
-        .selectExpr(*tracks.columns, "n_other_vessels", "speed_score", "course_score", "score", f"{reason} AS reason")
+        binned.join(_votes_of_others(binned), [*_CELL, "mmsi"])
+        .selectExpr("*", *(f"{_surprise(measure)} AS {measure}_score" for measure in _MEASURES))
+        .selectExpr(*tracks.columns, "n_other_vessels", *scores, f"{'+'.join(scores)} AS score", f"{reason} AS reason")
     )
 
 
-def _surprise(measure: str, bin_below: str, bin_above: str) -> str:
-    votes = f"{measure}_votes"
-    near = f"{1 - 2 * _SPILL}D * {votes}[{measure}_bin] + {_SPILL}D * ({votes}[{bin_below}] + {votes}[{bin_above}])"
+def _binned(tracks: DataFrame, cell_deg: float) -> DataFrame:
+    def bin_of(value: str, limits: Sequence[float]) -> str:
+        return " + ".join(f"int({value} >= {limit})" for limit in limits)
+
+    gap_s = seconds_between("prev_ts", "ts")
+    is_measurable = f"sog >= {_STEERAGE_KN} AND prev_sog >= {_STEERAGE_KN} AND {gap_s} <= {_MAX_TURN_GAP_S}"
+    # Over less than half a minute, jitter in the course would pass for a sharp turn.
+    turn = f"{geo.angle_between('cog', 'prev_cog')} * {MINUTE_S} / greatest({gap_s}, {MINUTE_S // 2})"
+    return (
+        TRACK_TIMELINE.with_previous(tracks, ("ts", "sog", "cog"))
+        .selectExpr("*", f"IF({is_measurable}, {turn}, NULL) AS turn")
+        .selectExpr(
+            *tracks.columns,
+            *geo.map_cell(cell_deg),
+            f"{bin_of('sog', _SPEED_LIMITS_KN)} AS speed_bin",
+            f"IF(sog >= {_STEERAGE_KN}, int(cog * {_N_BINS} / 360), NULL) AS course_bin",
+            f"{bin_of('turn', _TURN_LIMITS_DEG_PER_MIN)} AS turn_bin",
+        )
+    )
+
+
+def _votes_of_others(binned: DataFrame) -> DataFrame:
+    """Per cell and vessel, the histograms ``<measure>_votes`` of all the cell's other vessels."""
+    bins = {f"{measure}_{number}": f"{measure}_bin = {number}" for measure in _MEASURES for number in range(_N_BINS)}
+    shares = (f"coalesce(avg(int({is_in_bin})), 0) AS {name}" for name, is_in_bin in bins.items())
+    votes = materialize(binned.groupBy(*_CELL, "mmsi").agg(*exprs(*shares)))
+    totals = votes.groupBy(*_CELL).agg(
+        *exprs("count(*) - 1 AS n_other_vessels", *(f"sum({name}) AS all_{name}" for name in bins))
+    )
+
+    def histogram(measure: str) -> str:
+        # The last digits of a total depend on the order in which it was added up.
+        others = (f"rint((all_{name} - {name}) * 1e6) / 1e6" for name in bins if name.startswith(measure))
+        return f"array({', '.join(others)}) AS {measure}_votes"
+
+    return votes.join(totals, list(_CELL)).selectExpr(*_CELL, "mmsi", "n_other_vessels", *map(histogram, _MEASURES))
+
+
+def _surprise(measure: str) -> str:
+    votes, own = f"{measure}_votes", f"{measure}_bin"
+    if measure == "course":
+        below, above = f"pmod({own} - 1, {_N_BINS})", f"pmod({own} + 1, {_N_BINS})"
+    else:
+        below, above = f"greatest({own} - 1, 0)", f"least({own} + 1, {_N_BINS - 1})"
+    near = f"{1 - 2 * _SPILL}D * {votes}[{own}] + {_SPILL}D * ({votes}[{below}] + {votes}[{above}])"
     total = " + ".join(f"{votes}[{number}]" for number in range(_N_BINS))
     return f"greatest(log2(({total} + {_PRIOR_VESSELS}) / ({_N_BINS} * ({near}) + {_PRIOR_VESSELS})), 0D)"

@@ -30,7 +30,7 @@ def in_period(settings: SearchSettings = DEFAULTS) -> str:
 def latitude_span(settings: SearchSettings = DEFAULTS) -> tuple[str, str]:
     """The southern and northern limit of the study circle; the whole globe if its centre is not on it."""
     centre = literal(settings.center_lat)
-    reach = f"IF(abs({centre}) <= 90, greatest({geo.lat_reach(_radius_m(settings))}, 0D), NULL)"
+    reach = f"IF(abs({centre}) <= 90, {geo.lat_reach(_radius_m(settings))}, NULL)"
     return f"greatest({centre} - {reach}, -90D)", f"least({centre} + {reach}, 90D)"
 
 

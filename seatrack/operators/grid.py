@@ -186,7 +186,7 @@ class Grid:
         return rows.selectExpr("*", f"{cell} AS _cell")
 
     def _in_touched_cells(self, rows: DataFrame, look_back: bool) -> DataFrame:
-        max_s = literal(self.max_s)
+        max_s = f"greatest({literal(self.max_s)}, 0)"
         south, north = self._band(f"lat - {self._lat_reach}"), self._band(f"lat + {self._lat_reach}")
         west, east = self._sector("lon - _lon_reach", "_around"), self._sector("lon + _lon_reach", "_around")
         slots = time_slots(shifted("ts", f"-{max_s}") if look_back else "ts", shifted("ts", max_s), self._slot_s)

@@ -73,18 +73,18 @@ def closest_first(tie_break: Sequence[str] = BY_RECORD) -> list[str]:
     return [RANKED_DISTANCE, "time_diff_s", *PAIR_KEY, *_sides(tie_break)]
 
 
-def very_close_pairs(
-    fixes: DataFrame, settings: SearchSettings, by: Sequence[str] = (), tie_break: Sequence[str] = BY_RECORD
-) -> DataFrame:
-    """The pairs at the near end of the distance band, which outrank all others.
+def first_look_m(settings: SearchSettings) -> Sql:
+    """A distance at the near end of the band, within which to look first for the closest pairs.
 
-    In busy waters the closest pairs are among these, and finding them takes a small fraction of the
-    comparisons that the whole band does.
+    In busy waters they are found there, with a small fraction of the comparisons of the whole band.
     """
     nearest, farthest = literal(settings.min_distance_m), literal(settings.max_distance_m)
-    limit = Sql(f"least({nearest} + ({farthest} - {nearest}) * {_FIRST_LOOK}D, {farthest})")
-    pairs = search_grid(settings.but(max_distance_m=limit), by, tie_break).pairs(fixes)
-    return pairs.where(f"{RANKED_DISTANCE} < {geo.micrometres(limit)}")
+    return Sql(f"least({nearest} + ({farthest} - {nearest}) * {_FIRST_LOOK}D, {farthest})")
+
+
+def outranks_all_beyond(limit_m: str) -> str:
+    """Whether a pair is surely closer than any that a search up to ``limit_m`` did not see."""
+    return f"{RANKED_DISTANCE} < {geo.micrometres(limit_m)}"
 
 
 def closest_encounters(
@@ -100,7 +100,9 @@ def closest_encounters(
         best = pairs if count == 1 else first_per(pairs, VESSEL_PAIR, order)
         return materialize(best.orderBy(*exprs(*order)).limit(count))
 
-    found = shortlist(very_close_pairs(fixes, settings, tie_break=tie_break))
+    limit_m = first_look_m(settings)
+    very_close = search_grid(settings.but(max_distance_m=limit_m), tie_break=tie_break).pairs(fixes)
+    found = shortlist(very_close.where(outranks_all_beyond(limit_m)))
     if not found.offset(count - 1).isEmpty():
         return found
     return shortlist(search_grid(settings, tie_break=tie_break).pairs(fixes))

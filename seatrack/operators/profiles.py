@@ -93,6 +93,17 @@ def exposure(
     )
 
 
+def in_ship_lengths(episodes: DataFrame, register: DataFrame) -> DataFrame:
+    """Each episode's distance in lengths of the longer vessel, as far as the register knows them."""
+    measured = episodes.select(*EPISODE_KEY, "distance_m")
+    for role in "ab":
+        lengths = register.selectExpr(f"mmsi AS mmsi_{role}", f"length_m AS length_{role}")
+        measured = measured.join(lengths, f"mmsi_{role}", "left")
+    return measured.selectExpr(
+        *EPISODE_KEY, "distance_m", "length_a", "length_b", "distance_m / greatest(length_a, length_b) AS ship_lengths"
+    )
+
+
 def daily_closest(episodes: DataFrame, count: int) -> DataFrame:
     """Each day's ``count`` closest episodes, numbered in ``place``."""
     dated = episodes.selectExpr("*", f"{utc_date('closest_ts')} AS encounter_date")

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
-from seatrack.functions.clock import seconds_between, time_slot
+from seatrack.functions.clock import MINUTE_S, seconds_between, shifted, time_slot
 from seatrack.functions.sql import SO_FAR, exprs, literal, over
+from seatrack.operators.grid import Grid
 from seatrack.operators.rows import stacked
 from seatrack.operators.tracks import TRACK_TIMELINE, longest_silence_s
 from seatrack.settings import DEFAULTS, SearchSettings
+from seatrack.sources.scratch import materialize
+
+# A shorter gap between two fixes is ordinary.
+MIN_SILENCE_S = 600
 
 _CELL = ("lat_cell", "lon_cell")
 _SILENCE = ("mmsi", "silent_from", "silent_until", "gap_s", "moved_m")
@@ -16,19 +21,10 @@ _SILENCE = ("mmsi", "silent_from", "silent_until", "gap_s", "moved_m")
 _FINE, _MEDIUM, _COARSE = 1, 32, 1_024
 
 
-def silences(
-    tracks: DataFrame, settings: SearchSettings = DEFAULTS, min_gap_s: int = 600, cell_deg: float = 0.1
-) -> DataFrame:
-    """Each gap of over ``min_gap_s`` after a moving fix, with the vessels heard in its cell meanwhile.
-
-    Many others heard points at the vessel's transponder, none at the receiver. Reads ``tracks`` twice.
-
-    Joining silences to the vessels of their cell would grow with the square of the traffic. Instead
-    every vessel leaves signed marks (see ``_marks``) whose sum over a silence is exactly the number
-    of distinct vessels heard, and that sum is read from running totals.
-    """
-    longest_s = longest_silence_s(settings)
-    gaps = (
+def find_silences(tracks: DataFrame, settings: SearchSettings = DEFAULTS, min_gap_s: int = MIN_SILENCE_S) -> DataFrame:
+    """Each gap of over ``min_gap_s`` after a moving fix, with the positions before and after it."""
+    ends = ("prev_lat", "prev_lon", "lat", "lon")
+    return (
         TRACK_TIMELINE.with_previous(tracks, ("ts", "lat", "lon", "sog"))
         .where(f"prev_sog >= {literal(settings.min_sog_kn)}")
         .selectExpr(
@@ -36,11 +32,55 @@ def silences(
             "prev_ts AS silent_from",
             "ts AS silent_until",
             f"{seconds_between('prev_ts', 'ts')} AS gap_s",
-            f"{geo.distance_m('prev_lat', 'prev_lon', 'lat', 'lon')} AS moved_m",
-            *geo.map_cell(cell_deg, "prev_lat", "prev_lon"),
+            f"{geo.distance_m(*ends)} AS moved_m",
+            *ends,
         )
-        .where(f"gap_s > {min_gap_s} AND gap_s <= {longest_s}")
+        .where(f"gap_s > {min_gap_s} AND gap_s <= {longest_silence_s(settings)}")
     )
+
+
+def passes_while_silent(
+    tracks: DataFrame, within_m: float = geo.NAUTICAL_MILE_M, step_s: int = MINUTE_S
+) -> DataFrame:
+    """Per silence, the vessels that were heard ``within_m`` of where the silent one presumably was.
+
+    It is taken to have sailed straight and evenly from its last fix to its next, and is placed there
+    every ``step_s``. No search of the reports can see such a pass. Reads ``tracks`` several times.
+    """
+    share = "(elapsed_s / gap_s)"
+    presumed = (
+        find_silences(tracks)
+        .selectExpr("*", f"explode(sequence({step_s}L, gap_s - 1, {step_s})) AS elapsed_s")
+        .selectExpr(
+            "mmsi",
+            "silent_from",
+            f"{shifted('silent_from', 'elapsed_s')} AS ts",
+            f"{geo.interpolated_lat('prev_lat', 'lat', share)} AS lat",
+            f"{geo.interpolated_lon('prev_lon', 'lon', share)} AS lon",
+        )
+    )
+    return (
+        Grid(within_m, step_s // 2)
+        .neighbours(presumed, tracks)
+        .groupBy(*exprs("mmsi_a AS mmsi", "silent_from_a AS silent_from", "mmsi_b AS other_mmsi"))
+        .agg(*exprs("min(ts_b) AS first_ts", "max(ts_b) AS last_ts", "min(distance_m) AS presumed_distance_m"))
+    )
+
+
+def silences_with_others_heard(
+    tracks: DataFrame, settings: SearchSettings = DEFAULTS, min_gap_s: int = MIN_SILENCE_S, cell_deg: float = 0.1
+) -> DataFrame:
+    """Each silence with the number of vessels heard meanwhile in the map cell where it began.
+
+    Many others heard points at the vessel's transponder, none at the receiver. Reads ``tracks`` twice.
+
+    Joining silences to the vessels of their cell would grow with the square of the traffic. Instead
+    every vessel leaves signed marks (see ``_marks``) whose sum over a silence is exactly the number
+    of distinct vessels heard, and that sum is read from running totals.
+    """
+    longest_s = longest_silence_s(settings)
+    last_cell = geo.map_cell(cell_deg, "prev_lat", "prev_lon")
+    gaps = find_silences(tracks, settings, min_gap_s).selectExpr(*_SILENCE, *last_cell)
     blocks = _blocks_after("unix_seconds(silent_from)", f"unix_seconds(silent_until) + {min_gap_s}")
     questions = gaps.selectExpr("*", "unix_seconds(silent_until) AS begins", "0L AS weight", f"inline({blocks})")
     totals = (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.operators import approach, identity, network, notices, profiles
 from seatrack.operators.episodes import EPISODE_KEY, episodes, sustained_episodes
+from seatrack.operators.give_way import give_way_conduct
 from seatrack.operators.pairs import close_pairs, search_grid
 from seatrack.operators.trajectories import trajectories
 from seatrack.operators.zones import ZoneIndex, berthing_zones
@@ -11,6 +12,7 @@ from seatrack.plans import inputs
 from seatrack.settings import DEFAULTS
 from seatrack.sources.scratch import materialize
 from seatrack.sources.tables import read_table
+from seatrack.stores.vessel_register import register_of
 
 
 def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,17 @@ def collision_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return approach.suspects(materialize(inputs.encounters(spark, data_dir)), inputs.tracks(spark, data_dir, "sog"))
 
 
+def give_way_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each crossing encounter, the vessel that had to give way and whether it turned or slowed."""
+    return give_way_conduct(inputs.encounters(spark, data_dir), inputs.tracks(spark, data_dir, "sog", "cog"))
+
+
+def encounter_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encounter's distance in ship lengths: 200 m is ample for two yachts and a near miss for a tanker."""
+    register = materialize(register_of(read_table(spark, data_dir, "static_messages")))
+    return profiles.in_ship_lengths(inputs.encounters(spark, data_dir), register)
+
+
 def classified_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter as overtaking, crossing or head-on, with the ship types declared by then."""
     found = episodes(close_pairs(inputs.stored_fixes(spark, data_dir, "cog")), at_closest=("cog_a", "cog_b"))

@@ -19,6 +19,7 @@ from seatrack.plans.inputs_sql import (
     steps_of,
     without_jumps,
 )
+from seatrack.plans.records_sql import VESSEL_REGISTER_UPSERT_SQL
 
 _SIDES = f"SELECT *, unnest([mmsi_a, mmsi_b]) AS mmsi, unnest([mmsi_b, mmsi_a]) AS partner FROM ({EPISODES})"
 
@@ -113,6 +114,26 @@ COLLISION_SUSPECTS_SQL = f"""
     FROM behaviour a JOIN behaviour b USING (mmsi_a, mmsi_b, start_ts)
     WHERE a.mmsi < b.mmsi AND (a.outcome != 'sailed_on' OR b.outcome != 'sailed_on')"""
 
+GIVE_WAY_CHECK_SQL = f"""
+    WITH conduct AS (
+        SELECT mmsi_a, mmsi_b, start_ts, distance_m, mmsi, arg_min(cog, ts) AS course,
+            round((arg_max(cog, ts) - course + 540) % 360 - 180, 6) AS turn_deg,
+            1 - arg_max(sog, ts) / arg_min(sog, ts) AS slowing
+        FROM ({_SIDES}) JOIN ({TRACKS}) USING (mmsi)
+        WHERE epoch(closest_ts - ts) BETWEEN 0 AND 600 AND sog >= 0.5 AND cog IS NOT NULL
+        GROUP BY 1, 2, 3, 4, 5
+    )
+    SELECT mmsi_a, mmsi_b, start_ts, own.distance_m, own.mmsi AS give_way_mmsi, own.turn_deg, own.slowing,
+        abs(own.turn_deg) >= 20 OR own.slowing >= 0.25 AS took_action
+    FROM conduct own JOIN conduct other USING (mmsi_a, mmsi_b, start_ts)
+    WHERE abs(round((own.course - other.course + 360) % 360, 6) - 90) < 67.5"""
+
+ENCOUNTER_CLEARANCE_SQL = f"""
+    WITH register AS ({VESSEL_REGISTER_UPSERT_SQL})
+    SELECT mmsi_a, mmsi_b, start_ts, distance_m, a.length_m AS length_a, b.length_m AS length_b,
+        distance_m / greatest(a.length_m, b.length_m) AS ship_lengths
+    FROM ({EPISODES}) LEFT JOIN register a ON a.mmsi = mmsi_a LEFT JOIN register b ON b.mmsi = mmsi_b"""
+
 
 def _declared_type(mmsi: str) -> str:
     return f"""coalesce((

@@ -39,5 +39,5 @@ def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abnormal_movement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fix scored by how unusual its speed and course are for the place."""
-    return score_movements(inputs.stored_tracks(spark, data_dir, "sog", "cog"))
+    """Every fix scored by how unusual its speed, course and turning are for the place."""
+    return score_movements(inputs.tracks(spark, data_dir, "sog", "cog"))

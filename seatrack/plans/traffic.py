@@ -7,7 +7,7 @@ from seatrack.operators.berths import berthing_areas
 from seatrack.operators.cleaning import POSITION_COLUMNS
 from seatrack.operators.companions import companions
 from seatrack.operators.lanes import lane_network
-from seatrack.operators.silences import silences
+from seatrack.operators.silences import passes_while_silent, silences_with_others_heard
 from seatrack.operators.thinning import simplify
 from seatrack.plans import inputs
 from seatrack.sources.scratch import materialize
@@ -26,7 +26,12 @@ def voyage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """When moving vessels went unheard, and how many others were heard there meanwhile."""
-    return silences(inputs.stored_tracks(spark, data_dir, "sog"))
+    return silences_with_others_heard(inputs.stored_tracks(spark, data_dir, "sog"))
+
+
+def unseen_encounter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vessels that a silent one presumably passed within a nautical mile: encounters the search may miss."""
+    return passes_while_silent(inputs.stored_tracks(spark, data_dir, "sog"))
 
 
 def stationary_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries of ``traffic`` return, in DuckDB SQL."""
 
-from seatrack.plans.inputs_sql import FIXES, ON_GLOBE, REPORTS, TRACKS, VOYAGE_FIXES, cell, in_zones, steps_of
+from seatrack.plans.inputs_sql import FIXES, ON_GLOBE, REPORTS, TRACKS, VOYAGE_FIXES, cell, in_zones, metres, steps_of
 
 VESSEL_TRACKS_SQL = TRACKS
 
@@ -24,6 +24,25 @@ REPORTING_GAPS_SQL = f"""
         AND other.ts > prev_ts AND other.ts < gap.ts
     GROUP BY ALL"""
 
+_LAT_BETWEEN = "prev_lat + (lat - prev_lat) * share"
+_LON_BETWEEN = """CASE WHEN abs(lon - prev_lon) <= 180 THEN prev_lon + (lon - prev_lon) * share
+    ELSE (prev_lon + ((lon - prev_lon + 540) % 360 - 180) * share + 540) % 360 - 180 END"""
+
+UNSEEN_ENCOUNTER_CANDIDATES_SQL = f"""
+    WITH tracks AS MATERIALIZED ({TRACKS}), gaps AS (
+        FROM ({steps_of('FROM tracks')})
+        QUALIFY lag(sog) OVER (PARTITION BY mmsi ORDER BY ts) >= 0.5 AND gap_s BETWEEN 601 AND 21600
+    ), presumed AS (
+        SELECT mmsi AS silent, prev_ts, prev_ts + to_seconds(elapsed_s) AS moment, elapsed_s / gap_s AS share,
+            {_LAT_BETWEEN} AS y, {_LON_BETWEEN} AS x
+        FROM (SELECT *, unnest(range(60, gap_s, 60)) AS elapsed_s FROM gaps)
+    )
+    SELECT silent AS mmsi, prev_ts AS silent_from, tracks.mmsi AS other_mmsi, min(ts) AS first_ts, max(ts) AS last_ts,
+        min({metres('y', 'x', 'lat', 'lon')}) AS presumed_distance_m
+    FROM presumed JOIN tracks ON ts BETWEEN moment - INTERVAL 30 SECOND AND moment + INTERVAL 30 SECOND
+    WHERE tracks.mmsi != silent AND {metres('y', 'x', 'lat', 'lon')} <= 1852
+    GROUP BY 1, 2, 3"""
+
 STATIONARY_PERIODS_SQL = f"""
     SELECT mmsi, min(ts) AS start_ts, max(ts) AS end_ts, date_diff('second', start_ts, end_ts) AS duration_s,
         count(*) AS n_fixes, arg_min(lat, ts) AS lat, arg_min(lon, ts) AS lon
@@ -46,11 +65,7 @@ MINUTE_RESAMPLED_TRACKS_SQL = f"""
     )
     SELECT mmsi, ts AS minute_ts, lat, lon, false AS is_interpolated FROM steps WHERE second(ts) = 0
     UNION ALL
-    SELECT mmsi, minute_ts, prev_lat + (lat - prev_lat) * share,
-        CASE WHEN abs(lon - prev_lon) <= 180 THEN prev_lon + (lon - prev_lon) * share
-             ELSE (prev_lon + ((lon - prev_lon + 540) % 360 - 180) * share + 540) % 360 - 180 END,
-        true
-    FROM between_fixes"""
+    SELECT mmsi, minute_ts, {_LAT_BETWEEN}, {_LON_BETWEEN}, true FROM between_fixes"""
 
 _NUMBERED_TRACKS = f"""
     SELECT mmsi, ts, lat, lon,

@@ -121,11 +121,12 @@ def passage(mmsi: int, sog: float = 12.0, cog: float = 90.0, north_m: float = 0.
 def test_unusual_movement_stands_out_only_where_there_is_a_custom(spark):
     usual = [fix for mmsi in range(60) for fix in passage(mmsi, sog=11.0 + mmsi % 5, cog=87.0 + mmsi % 7)]
     unusual = [*passage(101, cog=270.0), *passage(102, sog=0.8), *passage(103, sog=35.0)]
+    unusual += [(*fix[:-1], 60.0 + n % 2 * 60) for n, fix in enumerate(passage(100))]
     unknowable = [*passage(104, sog=35.0, north_m=50_000), (105, at(0), *CENTRE, None, None)]
     scored = score_movements(frame(spark, TRACK_SCHEMA, usual + unusual + unknowable)).collect()
     assert len(scored) == len(usual + unusual + unknowable)
     assert {(row.mmsi, row.reason) for row in scored if row.score > 0} == {
-        (101, "wrong_way"), (102, "drifting"), (103, "unusual_speed")
+        (100, "evading"), (101, "wrong_way"), (102, "drifting"), (103, "unusual_speed")
     }
 
 
