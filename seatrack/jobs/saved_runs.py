@@ -13,11 +13,18 @@ from seatrack.functions.sql import all_of, exprs, literal
 from seatrack.jobs.report_text import NO_RESULT_TEXT, REPORT_TEXT
 from seatrack.operators.cleaning import NUMBERED_POSITION, drop_jumps, vessel_timeline
 from seatrack.operators.filters import breaks_a_rule, in_circle, in_period, latitude_span
-from seatrack.operators.pairs import as_report, closest_first, first_look_m, outranks_all_beyond, search_grid
+from seatrack.operators.pairs import (
+    as_report,
+    closest_first,
+    first_look_m,
+    outranks_all_beyond,
+    scouting_sample,
+    search_grid,
+)
 from seatrack.operators.rows import first_per, stacked
 from seatrack.operators.stages import diagnose
 from seatrack.settings import DEFAULTS, FROM_COLUMNS
-from seatrack.sources.scratch import materialize
+from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize
 
 _PERIOD = ("start_ts", "end_ts")
 _CLEANING = (
@@ -86,9 +93,14 @@ def _in_area(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
 
 
 def _closest_per_run(fixes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each run's closest pair. Only the runs without a very close one search their whole band."""
+    """Each run's closest pair. As in ``closest_encounters``, narrow searches come first."""
     feasible = runs.where("max_distance_m >= min_distance_m").select("run_id", "cleaning_id", *_PAIRING)
-    narrowed = feasible.withColumn("max_distance_m", F.expr(first_look_m(FROM_COLUMNS)))
+    if largest_source_bytes(fixes) <= SMALL_SOURCE_BYTES:
+        scouted = feasible.selectExpr("*", "NULL AS known_m")
+    else:
+        in_sample = _closest_per_run(scouting_sample(fixes), runs).selectExpr("run_id", "distance_m AS known_m")
+        scouted = materialize(feasible.join(in_sample, "run_id", "left"))
+    narrowed = scouted.withColumn("max_distance_m", F.expr(first_look_m(FROM_COLUMNS, "known_m"))).drop("known_m")
     found = materialize(_closest_within_limits(fixes, narrowed).where(outranks_all_beyond("max_distance_m")))
     remaining = materialize(feasible.join(found, "run_id", "left_anti"))
     if fixes.join(remaining, "cleaning_id", "left_semi").isEmpty():

@@ -13,8 +13,8 @@ from seatrack.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
-_BATCHES_PER_CONTRACTION = 200
+# A task collapses this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_PER_CHUNK = 200
 # PageRank steps between two stored states.
 _STEPS_PER_CHECKPOINT = 7
 
@@ -26,12 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a
     polylogarithmic number of passes however long the chains are. Both steps are an aggregation and
-    a join, so no list of a hub's neighbours is ever built. Before each pass, tasks contract
+    a join, so no list of a hub's neighbours is ever built. Before each pass, tasks collapse
     whatever is already connected among their own edges.
     """
-    edges = _contracted(links.toDF("node", "parent"))
+    edges = _collapsed(links.toDF("node", "parent"))
     while not _is_star_forest(edges):
-        edges = _contracted(_small_star(_large_star(edges)).distinct())
+        edges = _collapsed(_small_star(_large_star(edges)).distinct())
     roots = edges.selectExpr("parent AS node", "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -123,13 +123,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
     )
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(_contract_batches, "node BIGINT, parent BIGINT"))
+def _collapsed(edges: DataFrame) -> DataFrame:
+    return materialize(edges.mapInArrow(_collapse_batches, "node BIGINT, parent BIGINT"))
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges with one edge from each node to the smallest node they connect it to."""
-    while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         edges = pa.Table.from_batches(chunk)
         nodes, ends = np.unique(np.concatenate([end.to_numpy() for end in edges.columns]), return_inverse=True)
         root = nodes[_smallest_connected(*ends.reshape(2, -1), len(nodes))]

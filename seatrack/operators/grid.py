@@ -28,10 +28,10 @@ from seatrack.sources.scratch import materialize
 Thinning = Callable[[DataFrame], DataFrame]
 
 # A cell's size as a multiple of the search limits: larger cells mean fewer copies to shuffle and
-# more candidates to test.
-_CELL_PER_REACH = 3
+# more candidates to test. A short reach can afford a larger multiple, up to a usual size.
+_LEAST_CELL_PER_REACH, _MOST_CELL_PER_REACH = 3, 16
+_USUAL_CELL_DEG = 0.002
 _SLOT_PER_TOLERANCE = 2
-_MIN_CELL_DEG = 0.002
 _MIN_SLOT_S = 30
 
 # Crowding is estimated from a sample in which a full shard leaves this many rows.
@@ -49,7 +49,8 @@ class Grid:
     sides' columns as ``_a`` and ``_b``, ``distance_m`` and ``time_diff_s``.
 
     ``merge_copies`` reduces repeated reports to those that matter to the caller. It costs a
-    shuffle, so it is only applied when some cell is crowded.
+    shuffle, so it is only applied when some cell is crowded. ``shard_rows`` is the size of a shard,
+    or None where it is already known that no cell is crowded.
     """
 
     max_m: float | Sql
@@ -58,7 +59,7 @@ class Grid:
     by: Sequence[str] = ()
     sender: str = "mmsi"
     merge_copies: Thinning | None = None
-    shard_rows: int = 2_000
+    shard_rows: int | None = 2_000
 
     @classmethod
     def of(cls, settings: SearchSettings, **options) -> Grid:
@@ -84,7 +85,7 @@ class Grid:
 
         Places need not have a sender; one that does is not matched with its own fixes.
         """
-        return self.within_distance(self.within_box(self._join(places, *self._prepared(fixes))))
+        return self.within_distance(self.within_box(self._join(places, *self.prepare(fixes))))
 
     def visits(self, fixes: DataFrame) -> DataFrame:
         """Each fix once per cell (``slot``, ``band``, ``sector``) that it visits to meet later fixes."""
@@ -94,7 +95,7 @@ class Grid:
 
     def meetings(self, fixes: DataFrame, involving: str | None = None) -> DataFrame:
         """The first stage of ``pairs``: two fixes meet at most once, the visitor being side a."""
-        fixes, crowded = self._prepared(fixes)
+        fixes, crowded = self.prepare(fixes)
         if involving:
             return self._join(fixes.where(involving), fixes, crowded).where(f"NOT {involving}_b OR {self._in_order}")
         visitor_is_first = f"ts_a < ts_b OR (ts_a = ts_b AND {self._in_order})"
@@ -117,8 +118,10 @@ class Grid:
             .selectExpr("*", f"abs({seconds_between('ts_a', 'ts_b')}) AS time_diff_s")
         )
 
-    def _prepared(self, fixes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    def prepare(self, fixes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The fixes to join, and the plan for splitting their crowded cells if there are any."""
+        if self.shard_rows is None:
+            return fixes, None
         loads = self._sample(fixes).groupBy("_cell").count()
         if loads.where(f"count > {2 * _SAMPLED_ROWS_PER_SHARD}").isEmpty():
             return fixes, None
@@ -150,7 +153,7 @@ class Grid:
         self, places: DataFrame, fixes: DataFrame, crowded: DataFrame | None, look_back: bool = True
     ) -> DataFrame:
         visitors, residents = self._in_touched_cells(places, look_back), self._in_own_cell(fixes)
-        keys = ["_cell", *self.by]
+        keys = ["_cell"]
         if crowded is not None:
             visitors, residents = self._sharded(visitors, residents, crowded)
             keys.append("_shard")
@@ -161,7 +164,7 @@ class Grid:
 
         # Size estimates do not see the copies made of the visitors, so a broadcast is ruled out.
         met = (
-            side(visitors, places.columns, "a", "_lon_reach")
+            side(visitors, places.columns, "a", "_lon_reach", *self.by)
             .join(side(residents, fixes.columns, "b").hint("merge"), keys)
             .drop("_cell", "_shard")
         )
@@ -210,7 +213,8 @@ class Grid:
 
     @property
     def _cell_deg(self) -> str:
-        return f"greatest({_CELL_PER_REACH} * {self._lat_reach}, {_MIN_CELL_DEG}D)"
+        least, most = (f"{multiple} * {self._lat_reach}" for multiple in (_LEAST_CELL_PER_REACH, _MOST_CELL_PER_REACH))
+        return f"greatest({least}, least({most}, {_USUAL_CELL_DEG}D))"
 
     @property
     def _slot_s(self) -> str:
@@ -228,5 +232,5 @@ class Grid:
         return f"floor(({lon} + 180) / 360 * {cells_around})"
 
     def _cell(self, slot: str, band: str, sector: str, cells_around: str) -> str:
-        """One number for a cell, which sorts far faster than its parts. Sectors wrap at the date line."""
+        """One number for a group and cell, which sorts far faster than its parts. Sectors wrap around."""
         return f"xxhash64({', '.join([*self.by, slot, band])}, pmod({sector}, {cells_around}))"

@@ -3,58 +3,66 @@
 from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
-from seatrack.functions.clock import seconds_between
-from seatrack.functions.sql import all_of, exprs, literal
-from seatrack.operators.tracks import TRACK_TIMELINE, continues_voyage
+from seatrack.functions.sql import exprs, literal
+from seatrack.operators.tracks import TRACK_TIMELINE, with_voyage_no
 from seatrack.sources.scratch import materialize
 
-_CELL = ("lat_cell", "lon_cell")
+_CELL = ["lat_cell", "lon_cell"]
 
 
-def lane_network(
-    tracks: DataFrame, cell_deg: float = 0.05, min_vessels: int = 2, min_sog_kn: float = 3.0, max_step_s: int = 600
-) -> DataFrame:
+def lane_network(tracks: DataFrame, cell_deg: float = 0.03, min_vessels: int = 3, min_sog_kn: float = 3.0) -> DataFrame:
     """One row per directed leg between two waypoints that at least ``min_vessels`` vessels sailed.
 
-    A map cell's waypoint is the mean position of the vessels under way in it, each vessel counting
-    once, so waypoints sit on the lanes and not on the grid. A leg is sailed whenever a track steps
-    from one cell into another. Legs carry their passages, vessels, mean speed, length and bearing;
-    a waypoint is named by its cell, so the legs join up into a graph. Reads ``tracks`` twice.
+    Waypoints lie where traffic concentrates: on lanes, at their crossings and off harbours. A voyage
+    sails a leg when it passes one waypoint and next another. Legs carry their ends, length, bearing,
+    passages, vessels and mean speed, and join up into a graph by the names of their waypoints.
     """
-    under_way = tracks.where(f"sog >= {literal(min_sog_kn)}").selectExpr(
-        "mmsi", "ts", "lat", "lon", "sog", *geo.map_cell(cell_deg)
+    under_way = materialize(
+        with_voyage_no(tracks).where(f"sog >= {literal(min_sog_kn)}").selectExpr("*", *geo.map_cell(cell_deg))
     )
-    mean_position = exprs("avg(lat) AS lat", "avg(lon) AS lon")
-    waypoints = materialize(under_way.groupBy(*_CELL, "mmsi").agg(*mean_position).groupBy(*_CELL).agg(*mean_position))
-
-    step_s = seconds_between("prev_ts", "ts")
-    crosses = all_of(
-        "prev_lat_cell != lat_cell OR prev_lon_cell != lon_cell",
-        f"{step_s} <= {max_step_s}",
-        continues_voyage(geo.distance_m("prev_lat", "prev_lon", "lat", "lon"), step_s),
-    )
-    legs = (
-        TRACK_TIMELINE.with_previous(under_way, ("ts", "lat", "lon", *_CELL))
-        .where(crosses)
-        .groupBy(*exprs(f"{_waypoint('prev_')} AS from_waypoint", f"{_waypoint()} AS to_waypoint"))
-        .agg(*exprs("count(*) AS n_passages", "count(DISTINCT mmsi) AS n_vessels", "avg(sog) AS mean_sog"))
+    passing = under_way.join(materialize(_waypoints(under_way, min_vessels)), _CELL)
+    ends = ("prev_waypoint.lat", "prev_waypoint.lon", "waypoint.lat", "waypoint.lon")
+    return (
+        TRACK_TIMELINE.with_previous(passing, ("voyage_no", "waypoint", "sog"))
+        .where("voyage_no = prev_voyage_no AND waypoint != prev_waypoint")
+        .groupBy("prev_waypoint", "waypoint")
+        .agg(*exprs("count(*) AS n_passages", "count(DISTINCT mmsi) AS n_vessels", "avg(prev_sog + sog) / 2 AS sog"))
         .where(f"n_vessels >= {min_vessels}")
+        .selectExpr(
+            "prev_waypoint.name AS from_waypoint",
+            "waypoint.name AS to_waypoint",
+            *(f"{end} AS {name}" for end, name in zip(ends, ("from_lat", "from_lon", "to_lat", "to_lon"))),
+            f"{geo.distance_m(*ends)} / {geo.NAUTICAL_MILE_M} AS length_nm",
+            f"{geo.bearing(*ends)} AS bearing_deg",
+            "n_passages",
+            "n_vessels",
+            "sog AS mean_sog",
+        )
     )
-    for end in ("from", "to"):
-        places = waypoints.selectExpr(f"{_waypoint()} AS {end}_waypoint", f"lat AS {end}_lat", f"lon AS {end}_lon")
-        legs = legs.join(places, f"{end}_waypoint")
-    ends = ("from_lat", "from_lon", "to_lat", "to_lon")
-    return legs.selectExpr(
-        "from_waypoint",
-        "to_waypoint",
-        *ends,
-        f"{geo.distance_m(*ends)} / {geo.NAUTICAL_MILE_M} AS length_nm",
-        f"{geo.bearing(*ends)} AS bearing_deg",
-        "n_passages",
-        "n_vessels",
-        "mean_sog",
+
+
+def _waypoints(fixes: DataFrame, min_vessels: int) -> DataFrame:
+    """The map cells in or beside a peak of traffic, each with the peak's ``waypoint``.
+
+    A peak has more distinct vessels than any cell around it, so one busy ferry makes none. Its
+    waypoint is the mean position of those vessels, which puts it on the lane and not on the grid.
+    """
+    mean_position = ("avg(lat) AS lat", "avg(lon) AS lon")
+    name = "concat(lat_cell, ':', lon_cell)"
+    # Ties are drawn by lot. Any regular order would leave an evenly used lane with one peak, at its end.
+    rank = f"count(*) AS n_vessels, xxhash64({name}) AS lot"
+    candidates = (
+        fixes.groupBy(*_CELL, "mmsi")
+        .agg(*exprs(*mean_position))
+        .groupBy(*_CELL)
+        .agg(*exprs(f"struct({rank}, {name} AS name, {', '.join(mean_position)}) AS waypoint"))
+        .where(f"waypoint.n_vessels >= {min_vessels}")
     )
+    return _busiest_around(_busiest_around(candidates).where(f"waypoint.name = {name}"))
 
 
-def _waypoint(prefix: str = "") -> str:
-    return f"concat({prefix}lat_cell, ':', {prefix}lon_cell)"
+def _busiest_around(cells: DataFrame) -> DataFrame:
+    """For every cell in or beside the given ones, the ``waypoint`` with the most vessels among those."""
+    for axis in _CELL:
+        cells = cells.selectExpr(f"* EXCEPT ({axis})", f"explode(sequence({axis} - 1, {axis} + 1)) AS {axis}")
+    return cells.groupBy(*_CELL).agg(*exprs("max(waypoint) AS waypoint"))

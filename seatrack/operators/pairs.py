@@ -1,6 +1,7 @@
 """Close pairs of fixes, and the closest of them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from seatrack.operators.cleaning import BY_RECORD, POSITION_COLUMNS
 from seatrack.operators.grid import Grid
 from seatrack.operators.rows import first_per
 from seatrack.settings import DEFAULTS, SearchSettings
-from seatrack.sources.scratch import materialize
+from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize
 
 VESSEL_PAIR = ("mmsi_a", "mmsi_b")
 PAIR_KEY = (*VESSEL_PAIR, "ts_a", "ts_b")
@@ -31,6 +32,7 @@ EVENT_SLOT_S = 600
 
 # The closest pairs are first looked for in this share of the distance band.
 _FIRST_LOOK = 1 / 16
+_SCOUTING_SHARE = 1 / 32
 
 
 def search_grid(
@@ -73,13 +75,18 @@ def closest_first(tie_break: Sequence[str] = BY_RECORD) -> list[str]:
     return [RANKED_DISTANCE, "time_diff_s", *PAIR_KEY, *_sides(tie_break)]
 
 
-def first_look_m(settings: SearchSettings) -> Sql:
-    """A distance at the near end of the band, within which to look first for the closest pairs.
+def just_beyond(distance_m: str) -> str:
+    """The limit up to which a search sees every pair that ranks with or before one at ``distance_m``."""
+    return f"({distance_m} + 2e-6)"
+
+
+def first_look_m(settings: SearchSettings, known_m: str = "NULL") -> Sql:
+    """How far to look first for the closest pairs: the near end of the band, or ``known_m`` if that is nearer.
 
     In busy waters they are found there, with a small fraction of the comparisons of the whole band.
     """
     nearest, farthest = literal(settings.min_distance_m), literal(settings.max_distance_m)
-    return Sql(f"least({nearest} + ({farthest} - {nearest}) * {_FIRST_LOOK}D, {farthest})")
+    return Sql(f"least({nearest} + ({farthest} - {nearest}) * {_FIRST_LOOK}D, {farthest}, {just_beyond(known_m)})")
 
 
 def outranks_all_beyond(limit_m: str) -> str:
@@ -87,22 +94,41 @@ def outranks_all_beyond(limit_m: str) -> str:
     return f"{RANKED_DISTANCE} < {geo.micrometres(limit_m)}"
 
 
+def scouting_sample(fixes: DataFrame) -> DataFrame:
+    """A share of the fixes. The closest pairs of all fixes are no farther apart than those of the share."""
+    return materialize(fixes.sample(_SCOUTING_SHARE, seed=0).hint("rebalance"))
+
+
 def closest_encounters(
     fixes: DataFrame, settings: SearchSettings = DEFAULTS, count: int = 1, tie_break: Sequence[str] = BY_RECORD
 ) -> DataFrame:
     """The closest pair of fixes of each of the ``count`` closest vessel pairs, as a stored table.
 
+    The whole distance band is searched only if a narrower search finds too few. Where the fixes are
+    many or crowded, the same search on a sample tells how narrow that can be, which keeps the work
+    in proportion to the fixes however dense they are. The result is exact either way.
     Reads ``fixes`` several times.
     """
     order = closest_first(tie_break)
 
+    def grid_up_to(limit_m: Sql) -> Grid:
+        return search_grid(settings.but(max_distance_m=limit_m), tie_break=tie_break)
+
     def shortlist(pairs: DataFrame) -> DataFrame:
         best = pairs if count == 1 else first_per(pairs, VESSEL_PAIR, order)
         return materialize(best.orderBy(*exprs(*order)).limit(count))
 
-    limit_m = first_look_m(settings)
-    very_close = search_grid(settings.but(max_distance_m=limit_m), tie_break=tie_break).pairs(fixes)
-    found = shortlist(very_close.where(outranks_all_beyond(limit_m)))
+    grid = grid_up_to(first_look_m(settings))
+    fixes, crowded = grid.prepare(fixes)
+    if crowded is None and largest_source_bytes(fixes) <= SMALL_SOURCE_BYTES:
+        grid = replace(grid, shard_rows=None)
+    else:
+        scouted = closest_encounters(scouting_sample(fixes), settings, count, tie_break)
+        n_found, farthest_m = scouted.selectExpr("count(*)", "max(distance_m)").first()
+        if n_found == count:
+            grid = grid_up_to(first_look_m(settings, known_m=literal(farthest_m)))
+
+    found = shortlist(grid.pairs(fixes).where(outranks_all_beyond(grid.max_m)))
     if not found.offset(count - 1).isEmpty():
         return found
     return shortlist(search_grid(settings, tie_break=tie_break).pairs(fixes))

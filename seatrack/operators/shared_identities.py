@@ -100,7 +100,7 @@ def _numbered_tracks(positions: DataFrame, settings: SearchSettings) -> DataFram
     for look_back_s in _LOOK_BACK_S:
         links.append(materialize(_best_origins(unexplained, positions, look_back_s, settings)))
         unexplained = unexplained.join(links[-1], "record_id", "left_anti")
-    # With each task on one stretch of time, most of a chain is contracted before any further shuffle.
+    # With each task on one stretch of time, most of a chain is collapsed before any further shuffle.
     in_time_order = stacked(*links).repartitionByRange("mmsi", "ts").sortWithinPartitions("mmsi", "ts")
     chains = connected_components(in_time_order.select("record_id", "origin")).toDF("record_id", "chain")
     members = materialize(positions.select(*NUMBERED_POSITION).join(chains, "record_id"))

@@ -9,7 +9,6 @@ from seatrack.operators.grid import Grid
 from seatrack.operators.rows import stacked
 from seatrack.operators.tracks import TRACK_TIMELINE, longest_silence_s
 from seatrack.settings import DEFAULTS, SearchSettings
-from seatrack.sources.scratch import materialize
 
 # A shorter gap between two fixes is ordinary.
 MIN_SILENCE_S = 600

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seatrack.functions.clock import HOUR_S, time_slot
 from seatrack.functions.sql import BEFORE, SO_FAR, exprs, over
 from seatrack.operators.rows import first_per
-from seatrack.sources.scratch import largest_source_bytes, materialize
+from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize
 
 # Floods are found in a sample in which a slice of the greatest allowed size leaves this many rows.
 _SAMPLED_ROWS_PER_SLICE = 50
@@ -39,7 +39,7 @@ class Timeline:
     order: Sequence[str]
     slice_s: int = HOUR_S
     max_slice_rows: int | None = 2_000_000
-    small_source_bytes: int = 256 * 2**20
+    small_source_bytes: int = SMALL_SOURCE_BYTES
 
     def sliced(self, rows: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add ``_slice``, a number that never falls along a key's rows.

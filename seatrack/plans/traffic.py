@@ -72,7 +72,7 @@ def berthing_area_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_lane_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customary routes as directed legs between waypoints, with their traffic."""
-    return lane_network(inputs.stored_tracks(spark, data_dir, "sog"))
+    return lane_network(inputs.tracks(spark, data_dir, "sog"))
 
 
 def space_time_cells(spark: SparkSession, data_dir: str) -> DataFrame:

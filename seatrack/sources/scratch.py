@@ -12,6 +12,9 @@ from seatrack.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# One task can sort a table of this size, so it needs no precautions against skew that cost a pass.
+SMALL_SOURCE_BYTES = 256 * 2**20
+
 # Dictionaries and success markers take time to write and do not pay off in a table read a few times.
 _SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from seatrack.functions.clock import utc_date
+from seatrack.functions.sql import literal
 from seatrack.operators.cleaning import FIX_COLUMNS, POSITION_COLUMNS, drop_jumps
 from seatrack.operators.feed import MAX_DELAY_S
 from seatrack.operators.grid import Grid
-from seatrack.operators.pairs import EVENT_TS, as_report, closest_first, search_grid
+from seatrack.operators.pairs import EVENT_TS, as_report, closest_first, just_beyond, search_grid
 from seatrack.operators.rows import first_per
 from seatrack.operators.timeline import Timeline
 from seatrack.operators.tracks import longest_silence_s
@@ -108,13 +109,20 @@ class DailyClosest(_SearchJob):
         released = materialize(_release_clean_fixes(arrivals, store, changes, self.settings))
         pairable_from_s = arrivals.open_from_s - self.settings.time_tolerance_s
         fixes = _with_recent(released, RECENT_FIXES, pairable_from_s, store, changes)
-        pairs = search_grid(self.settings).pairs(fixes, involving="is_new")
+        standing = store.read(self.output)
+        pairs = search_grid(self._narrowed(fixes, standing)).pairs(fixes, involving="is_new")
         dated = pairs.selectExpr("*", f"{utc_date(EVENT_TS)} AS encounter_date")
         challengers = as_report(first_per(dated, ["encounter_date"], closest_first()), "encounter_date")
         # All fixes of a second are released together, so a challenger never ties with a stored row.
-        contenders = store.read(self.output).unionByName(challengers)
+        contenders = standing.unionByName(challengers)
         changes.replace(self.output, first_per(contenders, ["encounter_date"], closest_first(tie_break=())))
 
+    def _narrowed(self, fixes: DataFrame, standing: DataFrame) -> SearchSettings:
+        """Settings that look no farther than a pair may be apart and still replace one of these days' rows."""
+        days = fixes.selectExpr(f"{utc_date('ts')} AS encounter_date").join(standing, "encounter_date", "left")
+        to_beat_m = f"least({just_beyond('distance_m')}, {literal(self.settings.max_distance_m)})"
+        return self.settings.but(max_distance_m=days.selectExpr(f"coalesce(max({to_beat_m}), 0D)").first()[0])
+
 
 def _release_clean_fixes(arrivals: Arrivals, store: Store, changes: Changes, settings: SearchSettings) -> DataFrame:
     """The clean fixes of the seconds that have just become complete; the rest is held back."""

@@ -2,13 +2,14 @@
 
 import itertools
 import random
+from datetime import datetime
 
 import pytest
 
 from seatrack.operators.grid import Grid
 from seatrack.operators.pairs import close_pairs, closest_encounters
 from seatrack.sources.scratch import materialize
-from tests.made_up import CENTRE, FIX_SCHEMA, at, frame, metres, moved
+from tests.made_up import CENTRE, FIX_SCHEMA, METRES_PER_DEGREE, at, frame, metres, moved
 
 PLACES = [CENTRE, (0.0, 0.0), (0.0, 180.0), (-70.0, -179.999), (89.98, 10.0), (90.0, 0.0), (-89.9995, 77.0)]
 
@@ -86,6 +87,20 @@ def test_copies_are_merged_before_they_are_paired(spark):
     assert found(close_pairs(materialize(copies))) == [(0, 1)]
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_closest_of_a_dense_crowd_are_found_without_pairing_it(spark, count):
+    """A million vessels 0.6 m apart have billions of pairs even within thirty metres."""
+    step = 0.6 / METRES_PER_DEGREE
+    lattice = spark.range(1_000_000).selectExpr(
+        "id AS record_id", "id AS mmsi", "timestamp_seconds(0) AS ts", f"id DIV 1000 * {step}D", f"id % 1000 * {step}D"
+    )
+    outsiders = [
+        (-n, -n, datetime(1970, 1, 1), -(0.5 + n / 100) / METRES_PER_DEGREE, 100 * n * step) for n in (1, 2, 3, 4)
+    ]
+    fixes = materialize(frame(spark, FIX_SCHEMA, outsiders).union(lattice))
+    assert found(closest_encounters(fixes, count=count)) == [(-3, 300), (-2, 200), (-1, 100)][-count:]
+
+
 def test_limits_of_a_pair(spark):
     others = [(0, 0.0), (0, 0.4), (0, 0.6), (0, 499.0), (0, 501.0), (120, 9.0), (-120, 9.0), (121, 9.0)]
     fixes = [

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from seatrack import cli
+from seatrack.jobs import saved_runs
 from seatrack.jobs.ingest import ingest_folder
 from seatrack.plans import search
-from seatrack.plans.search_sql import RUN_OUTCOMES_SQL
+from seatrack.plans.search_sql import CLOSEST_ENCOUNTER_PER_RUN_SQL, RUN_OUTCOMES_SQL
 from seatrack.sources.csv_files import CsvFiles, load_folder
 from seatrack.sources.tables import UnusableInput
 from tests.compare import assert_matches_sql, assert_same_rows, records
@@ -145,6 +146,12 @@ def test_every_run_without_a_result_gets_a_diagnostic(spark, awkward, tmp_path):
         assert (row.reason, written) == (None, "") if row.outcome == "found" else row.reason in written
 
 
+def test_runs_give_the_same_results_when_a_sample_narrows_their_search(spark, awkward, monkeypatch):
+    sizes = iter([2**40, 0])
+    monkeypatch.setattr(saved_runs, "largest_source_bytes", lambda _: next(sizes))
+    assert_matches_sql(search.closest_encounter_per_run(spark, awkward), awkward, CLOSEST_ENCOUNTER_PER_RUN_SQL)
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "stage_counts" in capsys.readouterr().out

@@ -132,7 +132,7 @@ def test_unusual_movement_stands_out_only_where_there_is_a_custom(spark):
 
 def test_lanes_follow_shared_traffic_and_join_up(spark):
     fixes = [fix for mmsi in range(5) for fix in passage(mmsi)] + passage(9, north_m=30_000)
-    legs = lane_network(frame(spark, TRACK_SCHEMA, fixes)).orderBy("from_lon").collect()
+    legs = lane_network(frame(spark, TRACK_SCHEMA, fixes), cell_deg=0.01).orderBy("from_lon").collect()
     assert [leg.to_waypoint for leg in legs[:-1]] == [leg.from_waypoint for leg in legs[1:]]
     assert sum(leg.length_nm for leg in legs) == pytest.approx(20_000 / 1852, rel=0.2)
     for leg in legs:
