@@ -59,14 +59,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _closest(options: argparse.Namespace) -> int:
-    result = search_csv_folder(_session(), options.input, options.output, options.pattern, _settings(options))
+    spark, settings = _session(options), _settings(options)
+    result = search_csv_folder(spark, options.input, options.output, options.pattern, settings)
     result.write_plot(options.output)
     print(result.text)
     return SUCCESS if result.found else NO_RESULT
 
 
 def _ingest(options: argparse.Namespace) -> int:
-    ingest_folder(_session(), options.input, options.output, options.pattern)
+    ingest_folder(_session(options), options.input, options.output, options.pattern)
     return SUCCESS
 
 
@@ -77,7 +78,7 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def _query(options: argparse.Namespace) -> int:
-    result = QUERIES[options.name](_session(), options.tables)
+    result = QUERIES[options.name](_session(options), options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -86,7 +87,7 @@ def _query(options: argparse.Namespace) -> int:
 
 
 def _stream(options: argparse.Namespace) -> int:
-    spark, kind = _session(), STREAMS[options.name]
+    spark, kind = _session(options), STREAMS[options.name]
     extra = {}
     if kind is ZoneOccupancy:
         if not options.tables:
@@ -102,8 +103,8 @@ def _stream(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("seatrack").getOrCreate()
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.builder.appName("seatrack").config("spark.ui.enabled", options.spark_ui).getOrCreate()
 
 
 def _settings(options: argparse.Namespace) -> SearchSettings:
@@ -112,6 +113,7 @@ def _settings(options: argparse.Namespace) -> SearchSettings:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seatrack", description="Vessel position analytics on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
