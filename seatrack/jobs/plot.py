@@ -10,6 +10,9 @@ from seatrack.functions.sql import literal
 from seatrack.operators.rows import first_per
 from seatrack.operators.trajectories import plot_marks
 
+_FACTS = f"distance_m, time_diff_s, {utc_text('ts_a')}, lat, lon"
+_TITLE = f"format_string('%.2f m and %d s apart, %s UTC, at %.6f, %.6f', {_FACTS})"
+
 # The chart reaches this many pixels from its centre, and the tracks this many.
 _EDGE, _DRAWN = 400, 320
 _COLOURS = {"a": "#0072b2", "b": "#d55e00", "both": "#000000"}
@@ -28,7 +31,7 @@ def encounter_svg(report: DataFrame, tracks: DataFrame) -> str:
 
     Only what is drawn is fetched: the marks, and one position per vessel and second of the window.
     """
-    encounter = report.selectExpr("*", f"{utc_text('ts_a')} AS time").first()
+    encounter = report.selectExpr("lat", "lon", f"{_TITLE} AS title").first()
     if encounter is None:
         return _document([_text(0, 0, "No encounter found", "middle")])
 
@@ -39,9 +42,8 @@ def encounter_svg(report: DataFrame, tracks: DataFrame) -> str:
     marks = plot_marks(report, tracks).selectExpr(*on_chart).collect()
     scale = _DRAWN / max(1.0, *(abs(metres) for point in points for metres in (point.x, point.y)))
 
-    title = f"{encounter.distance_m:.2f} m and {encounter.time_diff_s} s apart, {encounter.time} UTC"
     return _document([
-        _text(0, 24 - _EDGE, f"{title}, at {encounter.lat:.6f}, {encounter.lon:.6f}", "middle"),
+        _text(0, 24 - _EDGE, encounter.title, "middle"),
         *(_track([point for point in points if point.role == role], _COLOURS[role], scale) for role in "ab"),
         *(_mark(mark, scale) for mark in marks),
         f'<path d="M-{_DRAWN},{_EDGE - 24} h100" stroke="#000000"/>',

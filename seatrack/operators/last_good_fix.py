@@ -48,9 +48,10 @@ def judge_by_last_good_fix(
 
     is_right = "started_from <=> start.record_id"
     while not (wrong := slices.where(f"NOT ({is_right})")).isEmpty():
-        starts = wrong.selectExpr(*_SLICE, "start.*")
+        # A correction earlier on can also show that a slice's first fix was good after all.
+        starts = wrong.where("start IS NOT NULL").selectExpr(*_SLICE, "start.*")
         rescanned = _scanned(stacked(starts, scans[0].join(wrong, _SLICE, "left_semi")), limits)
-        scans.append(rescanned.where("compared_record_id IS NOT NULL"))
+        scans.append(rescanned.join(starts, [*_SLICE, "record_id"], "left_anti"))
         corrected = wrong.selectExpr(*_SLICE, f"{len(scans) - 1} AS scan_no", "start.record_id AS started_from")
         slices = _linked(stacked(slices.where(is_right), corrected.join(_summary(scans[-1]), _SLICE)), **limits)
 

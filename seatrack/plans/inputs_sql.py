@@ -95,9 +95,10 @@ def without_jumps(steps: str) -> str:
 
 
 def near(fixes: str, min_m: float | str, max_m: float | str, max_s: int | str, by: str = "", sides: str = "<") -> str:
-    """All fixes of two vessels within the limits, by comparing everything that is near in time."""
+    """All fixes of two vessels within the limits, by comparing everything in the same hours, wherever it is."""
     columns = ("record_id", "mmsi", "name", "ts", "lat", "lon", "sog", "cog")
     both = ", ".join(f"{side}.{column} AS {column}_{side}" for column in columns for side in "ab")
+    first_hour, last_hour = (f"date_trunc('hour', ts {sign} to_seconds({max_s}))" for sign in "-+")
     same_search, search = (f"a.{by} = b.{by}", f"a.{by},") if by else ("true", "")
     return f"""
         WITH fixes AS MATERIALIZED ({fixes})
@@ -105,8 +106,10 @@ def near(fixes: str, min_m: float | str, max_m: float | str, max_s: int | str, b
             abs(date_diff('second', a.ts, b.ts)) AS time_diff_s,
             least(a.ts, b.ts) + to_seconds(time_diff_s // 2) AS event_ts,
             {metres('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_m
-        FROM fixes a JOIN fixes b ON b.ts BETWEEN a.ts - to_seconds({max_s}) AND a.ts + to_seconds({max_s})
-        WHERE CASE WHEN {same_search} AND a.mmsi {sides} b.mmsi THEN distance_m BETWEEN {min_m} AND {max_m} END"""
+        FROM (SELECT *, unnest(generate_series({first_hour}, {last_hour}, INTERVAL 1 HOUR)) AS hour FROM fixes a) a
+        JOIN fixes b ON {same_search} AND a.hour = date_trunc('hour', b.ts)
+        WHERE CASE WHEN a.mmsi {sides} b.mmsi AND time_diff_s <= {max_s}
+                   THEN distance_m BETWEEN {min_m} AND {max_m} END"""
 
 
 def pairs_of(fixes: str, max_m: float = 500, by: str = "") -> str:

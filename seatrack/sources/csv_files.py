@@ -49,7 +49,6 @@ REFUSAL = "format_string('%s: %s; missing [%s], found [%s]', file_name, status,
 # The parser fails on a line with more fields than this, and its own limit is within reach of junk.
 _MAX_FIELDS_IN_A_LINE = 250_000
 _MAX_BROADCAST_LAYOUTS = 500_000
-_MAX_LOGGED_REFUSALS = 1_000
 
 
 def check_headers(headers: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
@@ -153,7 +152,8 @@ def load_files(source: CsvFiles) -> CsvDelivery:
     refusals = []
     if n_usable < n_files:
         refused = layouts.where("status != 'ok'").orderBy("file_name").selectExpr(REFUSAL)
-        refusals = [row[0] for row in refused.take(_MAX_LOGGED_REFUSALS)]
+        # At most one line per file, like the listing that Spark itself holds here.
+        refusals = [row[0] for row in refused.collect()]
         log.warning("Refused %d of %d files:\n%s", n_files - n_usable, n_files, "\n".join(refusals))
 
     usable = layouts.where("status = 'ok'").selectExpr("file_path", "file_name", *positions)

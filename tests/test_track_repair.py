@@ -38,10 +38,12 @@ def test_rejections_run_on_across_slices_and_batches(spark):
     two_ships = [(1, second, rng.choice([0, 900_000])) for second in range(0, 20_000, 50)]
     long_outage = [(2, 0, 0), *((2, second, 3_000_000) for second in range(100, 26_000, 100))]
     same_second = [(3, 0, 0), (3, 0, 40), (3, 0, 82), (3, 0, 81)]
-    rows = [
-        (n, mmsi, at(second), *moved(north_m))
-        for n, (mmsi, second, north_m) in enumerate(two_ships + long_outage + same_second)
+    slice_of_one_spike = [(4, 4_000, 0), (4, 6_000, 900_000), (4, 11_000, 0), (4, 11_100, 0)]
+    erratic = [
+        (mmsi, rng.randrange(30_000), rng.choice([0, 100_000, 400_000])) for mmsi in range(5, 200) for _ in range(9)
     ]
+    tracks = two_ships + long_outage + same_second + slice_of_one_spike + erratic
+    rows = [(n, mmsi, at(second), *moved(north_m)) for n, (mmsi, second, north_m) in enumerate(tracks)]
     fixes = frame(spark, FIX_SCHEMA, rows)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     try:
