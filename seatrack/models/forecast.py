@@ -118,8 +118,8 @@ def _with_predictors(moves: DataFrame) -> DataFrame:
 def _fitted(train: DataFrame, axis: str) -> str:
     """The least-squares displacement on one axis, as an expression over its predictors."""
     predictors = _PREDICTORS[axis]
-    regression = LinearRegression(labelCol=axis, solver="normal", fitIntercept=False, regParam=0.01)
+    regression = LinearRegression(labelCol=axis, solver="normal", regParam=0.01)
     model = regression.fit(train.select(axis, array_to_vector(F.array(*predictors)).alias("features")))
-    # The last digits depend on the order in which tasks finish.
-    weights = (literal(round(float(weight), 5)) for weight in model.coefficients)
-    return "(" + " + ".join(f"{weight} * {name}" for weight, name in zip(weights, predictors)) + ")"
+    terms = zip([model.intercept, *model.coefficients], ["1", *predictors])
+    # The last digits of a weight depend on the order in which tasks finish.
+    return "(" + " + ".join(f"{literal(round(float(weight), 5))} * {name}" for weight, name in terms) + ")"

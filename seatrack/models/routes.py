@@ -16,6 +16,9 @@ from seatrack.sources.scratch import materialize
 _VOYAGE = ("mmsi", "voyage_no")
 _AXES = ("start_y", "start_x", "end_y", "end_x")
 
+# Among fewer voyages, the two usual draws can miss some of the starting centres.
+_FEW_VOYAGES = 100
+
 
 def cluster_routes(voyages: DataFrame, settings: SearchSettings = DEFAULTS, n_clusters: int = 12) -> DataFrame:
     """The ``cluster_id`` of each voyage within the study circle, and its ``centre_distance``, by k-means.
@@ -29,12 +32,15 @@ def cluster_routes(voyages: DataFrame, settings: SearchSettings = DEFAULTS, n_cl
         .selectExpr(*_VOYAGE, "start_lat", f"start_lon * {scale}", "end_lat", f"end_lon * {scale}")
         .toDF(*_VOYAGE, *_AXES)
     )
-    n_points, n_distinct = points.selectExpr("count(*)", f"count(DISTINCT {', '.join(_AXES)})").first()
+    n_points = points.count()
     points = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-    if n_distinct < 2:
+    if n_points == 0:
         clustered = points.selectExpr("*", "0 AS cluster_id")
     else:
-        k_means = KMeans(k=min(n_clusters, n_distinct), predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=SEED)
+        # The block solver fails if fewer than k starting centres are found.
+        k_means = KMeans(k=n_clusters, predictionCol="cluster_id", solver="row", maxIter=100, tol=1e-3, seed=SEED)
+        if n_points < _FEW_VOYAGES:
+            k_means.setInitSteps(n_clusters)
         clustered = k_means.fit(in_fixed_layout(points, _VOYAGE, n_points)).transform(points)
 
     centres = clustered.groupBy("cluster_id").agg(*exprs(*(f"avg({axis}) AS centre_{axis}" for axis in _AXES)))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from seatrack.models.anomalies import score_movements
+from seatrack.models.forecast import forecast_positions
 from seatrack.models.routes import cluster_routes
 from seatrack.models.training import classify
 from seatrack.operators.lanes import lane_network
@@ -18,6 +19,9 @@ from tests.compare import assert_matches_sql, query
 from tests.made_up import CENTRE, at, frame, metres, moved
 
 TRACK_SCHEMA = "mmsi BIGINT, ts TIMESTAMP, lat DOUBLE, lon DOUBLE, sog DOUBLE, cog DOUBLE"
+VOYAGE_SCHEMA = (
+    "mmsi BIGINT, voyage_no INT, n_fixes INT, start_lat DOUBLE, start_lon DOUBLE, end_lat DOUBLE, end_lon DOUBLE"
+)
 
 
 @pytest.mark.parametrize("model", [learning.encounter_verdict_model, learning.ship_type_model])
@@ -103,15 +107,28 @@ def test_route_clusters_are_tight_and_settled(spark, sample_data, scale):
 
 
 def test_fewer_distinct_voyages_than_clusters(spark):
-    schema = (
-        "mmsi BIGINT, voyage_no INT, n_fixes INT, start_lat DOUBLE, start_lon DOUBLE, end_lat DOUBLE, end_lon DOUBLE"
-    )
     voyages = [(mmsi, 1, 2, *CENTRE, *moved(north_m)) for mmsi, north_m in enumerate([0, 0, 5_000])]
-    first, twin, other = cluster_routes(frame(spark, schema, voyages)).orderBy("mmsi").collect()
+    first, twin, other = cluster_routes(frame(spark, VOYAGE_SCHEMA, voyages)).orderBy("mmsi").collect()
     assert first.cluster_id == twin.cluster_id != other.cluster_id
     assert first.centre_distance == other.centre_distance == 0
 
 
+def test_voyages_at_very_different_distances_still_fill_the_clusters(spark):
+    voyages = [(mmsi, 1, 2, *CENTRE, *moved(80_000 / 4**mmsi)) for mmsi in range(13)]
+    assert len({row.cluster_id for row in cluster_routes(frame(spark, VOYAGE_SCHEMA, voyages)).collect()}) == 12
+
+
+@pytest.mark.parametrize("way_m", [0.0, 1_500.0])
+def test_a_forecast_can_be_learnt_from_identical_moves(spark, way_m):
+    fixes = [
+        (mmsi, at(1_000 * mmsi + second), *moved(north_m), 10.0, 0.0)
+        for mmsi in range(150)
+        for second, north_m in [(0, 0.0), (300, way_m)]
+    ]
+    forecasts = forecast_positions(frame(spark, TRACK_SCHEMA, fixes), train_before=at(140_000)).collect()
+    assert [row.error_m for row in forecasts] == [pytest.approx(0, abs=50)] * 10
+
+
 def passage(mmsi: int, sog: float = 12.0, cog: float = 90.0, north_m: float = 0.0) -> list[tuple]:
     """Fixes every 400 m along an east-west lane through the centre."""
     way = range(-10_000, 10_000, 400)[:: 1 if cog < 180 else -1]
