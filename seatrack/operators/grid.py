@@ -2,18 +2,19 @@
 
 The globe is cut into latitude bands, each band into as many cells as fit around it, and time into
 slots, all sized from the search limits. One side of the join stays in its own cell. The other
-visits every cell that its limits touch, about four on average, so two near rows meet exactly once
+visits every cell that its limits touch, two to four on average, so two near rows meet exactly once
 in an ordinary equi-join. The grid decides how fast the join is and never what it returns.
 
-Work in a cell grows with the square of its rows, so crowded cells are found beforehand and split
-into shards. The rows of a cell's busiest sender get shards of their own, which that sender does
-not visit: a transmitter that floods one spot is not compared with itself.
+Work in a cell grows with the square of its rows, so a sample is looked at first. Sparse traffic gets
+larger cells and thus fewer visits. Crowded cells are split into shards, and the rows of such a
+cell's busiest sender get shards of their own, which that sender does not visit: a transmitter that
+floods one spot is not compared with itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,20 @@ _MIN_SLOT_S = 30
 
 # Crowding is estimated from a sample in which a full shard leaves this many rows.
 _SAMPLED_ROWS_PER_SHARD = 20
+# Cells are doubled on every axis if a row would still share its cell with no more than this many.
+_SPARSE_COMPANY = 100
 # The busiest cells are broadcast. Any beyond this number are joined unsplit, with the same result.
 _MAX_SPLIT_CELLS = 500_000
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a grid is adapted to its fixes: the enlargement of its cells, and the shards of the crowded ones."""
+
+    enlargement: int = 1
+    crowded: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Grid:
     """Finds rows of different senders that are ``min_m`` to ``max_m`` and at most ``max_s`` apart.
@@ -49,8 +60,7 @@ class Grid:
     sides' columns as ``_a`` and ``_b``, ``distance_m`` and ``time_diff_s``.
 
     ``merge_copies`` reduces repeated reports to those that matter to the caller. It costs a
-    shuffle, so it is only applied when some cell is crowded. ``shard_rows`` is the size of a shard,
-    or None where it is already known that no cell is crowded.
+    shuffle, so it is only applied when some cell is crowded.
     """
 
     max_m: float | Sql
@@ -59,7 +69,8 @@ class Grid:
     by: Sequence[str] = ()
     sender: str = "mmsi"
     merge_copies: Thinning | None = None
-    shard_rows: int | None = 2_000
+    shard_rows: int = 2_000
+    layout: Layout | None = None
 
     @classmethod
     def of(cls, settings: SearchSettings, **options) -> Grid:
@@ -85,21 +96,23 @@ class Grid:
 
         Places need not have a sender; one that does is not matched with its own fixes.
         """
-        return self.within_distance(self.within_box(self._join(places, *self.prepare(fixes))))
+        grid, fixes = self.fitted_to(fixes)
+        return self.within_distance(self.within_box(grid._join(places, fixes)))
 
     def visits(self, fixes: DataFrame) -> DataFrame:
         """Each fix once per cell (``slot``, ``band``, ``sector``) that it visits to meet later fixes."""
-        return self._in_touched_cells(fixes, look_back=False).selectExpr(
+        grid, fixes = self.fitted_to(fixes)
+        return grid._in_touched_cells(fixes, look_back=False).selectExpr(
             *fixes.columns, "_slot AS slot", "_band AS band", "pmod(_sector, _around) AS sector"
         )
 
     def meetings(self, fixes: DataFrame, involving: str | None = None) -> DataFrame:
         """The first stage of ``pairs``: two fixes meet at most once, the visitor being side a."""
-        fixes, crowded = self.prepare(fixes)
+        grid, fixes = self.fitted_to(fixes)
         if involving:
-            return self._join(fixes.where(involving), fixes, crowded).where(f"NOT {involving}_b OR {self._in_order}")
+            return grid._join(fixes.where(involving), fixes).where(f"NOT {involving}_b OR {self._in_order}")
         visitor_is_first = f"ts_a < ts_b OR (ts_a = ts_b AND {self._in_order})"
-        return self._join(fixes, fixes, crowded, look_back=False).where(visitor_is_first)
+        return grid._join(fixes, fixes, look_back=False).where(visitor_is_first)
 
     def within_box(self, meetings: DataFrame) -> DataFrame:
         """The second stage: tests that need no trigonometry, which Spark makes inside the join."""
@@ -118,15 +131,23 @@ class Grid:
             .selectExpr("*", f"abs({seconds_between('ts_a', 'ts_b')}) AS time_diff_s")
         )
 
-    def prepare(self, fixes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The fixes to join, and the plan for splitting their crowded cells if there are any."""
-        if self.shard_rows is None:
-            return fixes, None
-        loads = self._sample(fixes).groupBy("_cell").count()
-        if loads.where(f"count > {2 * _SAMPLED_ROWS_PER_SHARD}").isEmpty():
-            return fixes, None
+    def fitted_to(self, fixes: DataFrame) -> tuple[Grid, DataFrame]:
+        """This grid with a ``layout`` for the fixes, unless it has one, and the fixes to join."""
+        if self.layout:
+            return self, fixes
+        enlarged = replace(self, layout=Layout(enlargement=2))
+        loads = enlarged._sample(fixes).groupBy("_cell").count()
+        is_crowded, is_dense = loads.selectExpr(
+            f"max(count) > {2 * _SAMPLED_ROWS_PER_SHARD}",
+            f"sum(count * (count - 1D)) / sum(count) > {literal(_SPARSE_COMPANY * self._sample_share)}",
+        ).first()
+        if not is_crowded:
+            return replace(self, layout=Layout()) if is_dense else enlarged, fixes
         if self.merge_copies:
             fixes = materialize(self.merge_copies(fixes))
+        return replace(self, layout=Layout(crowded=self._shards_of_crowded_cells(fixes))), fixes
+
+    def _shards_of_crowded_cells(self, fixes: DataFrame) -> DataFrame:
         crowded = (
             self._sample(fixes)
             .groupBy("_cell", self.sender)
@@ -143,19 +164,16 @@ class Grid:
             .limit(_MAX_SPLIT_CELLS)
         )
         # Stored, because both sides of the join must split the same cells in the same way.
-        return fixes, F.broadcast(materialize(crowded.drop("shards")))
+        return F.broadcast(materialize(crowded.drop("shards")))
 
     def _sample(self, fixes: DataFrame) -> DataFrame:
-        share = min(1.0, _SAMPLED_ROWS_PER_SHARD / self.shard_rows)
-        return self._in_own_cell(fixes.sample(share, seed=0))
+        return self._in_own_cell(fixes.sample(self._sample_share, seed=0))
 
-    def _join(
-        self, places: DataFrame, fixes: DataFrame, crowded: DataFrame | None, look_back: bool = True
-    ) -> DataFrame:
+    def _join(self, places: DataFrame, fixes: DataFrame, look_back: bool = True) -> DataFrame:
         visitors, residents = self._in_touched_cells(places, look_back), self._in_own_cell(fixes)
         keys = ["_cell"]
-        if crowded is not None:
-            visitors, residents = self._sharded(visitors, residents, crowded)
+        if self.layout.crowded is not None:
+            visitors, residents = self._sharded(visitors, residents, self.layout.crowded)
             keys.append("_shard")
 
         def side(rows: DataFrame, columns: Sequence[str], suffix: str, *extra: str) -> DataFrame:
@@ -203,6 +221,10 @@ class Grid:
             .selectExpr("*", f"{self._cell('_slot', '_band', '_sector', '_around')} AS _cell")
         )
 
+    @property
+    def _sample_share(self) -> float:
+        return min(1.0, _SAMPLED_ROWS_PER_SHARD / self.shard_rows)
+
     @property
     def _in_order(self) -> str:
         return f"{self.sender}_a < {self.sender}_b"
@@ -211,14 +233,18 @@ class Grid:
     def _lat_reach(self) -> str:
         return geo.lat_reach(literal(self.max_m))
 
+    @property
+    def _enlargement(self) -> int:
+        return self.layout.enlargement if self.layout else 1
+
     @property
     def _cell_deg(self) -> str:
         least, most = (f"{multiple} * {self._lat_reach}" for multiple in (_LEAST_CELL_PER_REACH, _MOST_CELL_PER_REACH))
-        return f"greatest({least}, least({most}, {_USUAL_CELL_DEG}D))"
+        return f"({self._enlargement} * greatest({least}, least({most}, {_USUAL_CELL_DEG}D)))"
 
     @property
     def _slot_s(self) -> str:
-        return f"greatest({_SLOT_PER_TOLERANCE}L * {literal(self.max_s)}, {_MIN_SLOT_S})"
+        return f"({self._enlargement} * greatest({_SLOT_PER_TOLERANCE}L * {literal(self.max_s)}, {_MIN_SLOT_S}))"
 
     def _band(self, lat: str) -> str:
         return f"floor(({lat}) / {self._cell_deg})"

@@ -66,6 +66,6 @@ def name_history(messages: DataFrame) -> DataFrame:
         .select("mmsi", "sent_at", "ship_name")
     )
     history = Timeline(("mmsi",), ("sent_at",), DAY_S)
-    return history.with_running_sum(history.with_next(changes, ("sent_at",)), versions="1").selectExpr(
-        "mmsi", "int(versions) AS version_no", "ship_name", "sent_at AS valid_from", "next_sent_at AS valid_to"
+    return history.numbered(history.with_next(changes, ("sent_at",)), "version_no").selectExpr(
+        "mmsi", "version_no", "ship_name", "sent_at AS valid_from", "next_sent_at AS valid_to"
     )

@@ -1,7 +1,6 @@
 """Close pairs of fixes, and the closest of them."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -50,17 +49,14 @@ def search_grid(
 
 
 def close_pairs(
-    fixes: DataFrame,
-    settings: SearchSettings = DEFAULTS,
-    by: Sequence[str] = (),
-    tie_break: Sequence[str] = BY_RECORD,
-    involving: str | None = None,
+    fixes: DataFrame, settings: SearchSettings = DEFAULTS, by: Sequence[str] = (), tie_break: Sequence[str] = BY_RECORD
 ) -> DataFrame:
     """One row per ``PAIR_KEY`` for the fixes of different vessels that are close in space and time.
 
-    See ``Grid.pairs`` for the columns and arguments; ``event_ts`` and its ``event_slot`` are added.
+    See ``Grid.pairs`` for the columns; ``event_ts`` and its ``event_slot`` are added.
+    Reads ``fixes`` several times.
     """
-    return one_per_key(search_grid(settings, by, tie_break).pairs(fixes, involving), by, tie_break)
+    return one_per_key(search_grid(settings, by, tie_break).pairs(fixes), by, tie_break)
 
 
 def one_per_key(pairs: DataFrame, by: Sequence[str] = (), tie_break: Sequence[str] = BY_RECORD) -> DataFrame:
@@ -118,11 +114,8 @@ def closest_encounters(
         best = pairs if count == 1 else first_per(pairs, VESSEL_PAIR, order)
         return materialize(best.orderBy(*exprs(*order)).limit(count))
 
-    grid = grid_up_to(first_look_m(settings))
-    fixes, crowded = grid.prepare(fixes)
-    if crowded is None and largest_source_bytes(fixes) <= SMALL_SOURCE_BYTES:
-        grid = replace(grid, shard_rows=None)
-    else:
+    grid, fixes = grid_up_to(first_look_m(settings)).fitted_to(fixes)
+    if grid.layout.crowded is not None or largest_source_bytes(fixes) > SMALL_SOURCE_BYTES:
         scouted = closest_encounters(scouting_sample(fixes), settings, count, tie_break)
         n_found, farthest_m = scouted.selectExpr("count(*)", "max(distance_m)").first()
         if n_found == count:

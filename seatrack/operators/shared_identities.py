@@ -109,8 +109,8 @@ def _numbered_tracks(positions: DataFrame, settings: SearchSettings) -> DataFram
         .agg(*exprs("min(ts) AS start_ts", "count(*) AS n_positions"))
         .where(f"n_positions >= {_MIN_TRACK_POSITIONS}")
     )
-    numbers = Timeline(("mmsi",), ("start_ts", "chain"), DAY_S).with_running_sum(tracks, number="1")
-    return members.join(numbers.selectExpr("chain", "int(number) AS track_no"), "chain").drop("chain", "record_id")
+    numbers = Timeline(("mmsi",), ("start_ts", "chain"), DAY_S).numbered(tracks, "track_no")
+    return members.join(numbers.select("chain", "track_no"), "chain").drop("chain", "record_id")
 
 
 def _best_origins(positions: DataFrame, earlier: DataFrame, look_back_s: int, settings: SearchSettings) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.functions.clock import HOUR_S, time_slot
-from seatrack.functions.sql import BEFORE, SO_FAR, exprs, over
+from seatrack.functions.sql import BEFORE, SO_FAR, WHOLE, exprs, over
 from seatrack.operators.rows import first_per
 from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize
 
@@ -31,8 +31,8 @@ class Timeline:
     """Rows grouped by ``keys`` and sorted by the columns ``order``: a timestamp, then tie-breaks.
 
     Keys and the timestamp must not be null. A slice spans ``slice_s``, unless a key floods it with
-    more than ``max_slice_rows``; pass None where the data rules that out. Looking for floods costs a
-    pass over the rows, which is saved if no source is larger than ``small_source_bytes``.
+    more than ``max_slice_rows``; pass None where the data rules that out. Precautions that cost a
+    pass over the rows are saved if no source is larger than ``small_source_bytes``.
     """
 
     keys: Sequence[str]
@@ -98,6 +98,18 @@ class Timeline:
         """Add, under each name, the greatest non-null value among the rows up to this one."""
         return self._with_running(rows, values, "max", "greatest({own}, {earlier})")
 
+    def numbered(self, rows: DataFrame, number: str, total: str | None = None) -> DataFrame:
+        """Add each row's ``number`` within its key, from 1, and if asked for the key's ``total`` of rows."""
+        if largest_source_bytes(rows) <= self.small_source_bytes:
+            counted = [f"count(*) {over(self.keys, self.order, WHOLE)} AS {total}"] if total else []
+            return rows.selectExpr("*", f"row_number() {over(self.keys, self.order)} AS {number}", *counted)
+
+        rows = self.with_running_sum(rows, _count="1").selectExpr(*rows.columns, f"int(_count) AS {number}")
+        if total:
+            totals = materialize(rows.groupBy(*self.keys).agg(*exprs(f"count(*) AS {total}")))
+            rows = rows.join(totals, list(self.keys)).select(*rows.columns, total)
+        return rows
+
     def runs(
         self,
         rows: DataFrame,

@@ -77,8 +77,8 @@ def voyages(tracks: DataFrame, settings: SearchSettings = DEFAULTS) -> DataFrame
         f"sailed_m / {geo.NAUTICAL_MILE_M} AS distance_nm",
         "max_sog",
     )
-    numbered = Timeline(("mmsi",), ("start_ts",), DAY_S, max_slice_rows=None).with_running_sum(found, _voyages="1")
-    return numbered.selectExpr("mmsi", "int(_voyages) AS voyage_no", "* EXCEPT (mmsi, _voyages)")
+    numbered = Timeline(("mmsi",), ("start_ts",), DAY_S, max_slice_rows=None).numbered(found, "voyage_no")
+    return numbered.selectExpr("mmsi", "voyage_no", "* EXCEPT (mmsi, voyage_no)")
 
 
 def still_periods(

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seatrack.functions.clock import MINUTE_S, minutes_label, seconds_between, shifted, time_slot, time_slots
-from seatrack.functions.sql import WHOLE, over
 from seatrack.operators.cleaning import BY_RECORD
 from seatrack.operators.pairs import per_vessel
+from seatrack.operators.timeline import Timeline
 from seatrack.settings import DEFAULTS, SearchSettings
 
 # A plotted track gets a time label at its start and about this many more.
@@ -40,25 +40,18 @@ def trajectories(
 ) -> DataFrame:
     """Both vessels' fixes around the ``anchor`` of each encounter, which the columns ``key`` identify.
 
-    Adds the vessel's ``role``, the fix's ``seq`` in its track, its ``offset_s`` and
+    Adds the vessel's ``role``, the fix's ``seq`` among the track's ``n_fixes``, its ``offset_s`` and
     ``minutes_from_event``, and whether a plot marks it (``is_endpoint``) or writes its time (``is_labelled``).
     """
     moments = per_vessel(encounters).selectExpr(*key, "role", "mmsi", f"{anchor} AS _anchor")
-    track, order = [*key, "role"], ["ts", *tie_break]
-    return (
-        fixes_around(moments, fixes, "_anchor", settings.trajectory_window_min * MINUTE_S)
-        .selectExpr(
-            "* EXCEPT (_anchor)",
-            f"{seconds_between('_anchor', 'ts')} AS offset_s",
-            f"row_number() {over(track, order)} AS seq",
-            f"count(*) {over(track, order, WHOLE)} AS _length",
-        )
-        .selectExpr(
-            "* EXCEPT (_length)",
-            f"offset_s / {MINUTE_S} AS minutes_from_event",
-            "seq = 1 OR seq = _length AS is_endpoint",
-            f"(seq - 1) % greatest(_length DIV {_LABEL_INTERVALS}, 1) = 0 AS is_labelled",
-        )
+    around = fixes_around(moments, fixes, "_anchor", settings.trajectory_window_min * MINUTE_S)
+    offset_s = seconds_between("_anchor", "ts")
+    return Timeline([*key, "role"], ["ts", *tie_break]).numbered(around, "seq", "n_fixes").selectExpr(
+        "* EXCEPT (_anchor)",
+        f"{offset_s} AS offset_s",
+        f"{offset_s} / {MINUTE_S} AS minutes_from_event",
+        "seq = 1 OR seq = n_fixes AS is_endpoint",
+        f"(seq - 1) % greatest(n_fixes DIV {_LABEL_INTERVALS}, 1) = 0 AS is_labelled",
     )
 
 
@@ -67,16 +60,11 @@ def plot_marks(report: DataFrame, tracks: DataFrame) -> DataFrame:
 
     ``tracks`` are its ``trajectories``, keyed by at least ``name_a`` and ``name_b``.
     """
-    marks = "array(IF(seq = 1, 'start', NULL), IF(_is_last, 'end', NULL), IF(is_labelled, 'time', NULL))"
+    marks = "array(IF(seq = 1, 'start', NULL), IF(seq = n_fixes, 'end', NULL), IF(is_labelled, 'time', NULL))"
     end_caption = "format_string('%s (%d) %s', IF(role = 'a', name_a, name_b), mmsi, mark)"
-    on_tracks = (
-        tracks.where("is_endpoint OR is_labelled")
-        .selectExpr("*", "seq = max(seq) OVER (PARTITION BY name_a, name_b, role) AS _is_last")
-        .selectExpr("*", f"explode(array_compact({marks})) AS mark")
-        .selectExpr(
-            "mark", "role", "seq", "lat", "lon",
-            f"IF(mark = 'time', {minutes_label('minutes_from_event')}, {end_caption}) AS caption",
-        )
+    caption = f"IF(mark = 'time', {minutes_label('minutes_from_event')}, {end_caption})"
+    on_tracks = tracks.selectExpr("*", f"explode(array_compact({marks})) AS mark").selectExpr(
+        "mark", "role", "seq", "lat", "lon", f"{caption} AS caption"
     )
     closest = report.selectExpr(
         "'closest' AS mark", "'both' AS role", "0 AS seq", "lat", "lon", "'closest approach' AS caption"

@@ -137,7 +137,7 @@ def grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search cells that each cleaned fix visits; the row count is what the join has to shuffle."""
-    return _GRID.visits(inputs.fixes(spark, data_dir))
+    return _GRID.visits(inputs.stored_fixes(spark, data_dir))
 
 
 def cell_self_join(spark: SparkSession, data_dir: str) -> DataFrame:

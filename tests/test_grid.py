@@ -2,11 +2,12 @@
 
 import itertools
 import random
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from seatrack.operators.grid import Grid
+from seatrack.operators.grid import Grid, Layout
 from seatrack.operators.pairs import close_pairs, closest_encounters
 from seatrack.sources.scratch import materialize
 from tests.made_up import CENTRE, FIX_SCHEMA, METRES_PER_DEGREE, at, frame, metres, moved
@@ -47,16 +48,26 @@ def found(pairs) -> list[tuple[int, int]]:
 )
 def test_pairs_are_complete_and_unique_anywhere(spark, grid):
     fixes = scatter(min(1.5 * grid.max_m, 5e6), 2 * grid.max_s + 1)
-    assert found(grid.pairs(frame(spark, FIX_SCHEMA, fixes))) == brute_force(fixes, grid) != []
+    table, expected = frame(spark, FIX_SCHEMA, fixes), brute_force(fixes, grid)
+    for enlargement in (1, 2):
+        assert found(replace(grid, layout=Layout(enlargement)).pairs(table)) == expected != []
+
+
+@pytest.mark.parametrize(("rows_per_spot", "enlargement"), [(10, 2), (1_000, 1)])
+def test_only_sparse_traffic_gets_larger_cells(spark, rows_per_spot, enlargement):
+    spot_time = f"timestamp_seconds(id DIV {rows_per_spot} * 3600)"
+    fixes = spark.range(100_000).selectExpr("id AS mmsi", f"{spot_time} AS ts", "55D AS lat", "14D AS lon")
+    grid, _ = Grid(500.0, 120).fitted_to(fixes)
+    assert grid.layout == Layout(enlargement)
 
 
 @pytest.mark.parametrize("shard_rows", [2_000, 5], ids=["quiet", "crowded"])
 def test_all_forms_of_the_join_agree_with_and_without_shards(spark, shard_rows):
-    grid, fixes = Grid(500.0, 120, 0.5, shard_rows=shard_rows), scatter(300, 20, per_place=120)
-    table, expected = frame(spark, FIX_SCHEMA, fixes), brute_force(fixes, grid)
-    pairs = grid.pairs(table)
-    assert ("_shard" in pairs._jdf.queryExecution().analyzed().toString()) == (shard_rows == 5)
-    assert found(pairs) == expected
+    fixes = scatter(300, 20, per_place=120)
+    grid, table = Grid(500.0, 120, 0.5, shard_rows=shard_rows).fitted_to(frame(spark, FIX_SCHEMA, fixes))
+    expected = brute_force(fixes, grid)
+    assert (grid.layout.crowded is not None) == (shard_rows == 5)
+    assert found(grid.pairs(table)) == expected
     assert found(grid.neighbours(table, table)) == sorted(expected + [(b, a) for a, b in expected])
     some_new = table.selectExpr("*", "record_id % 3 = 0 AS is_new")
     assert found(grid.pairs(some_new, involving="is_new")) == [(a, b) for a, b in expected if a % 3 == 0 or b % 3 == 0]

@@ -8,7 +8,10 @@ from urllib.parse import urlparse
 import pytest
 
 from seatrack.cli import QUERIES
+from seatrack.operators import timeline
+from seatrack.plans import encounters_sql, records_sql, traffic_sql
 from seatrack.sources.scratch import materialize, scratch_scope, shared_folder
+from tests.compare import assert_matches_sql
 
 
 def executed_plan(result) -> str:
@@ -33,6 +36,20 @@ def test_range_joins_are_equi_joins_without_python(spark, awkward, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("voyage_segments", traffic_sql.VOYAGE_SEGMENTS_SQL),
+        ("episode_trajectories", encounters_sql.EPISODE_TRAJECTORIES_SQL),
+        ("vessel_name_history", records_sql.VESSEL_NAME_HISTORY_SQL),
+    ],
+    ids=["voyages", "trajectories", "names"],
+)
+def test_the_precautions_for_large_inputs_change_no_result(spark, awkward, monkeypatch, name, sql):
+    monkeypatch.setattr(timeline, "largest_source_bytes", lambda _: 2**50)
+    assert_matches_sql(QUERIES[name](spark, awkward), awkward, sql)
+
+
 def test_only_needed_columns_are_read(spark, awkward):
     plan = re.sub(r"#\d+L?", "", executed_plan(QUERIES["heavy_transmitters"](spark, awkward)))
     assert set(re.findall(r"FileScan parquet \[([^\]]*)", plan)) == {"received_at,mmsi"}

@@ -66,6 +66,13 @@ def test_running_values(events, timeline):
     assert_same_rows(records(sliced), records(plain))
 
 
+def test_numbering(events, timeline):
+    plain = events.selectExpr("*", f"row_number() {PLAIN} AS seq", "count(*) OVER (PARTITION BY key) AS n")
+    numbered = timeline.numbered(events, "seq", "n")
+    assert numbered.dtypes == plain.dtypes
+    assert_same_rows(records(numbered), records(plain))
+
+
 def test_runs(events, timeline):
     runs = timeline.runs(events, "earlier.value <=> later.value", {"way": "abs(later.id - earlier.id)"}, {"top": "id"})
     ordered = sorted(records(events), key=lambda row: (row["key"], row["ts"], row["id"]))
