@@ -42,14 +42,9 @@ class Codec:
         """The ids of each UTF-8 text."""
         runs, counts = [pa.array([], pa.int32())], np.zeros(len(texts) + 1, np.int32)
         for words in word_runs(texts):
-            ids, ends = [], [0]
-            for word in words.distinct:
-                for piece in self._splitter.findall(word):
-                    ids += self._transducer.encode(piece.encode())
-                ends.append(len(ids))
-            ends = np.array(ends, np.int32)
-            runs.append(pa.ListArray.from_arrays(ends, np.array(ids, np.int32)).take(words.index).flatten())
-            np.add.at(counts, words.text + 1, np.diff(ends)[words.index])
+            ids = self._encode_words(words.distinct).take(words.index)
+            runs.append(ids.flatten())
+            np.add.at(counts, words.text + 1, ids.value_lengths().to_numpy())
         return pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), pa.concat_arrays(runs))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -67,6 +62,14 @@ class Codec:
             yield characters.feed(data.tobytes())
         yield characters.close()
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Each distinct piece of these words passes through the transducer once."""
+        pieces = _nested(map(self._splitter.findall, words), pa.large_binary())
+        distinct = pieces.values.dictionary_encode()
+        encoded = map(self._transducer.encode, distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids = _nested(encoded, pa.int32()).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+
 
 def encode(documents: DataFrame, ranks_file: str | Path, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For each row, the columns to ``keep`` and the ``token_ids`` of its whole ``text``.
@@ -114,5 +117,13 @@ def round_trip(
     return map_texts(documents, there_and_back, report_schema, keep)
 
 
+def _nested(lists: Iterable[list], item_type: pa.DataType) -> pa.ListArray:
+    items, ends = [], [0]
+    for own in lists:
+        items += own
+        ends.append(len(items))
+    return pa.ListArray.from_arrays(ends, pa.array(items, item_type))
+
+
 def _shared_codec(rows: DataFrame, ranks_file: str | Path) -> Broadcast:
     return share(rows.sparkSession, Codec.from_file(ranks_file))

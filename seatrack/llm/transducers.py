@@ -23,6 +23,7 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int], max_transitions: int = 400_000):
         self._ranks = ranks
+        self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._prefixes = {token[:length] for token in ranks for length in range(len(token))}
         self._max_transitions = max_transitions
         self._forget()
@@ -46,7 +47,7 @@ class MergeTransducer:
         self._states = {b"": 0}
         self._held_back = [b""]
         self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._merged: dict[bytes, tuple[bytes, ...]] = {}
+        self._merged: dict[bytes, tuple[int, ...]] = {}
 
     def _compile(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
         pending = self._held_back[state // (_END + 1)]
@@ -61,8 +62,8 @@ class MergeTransducer:
             settled, other = min(guesses), max(guesses)
             while settled != other[: len(settled)]:
                 settled = settled[:-1]
-        following = self._state(pending[sum(map(len, settled)) :])
-        self._transitions[state + symbol] = transition = (following, tuple(map(self._ranks.get, settled)))
+        following = self._state(pending[sum(map(self._lengths.get, settled)) :])
+        self._transitions[state + symbol] = transition = (following, settled)
         return transition
 
     def _state(self, pending: bytes) -> int:
@@ -71,17 +72,15 @@ class MergeTransducer:
             self._held_back.append(pending)
         return self._states[pending]
 
-    def _merge(self, data: bytes) -> tuple[bytes, ...]:
-        """The tokens of a few bytes, by joining the leftmost pair of the lowest rank until none is left."""
+    def _merge(self, data: bytes) -> tuple[int, ...]:
+        """The ids of a few bytes, by joining the leftmost pair of the lowest rank until none is left."""
         if data not in self._merged:
-            if len(self._merged) >= self._max_transitions // 8:
-                self._merged.clear()
             parts = [data[at : at + 1] for at in range(len(data))]
             ranks = self._ranks
             while joins := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
                 at = min(joins)[1]
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._merged[data] = tuple(parts)
+            self._merged[data] = tuple(map(ranks.get, parts))
         return self._merged[data]
 
 
