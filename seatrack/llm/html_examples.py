@@ -48,6 +48,10 @@ _LAYOUTS = {
         (1, 1.0, 0, "side"), (2, 0.0, 0, "stray"), (7, 1.0, 2, "links"), (9, 1.0, 2, "links"), (12, 0.8, 0, "links"),
         (25, 0.9, 0, "links"), (4, 0.65, 0, "links"), (6, 0.0, 0, "side"),
     ],
+    "post with a linked headline": [
+        (1, 1.0, 0, "side"), (2, 1.0, 0, "side"), (7, 1.0, 1, "main"), (49, 0.0, 0, "main"), (36, 0.0, 0, "main"),
+        (2, 1.0, 0, "links"), (8, 0.2, 0, "side"),
+    ],
     "plain letter": [(3, 0.0, 0, "main"), (58, 0.0, 0, "main"), (20, 0.0, 0, "main"), (2, 0.0, 0, "main")],
     "one line": [(5, 0.0, 0, "main")],
     "one paragraph": [(90, 0.0, 0, "main")],

@@ -56,6 +56,7 @@ def train_block_classifier(labelled: DataFrame, max_training_blocks: int = 100_0
     """Grow a tree by Gini impurity, from rows with ``blocks`` and an array ``is_main`` that labels them.
 
     It learns from at most ``max_training_blocks`` blocks, chosen by hash; those without a label are left out.
+    The regions are parted first, since a short block means something else in a marked article than on a bare page.
     """
     examples = (
         _with_page_features(labelled.select("blocks", "is_main"))
@@ -103,17 +104,17 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
     if depth == 0 or labels.all() or not labels.any():
         return verdict
     cuts = []
-    for number, column in enumerate(features.T):
+    for number, (name, column) in enumerate(zip(_FEATURES, features.T)):
         values, place = np.unique(column, return_inverse=True)
         if len(values) > 1:
             rows, main = np.cumsum(np.bincount(place))[:-1], np.cumsum(np.bincount(place, labels))[:-1]
             other_rows, other_main = len(labels) - rows, labels.sum() - main
             impurity = main * (1 - main / rows) + other_main * (1 - other_main / other_rows)
             at = impurity.argmin()
-            cuts.append((impurity[at], number, float(values[at] + values[at + 1]) / 2))
+            cuts.append((name != "region", impurity[at], number, float(values[at] + values[at + 1]) / 2))
     if not cuts:
         return verdict
-    _, number, threshold = min(cuts)
+    *_, number, threshold = min(cuts)
     low = features[:, number] <= threshold
     at_most, above = (_grow(features[side], labels[side], depth - 1) for side in (low, ~low))
     return at_most if at_most == above else Split(list(_FEATURES)[number], threshold, at_most, above)

@@ -20,7 +20,7 @@ _LONGEST_GRAM = 4
 _BUCKET_BITS = 16
 # Besides a whole training text, the classifiers see excerpts of so many words, to learn what little text proves.
 _EXCERPT_WORDS = (1, 1, 2, 2, 3, 3, 5, 5, 8, 20)
-_EPOCHS = 3
+_EPOCHS = 2
 _LEARNING_RATE = 0.7
 
 
