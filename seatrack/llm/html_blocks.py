@@ -78,7 +78,7 @@ class _BlockReader(HTMLParser):
             self._close("a")
         elif tag not in _INLINE:
             self.end_block()
-            if tag not in _UNSEEN and not self._path[-1].unseen:
+            if tag not in _UNSEEN and (self._path[-1].tag == "p" or not self._path[-1].unseen):
                 self._close("p")
             if tag in _ENDED_BY.get(self._path[-1].tag, ()):
                 self._close(self._path[-1].tag)

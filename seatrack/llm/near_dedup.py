@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatrack.functions.sql import exprs, over
 from seatrack.llm.batches import by_bytes, flat_bytes, map_texts, slices
@@ -61,7 +62,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     in blocks. Every link is confirmed on full sets, and no bucket is capped or skipped.
     """
     signed = materialize(_signed(documents, similarity))
-    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    linkable = signed.where("doc_id IS NOT NULL")
     firsts = ["min(doc_id) AS node", "first(n_shingles) AS n_shingles", "first(buckets) AS buckets"]
     distinct = materialize(linkable.groupBy("set_key").agg(*exprs(*firsts)).selectExpr("*", "xxhash64(set_key) AS set_id"))
     groups = _groups(documents, distinct, _links_by_id(linkable, distinct), similarity)
@@ -87,7 +88,9 @@ def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     schema = "n_shingles BIGINT, set_key BINARY, buckets ARRAY<BIGINT>"
-    return map_texts(texts, sign, schema, ["doc_id"], batch_bytes=_BATCH_BYTES)
+    signed = map_texts(texts, sign, schema, ["doc_id"], batch_bytes=_BATCH_BYTES)
+    # An empty set equals no other document's.
+    return signed.withColumn("set_key", F.expr("IF(n_shingles = 0, binary(string(doc_id)), set_key)"))
 
 
 def _links_by_id(linkable: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -99,14 +102,14 @@ def _links_by_id(linkable: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _groups(documents: DataFrame, distinct: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each linked ``node``. A node is the smallest id among the documents with one set."""
-    entries = distinct.selectExpr("explode(buckets) AS bucket", "node", "set_id")
+    entries = distinct.where("n_shingles > 0").selectExpr("explode(buckets) AS bucket", "node", "set_id")
     shared_buckets = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     candidates = materialize(entries.join(shared_buckets, "bucket", "left_semi"))
     sets = materialize(_full_sets(documents, candidates, similarity))
     members = _plausible_members(candidates, sets, similarity)
     first = materialize(connected_components(_verified(_leader_blocks(members), sets, similarity).union(known_links)))
 
-    labelled = materialize(members.join(first, "node", "left").withColumn("label", exprs("coalesce(component, node)")[0]))
+    labelled = materialize(members.join(first, "node", "left").withColumn("label", F.coalesce("component", "node")))
     merged = materialize(connected_components(_verified(_outsider_blocks(labelled), sets, similarity)))
     moved = first.join(merged.toDF("component", "merged"), "component", "left")
     newly_linked = merged.join(first, "node", "left_anti")
