@@ -82,6 +82,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def lowered_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``flat_bytes`` with A-Z lower-cased. Arrow's own kernel garbles an array whose first offset is not 0."""
+    data, offsets = flat_bytes(texts)
+    return np.frombuffer(data.tobytes().lower(), np.uint8), offsets
+
+
 def slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary array that views ``values`` between each two consecutive ``bounds``."""
     offsets = bounds.astype(np.int64) * values.itemsize

@@ -7,18 +7,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from seatrack.functions.sql import SO_FAR, exprs, over
-from seatrack.llm.batches import by_bytes, flat_bytes, slices
+from seatrack.llm.batches import by_bytes, flat_bytes, lowered_bytes, slices
 from seatrack.operators.rows import stacked
 from seatrack.sources.scratch import materialize
 
 _FINGERPRINT = ["n_bytes", "hash_0", "hash_1"]
 _CHUNK_SCHEMA = "chunk_no BIGINT, chunk BINARY"
 # A group is compared in lanes of about so many documents, each with its own copy of the one that stays.
-_LANE_DOCUMENTS = 256
+_LANE_DOCUMENTS = 64
 
 
 @dataclass(frozen=True)
@@ -70,9 +69,7 @@ def exact_duplicates(documents: DataFrame, polynomials: Polynomials = Polynomial
     Equal fingerprints only propose a group. Each member is compared with the one that stays, and any
     that differ form new groups among themselves, so that a collision costs time but never a document.
     """
-    texts = _versioned(documents).selectExpr("doc_id", "_version AS version", "coalesce(string(text), '') AS text")
-    unsettled = materialize(_fingerprints(texts, polynomials))
-    settled = []
+    texts, unsettled, settled = _texts(documents), materialize(fingerprints(documents, polynomials)), []
     while True:
         proposed = materialize(unsettled.join(_groups(unsettled), _FINGERPRINT, "left"))
         strangers = materialize(_differing_rows(proposed.where("n_texts > 1"), texts, polynomials.chunk_bytes))
@@ -97,36 +94,17 @@ def exact_duplicates(documents: DataFrame, polynomials: Polynomials = Polynomial
 
 def drop_exact_duplicates(documents: DataFrame, polynomials: Polynomials = Polynomials()) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(documents, polynomials).where("kept").selectExpr("doc_id AS _id", "version AS _kept_version")
-    rows = _versioned(documents.selectExpr("doc_id", "text", "struct(*) AS document")).drop("text")
-    same_row = "doc_id <=> _id AND _version = _kept_version"
+    kept = exact_duplicates(documents, polynomials).where("kept").selectExpr("doc_id AS kept_id", "version AS kept_version")
+    rows = _texts(documents, "struct(*) AS document").drop("text")
+    same_row = "doc_id <=> kept_id AND version = kept_version"
     # The keys are spelt as Spark spells a null-safe join's, so that picking one of repeated rows needs no new shuffle.
-    first = f"row_number() {over(['coalesce(doc_id, 0)', 'isnull(doc_id)', '_version'], ['_version'])} AS place"
+    first = f"row_number() {over(['coalesce(doc_id, 0)', 'isnull(doc_id)', 'version'], ['version'])} AS place"
     return rows.join(kept, exprs(same_row), "left_semi").selectExpr("*", first).where("place = 1").select("document.*")
 
 
-def _versioned(documents: DataFrame) -> DataFrame:
-    return documents.withColumns({"_version": exprs("xxhash64(coalesce(string(text), ''))")[0]})
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int, digest: bool = False) -> Iterator[pa.RecordBatch]:
-    """Replace each ``text`` by its normalised chunks, of which an empty text has one, and perhaps its digest."""
-    for batch in by_bytes(batches, "text"):
-        data, offsets = flat_bytes(pc.ascii_lower(batch["text"]))
-        batch = batch.drop_columns("text")
-        if digest:
-            digests = [hashlib.sha256(data[start:end]).hexdigest() for start, end in pairwise(offsets)]
-            batch = batch.append_column("text_sha256", pa.array(digests))
-        counts = np.maximum(1, -(-np.diff(offsets) // size))
-        owner = np.repeat(np.arange(batch.num_rows), counts)
-        number = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-        chunks = slices(data, np.append(offsets[owner] + number * size, len(data))).cast(pa.binary())
-        yield batch.take(owner).append_column("chunk_no", pa.array(number)).append_column("chunk", chunks)
-
-
-def _fingerprints(texts: DataFrame, polynomials: Polynomials) -> DataFrame:
+def fingerprints(documents: DataFrame, polynomials: Polynomials = Polynomials()) -> DataFrame:
     """One numbered row for each distinct id and text, with its fingerprint and how often it ``repeats``."""
-    size = polynomials.chunk_bytes
+    texts, size = _texts(documents), polynomials.chunk_bytes
     row = f"{texts.drop('text').schema.toNullable().toDDL()}, text_sha256 STRING"
     hashes = f"{row}, chunk_no BIGINT, n_bytes BIGINT, hash_0 BIGINT, shift_0 BIGINT, hash_1 BIGINT, shift_1 BIGINT"
     # A text of one chunk is hashed where it is read. The chunks of longer ones are dealt out to all tasks.
@@ -151,6 +129,26 @@ def _fingerprints(texts: DataFrame, polynomials: Polynomials) -> DataFrame:
     )
 
 
+def _texts(documents: DataFrame, *extra: str) -> DataFrame:
+    text = "coalesce(string(text), '')"
+    return documents.selectExpr("doc_id", f"xxhash64({text}) AS version", f"{text} AS text", *extra)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int, digest: bool = False) -> Iterator[pa.RecordBatch]:
+    """Replace each ``text`` by its normalised chunks, of which an empty text has one, and perhaps its digest."""
+    for batch in by_bytes(batches, "text"):
+        data, offsets = lowered_bytes(batch["text"])
+        batch = batch.drop_columns("text")
+        if digest:
+            digests = [hashlib.sha256(data[start:end]).hexdigest() for start, end in pairwise(offsets)]
+            batch = batch.append_column("text_sha256", pa.array(digests))
+        counts = np.maximum(1, -(-np.diff(offsets) // size))
+        owner = np.repeat(np.arange(batch.num_rows), counts)
+        number = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+        chunks = slices(data, np.append(offsets[owner] + number * size, len(data))).cast(pa.binary())
+        yield batch.take(owner).append_column("chunk_no", pa.array(number)).append_column("chunk", chunks)
+
+
 def _groups(fingerprints: DataFrame) -> DataFrame:
     """The fingerprints that several rows share. Stored, so that Spark can split a large group when joining back."""
     totals = ["count(*) AS n_texts", "sum(repeats) AS group_size", "max(struct(doc_id, version, row_no)) AS keeper"]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from seatrack.llm.batches import scrambled
+from seatrack.llm.batches import lowered_bytes, scrambled, slices
 
 _GOLDEN = 0x9E3779B97F4A7C15
 _UNSET = np.iinfo(np.uint64).max
@@ -21,7 +21,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are parted by ASCII white space, and A-Z is lower-cased. A text with fewer words has one
     shingle, and a text without words none.
     """
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    parts = pc.ascii_split_whitespace(slices(*lowered_bytes(texts)).view(pa.large_string()))
     words = parts.flatten().cast(pa.large_binary()).dictionary_encode()
     vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
     indices = words.indices.to_numpy()
