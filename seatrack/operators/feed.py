@@ -26,29 +26,24 @@ def daily_quality(reports: DataFrame) -> DataFrame:
     """Counts of unreadable, misplaced, mistimed and repeated reports, and of transmitters.
 
     Repeats are not ranked: they are a day's identifiable reports less the vessel-seconds first
-    heard on that day, so any number of copies collapses before the shuffle. Reads ``reports`` twice.
+    heard on that day, so any number of copies collapses before the shuffle. Both counts come from
+    one reading of ``reports``.
     """
     identifiable = "mmsi IS NOT NULL AND ts IS NOT NULL"
-    counts = reports.groupBy(*exprs(_ARRIVAL_DATE)).agg(*exprs(
-        "count(*) AS n_reports",
-        *(f"count_if({fault}) AS {name}" for name, fault in _FAULTS.items()),
-        f"count_if({identifiable}) AS n_identifiable",
-        "count(DISTINCT mmsi) AS n_transmitters",
-    ))
-    originals = (
-        reports.where(identifiable)
-        .groupBy("mmsi", "ts")
-        .agg(*exprs("min(received_at) AS received_at"))
-        .groupBy(*exprs(_ARRIVAL_DATE))
-        .agg(*exprs("count(*) AS n_originals"))
-    )
-    return counts.join(originals, "arrival_date", "left").selectExpr(
-        "arrival_date",
-        "n_reports",
-        *_FAULTS,
-        "n_identifiable - coalesce(n_originals, 0) AS n_repeats",
-        "n_transmitters",
+    counted = {"n_reports": "true", **_FAULTS, "n_identifiable": identifiable}
+    flagged = reports.selectExpr(
+        "mmsi", "ts", _ARRIVAL_DATE, "arrival_date AS day", *(f"{test} AS {name}" for name, test in counted.items())
     )
+    groups = flagged.groupingSets([("mmsi", "day"), ("mmsi", "ts")], "mmsi", "day", "ts").agg(*exprs(
+        "grouping(day) = 0 AS is_day",
+        "min(arrival_date) AS arrival_date",
+        *(f"count_if({name}) AS {name}" for name in counted),
+    ))
+    return groups.groupBy("arrival_date").agg(*exprs(
+        *(f"sum({name}) FILTER (WHERE is_day) AS {name}" for name in ("n_reports", *_FAULTS)),
+        f"sum(n_identifiable) FILTER (WHERE is_day) - count_if(NOT is_day AND {identifiable}) AS n_repeats",
+        "count(mmsi) FILTER (WHERE is_day) AS n_transmitters",
+    ))
 
 
 def flooding_transmitters(reports: DataFrame, min_percent: float = 1.0) -> DataFrame:

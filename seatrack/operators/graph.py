@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seatrack.functions.sql import exprs, literal
-from seatrack.sources.scratch import materialize
+from seatrack.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _collapsed(links.toDF("node", "parent"))
     while not _is_star_forest(edges):
-        edges = _collapsed(_small_star(_large_star(edges)).distinct())
+        # Stored, because Spark splits a skewed join only when both sides come straight from a shuffle.
+        spent = edges, materialize(_lowest_parents(edges))
+        edges = _collapsed(_small_star(_large_star(*spent)).distinct())
+        release(*spent)
     roots = edges.selectExpr("parent AS node", "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -56,11 +59,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     )
     # A weightless arc from each node to itself carries its own state through the step's one shuffle.
     routes = materialize(arcs.unionByName(state.selectExpr("node", "node AS target", "0 AS weight")))
-    weights = _chebyshev_weights(damping)
+    weights, spent = _chebyshev_weights(damping), arcs
     while True:
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
             state = _rank_step(state, routes, damping, weight)
         state = materialize(state)
+        release(spent)
+        spent = state
         change, smallest, total = state.selectExpr("max(change)", "min(averaged)", "sum(averaged * strength)").first()
         # Every step preserves the total, so dividing by it adds no error.
         if total is None or change * damping / (1 - damping) <= smallest * tolerance:
@@ -98,10 +103,9 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(*exprs("min(parent) AS lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest_parents: DataFrame) -> DataFrame:
     """Point each edge at its parent's lowest parent. An edge's parent is always its smaller end."""
-    # Stored, because Spark splits a skewed join only when both sides come straight from a shuffle.
-    grandparents = materialize(_lowest_parents(edges)).withColumnRenamed("node", "parent")
+    grandparents = lowest_parents.withColumnRenamed("node", "parent")
     return edges.join(grandparents, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 

@@ -14,7 +14,8 @@ def vessel_groups(pairs: DataFrame) -> DataFrame:
     """Each vessel with a close pair, with the group that chains of such pairs connect it to."""
     links = materialize(pairs.select(*VESSEL_PAIR).distinct())
     members = connected_components(links).toDF("mmsi", "group_id")
-    sizes = members.groupBy("group_id").agg(*exprs("count(*) AS group_size"))
+    # Stored, so that Spark can split a giant group in the join if the sizes are too many to broadcast.
+    sizes = materialize(members.groupBy("group_id").agg(*exprs("count(*) AS group_size")))
     partners = per_vessel(links).groupBy("mmsi").agg(*exprs("count(*) AS n_partners"))
     return (
         members.join(partners, "mmsi").join(sizes, "group_id").select("mmsi", "group_id", "group_size", "n_partners")

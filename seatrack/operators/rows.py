@@ -1,12 +1,18 @@
 """General row operations that the other operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from seatrack.functions.sql import over
 
+# Some whole groups of sorted rows, and the row numbers at which they begin, followed by the number of rows.
+Groups = Iterator[tuple[pa.RecordBatch, np.ndarray]]
+
 
 def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns that later filters will test.
@@ -33,3 +39,37 @@ def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: i
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of several tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[Groups], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    together: Sequence[str] = (),
+) -> DataFrame:
+    """Stream groups of bounded size through ``function``, many at a time, so that small ones cost no call each.
+
+    Keys are numbers and never null. Groups that agree in the leading keys ``together`` follow each
+    other in one task.
+    """
+
+    def beginnings(batch: pa.RecordBatch) -> np.ndarray:
+        changes = np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0)
+        return np.flatnonzero(np.r_[True, changes, True])
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Groups:
+        held = []
+        for batch in filter(len, batches):
+            last = beginnings(batch)[-2]
+            if last or (held and any(held[-1][key][-1] != batch[key][0] for key in keys)):
+                ready, held = pa.concat_batches([*held, batch.slice(0, last)]), []
+                yield ready, beginnings(ready)
+            held.append(batch.slice(last))
+        if held:
+            ready = pa.concat_batches(held)
+            yield ready, beginnings(ready)
+
+    ordered = rows.repartition(*(together or keys)).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(lambda batches: function(whole_groups(batches)), schema)

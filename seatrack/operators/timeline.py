@@ -1,8 +1,8 @@
 """Ordered work per key that stays parallel when one key holds a large share of all rows.
 
 A window partitioned by vessel alone sends every report of a factory-default identity to one task.
-A ``Timeline`` partitions by key *and* slice of time, and then stitches the slices together from at
-most two rows of each. Results are exactly those of the plain window, however the slices are cut.
+A ``Timeline`` partitions by key *and* slice of time, and then stitches the slices together from one
+summary row of each. Results are exactly those of the plain window, however the slices are cut.
 """
 
 import math
@@ -12,16 +12,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from seatrack.functions.clock import HOUR_S, time_slot
 from seatrack.functions.sql import BEFORE, SO_FAR, WHOLE, exprs, over
 from seatrack.operators.rows import first_per
-from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize
+from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize, stored
 
 # Floods are found in a sample in which a slice of the greatest allowed size leaves this many rows.
 _SAMPLED_ROWS_PER_SLICE = 50
-# The fullest slices are broadcast. Any beyond this number stay whole, with the same result.
-_MAX_CUT_SLICES = 500_000
 # Slices are numbered this far apart, which leaves room for the parts of those that are cut.
 _MAX_PARTS = 2**20
 
@@ -32,7 +31,7 @@ class Timeline:
 
     Keys and the timestamp must not be null. A slice spans ``slice_s``, unless a key floods it with
     more than ``max_slice_rows``; pass None where the data rules that out. Precautions that cost a
-    pass over the rows are saved if no source is larger than ``small_source_bytes``.
+    pass over the rows are saved if no source is larger than ``small_source_bytes``, which one task can sort.
     """
 
     keys: Sequence[str]
@@ -48,24 +47,23 @@ class Timeline:
         after ``thin`` has had the chance to reduce its rows.
         """
         rows = rows.selectExpr("*", f"{time_slot(self.order[0], self.slice_s)} * {_MAX_PARTS} AS _slice")
-        if self.max_slice_rows is None or largest_source_bytes(rows) <= self.small_source_bytes:
+        if self.max_slice_rows is None or self._fits_one_task(rows):
             return rows
 
-        rows = materialize(rows)
+        rows = stored(rows)
         share = min(1.0, _SAMPLED_ROWS_PER_SLICE / self.max_slice_rows)
         flooded = materialize(
             rows.sample(share, seed=0)
             .groupBy(*self._slice_key)
             .agg(*exprs(f"count(*) / {share * self.max_slice_rows}D AS _load"))
             .where("_load > 1")
-            .orderBy(F.desc("_load"))
-            .limit(_MAX_CUT_SLICES)
         )
         (load,) = flooded.selectExpr("sum(_load)").first()
         if load is None:
             return rows
 
-        flood, calm = (rows.join(F.broadcast(flooded), self._slice_key, how) for how in ("left_semi", "left_anti"))
+        # The flooded slices are a stored table, so their measured size decides whether they are broadcast.
+        flood, calm = (rows.join(flooded, self._slice_key, how) for how in ("left_semi", "left_anti"))
         if thin:
             flood = materialize(thin(flood))
         # A row's place in a stored table is repeatable, and parts even rows that are equal throughout.
@@ -79,16 +77,13 @@ class Timeline:
     def with_previous(self, rows: DataFrame, columns: Sequence[str], one_per_instant: bool = False) -> DataFrame:
         """Add ``prev_<column>`` from the row before, however long ago that was.
 
-        With ``one_per_instant``, only the first row of each key and timestamp is kept beforehand,
-        at no extra shuffle.
+        With ``one_per_instant``, only the first row of each key and timestamp is kept beforehand.
         """
-        sliced = self._first_per_instant(rows) if one_per_instant else self.sliced(rows)
-        return self._with_neighbour(sliced, {f"prev_{column}": f"lag({column})" for column in columns}, "_opens")
+        return self._with_neighbour(rows, "lag", {f"prev_{column}": column for column in columns}, one_per_instant)
 
     def with_next(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``next_<column>`` from the row after."""
-        wanted = {f"next_{column}": f"lead({column})" for column in columns}
-        return self._with_neighbour(self.sliced(rows), wanted, "_closes")
+        return self._with_neighbour(rows, "lead", {f"next_{column}": column for column in columns})
 
     def with_running_sum(self, rows: DataFrame, **values: str) -> DataFrame:
         """Add, under each name, the sum of a non-null value over the rows up to this one."""
@@ -100,7 +95,7 @@ class Timeline:
 
     def numbered(self, rows: DataFrame, number: str, total: str | None = None) -> DataFrame:
         """Add each row's ``number`` within its key, from 1, and if asked for the key's ``total`` of rows."""
-        if largest_source_bytes(rows) <= self.small_source_bytes:
+        if self._fits_one_task(rows):
             counted = [f"count(*) {over(self.keys, self.order, WHOLE)} AS {total}"] if total else []
             return rows.selectExpr("*", f"row_number() {over(self.keys, self.order)} AS {number}", *counted)
 
@@ -145,31 +140,57 @@ class Timeline:
     def _slice_key(self) -> list[str]:
         return [*self.keys, "_slice"]
 
-    def _first_per_instant(self, rows: DataFrame) -> DataFrame:
+    def _fits_one_task(self, rows: DataFrame) -> bool:
+        return largest_source_bytes(rows) <= self.small_source_bytes
+
+    def _first_per_instant(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         ts = self.order[0]
-        return (
-            self.sliced(rows, thin=partial(first_per, keys=[*self.keys, ts], order=self.order))
-            .selectExpr("*", f"lag({ts}) {over(self._slice_key, self.order)} <=> {ts} AS _repeats")
-            .where("NOT _repeats")
-            .drop("_repeats")
-        )
+        flagged = rows.selectExpr("*", f"lag({ts}) {over(keys, self.order)} <=> {ts} AS _repeats")
+        return flagged.where("NOT _repeats").drop("_repeats")
+
+    def _with_neighbour(
+        self, rows: DataFrame, shift: str, wanted: Mapping[str, str], one_per_instant: bool = False
+    ) -> DataFrame:
+        """The rows are shuffled and sorted once. What a slice hands to its neighbour comes from a partial aggregate."""
 
-    def _with_neighbour(self, sliced: DataFrame, wanted: Mapping[str, str], looks_out: str) -> DataFrame:
-        """Both branches below read the same shuffle, and only the slices' end rows are shuffled again."""
-        columns = [column for column in sliced.columns if column != "_slice"]
-        in_slice, across_slices = over(self._slice_key, self.order), over(self.keys, ["_slice", "_closes"])
-        local = sliced.selectExpr(
-            "*",
-            *(f"{neighbour} {in_slice} AS {name}" for name, neighbour in wanted.items()),
-            f"lag(false, 1, true) {in_slice} AS _opens",
-            f"lead(false, 1, true) {in_slice} AS _closes",
+        def shifted_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            window = over(keys, self.order)
+            return (self._first_per_instant(rows, keys) if one_per_instant else rows).selectExpr(
+                "*",
+                *(f"{shift}({column}) {window} AS {name}" for name, column in wanted.items()),
+                f"{shift}(false, 1, true) {window} AS _looks_out",
+            )
+
+        if self._fits_one_task(rows):
+            return shifted_within(rows, self.keys).drop("_looks_out")
+
+        thin = partial(first_per, keys=[*self.keys, self.order[0]], order=self.order) if one_per_instant else None
+        sliced = self.sliced(stored(rows), thin)
+        place = self._place(rows, ties_reversed=one_per_instant)
+        candidates = self._first_per_instant(sliced, self._slice_key) if one_per_instant and not place else sliced
+        end, place = "max_by" if shift == "lag" else "min_by", place or f"struct({', '.join(self.order)})"
+        handed_over = (
+            candidates.selectExpr("*", f"{place} AS _place")
+            .groupBy(*self._slice_key)
+            .agg(*exprs(*(f"{end}({column}, _place) AS {name}" for name, column in wanted.items())))
+            .selectExpr(*self._slice_key, *(f"{shift}({n}) {over(self.keys, ['_slice'])} AS _{n}" for n in wanted))
         )
-        stitched = (f"IF({looks_out}, {value} {across_slices}, {name}) AS {name}" for name, value in wanted.items())
-        inner = local.where("NOT (_opens OR _closes)").drop("_slice", "_opens", "_closes")
-        return inner.union(local.where("_opens OR _closes").selectExpr(*columns, *stitched))
+        # The window leaves the rows sorted by slice, which is the order that the merge join needs.
+        joined = shifted_within(sliced, self._slice_key).join(handed_over.hint("merge"), self._slice_key)
+        return joined.selectExpr(*rows.columns, *(f"IF(_looks_out, _{name}, {name}) AS {name}" for name in wanted))
+
+    def _place(self, rows: DataFrame, ties_reversed: bool) -> str | None:
+        """The order as one number, if it fits one. Spark finds the greatest number by hashing, but sorts for a struct."""
+        ts, *ties = self.order
+        if not ties:
+            return f"unix_micros({ts})"
+        if len(ties) > 1 or not isinstance(rows.schema[ties[0]].dataType, IntegralType):
+            return None
+        tie = f"coalesce({ties[0]}, -{2**63 + 1}BD)"
+        return f"CAST(unix_micros({ts}) AS DECIMAL(18)) * {2**65}BD {'-' if ties_reversed else '+'} {tie}"
 
     def _with_running(self, rows: DataFrame, values: Mapping[str, str], aggregate: str, combined: str) -> DataFrame:
-        sliced = self.sliced(materialize(rows))
+        sliced = self.sliced(stored(rows))
         earlier_slices, so_far = over(self.keys, ["_slice"], BEFORE), over(self._slice_key, self.order, SO_FAR)
         carried = (
             sliced.groupBy(*self._slice_key)

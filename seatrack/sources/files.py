@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -36,15 +36,25 @@ class SharedPath:
         with closing(self._file_system.open(self._path)) as source:
             return bytes(source.readAllBytes()).decode()
 
-    def write_text(self, text: str, followed_by: Iterable[SharedPath] = ()) -> None:
-        """Set this file's content to ``text`` and then the content of some other files."""
+    def write_text(self, text: str) -> None:
         with closing(self._file_system.create(self._path, True)) as target:
             target.write(text.encode())
-            for part in followed_by:
-                with closing(part._file_system.open(part._path)) as source:
-                    source.transferTo(target)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def publish_as(self, target: SharedPath) -> None:
         """Give a finished file its final name, which must be free."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"Cannot publish {self} as {target}")
+
+
+class NewFolder(SharedPath):
+    """A folder with a name that was made up just now. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}{uuid.uuid4()}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)

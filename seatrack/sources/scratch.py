@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatrack.sources.files import SharedPath
+from seatrack.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_PREFIX = "/seatrack-scratch-"
 
 # One task can sort a table of this size, so it needs no precautions against skew that cost a pass.
 SMALL_SOURCE_BYTES = 256 * 2**20
@@ -19,6 +21,7 @@ SMALL_SOURCE_BYTES = 256 * 2**20
 _SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _folders_in_scope: ContextVar[list | None] = ContextVar("folders_in_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, "ScratchFolder"] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,14 +41,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/seatrack-{purpose}-{uuid.uuid4().hex}"
 
 
-class ScratchFolder(SharedPath):
-    """A new folder for passing data. It is the only kind of path that the library ever removes."""
+class ScratchFolder(NewFolder):
+    """A new folder for passing data."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
-
-    def remove(self) -> None:
-        self._file_system.delete(self._path, True)
+        super().__init__(spark, shared_folder(spark) + _SCRATCH_PREFIX)
 
     def remove_later(self) -> None:
         """Remove the written folder when the enclosing ``scratch_scope`` ends, or else with the application."""
@@ -66,7 +66,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = ScratchFolder(spark)
     rows.write.options(**_SHORT_LIVED).parquet(str(folder))
     folder.remove_later()
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _folder_of_table[table] = folder
+    return table
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again: as they are if they come row by row from a scratch table, else in a new one."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    is_scratch = plan.nodeName() == "LogicalRelation" and any(_SCRATCH_PREFIX in path for path in rows.inputFiles())
+    return rows if is_scratch else materialize(rows)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _folder_of_table.pop(table).remove()
 
 
 def largest_source_bytes(rows: DataFrame) -> int:

@@ -32,6 +32,7 @@ SLICINGS = {
     "by second": {"slice_s": 1},
     "by minute": {"slice_s": 60},
     "whole": {"slice_s": 10**9},
+    "stitched by second": {"slice_s": 1, "small_source_bytes": 0},
     "floods cut": {"slice_s": 60, "max_slice_rows": 40, "small_source_bytes": 0},
 }
 
@@ -60,6 +61,14 @@ def test_one_row_per_instant(events, timeline):
     assert_same_rows(records(timeline.with_previous(events, ["id"], one_per_instant=True)), records(plain))
 
 
+@pytest.mark.parametrize("tie", ["string(id)", "IF(id = 650, NULL, id * -10000000000000000L)"], ids=["text", "extreme"])
+@pytest.mark.parametrize("one_per_instant", [False, True])
+def test_slices_are_stitched_whatever_breaks_the_ties(events, tie, one_per_instant):
+    rows = events.selectExpr("*", f"{tie} AS tie")
+    plain, sliced = (Timeline(["key"], ["ts", "tie"], 1, small_source_bytes=limit) for limit in (2**70, 0))
+    assert_same_rows(*(records(timeline.with_previous(rows, ["id"], one_per_instant)) for timeline in (sliced, plain)))
+
+
 def test_running_values(events, timeline):
     sliced = timeline.with_running_max(timeline.with_running_sum(events, total="id"), top="id * value")
     plain = events.selectExpr("*", f"sum(id) {PLAIN} AS total", f"max(id * value) {PLAIN} AS top")
