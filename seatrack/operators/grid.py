@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seatrack.functions import geo
 from seatrack.functions.clock import seconds_between, shifted, time_slot, time_slots
@@ -39,8 +38,8 @@ _MIN_SLOT_S = 30
 _SAMPLED_ROWS_PER_SHARD = 20
 # Cells are doubled on every axis if a row would still share its cell with no more than this many.
 _SPARSE_COMPANY = 100
-# The busiest cells are broadcast. Any beyond this number are joined unsplit, with the same result.
-_MAX_SPLIT_CELLS = 500_000
+# Stated cells that are narrower than this share of the reach are visited in blocks, which bounds a row's visits.
+_LEAST_BLOCK_PER_REACH = 0.25
 
 
 @dataclass(frozen=True)
@@ -61,6 +60,9 @@ class Grid:
 
     ``merge_copies`` reduces repeated reports to those that matter to the caller. It costs a
     shuffle, so it is only applied when some cell is crowded.
+
+    ``cell_deg`` fixes the height of a cell, and its width to match. Without it, cells are fitted
+    to the limits and the traffic.
     """
 
     max_m: float | Sql
@@ -71,11 +73,13 @@ class Grid:
     merge_copies: Thinning | None = None
     shard_rows: int = 2_000
     layout: Layout | None = None
+    cell_deg: float | None = None
 
     @classmethod
     def of(cls, settings: SearchSettings, **options) -> Grid:
-        """The grid for the distance band and time tolerance of a search."""
-        return cls(settings.max_distance_m, settings.time_tolerance_s, settings.min_distance_m, **options)
+        """The grid for the distance band, time tolerance and cell size of a search."""
+        limits = (settings.max_distance_m, settings.time_tolerance_s, settings.min_distance_m)
+        return cls(*limits, cell_deg=settings.cell_deg, **options)
 
     def pairs(self, fixes: DataFrame, involving: str | None = None) -> DataFrame:
         """Every two near fixes once, with the lower sender as side a. Reads ``fixes`` several times.
@@ -91,13 +95,15 @@ class Grid:
         ]
         return found.selectExpr(*self.by, *sides, "distance_m", "time_diff_s")
 
-    def neighbours(self, places: DataFrame, fixes: DataFrame) -> DataFrame:
+    def neighbours(self, places: DataFrame, fixes: DataFrame, only_later: bool = False) -> DataFrame:
         """Each place (side a) with every fix near it (side b). Reads ``fixes`` several times.
 
-        Places need not have a sender; one that does is not matched with its own fixes.
+        Places need not have a sender; one that does is not matched with its own fixes. With
+        ``only_later``, fixes up to a place's own time are not looked for.
         """
         grid, fixes = self.fitted_to(fixes)
-        return self.within_distance(self.within_box(grid._join(places, fixes)))
+        met = grid._join(places, fixes, look_back=not only_later)
+        return self.within_distance(self.within_box(met.where("ts_a < ts_b") if only_later else met))
 
     def visits(self, fixes: DataFrame) -> DataFrame:
         """Each fix once per cell (``slot``, ``band``, ``sector``) that it visits to meet later fixes."""
@@ -135,7 +141,7 @@ class Grid:
         """This grid with a ``layout`` for the fixes, unless it has one, and the fixes to join."""
         if self.layout:
             return self, fixes
-        enlarged = replace(self, layout=Layout(enlargement=2))
+        enlarged = replace(self, layout=Layout(enlargement=1 if self.cell_deg else 2))
         loads = enlarged._sample(fixes).groupBy("_cell").count()
         is_crowded, is_dense = loads.selectExpr(
             f"max(count) > {2 * _SAMPLED_ROWS_PER_SHARD}",
@@ -160,11 +166,10 @@ class Grid:
                 "sum(shards) AS shards",
             ))
             .where("shards > 1")
-            .orderBy(F.desc("shards"))
-            .limit(_MAX_SPLIT_CELLS)
         )
         # Stored, because both sides of the join must split the same cells in the same way.
-        return F.broadcast(materialize(crowded.drop("shards")))
+        # The table's measured size decides whether it is broadcast.
+        return materialize(crowded.drop("shards"))
 
     def _sample(self, fixes: DataFrame) -> DataFrame:
         return self._in_own_cell(fixes.sample(self._sample_share, seed=0))
@@ -239,6 +244,9 @@ class Grid:
 
     @property
     def _cell_deg(self) -> str:
+        if self.cell_deg:
+            stated = literal(float(self.cell_deg))
+            return f"({stated} * greatest(rint({_LEAST_BLOCK_PER_REACH}D * {self._lat_reach} / {stated}), 1))"
         least, most = (f"{multiple} * {self._lat_reach}" for multiple in (_LEAST_CELL_PER_REACH, _MOST_CELL_PER_REACH))
         return f"({self._enlargement} * greatest({least}, least({most}, {_USUAL_CELL_DEG}D)))"
 

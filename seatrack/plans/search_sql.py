@@ -130,3 +130,28 @@ PAIR_VOLUME_SQL = f"""
     FROM (SELECT ts::DATE AS fix_date, count(*) AS n_fixes FROM ({FIXES}) GROUP BY ALL)
     LEFT JOIN (SELECT ts_a::DATE AS fix_date, count(*) AS n_pairs FROM ({near(FIXES, 0.5, 3704, 600)}) GROUP BY ALL)
     USING (fix_date)"""
+
+
+def _touching(a: str, b: str) -> str:
+    """Whether the cells of two fixes touch; ``a`` and ``b`` are patterns for their column names."""
+    axes = [("epoch({})", "ts", "60"), ("{}", "lat", "cell_deg"), ("{}", "lon", "cell_deg")]
+    steps = ([f"floor({value.format(side.format(name))} / {size})" for side in (a, b)] for value, name, size in axes)
+    return " AND ".join(f"abs({one} - {other}) <= 1" for one, other in steps)
+
+
+SEARCH_GRID_TUNING_SQL = f"""
+    WITH fixes AS MATERIALIZED (SELECT *, floor(epoch(ts) / 60) AS minute FROM ({FIXES})), pairs AS MATERIALIZED ({PAIRS}),
+    sizes AS (SELECT unnest([0.01, 0.002])::DOUBLE AS cell_deg),
+    cells AS (
+        SELECT cell_deg AS size, count(*) AS n FROM fixes, sizes
+        GROUP BY cell_deg, minute, floor(lat / cell_deg), floor(lon / cell_deg)),
+    neighbours AS (
+        SELECT cell_deg AS size
+        FROM (SELECT *, minute + unnest([-1, 0, 1]) AS other FROM fixes, sizes) a JOIN fixes b ON a.other = b.minute
+        WHERE a.mmsi < b.mmsi AND {_touching('a.{}', 'b.{}')})
+    SELECT cell_deg, (SELECT count(*) FROM cells WHERE size = cell_deg) AS n_cells,
+        (SELECT coalesce(max(n), 0) FROM cells WHERE size = cell_deg) AS max_cell_fixes,
+        (SELECT count(*) FROM neighbours WHERE size = cell_deg) AS n_neighbour_pairs, count(distance_m) AS n_pairs,
+        count(*) FILTER (NOT ({_touching('{}_a', '{}_b')})) AS n_pairs_beyond, min(distance_m) AS closest_m
+    FROM sizes LEFT JOIN pairs ON true
+    GROUP BY cell_deg"""

@@ -16,6 +16,8 @@ from seatrack.settings import DEFAULTS
 from seatrack.sources import csv_files
 from seatrack.sources.scratch import materialize
 
+# The steps of the join show their cells, so these have a stated size and are not fitted to the traffic.
+_CELL_DEG = 0.02
 _GRID = Grid.of(DEFAULTS)
 _PAIR = ("record_id_a", "record_id_b", *pairs.PAIR_KEY)
 
@@ -135,14 +137,18 @@ def grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.fixes(spark, data_dir).selectExpr("record_id", "lat", "lon", *geo.map_cell(0.01))
 
 
-def neighbour_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search cells that each cleaned fix visits; the row count is what the join has to shuffle."""
-    return _GRID.visits(inputs.stored_fixes(spark, data_dir))
+def neighbour_expand(spark: SparkSession, data_dir: str, cell_deg: float = _CELL_DEG) -> DataFrame:
+    """The search cells that each cleaned fix visits; the row count is what the join has to shuffle.
 
+    A cell is a ``slot`` of 240 s, a latitude ``band`` of ``cell_deg``, and a ``sector`` of that band, counted
+    eastward from the date line and at least as wide as the band is high.
+    """
+    return Grid.of(DEFAULTS.but(cell_deg=cell_deg)).visits(inputs.stored_fixes(spark, data_dir))
 
-def cell_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def cell_self_join(spark: SparkSession, data_dir: str, cell_deg: float = _CELL_DEG) -> DataFrame:
     """The fixes of different vessels that meet in a search cell, before any test of distance or time."""
-    return _GRID.meetings(inputs.stored_fixes(spark, data_dir)).selectExpr(*_PAIR)
+    return Grid.of(DEFAULTS.but(cell_deg=cell_deg)).meetings(inputs.stored_fixes(spark, data_dir)).selectExpr(*_PAIR)
 
 
 def pair_box_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +163,9 @@ def pair_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_time_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs, and how close, each second of the time tolerance admits."""
-    found = _GRID.pairs(inputs.stored_fixes(spark, data_dir))
-    return found.groupBy("time_diff_s").agg(*exprs("count(*) AS n_pairs", "min(distance_m) AS closest_m"))
+    positions = materialize(inputs.fixes(spark, data_dir).groupBy(*cleaning.POSITION_COLUMNS).count())
+    per_second = _GRID.pairs(positions).groupBy("time_diff_s")
+    return per_second.agg(*exprs("sum(count_a * count_b) AS n_pairs", "min(distance_m) AS closest_m"))
 
 
 def pair_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

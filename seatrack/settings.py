@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
 
@@ -30,14 +31,22 @@ class SearchSettings:
     max_distance_m: float = _setting(500.0, "greatest distance between the fixes of a pair, metres")
     time_tolerance_s: int = _setting(120, "greatest time between the fixes of a pair, seconds")
     trajectory_window_min: int = _setting(10, "track shown before and after an encounter, minutes")
+    cell_deg: float | None = _setting(None, "search cell, degrees; it changes only the speed, and is fitted if unset")
+
+    def __post_init__(self):
+        if self.cell_deg is not None and not 0 < self.cell_deg < math.inf:
+            raise ValueError(f"The cell size must be a positive number, not {self.cell_deg}")
 
     def but(self, **changes) -> SearchSettings:
         """These settings with some of them changed."""
         return replace(self, **changes)
 
 
-DEFAULTS = SearchSettings()
+def settings_in_columns(prefix: str = "") -> SearchSettings:
+    """Settings that an operator reads from the columns of their names, so that one pass can serve many searches."""
+    deciding = (setting.name for setting in fields(SearchSettings) if setting.name != "cell_deg")
+    return SearchSettings(**{name: Sql(prefix + name) for name in deciding})
 
-# Makes an operator read each setting from the column of that name, so that one pass over the data
-# can serve many configurations.
-FROM_COLUMNS = SearchSettings(**{setting.name: Sql(setting.name) for setting in fields(SearchSettings)})
+
+DEFAULTS = SearchSettings()
+FROM_COLUMNS = settings_in_columns()

@@ -53,6 +53,12 @@ def test_pairs_are_complete_and_unique_anywhere(spark, grid):
         assert found(replace(grid, layout=Layout(enlargement)).pairs(table)) == expected != []
 
 
+@pytest.mark.parametrize("cell_deg", [1e-9, 0.002, 500.0])
+def test_a_stated_cell_size_changes_no_pair(spark, cell_deg):
+    fixes, grid = scatter(750, 241, per_place=25), Grid(500.0, 120, 0.5, cell_deg=cell_deg)
+    assert found(grid.pairs(frame(spark, FIX_SCHEMA, fixes))) == brute_force(fixes, grid)
+
+
 @pytest.mark.parametrize(("rows_per_spot", "enlargement"), [(10, 2), (1_000, 1)])
 def test_only_sparse_traffic_gets_larger_cells(spark, rows_per_spot, enlargement):
     spot_time = f"timestamp_seconds(id DIV {rows_per_spot} * 3600)"

@@ -1,10 +1,13 @@
 """The single steps that have no SQL statement."""
 
+import pytest
+
 from seatrack.plans import steps
 from seatrack.plans.preparation_sql import STAGE_COUNTS_SQL
 from seatrack.plans.search_sql import CLOSEST_ENCOUNTER_REPORT_SQL
 from seatrack.plans.steps_sql import PAIR_DISTANCE_BAND_SQL
 from tests.compare import query
+from tests.made_up import at, numbered, report, write_tables
 
 
 def test_each_stage_of_the_join_narrows_the_candidates_and_loses_no_pair(spark, awkward):
@@ -24,6 +27,18 @@ def test_every_fix_visits_a_few_cells_once_each(spark, awkward):
     assert len(set(visits)) == len(visits) < 5 * cleaned["n_rows"]
 
 
+@pytest.mark.parametrize("n_others", [0, 1_500], ids=["sparse", "dense"])
+def test_the_cells_of_the_join_do_not_depend_on_the_traffic(spark, tmp_path, n_others):
+    # Band 2761 spans 55.22 to 55.24 N, its sector 5537 ends at 14.278 E, and slot 6827940 begins at noon.
+    scene = [report(1, at(0), (55.23, 14.26)), report(2, at(130), (55.23, 14.275)), report(3, at(300), (55.23, 14.3))]
+    data_dir = write_tables(tmp_path, ais_reports=numbered(scene + [report(9, at(9_000))] * n_others))
+    visits = steps.neighbour_expand(spark, data_dir).where("mmsi < 9").selectExpr("mmsi", "slot - 6827940", "band", "sector")
+    assert sorted(visits.collect()) == [
+        (1, 0, 2761, 5537), (2, 0, 2761, 5537), (2, 0, 2761, 5538), (2, 1, 2761, 5537), (2, 1, 2761, 5538), (3, 1, 2761, 5538),
+    ]
+    assert sorted(steps.cell_self_join(spark, data_dir).select("mmsi_a", "mmsi_b").collect()) == [(1, 2), (2, 3)]
+
+
 def test_the_text_report_shows_the_closest_encounter(spark, awkward):
     (written,) = steps.encounter_report(spark, awkward).collect()
     (expected,) = query(awkward, CLOSEST_ENCOUNTER_REPORT_SQL)
