@@ -2,10 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seatrack.functions import geo
 from seatrack.functions.clock import HOUR_S, seconds_between, shifted, time_slot, time_slots
@@ -17,29 +15,30 @@ from seatrack.sources.scratch import materialize
 # The target is the earliest fix this many seconds ahead; the recent past reaches this far back.
 _AHEAD_S = (300, 360)
 _HISTORY_S = 120
-# With fewer examples than this, plain dead reckoning is the safer forecast.
-_MIN_EXAMPLES = 100
+# The ridge penalty weighs as much as ten moves in which a predictor of 100 m changed nothing.
+_RIDGE_M2 = 10 * 100.0**2
 
-# Candidate displacements in metres, along the present course and to starboard of it. The model is
-# a weighted sum of them on each axis; dead reckoning gives all weight to ``reckoned_m``.
+# Candidate displacements in metres, along the present course and to starboard of it. On each axis
+# the model adds a weighted sum of them to dead reckoning.
 _PREDICTORS = {
     "along_m": ("reckoned_m", "drift_along_m", "bend_along_m", "surge_m"),
     "across_m": ("drift_across_m", "bend_across_m", "firm_bend_m"),
 }
+_DEAD_RECKONING = {"along_m": "reckoned_m", "across_m": "0D"}
 
 
 def forecast_positions(tracks: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the moves that ended before ``train_before``, and forecast those that start from then on.
 
+    The model is a ridge regression on what dead reckoning misses, so the fewer moves there are to
+    learn from, the nearer it stays to dead reckoning.
+
     Returns ``mmsi``, ``ts``, ``target_ts``, the actual and the predicted position, and ``error_m``.
     """
     cut = literal(train_before)
     examples = materialize(_with_predictors(_moves(tracks)))
     train = examples.where(f"target_ts < {cut}")
-    if train.offset(_MIN_EXAMPLES - 1).isEmpty():
-        along, across = "reckoned_m", "0D"
-    else:
-        along, across = (_fitted(train, axis) for axis in _PREDICTORS)
+    along, across = (_fitted(train, axis) for axis in _PREDICTORS)
 
     bearing = f"cog + degrees(atan2({across}, {along}))"
     lat, lon = geo.destination("lat", "lon", "bearing", "way_m")
@@ -116,10 +115,11 @@ def _with_predictors(moves: DataFrame) -> DataFrame:
 
 
 def _fitted(train: DataFrame, axis: str) -> str:
-    """The least-squares displacement on one axis, as an expression over its predictors."""
-    predictors = _PREDICTORS[axis]
-    regression = LinearRegression(labelCol=axis, solver="normal", regParam=0.01)
-    model = regression.fit(train.select(axis, array_to_vector(F.array(*predictors)).alias("features")))
-    terms = zip([model.intercept, *model.coefficients], ["1", *predictors])
+    """The displacement on one axis as an expression over its predictors, from the sums of their products."""
+    predictors, reckoned = _PREDICTORS[axis], _DEAD_RECKONING[axis]
+    products = (f"coalesce(sum({a} * ({b})), 0D)" for a in predictors for b in (*predictors, f"{axis} - {reckoned}"))
+    sums = np.reshape(train.selectExpr(*products).first(), (len(predictors), -1))
+    weights = np.linalg.solve(sums[:, :-1] + _RIDGE_M2 * np.eye(len(predictors)), sums[:, -1])
     # The last digits of a weight depend on the order in which tasks finish.
-    return "(" + " + ".join(f"{literal(round(float(weight), 5))} * {name}" for weight, name in terms) + ")"
+    terms = (f"{literal(round(float(weight), 5))} * {name}" for weight, name in zip(weights, predictors))
+    return f"({reckoned} + {' + '.join(terms)})"

@@ -16,9 +16,6 @@ from seatrack.sources.scratch import materialize
 _VOYAGE = ("mmsi", "voyage_no")
 _AXES = ("start_y", "start_x", "end_y", "end_x")
 
-# Among fewer voyages, the two usual draws can miss some of the starting centres.
-_FEW_VOYAGES = 100
-
 
 def cluster_routes(voyages: DataFrame, settings: SearchSettings = DEFAULTS, n_clusters: int = 12) -> DataFrame:
     """The ``cluster_id`` of each voyage within the study circle, and its ``centre_distance``, by k-means.
@@ -39,8 +36,8 @@ def cluster_routes(voyages: DataFrame, settings: SearchSettings = DEFAULTS, n_cl
     else:
         # The block solver fails if fewer than k starting centres are found.
         k_means = KMeans(k=n_clusters, predictionCol="cluster_id", solver="row", maxIter=100, tol=1e-3, seed=SEED)
-        if n_points < _FEW_VOYAGES:
-            k_means.setInitSteps(n_clusters)
+        # The two usual draws can miss some of the starting centres where voyages are few or very unequal.
+        k_means.setInitSteps(n_clusters)
         clustered = k_means.fit(in_fixed_layout(points, _VOYAGE, n_points)).transform(points)
 
     centres = clustered.groupBy("cluster_id").agg(*exprs(*(f"avg({axis}) AS centre_{axis}" for axis in _AXES)))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
 from seatrack.functions.clock import HOUR_S, seconds_between, time_slot
-from seatrack.functions.sql import exprs, over
+from seatrack.functions.sql import exprs
 from seatrack.models.training import classify
+from seatrack.operators.tracks import TRACK_TIMELINE
 
 # Each feature is the share of a vessel's fixes at which a measure is below one of its limits.
 _LIMITS = {
@@ -27,16 +28,11 @@ def predict_ship_types(tracks: DataFrame, register: DataFrame) -> DataFrame:
 def movement_features(tracks: DataFrame) -> DataFrame:
     """Per vessel, the array ``features``: its distributions of speed, turning, reporting rate and time of day.
 
-    They are ratios of counts, so they do not depend on the order in which rows are added up. Steps
-    from one hour into the next are not measured, which leaves the distributions as they are and
-    keeps a busy identity spread over many tasks.
+    They are ratios of counts, so they do not depend on the order in which rows are added up.
     """
     hour = time_slot("ts", HOUR_S)
-    in_hour = over(["mmsi", hour], ["ts"])
     gap_s = seconds_between("prev_ts", "ts")
-    measured = tracks.selectExpr(
-        "*", *(f"lag({column}) {in_hour} AS prev_{column}" for column in ("ts", "sog", "cog"))
-    ).selectExpr(
+    measured = TRACK_TIMELINE.with_previous(tracks, ("ts", "sog", "cog")).selectExpr(
         "mmsi",
         "sog",
         "IF(sog >= 0.5, sog, NULL) AS moving_sog",

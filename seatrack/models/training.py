@@ -14,8 +14,8 @@ SEED = 7
 
 _HOLD_OUT_EVERY = 5
 _ROWS_PER_PARTITION = 100_000
-# A forest's memory grows with its classes. Labels rarer than this many others are not learnt.
-_MAX_CLASSES = 100
+# MLlib grows no deeper trees than the latter.
+_LEAST_DEPTH, _GREATEST_DEPTH = 8, 30
 
 
 def split_of(key: str, label: str) -> str:
@@ -35,19 +35,23 @@ def in_fixed_layout(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFra
 def classify(examples: DataFrame, key: str, label: str, prediction: str) -> DataFrame:
     """Learn ``label`` from the array ``features`` of the train split with a random forest, and predict all rows.
 
-    Returns ``key``, ``split``, ``label`` and ``prediction``, which is null only without training rows.
+    Every label of the train split is a class, however rare. Returns ``key``, ``split``, ``label`` and
+    ``prediction``, which is null only without training rows.
     """
     examples = materialize(examples.selectExpr(key, f"{split_of(key, label)} AS split", label, "features"))
     examples = examples.withColumn("features", array_to_vector("features"))
     train = examples.where("split = 'train'")
-    classes = dict(train.groupBy(label).count().orderBy(F.desc("count"), label).take(_MAX_CLASSES))
-    if len(classes) < 2:
-        return examples.select(key, "split", label, F.lit(next(iter(classes), None)).cast("string").alias(prediction))
-
-    names = F.lit(list(classes))
-    numbered = train.withColumn("class_no", F.array_position(names, F.col(label)) - 1.0).where("class_no >= 0")
-    numbered = numbered.withMetadata("class_no", {"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
-    forest = RandomForestClassifier(labelCol="class_no", numTrees=40, maxDepth=8, seed=SEED)
-    model = forest.fit(in_fixed_layout(numbered, [key], sum(classes.values())))
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return model.transform(examples).select(key, "split", label, predicted.alias(prediction))
+    class_no = f"row_number() OVER (ORDER BY count DESC, {label}) - 1D AS class_no"
+    classes = materialize(train.groupBy(label).count().selectExpr("*", class_no))
+    n_classes, n_rows, only_class = classes.selectExpr("count(*)", "sum(count)", f"min({label})").first()
+    if n_classes < 2:
+        return examples.select(key, "split", label, F.lit(only_class).cast("string").alias(prediction))
+
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    numbered = train.join(classes, label).withMetadata("class_no", nominal)
+    # Trees need leaves enough for all classes.
+    depth = min(max(_LEAST_DEPTH, 2 * n_classes.bit_length()), _GREATEST_DEPTH)
+    forest = RandomForestClassifier(labelCol="class_no", predictionCol="guess_no", numTrees=40, maxDepth=depth, seed=SEED)
+    guesses = forest.fit(in_fixed_layout(numbered, [key], n_rows)).transform(examples)
+    names = classes.selectExpr("class_no AS guess_no", f"{label} AS {prediction}")
+    return guesses.join(names, "guess_no", "left").select(key, "split", label, prediction)

@@ -10,6 +10,7 @@ import pytest
 from seatrack.models.anomalies import score_movements
 from seatrack.models.forecast import forecast_positions
 from seatrack.models.routes import cluster_routes
+from seatrack.models.ship_types import movement_features
 from seatrack.models.training import classify
 from seatrack.operators.lanes import lane_network
 from seatrack.plans import learning
@@ -50,6 +51,19 @@ def test_predictions_depend_neither_on_held_out_labels_nor_on_row_order(spark):
     assert predictions([(5, "a", [0.0])], 1) == {5: None}
 
 
+def test_all_of_many_classes_are_learnt(spark):
+    examples = spark.range(2_400).selectExpr(
+        "id AS key", "string(id DIV 20) AS label", "transform(sequence(0, 6), bit -> double(getbit(id DIV 20, bit))) AS features"
+    )
+    guesses = classify(examples, "key", "label", "guess")
+    assert guesses.where("guess = label").select("label").distinct().count() == 120
+
+
+def test_steps_into_the_next_hour_count_as_movement(spark):
+    hourly = [(1, at(3_600 * hour), *CENTRE, 10.0, 90.0) for hour in range(3)]
+    assert -1 not in movement_features(frame(spark, TRACK_SCHEMA, hourly)).first().features
+
+
 def test_forecasts_cover_the_right_moves(spark, awkward):
     forecasts = learning.position_forecast_model(spark, awkward)
     assert_matches_sql(
@@ -118,11 +132,11 @@ def test_voyages_at_very_different_distances_still_fill_the_clusters(spark):
     assert len({row.cluster_id for row in cluster_routes(frame(spark, VOYAGE_SCHEMA, voyages)).collect()}) == 12
 
 
-@pytest.mark.parametrize("way_m", [0.0, 1_500.0])
-def test_a_forecast_can_be_learnt_from_identical_moves(spark, way_m):
+@pytest.mark.parametrize(("way_m", "n_learnt"), [(0.0, 140), (1_500.0, 140), (500.0, 5)])
+def test_a_forecast_can_be_learnt_from_identical_moves(spark, way_m, n_learnt):
     fixes = [
         (mmsi, at(1_000 * mmsi + second), *moved(north_m), 10.0, 0.0)
-        for mmsi in range(150)
+        for mmsi in range(140 - n_learnt, 150)
         for second, north_m in [(0, 0.0), (300, way_m)]
     ]
     forecasts = forecast_positions(frame(spark, TRACK_SCHEMA, fixes), train_before=at(140_000)).collect()
