@@ -1,15 +1,22 @@
 """Who had to keep out of the way in a crossing, and whether they did anything about it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
+from seatrack.functions.clock import seconds_between
 from seatrack.functions.sql import exprs, literal
 from seatrack.operators.episodes import EPISODE_KEY
 from seatrack.operators.pairs import per_vessel
 from seatrack.operators.profiles import HEAD_ON_DEG, OVERTAKING_DEG
+from seatrack.operators.rows import computed_once
 from seatrack.operators.trajectories import fixes_around
 from seatrack.settings import DEFAULTS
 
+# A sidelight shows from dead ahead to this many degrees off the bow.
+_SIDELIGHT_DEG = 112.5
+
 
 def give_way_conduct(
     episodes: DataFrame,
@@ -18,34 +25,66 @@ def give_way_conduct(
     min_turn_deg: float = 20.0,
     min_slowing: float = 0.25,
 ) -> DataFrame:
-    """One row per episode whose vessels were on crossing courses when first heard in the ``lead_s`` before it.
+    """One row per episode whose vessels were in a crossing situation, once both were heard in the ``lead_s`` before it.
 
-    Of two crossing vessels, the one that has the other to starboard gives way; if they converge,
-    that is the one from whose course the other's lies to port. It ``took_action`` if by the closest
+    At that instant each vessel is placed by dead reckoning from its latest fix. They are crossing if
+    their courses are neither alike nor opposite, the range is closing, and one has the other on its
+    starboard side while being to port of it. That one gives way. It ``took_action`` if by the closest
     moment it had turned by ``min_turn_deg`` (``turn_deg``, positive to starboard) or shed the share
-    ``min_slowing`` of its speed. Rights of way that go with a vessel's type are not considered.
+    ``min_slowing`` of its speed; all three are null unless it was heard again. Rights of way that go
+    with a vessel's type are not considered.
     """
     moments = per_vessel(episodes).select(*EPISODE_KEY, "closest_ts", "distance_m", "role", "mmsi")
     steering = tracks.where(f"sog >= {literal(DEFAULTS.min_sog_kn)} AND cog IS NOT NULL")
-    states = (
-        f"{aggregate}(IF(role = '{role}', struct(ts, mmsi, sog, cog), NULL)) AS {moment}_{role}"
-        for moment, aggregate in [("first", "min"), ("last", "max")]
-        for role in "ab"
-    )
-    return (
+    # A track has one fix per second, so ``lead_s`` bounds these lists.
+    fix = "struct(ts, mmsi, lat, lon, sog, cog)"
+    heard = (f"sort_array(collect_list(IF(role = '{role}', {fix}, NULL))) AS heard_{role}" for role in "ab")
+    approaches = (
         fixes_around(moments, steering, "closest_ts", lead_s)
         .where("ts <= closest_ts")
         .groupBy(*EPISODE_KEY, "distance_m")
-        .agg(*exprs(*states))
-        .selectExpr("*", f"round({geo.wrapped('first_b.cog - first_a.cog')}, 6) AS b_from_a")
-        .where(f"abs(b_from_a) > {OVERTAKING_DEG} AND abs(b_from_a) < {HEAD_ON_DEG}")
-        .selectExpr("*", *(f"IF(b_from_a < 0, {moment}_a, {moment}_b) AS {moment}" for moment in ("first", "last")))
+        .agg(*exprs(*heard))
+        .selectExpr("*", "greatest(get(heard_a, 0).ts, get(heard_b, 0).ts) AS instant")
+        .selectExpr("*", *(f"array_max(filter(heard_{role}, fix -> fix.ts <= instant)) AS {role}" for role in "ab"))
+    )
+
+    def gives_way(own: str, other: str) -> str:
+        return f"(seen_from_{own} > 0 AND seen_from_{own} <= {_SIDELIGHT_DEG} AND seen_from_{other} < 0)"
+
+    crossing_deg = f"round({geo.angle_between('a.cog', 'b.cog')}, 6)"
+    return (
+        _with_geometry(approaches)
+        .where(f"is_closing AND {crossing_deg} > {OVERTAKING_DEG} AND {crossing_deg} < {HEAD_ON_DEG}")
+        .where(f"{gives_way('a', 'b')} OR {gives_way('b', 'a')}")
+        .selectExpr("*", "IF(seen_from_a > 0, a, b) AS first", "array_max(IF(seen_from_a > 0, heard_a, heard_b)) AS last")
         .selectExpr(
             *EPISODE_KEY,
             "distance_m",
             "first.mmsi AS give_way_mmsi",
-            f"round({geo.wrapped('last.cog - first.cog')}, 6) AS turn_deg",
-            "1 - last.sog / first.sog AS slowing",
+            f"IF(last.ts > first.ts, round({geo.wrapped('last.cog - first.cog')}, 6), NULL) AS turn_deg",
+            "IF(last.ts > first.ts, 1 - last.sog / first.sog, NULL) AS slowing",
         )
         .selectExpr("*", f"abs(turn_deg) >= {min_turn_deg} OR slowing >= {min_slowing} AS took_action")
     )
+
+
+def _with_geometry(approaches: DataFrame) -> DataFrame:
+    """Add whether the range ``is_closing``, and the degrees to starboard at which each vessel has the other."""
+
+    def apart(metres: str, speed: Callable[[str, str], str]) -> str:
+        a, b = (f"{speed(f'{own}.sog', f'{own}.cog')} * {seconds_between(f'{own}.ts', 'instant')}" for own in "ab")
+        return f"{metres} + {b} - {a}"
+
+    def parting(speed: Callable[[str, str], str]) -> str:
+        return f"({speed('b.sog', 'b.cog')} - {speed('a.sog', 'a.cog')})"
+
+    return computed_once(
+        approaches,
+        east_m=apart(geo.east_m("a.lat", "a.lon", "b.lat", "b.lon"), geo.east_speed),
+        north_m=apart(geo.north_m("a.lat", "b.lat"), geo.north_speed),
+    ).selectExpr(
+        "*",
+        f"east_m * {parting(geo.east_speed)} + north_m * {parting(geo.north_speed)} < 0 AS is_closing",
+        f"round({geo.wrapped('degrees(atan2(east_m, north_m)) - a.cog')}, 6) AS seen_from_a",
+        f"round({geo.wrapped('degrees(atan2(-east_m, -north_m)) - b.cog')}, 6) AS seen_from_b",
+    )

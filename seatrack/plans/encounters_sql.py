@@ -115,18 +115,33 @@ COLLISION_SUSPECTS_SQL = f"""
     WHERE a.mmsi < b.mmsi AND (a.outcome != 'sailed_on' OR b.outcome != 'sailed_on')"""
 
 GIVE_WAY_CHECK_SQL = f"""
-    WITH conduct AS (
-        SELECT mmsi_a, mmsi_b, start_ts, distance_m, mmsi, arg_min(cog, ts) AS course,
-            round((arg_max(cog, ts) - course + 540) % 360 - 180, 6) AS turn_deg,
-            1 - arg_max(sog, ts) / arg_min(sog, ts) AS slowing
-        FROM ({_SIDES}) JOIN ({TRACKS}) USING (mmsi)
+    WITH heard AS (
+        SELECT mmsi_a, mmsi_b, start_ts, distance_m, mmsi, ts, fix.lat, fix.lon, sog, cog,
+            min(ts) OVER (PARTITION BY mmsi_a, mmsi_b, start_ts, mmsi) AS since
+        FROM ({_SIDES}) JOIN ({TRACKS}) fix USING (mmsi)
         WHERE epoch(closest_ts - ts) BETWEEN 0 AND 600 AND sog >= 0.5 AND cog IS NOT NULL
-        GROUP BY 1, 2, 3, 4, 5
+    ), conduct AS (
+        SELECT *, epoch(instant - ts) AS age_s,
+            sog * 1852 / 3600 * sin(radians(cog)) AS eastward, sog * 1852 / 3600 * cos(radians(cog)) AS northward,
+            round((last(cog) OVER later - cog + 540) % 360 - 180, 6) AS turn_deg, 1 - last(sog) OVER later / sog AS slowing
+        FROM (SELECT *, max(since) OVER (PARTITION BY mmsi_a, mmsi_b, start_ts) AS instant FROM heard)
+        WINDOW later AS (
+            PARTITION BY mmsi_a, mmsi_b, start_ts, mmsi ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+        QUALIFY ts <= instant AND coalesce(min(ts) OVER later > instant, true)
     )
-    SELECT mmsi_a, mmsi_b, start_ts, own.distance_m, own.mmsi AS give_way_mmsi, own.turn_deg, own.slowing,
-        abs(own.turn_deg) >= 20 OR own.slowing >= 0.25 AS took_action
-    FROM conduct own JOIN conduct other USING (mmsi_a, mmsi_b, start_ts)
-    WHERE abs(round((own.course - other.course + 360) % 360, 6) - 90) < 67.5"""
+    SELECT mmsi_a, mmsi_b, start_ts, distance_m, mmsi AS give_way_mmsi, turn_deg, slowing,
+        abs(turn_deg) >= 20 OR slowing >= 0.25 AS took_action
+    FROM (
+        SELECT own.*, other.cog AS other_cog,
+            6371000 * radians((other.lon - own.lon + 540) % 360 - 180) * cos(radians((own.lat + other.lat) / 2))
+                + other.eastward * other.age_s - own.eastward * own.age_s AS x,
+            6371000 * radians(other.lat - own.lat) + other.northward * other.age_s - own.northward * own.age_s AS y,
+            x * (other.eastward - own.eastward) + y * (other.northward - own.northward) AS opening
+        FROM conduct own JOIN conduct other USING (mmsi_a, mmsi_b, start_ts)
+    )
+    WHERE opening < 0 AND abs(round(abs(cog - other_cog), 6) % 180 - 90) < 67.5
+        AND round((degrees(atan2(x, y)) - cog + 720) % 360, 6) BETWEEN 1e-7 AND 112.5
+        AND round((degrees(atan2(-x, -y)) - other_cog + 720) % 360, 6) BETWEEN 180 AND 359.9999999"""
 
 ENCOUNTER_CLEARANCE_SQL = f"""
     WITH register AS ({VESSEL_REGISTER_UPSERT_SQL})

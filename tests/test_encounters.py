@@ -5,9 +5,10 @@ from datetime import datetime
 
 import pytest
 
+from seatrack.operators.give_way import give_way_conduct
 from seatrack.plans import encounters, traffic
 from tests.compare import records
-from tests.made_up import at, moved, numbered, report, write_tables
+from tests.made_up import at, frame, moved, numbered, report, write_tables
 
 MIDNIGHT = datetime(2021, 12, 6)
 TEN_KNOTS = 10 * 1852 / 3600
@@ -52,6 +53,30 @@ def test_the_vessel_with_the_other_to_starboard_failed_to_give_way(spark, collis
     assert (crossing.give_way_mmsi, crossing.took_action) == (1, False)
 
 
+def test_who_gives_way_follows_from_bearing_and_closing_range(spark):
+    def crossing(number: int, start: tuple[float, float], cog: float, own_cogs: tuple = (0, 0)) -> list[tuple]:
+        """A vessel heads north from the centre. Another starts so many metres north and east of it, on this course."""
+        own = [(10 * number + 1, at(60 * n), *moved(60 * TEN_KNOTS * n), 10.0, course) for n, course in enumerate(own_cogs)]
+        way = [60 * TEN_KNOTS * part(math.radians(cog)) for part in (math.cos, math.sin)]
+        return own + [(10 * number + 2, at(60 * n), *moved(start[0] + n * way[0], start[1] + n * way[1]), 10.0, cog) for n in (0, 1)]
+
+    scenes = {
+        "to starboard": crossing(1, (900, 900), 270, own_cogs=(0, 40)),
+        "to port": crossing(2, (900, -900), 90),
+        "already past": crossing(3, (400, -100), 270),
+        "diverging": crossing(4, (100, 300), 90),
+        "heard only once": crossing(5, (900, 900), 270, own_cogs=(0,)),
+    }
+    tracks = frame(spark, "mmsi BIGINT, ts TIMESTAMP, lat DOUBLE, lon DOUBLE, sog DOUBLE, cog DOUBLE", sum(scenes.values(), []))
+    episodes = frame(
+        spark,
+        "mmsi_a BIGINT, mmsi_b BIGINT, start_ts TIMESTAMP, closest_ts TIMESTAMP, distance_m DOUBLE",
+        [(10 * number + 1, 10 * number + 2, at(0), at(100), 400.0) for number in range(1, 6)],
+    )
+    conduct = give_way_conduct(episodes, tracks).select("give_way_mmsi", "turn_deg", "took_action")
+    assert sorted(conduct.collect()) == [(11, 40, True), (22, 0, False), (51, None, None)]
+
+
 def test_only_a_pause_of_over_ten_minutes_ends_an_episode(spark, tmp_path):
     times = (-300, 300, 901)
     reports = [report(mmsi, at(t, MIDNIGHT), moved(100 * mmsi)) for mmsi in (1, 2) for t in times]
