@@ -1,14 +1,21 @@
 """A jump test that compares each fix with the vessel's last accepted one.
 
 Every verdict depends on those before it, so no window function can give it, and scanning a whole
-vessel in one task would not scale for a shared identity. Each vessel's time slices are therefore
-scanned in parallel on the assumption that their first fix is good, which is nearly always so. The
-slices where it is not are scanned again from the last good fix before them, until every slice has
-started from the right one. The result is exactly that of one scan from start to end.
+vessel in one task would not scale for a shared identity. But a time slice depends on the past only
+through one fix, its entry, and few fixes can be that: those from which no later one can be reached.
+So the fixes are scanned at most three times, slice by slice and in parallel:
+
+1. Every slice is judged as if its first fix were good, which is nearly always so.
+2. A slice whose first fix some possible entry rejects is followed from each such entry to its exit.
+   These small maps from entry to exit are composed along the vessel, which gives the true entries.
+3. The slices whose true entry rejects their first fix are judged again.
+
+The result is exactly that of one scan from start to end.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +24,21 @@ from pyspark.sql import DataFrame
 from seatrack.functions import geo
 from seatrack.functions.arrays import distances_m
 from seatrack.functions.clock import DAY_S
-from seatrack.functions.sql import BEFORE, exprs, literal, over
 from seatrack.operators.cleaning import NUMBERED_POSITION
-from seatrack.operators.rows import stacked
+from seatrack.operators.rows import Groups, map_sorted_groups, stacked
 from seatrack.operators.timeline import Timeline
 from seatrack.operators.tracks import longest_silence_s
 from seatrack.settings import DEFAULTS, SearchSettings
-from seatrack.sources.scratch import materialize
+from seatrack.sources.scratch import materialize, release
 
-# A scan streams through its slice, and the longer the slices, the fewer corrections are passed on.
-LONG_SLICES = Timeline(("mmsi",), ("ts", "record_id"), DAY_S, max_slice_rows=50_000_000)
+# The longer the slices, the fewer maps there are to compose. A flooded day is cut further.
+LONG_SLICES = Timeline(("mmsi",), ("ts", "record_id"), DAY_S)
 
 _SLICE = ["mmsi", "_slice"]
-_FIX = ("second", "record_id", "lat", "lon")
+_ORDER = ["second", "record_id"]
+_FIX = [*_ORDER, "lat", "lon"]
+_ROW = [*_SLICE, *_FIX]
+_ROW_SCHEMA = "mmsi BIGINT, _slice BIGINT, second BIGINT, record_id BIGINT, lat DOUBLE, lon DOUBLE"
 _FIRST_SEARCH_WIDTH = 16
 
 
@@ -41,89 +50,136 @@ def judge_by_last_good_fix(
     A fix is kept if it comes after a long silence or can be reached at a believable speed, a gap
     of no time counting as one second.
     """
-    limits = {"max_gap_s": longest_silence_s(settings), "max_m_per_s": settings.max_implied_kn * geo.KNOT_M_PER_S}
-    rows = timeline.sliced(fixes.select(*NUMBERED_POSITION)).selectExpr("*", "unix_seconds(ts) AS second")
-    scans = [_scanned(rows, limits)]
-    slices = _linked(_summary(scans[0]).selectExpr("*", "0 AS scan_no", "bigint(NULL) AS started_from"), **limits)
-
-    is_right = "started_from <=> start.record_id"
-    while not (wrong := slices.where(f"NOT ({is_right})")).isEmpty():
-        # A correction earlier on can also show that a slice's first fix was good after all.
-        starts = wrong.where("start IS NOT NULL").selectExpr(*_SLICE, "start.*")
-        rescanned = _scanned(stacked(starts, scans[0].join(wrong, _SLICE, "left_semi")), limits)
-        scans.append(rescanned.join(starts, [*_SLICE, "record_id"], "left_anti"))
-        corrected = wrong.selectExpr(*_SLICE, f"{len(scans) - 1} AS scan_no", "start.record_id AS started_from")
-        slices = _linked(stacked(slices.where(is_right), corrected.join(_summary(scans[-1]), _SLICE)), **limits)
-
-    verdicts = stacked(*(scan.selectExpr("*", f"{number} AS scan_no") for number, scan in enumerate(scans)))
-    return verdicts.join(slices, [*_SLICE, "scan_no"]).selectExpr(
+    rule = _Rule(longest_silence_s(settings), settings.max_implied_kn * geo.KNOT_M_PER_S)
+    rows = timeline.sliced(fixes.select(*NUMBERED_POSITION)).selectExpr("*", "unix_seconds(ts) AS second").select(_ROW)
+    verdict = f"{_ROW_SCHEMA}, compared_record_id BIGINT, is_kept BOOLEAN, is_exit BOOLEAN, may_exit BOOLEAN"
+    assumed = materialize(map_sorted_groups(rows, _SLICE, _ORDER, rule.judge, verdict))
+
+    def with_their_slices(entries: DataFrame) -> DataFrame:
+        own = assumed.join(entries, _SLICE, "left_semi").selectExpr(*_ROW, "false AS is_entry")
+        return own.unionByName(entries.selectExpr(*_ROW, "true AS is_entry"))
+
+    ends = assumed.where("may_exit OR compared_record_id IS NULL").select(*_ROW, "may_exit")
+    doubts = materialize(map_sorted_groups(ends, _SLICE, _ORDER, rule.rejecting_entries, _ROW_SCHEMA, ["mmsi"]))
+    maps = stacked(
+        map_sorted_groups(with_their_slices(doubts), _SLICE, _ORDER, rule.exits, f"{_ROW_SCHEMA}, entry_id BIGINT"),
+        assumed.where("is_exit").select(_ROW),
+    )
+    entries = materialize(map_sorted_groups(maps, _SLICE, [], _true_entries, f"{_ROW_SCHEMA}, rejects BOOLEAN", ["mmsi"]))
+    release(doubts)
+
+    corrected = map_sorted_groups(with_their_slices(entries.where("rejects")), _SLICE, _ORDER, rule.judge, verdict)
+    confirmed = assumed.join(entries.selectExpr(*_SLICE, "record_id AS entry_id", "rejects"), _SLICE, "left")
+    return stacked(confirmed.where("rejects IS NOT TRUE"), corrected.where("compared_record_id IS NOT NULL")).selectExpr(
         "record_id",
         "mmsi",
         "timestamp_seconds(second) AS ts",
-        "coalesce(compared_record_id, good_before.record_id) AS compared_record_id",
+        "coalesce(compared_record_id, entry_id) AS compared_record_id",
         "is_kept",
     )
 
 
-def _summary(verdicts: DataFrame) -> DataFrame:
-    fix = f"struct({', '.join(_FIX)})"
-    return verdicts.groupBy(*_SLICE).agg(*exprs(f"min({fix}) AS first", f"max(IF(is_kept, {fix}, NULL)) AS last_good"))
-
-
-def _linked(slices: DataFrame, max_gap_s: int, max_m_per_s: float) -> DataFrame:
-    """Add each slice's ``good_before``, and the same as ``start`` if the slice's first fix fails against it."""
-    gap_s = "(first.second - good_before.second)"
-    step_m = geo.distance_m("good_before.lat", "good_before.lon", "first.lat", "first.lon")
-    fails = f"{gap_s} <= {max_gap_s} AND {step_m} > {literal(max_m_per_s)} * {gap_s}"
-    good_before = f"max(last_good) {over(['mmsi'], ['_slice'], BEFORE)}"
-    return materialize(
-        slices.selectExpr(*_SLICE, "first", "last_good", "scan_no", "started_from", f"{good_before} AS good_before")
-        .selectExpr("*", f"IF({fails}, good_before, NULL) AS start")
-    )
-
-
-def _scanned(rows: DataFrame, limits: dict) -> DataFrame:
-    ordered = rows.selectExpr(*_SLICE, *_FIX).repartition(*_SLICE).sortWithinPartitions(*_SLICE, "second", "record_id")
-    verdicts = ordered.selectExpr("*", "bigint(NULL) AS compared_record_id", "boolean(NULL) AS is_kept").schema
-    return materialize(ordered.mapInArrow(partial(_scan_batches, **limits), verdicts))
-
-
-def _scan_batches(batches: Iterator[pa.RecordBatch], **limits) -> Iterator[pa.RecordBatch]:
-    """Judge sorted slices one batch at a time; only the last good fix is carried between batches."""
-    carried = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*carried, batch]).combine_chunks()
-        mmsi, slice_no, second, record_id, lat, lon = (column.to_numpy() for column in rows.columns)
-        opens_slice = np.r_[True, (mmsi[1:] != mmsi[:-1]) | (slice_no[1:] != slice_no[:-1])]
-        kept = _kept(opens_slice, second, lat, lon, **limits)
-        last_good = np.maximum.accumulate(np.where(kept, np.arange(len(kept)), 0))
-        compared = pa.array(record_id[np.r_[0, last_good[:-1]]], mask=opens_slice)
-        judged = rows.append_column("compared_record_id", compared).append_column("is_kept", pa.array(kept))
-        yield from judged.slice(len(carried)).to_batches()
-        carried = rows.slice(last_good[-1], 1).to_batches()
-
-
-def _kept(
-    opens_slice: np.ndarray, second: np.ndarray, lat: np.ndarray, lon: np.ndarray, max_gap_s: int, max_m_per_s: float
-) -> np.ndarray:
-    def accepted(good: int | slice, later: slice) -> np.ndarray:
-        gap_s = second[later] - second[good]
-        step_m = distances_m(lat[good], lon[good], lat[later], lon[later])
-        return opens_slice[later] | (gap_s > max_gap_s) | (step_m <= max_m_per_s * np.maximum(gap_s, 1))
-
-    # While all goes well the last good fix is the one just before; only failures need a search.
-    kept = np.r_[True, accepted(slice(None, -1), slice(1, None))]
-    resumed = 0
-    for failure in np.flatnonzero(~kept):
-        if failure <= resumed:
-            continue
-        resumed, width = failure, _FIRST_SEARCH_WIDTH
-        while resumed < len(kept):
-            found = accepted(failure - 1, slice(resumed, resumed + width))
+@dataclass(frozen=True)
+class _Rule:
+    """The scans. They hold fixes as arrays with the three rows second, latitude and longitude."""
+
+    max_gap_s: int
+    max_m_per_s: float
+
+    def judge(self, slices: Groups) -> Iterator[pa.RecordBatch]:
+        """Scan each slice from its first fix. Marks its exit, and the fixes that some entry may lead to as the exit."""
+        for rows, bounds in slices:
+            fixes, opens = _fixes(rows), np.isin(np.arange(len(rows)), bounds)
+            follows = np.r_[True, self._accepts(fixes[:, :-1], fixes[:, 1:])] | opens
+            kept, may_exit = np.ones(len(rows), bool), np.roll(opens, -1)
+            # While all goes well the last good fix is the one just before; only failures need a search.
+            for number in np.unique(np.searchsorted(bounds, np.flatnonzero(~follows), side="right")):
+                start, end = bounds[number - 1], bounds[number]
+                resumed, broken_off = start, start + np.flatnonzero(~follows[start + 1 : end])
+                for good in broken_off:
+                    if good >= resumed:
+                        resumed = self._next_accepted(fixes[:, :end], good, good + 1)
+                        kept[good + 1 : resumed] = False
+                # Only a fix that reaches no later one can be the last good fix. Each that is found rules others out.
+                unrefuted = np.append(broken_off, end - 1)
+                while len(unrefuted):
+                    unrefuted, latest = unrefuted[:-1], unrefuted[-1]
+                    may_exit[latest] = True
+                    unrefuted = unrefuted[~self._accepts(fixes[:, unrefuted], fixes[:, latest])]
+            last_good = np.maximum.accumulate(np.where(kept, np.arange(len(rows)), 0))
+            compared = pa.array(rows["record_id"].to_numpy()[np.roll(last_good, 1)], mask=opens)
+            is_exit = np.isin(np.arange(len(rows)), last_good[bounds[1:] - 1])
+            yield pa.record_batch(
+                [*rows.select(_ROW).columns, compared, kept, is_exit, may_exit],
+                names=[*_ROW, "compared_record_id", "is_kept", "is_exit", "may_exit"],
+            )
+
+    def rejecting_entries(self, slices: Groups) -> Iterator[pa.RecordBatch]:
+        """From the first fix and possible exits of consecutive slices, the possible entries that reject a first fix."""
+        vessel = None
+        for rows, bounds in slices:
+            found, fixes, listed = [], _fixes(rows), rows.to_pylist()
+            for start, end in pairwise(bounds):
+                if listed[start]["mmsi"] != vessel:
+                    vessel, possible = listed[start]["mmsi"], []
+                if possible:
+                    entries = np.array([[entry[name] for entry in possible] for name in ("second", "lat", "lon")])
+                    rejecting = np.flatnonzero(~self._accepts(entries, fixes[:, start]))
+                    found += [possible[number] | {"_slice": listed[start]["_slice"]} for number in rejecting]
+                    # An entry that accepts nothing here may still be the last good fix after this slice.
+                    possible = [possible[n] for n in rejecting if not self._accepts(entries[:, n], fixes[:, start:end]).any()]
+                possible += [row for row in listed[start:end] if row["may_exit"]]
+            yield pa.RecordBatch.from_pylist(found, rows.select(_ROW).schema)
+
+    def exits(self, slices: Groups) -> Iterator[pa.RecordBatch]:
+        """For each entry at the head of a slice, the last good fix after the slice. Scans that meet are made once."""
+        for rows, bounds in slices:
+            all_fixes, is_entry = _fixes(rows), rows["is_entry"].to_numpy(zero_copy_only=False)
+            exits = []
+            for start, end in pairwise(bounds):
+                fixes, n_entries, known = all_fixes[:, start:end], is_entry[start:end].sum(), {}
+                run_ends = np.flatnonzero(np.r_[~self._accepts(fixes[:, :-1], fixes[:, 1:]), True])
+                for good in range(n_entries):
+                    path = []
+                    while good not in known:
+                        path.append(good)
+                        following = self._next_accepted(fixes, good, max(good + 1, n_entries))
+                        if following == end - start:
+                            known[good] = good
+                        else:
+                            good = run_ends[np.searchsorted(run_ends, following)]
+                    known.update(dict.fromkeys(path, known[good]))
+                    exits.append(start + known[good])
+            yield rows.select(_ROW).take(exits).append_column("entry_id", rows["record_id"].filter(rows["is_entry"]))
+
+    def _accepts(self, good: np.ndarray, later: np.ndarray) -> np.ndarray:
+        gap_s, step_m = later[0] - good[0], distances_m(*good[1:], *later[1:])
+        return (gap_s > self.max_gap_s) | (step_m <= self.max_m_per_s * np.maximum(gap_s, 1))
+
+    def _next_accepted(self, fixes: np.ndarray, good: int, start: int) -> int:
+        """The first fix from ``start`` on that the ``good`` one accepts, or the number of fixes."""
+        width = _FIRST_SEARCH_WIDTH
+        while start < fixes.shape[1]:
+            found = self._accepts(fixes[:, good], fixes[:, start : start + width])
             if found.any():
-                resumed += found.argmax()
-                kept[resumed] = True
-                break
-            resumed, width = resumed + width, 2 * width
-        kept[failure:resumed] = False
-    return kept
+                return start + found.argmax()
+            start, width = start + width, 2 * width
+        return fixes.shape[1]
+
+
+def _true_entries(maps: Groups) -> Iterator[pa.RecordBatch]:
+    """Compose the maps of consecutive slices. An entry that a map does not name accepts the slice's first fix."""
+    entry = {"mmsi": None}
+    for rows, bounds in maps:
+        found, listed = [], rows.to_pylist()
+        for start, end in pairwise(bounds):
+            exits, entry_id = {row["entry_id"]: row for row in listed[start:end]}, None
+            if entry["mmsi"] == listed[start]["mmsi"]:
+                entry_id = entry["record_id"]
+                found.append(entry | {"_slice": listed[start]["_slice"], "rejects": entry_id in exits})
+            entry = exits.get(entry_id, exits[None])
+        yield pa.RecordBatch.from_pylist(found, rows.select(_ROW).schema.append(pa.field("rejects", pa.bool_())))
+
+
+def _fixes(rows: pa.RecordBatch) -> np.ndarray:
+    return np.stack([rows[name].to_numpy() for name in ("second", "lat", "lon")])

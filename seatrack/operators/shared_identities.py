@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
-from seatrack.functions.clock import DAY_S, time_slot, utc_date
+from seatrack.functions.clock import DAY_S, seconds_between, shifted, time_slot, utc_date
 from seatrack.functions.names import usable_name
-from seatrack.functions.sql import exprs
+from seatrack.functions.sql import Sql, exprs, literal, literals
 from seatrack.operators.cleaning import NUMBERED_POSITION, POSITION_COLUMNS, vessel_timeline, with_steps
 from seatrack.operators.graph import connected_components
 from seatrack.operators.grid import Grid
@@ -18,8 +18,10 @@ from seatrack.sources.scratch import materialize
 # An identity with this many jumps in a day is taken to be shared.
 MIN_DAILY_JUMPS = 10
 
-# Every position looks this far back for its ship, and those that find none look further.
-_LOOK_BACK_S = (90, 1_800)
+# Every position looks this far back for its ship. Those that find none look further, at the tracks that broke off.
+_NEAR_PAST_S, _FAR_PAST_S = 90, 1_800
+# A track that broke off is carried on by dead reckoning, in steps of this length.
+_RECKONING_STEP_S = 150
 # A ship may miss its reckoned position by this much, plus this share of the way it has gone.
 _POSITION_NOISE_M, _MANOEUVRE_SHARE = 100, 0.75
 # Of two positions that both fit, the more recent wins by this many metres per second of age.
@@ -94,12 +96,53 @@ def split_tracks(
     return single_ships.unionByName(rejudged)
 
 
+def resumptions(loose_ends: DataFrame, unexplained: DataFrame, settings: SearchSettings = DEFAULTS) -> DataFrame:
+    """Each end of a track (side a) with the later positions of its identity (side b) that may go on from it.
+
+    An end is carried forward step by step, and at each step meets only what lies within its
+    tolerance of the reckoned position. Tolerances are rounded up to powers of two, each with a grid
+    of its own. An end without speed or course stays in place, with a tolerance that covers its way.
+    """
+    speed = f"coalesce(sog, {literal(settings.max_sog_kn)}) * {geo.KNOT_M_PER_S}D"
+    half_step_s = _RECKONING_STEP_S // 2
+    ages = f"explode(sequence({half_step_s}, {_FAR_PAST_S}, {_RECKONING_STEP_S})) AS age_s"
+    lat, lon = geo.destination("lat", "lon", "coalesce(cog, 0)", "way_m")
+    tolerance_m = f"{_POSITION_NOISE_M} + {1 + _MANOEUVRE_SHARE}D * {speed} * (age_s + {half_step_s}) - way_m"
+    reckoned = materialize(
+        loose_ends.selectExpr("*", ages)
+        .selectExpr("*", f"IF(isnull(sog + cog), 0, {speed} * age_s) AS way_m")
+        .selectExpr(
+            "* EXCEPT (ts, lat, lon, age_s, way_m)",
+            "struct(ts, lat, lon) AS reported",
+            f"{shifted('ts', 'age_s')} AS ts",
+            f"{lat} AS lat",
+            f"{lon} AS lon",
+            f"pow(2, ceil(log2({tolerance_m}))) AS reach_m",
+        )
+    )
+    (reaches,) = reckoned.selectExpr("sort_array(collect_set(reach_m))").first()
+    on_every_grid = materialize(unexplained).selectExpr("*", f"explode(array({literals(reaches or [0.0])})) AS reach_m")
+    return (
+        Grid(Sql("reach_m"), half_step_s, by=["mmsi", "reach_m"], sender="record_id")
+        .neighbours(reckoned, on_every_grid)
+        .withColumns(dict(zip(("ts_a", "lat_a", "lon_a"), exprs("reported_a.ts", "reported_a.lat", "reported_a.lon"))))
+        .selectExpr(
+            "* EXCEPT (reported_a, reach_m, distance_m, time_diff_s)",
+            f"{geo.distance_m('lat_a', 'lon_a', 'lat_b', 'lon_b')} AS distance_m",
+            f"{seconds_between('ts_a', 'ts_b')} AS time_diff_s",
+        )
+        .where("time_diff_s > 0")
+    )
+
+
 def _numbered_tracks(positions: DataFrame, settings: SearchSettings) -> DataFrame:
     """The positions that belong to a track, with its number in the order in which tracks begin."""
-    unexplained, links = positions, []
-    for look_back_s in _LOOK_BACK_S:
-        links.append(materialize(_best_origins(unexplained, positions, look_back_s, settings)))
-        unexplained = unexplained.join(links[-1], "record_id", "left_anti")
+    reach_m = settings.max_sog_kn * geo.KNOT_M_PER_S * _NEAR_PAST_S
+    nearby = Grid(reach_m, _NEAR_PAST_S, by=["mmsi"], sender="record_id").neighbours(positions, positions, only_later=True)
+    links = [materialize(_best_origins(nearby))]
+    loose_ends = positions.join(links[0].selectExpr("origin AS record_id"), "record_id", "left_anti")
+    unexplained = positions.join(links[0], "record_id", "left_anti")
+    links.append(materialize(_best_origins(resumptions(loose_ends, unexplained, settings))))
     # With each task on one stretch of time, most of a chain is collapsed before any further shuffle.
     in_time_order = stacked(*links).repartitionByRange("mmsi", "ts").sortWithinPartitions("mmsi", "ts")
     chains = connected_components(in_time_order.select("record_id", "origin")).toDF("record_id", "chain")
@@ -113,20 +156,17 @@ def _numbered_tracks(positions: DataFrame, settings: SearchSettings) -> DataFram
     return members.join(numbers.select("chain", "track_no"), "chain").drop("chain", "record_id")
 
 
-def _best_origins(positions: DataFrame, earlier: DataFrame, look_back_s: int, settings: SearchSettings) -> DataFrame:
-    """For each position (side a), the ``origin`` among the earlier ones (side b) that explains it best."""
-    reach_m = settings.max_sog_kn * geo.KNOT_M_PER_S * look_back_s
-    sog, cog = f"coalesce(sog_b, sog_a, {_TYPICAL_SOG_KN})", "coalesce(cog_b, cog_a)"
+def _best_origins(candidates: DataFrame) -> DataFrame:
+    """For each later position (side b), the ``origin`` among its earlier candidates (side a) that explains it best."""
+    sog, cog = f"coalesce(sog_a, sog_b, {_TYPICAL_SOG_KN})", "coalesce(cog_a, cog_b)"
     way_m = f"{sog} * {geo.KNOT_M_PER_S}D * time_diff_s"
-    east = f"{geo.east_m('lat_b', 'lon_b', 'lat_a', 'lon_a')} - {geo.east_speed(sog, cog)} * time_diff_s"
-    north = f"{geo.north_m('lat_b', 'lat_a')} - {geo.north_speed(sog, cog)} * time_diff_s"
-    candidates = (
-        Grid(reach_m, look_back_s, by=["mmsi"], sender="record_id")
-        .neighbours(positions, earlier)
-        .where("ts_b < ts_a AND (name_a = name_b) IS NOT FALSE")
+    east = f"{geo.east_m('lat_a', 'lon_a', 'lat_b', 'lon_b')} - {geo.east_speed(sog, cog)} * time_diff_s"
+    north = f"{geo.north_m('lat_a', 'lat_b')} - {geo.north_speed(sog, cog)} * time_diff_s"
+    fitting = (
+        candidates.where("(name_a = name_b) IS NOT FALSE")
         .selectExpr("*", f"coalesce(sqrt(pow({east}, 2) + pow({north}, 2)), abs(distance_m - {way_m})) AS miss_m")
         .where(f"miss_m <= {_POSITION_NOISE_M} + {_MANOEUVRE_SHARE} * {way_m}")
     )
-    return first_per(candidates, ["record_id_a"], [f"miss_m + {_AGE_PENALTY} * time_diff_s", "record_id_b"]).selectExpr(
-        "record_id_a AS record_id", "record_id_b AS origin", "mmsi", "ts_a AS ts"
+    return first_per(fitting, ["record_id_b"], [f"miss_m + {_AGE_PENALTY} * time_diff_s", "record_id_a"]).selectExpr(
+        "record_id_b AS record_id", "record_id_a AS origin", "mmsi", "ts_b AS ts"
     )

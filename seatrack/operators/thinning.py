@@ -1,43 +1,80 @@
 """Tracks thinned for storage and drawing, within a guaranteed error."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from seatrack.functions import geo
 from seatrack.functions.arrays import distances_m, turns
+from seatrack.functions.sql import exprs, literal
 from seatrack.operators.cleaning import POSITION_COLUMNS
+from seatrack.operators.rows import Groups, map_sorted_groups, stacked
 from seatrack.operators.tracks import with_voyage_no
+from seatrack.sources.scratch import materialize, release
+
+_FIX = ("second", "lat", "lon")
+# A stretch runs from one kept fix to the next. It is named after the second of the first, or 0 if it is a whole voyage.
+_STRETCH = ["mmsi", "voyage_no", "stretch"]
 
 
-def simplify(tracks: DataFrame, tolerance_m: float = 50.0, piece_fixes: int = 50_000) -> DataFrame:
+def simplify(tracks: DataFrame, tolerance_m: float = 50.0, piece_fixes: int = 500_000) -> DataFrame:
     """The fixes of each voyage that are needed to place all its others within ``tolerance_m``.
 
     This is the Douglas-Peucker rule with the error measured at the dropped fix's own time, so stops
-    and changes of speed survive as well as turns. A track is thinned in pieces of ``piece_fixes``,
-    which bounds a task's memory at the price of keeping the two fixes around each cut.
+    and changes of speed survive as well as turns. A task takes stretches of up to ``piece_fixes``.
+    Longer ones are first split by the same rule across tasks, so that limit changes no result.
     """
-    fixes = with_voyage_no(tracks.selectExpr(*POSITION_COLUMNS)).selectExpr(
-        "mmsi", f"(fix_no - 1) DIV {piece_fixes} AS piece", "voyage_no", "unix_seconds(ts) AS second", "lat", "lon"
+    fixes = materialize(
+        with_voyage_no(tracks.selectExpr(*POSITION_COLUMNS)).selectExpr(
+            "mmsi", "voyage_no", "0L AS stretch", "unix_seconds(ts) AS second", "lat", "lon"
+        )
     )
+    short = []
+    while not (long := _long_stretches(fixes, max(piece_fixes, 2))).isEmpty():
+        spent = fixes, long
+        short.append(materialize(fixes.join(long, _STRETCH, "left_anti")))
+        fixes = _split_at_worst(fixes.join(long, _STRETCH), tolerance_m)
+        release(*spent)
+
+    def thin(stretches: Groups) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in stretches:
+            yield rows.filter(_needed(bounds, *(rows[name].to_numpy() for name in _FIX), tolerance_m))
+
+    kept = map_sorted_groups(stacked(*short, fixes), _STRETCH, ["second"], thin, fixes.schema)
+    # A fix at which a stretch was split ends one part and begins the other.
+    return kept.selectExpr("mmsi", "timestamp_seconds(second) AS ts", "voyage_no", "lat", "lon").distinct()
+
+
+def _long_stretches(fixes: DataFrame, piece_fixes: int) -> DataFrame:
+    ends = (f"{pick}_by({name}, second) AS {end}_{name}" for pick, end in [("min", "from"), ("max", "to")] for name in _FIX)
+    stretches = fixes.groupBy(*_STRETCH).agg(*exprs("count(*) AS n_fixes", *ends))
+    return materialize(stretches.where(f"n_fixes > {piece_fixes}"))
 
-    def thin(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("second")
-        columns = (piece[name].to_numpy() for name in ("voyage_no", "second", "lat", "lon"))
-        return piece.filter(_needed(*columns, tolerance_m))
 
-    return (
-        fixes.groupBy("mmsi", "piece")
-        .applyInArrow(thin, fixes.schema)
-        .selectExpr("mmsi", "timestamp_seconds(second) AS ts", "voyage_no", "lat", "lon")
+def _split_at_worst(fixes: DataFrame, tolerance_m: float) -> DataFrame:
+    """Split each stretch at its worst fix, the earliest in a tie, or reduce it to its ends if that is near enough."""
+    share = "((second - from_second) / (to_second - from_second))"
+    expected = geo.interpolated_lat("from_lat", "to_lat", share), geo.interpolated_lon("from_lon", "to_lon", share)
+    inner = fixes.where("second NOT IN (from_second, to_second)")
+    worst = materialize(
+        inner.selectExpr("*", f"{geo.distance_m('lat', 'lon', *expected)} AS error_m")
+        .groupBy(*_STRETCH)
+        .agg(*exprs("max(error_m) AS worst_m", f"max_by(second, struct({geo.micrometres('error_m')}, -second)) AS cut"))
     )
+    parts = f"""CASE WHEN worst_m > {literal(tolerance_m)}
+                     THEN array_compact(array(IF(second <= cut, from_second, NULL), IF(second >= cut, cut, NULL)))
+                     WHEN second IN (from_second, to_second) THEN array(from_second) END"""
+    split = materialize(fixes.join(worst, _STRETCH).selectExpr("mmsi", "voyage_no", f"explode({parts}) AS stretch", *_FIX))
+    release(worst)
+    return split
 
 
-def _needed(
-    voyage_no: np.ndarray, second: np.ndarray, lat: np.ndarray, lon: np.ndarray, tolerance_m: float
-) -> np.ndarray:
-    """Start from the voyages' ends; in each pass, every stretch that errs too much gains its worst fix."""
-    boundary = np.r_[True, voyage_no[1:] != voyage_no[:-1], True]
-    needed = boundary[:-1] | boundary[1:]
+def _needed(bounds: np.ndarray, second: np.ndarray, lat: np.ndarray, lon: np.ndarray, tolerance_m: float) -> np.ndarray:
+    """Start from the stretches' ends; in each pass, every stretch that errs too much gains its worst fix."""
+    needed = np.zeros(len(second), bool)
+    needed[bounds[:-1]] = needed[bounds[1:] - 1] = True
     undecided = np.flatnonzero(~needed)
     while undecided.size:
         corners = np.flatnonzero(needed)
@@ -53,7 +90,7 @@ def _needed(
         worst_m = np.zeros(len(corners))
         np.maximum.at(worst_m, stretch, error_m)
         too_far = worst_m[stretch] > tolerance_m
-        worst = np.flatnonzero(too_far & (error_m == worst_m[stretch]))
+        worst = np.flatnonzero(too_far & (np.floor(error_m * 1e6 + 0.5) == np.floor(worst_m * 1e6 + 0.5)[stretch]))
         _, earliest = np.unique(stretch[worst], return_index=True)
         needed[undecided[worst[earliest]]] = True
         undecided = undecided[too_far & ~needed[undecided]]

@@ -1,11 +1,15 @@
 """The sequential jump test, thinning and the split of shared identities."""
 
 import itertools
+import math
 import random
 from collections import defaultdict
 from dataclasses import replace
+from unittest.mock import Mock
 
+from seatrack.operators import last_good_fix
 from seatrack.operators.last_good_fix import LONG_SLICES, judge_by_last_good_fix
+from seatrack.operators.shared_identities import resumptions
 from seatrack.operators.thinning import simplify
 from seatrack.plans.inputs_sql import SCREENED, VOYAGE_FIXES
 from seatrack.plans.preparation import last_good_fix_filter, shared_identity_track_split
@@ -53,6 +57,17 @@ def test_rejections_run_on_across_slices_and_batches(spark):
     assert_same_rows(verdicts, judge_one_by_one(records(fixes)))
 
 
+def test_two_ships_that_alternate_for_a_month_need_no_more_passes(spark, monkeypatch):
+    passes = Mock(wraps=last_good_fix.map_sorted_groups)
+    monkeypatch.setattr(last_good_fix, "map_sorted_groups", passes)
+    # The ship that is heard first is not the one that opens each later day.
+    rows = [(n, 1, at(300 * n), *moved(n % 2 * 900_000)) for n in range(1, 31 * 288)]
+    fixes = frame(spark, FIX_SCHEMA, rows)
+    verdicts = judge_by_last_good_fix(fixes, timeline=replace(LONG_SLICES, max_slice_rows=200, small_source_bytes=0))
+    assert_same_rows(records(verdicts), judge_one_by_one(records(fixes)))
+    assert passes.call_count == 5
+
+
 def error_m(fix: dict, before: dict, after: dict) -> float:
     share = (fix["ts"] - before["ts"]) / (after["ts"] - before["ts"])
     eastward = (after["lon"] - before["lon"] + 180) % 360 - 180
@@ -84,10 +99,32 @@ def test_simplified_tracks_stay_within_tolerance_and_keep_no_more_than_needed(sp
     assert len(kept) == n_needed < len(fixes)
 
 
-def test_a_long_voyage_is_thinned_in_pieces(spark):
-    straight = frame(spark, FIX_SCHEMA, [(n, 1, at(60 * n), *moved(100 * n)) for n in range(250)])
-    kept = sorted(row["ts"] for row in records(simplify(straight, piece_fixes=100)))
-    assert kept == [at(60 * n) for n in (0, 99, 100, 199, 200, 249)]
+def test_a_long_stay_keeps_only_its_ends(spark):
+    still = spark.range(200_000).selectExpr("1L AS mmsi", "timestamp_seconds(id) AS ts", "55D AS lat", "14D AS lon")
+    kept = simplify(still, piece_fixes=50_000).selectExpr("unix_seconds(ts)")
+    assert sorted(kept.collect()) == [(0,), (199_999,)]
+
+
+def test_the_piece_size_does_not_change_the_thinned_track(spark):
+    winding = [(n, 1, at(60 * n), *moved(100 * n, n * n % 700 / 20 + 900 * math.sin(n / 17))) for n in range(250)]
+    fixes = frame(spark, FIX_SCHEMA, [*winding, *((n, 2, at(60 * n), *moved(100 * n)) for n in range(250))])
+    whole = records(simplify(fixes))
+    assert [row["ts"] for row in whole if row["mmsi"] == 2] in ([at(0), at(60 * 249)], [at(60 * 249), at(0)])
+    assert_same_rows(records(simplify(fixes, piece_fixes=100)), whole)
+
+
+def test_four_times_the_ships_under_one_number_give_about_four_times_the_candidates(spark):
+    def n_candidates(side: int) -> int:
+        rows = [
+            (2 * ship + heard, SHARED_MMSI, at(600 * heard), *moved(3_000 * (ship // side), 3_000 * (ship % side + heard)))
+            for ship in range(side * side)
+            for heard in (0, 1)
+        ]
+        positions = frame(spark, FIX_SCHEMA, rows).selectExpr("*", "10D AS sog", "90D AS cog", "0L AS name")
+        return resumptions(positions, positions).count()
+
+    few, many = n_candidates(8), n_candidates(16)
+    assert few >= 64 and many < 4.5 * few
 
 
 def test_ships_under_one_number_get_a_track_each(spark, tmp_path):
