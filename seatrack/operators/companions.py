@@ -8,6 +8,8 @@ from seatrack.functions.sql import exprs, literal
 from seatrack.sources.scratch import materialize
 
 _HASHES_PER_BAND = 3
+# A crowded bucket, or a large fleet with one footprint, is dealt to lanes of about this many rows.
+_LANE_ROWS = 500
 
 
 def companions(
@@ -24,6 +26,9 @@ def companions(
     bands propose only vessels that are alike, and each proposal is then measured exactly. A pair of
     similarity s is missed with probability (1 - s ** 3) ** ``bands``: 0.2% at one half, and never if
     the two sets are equal. A set has at most one cell per second of its day.
+
+    Vessels with equal sets, such as those moored side by side, are searched as one fleet. Two fleets
+    are proposed once, by the first band in which they agree.
     """
     # Each cell of a day gets a number of its own, which makes the sets cheap to hash and to intersect.
     base = int(360 / cell_deg) + 3
@@ -31,34 +36,70 @@ def companions(
     cell = f"({slot_of_day} * {base} + {geo.grid_cell('lat', cell_deg)}) * {base} + {geo.grid_cell('lon', cell_deg)}"
     footprints = materialize(
         tracks.groupBy("mmsi", *exprs(f"{utc_date('ts')} AS fix_date"))
-        .agg(*exprs(f"collect_set({cell}) AS cells"))
-        .selectExpr("*", "size(cells) AS size")
-        .where(f"size >= {min_cells}")
+        .agg(*exprs(f"sort_array(collect_set({cell})) AS cells"))
+        .where(f"size(cells) >= {min_cells}")
+        .selectExpr("*", "unhex(md5(concat(fix_date, string(cells)))) AS fleet")
     )
-    signature = ", ".join(f"min(xxhash64(cell, band, {number}))" for number in range(_HASHES_PER_BAND))
-    buckets = (
-        footprints.selectExpr("mmsi", "fix_date", "size", "explode(cells) AS cell")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("mmsi", "fix_date", "size", "band")
-        .agg(*exprs(f"xxhash64({signature}) AS bucket"))
-        .drop("band")
+    fleets = materialize(
+        footprints.groupBy("fleet", "fix_date", "cells")
+        .agg(*exprs("count(*) AS n_vessels"))
+        .selectExpr("*", "size(cells) AS size", f"n_vessels DIV {_LANE_ROWS} + 1 AS lanes")
+    )
+    threshold = literal(min_similarity)
+    within_fleets = fleets.where("n_vessels > 1").selectExpr("fleet AS fleet_a", "fleet AS fleet_b")
+    alike = materialize(
+        _proposals(fleets, bands, threshold)
+        .unionByName(within_fleets)
+        .join(_side(fleets, "a", "fleet", "cells", "size"), "fleet_a")
+        .join(_side(fleets, "b", "fleet", "cells", "size", "lanes"), "fleet_b")
+        .selectExpr("*", "bigint(size(array_intersect(cells_a, cells_b))) AS n_shared")
+        .selectExpr("fleet_a", "fleet_b", "lanes_b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
+        .where(f"similarity >= {threshold}")
+    )
+    vessels = footprints.drop("cells").join(fleets.select("fleet", "lanes"), "fleet")
+    return (
+        alike.join(_side(footprints, "a", "fleet", "mmsi", "fix_date"), "fleet_a")
+        .selectExpr("*", "explode(sequence(0, lanes_b - 1)) AS lane_b")
+        .join(_side(_in_lanes(vessels, "mmsi"), "b", "fleet", "lane", "mmsi").hint("merge"), ["fleet_b", "lane_b"])
+        .where("fleet_a != fleet_b OR mmsi_a < mmsi_b")
+        .selectExpr("fix_date_a", "least(mmsi_a, mmsi_b)", "greatest(mmsi_a, mmsi_b)", "n_shared", "similarity")
+        .toDF("fix_date", "mmsi_a", "mmsi_b", "n_shared", "similarity")
     )
 
-    def side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
-        return rows.withColumnsRenamed({column: f"{column}_{suffix}" for column in columns})
 
-    threshold = literal(min_similarity)
-    proposed = (
-        side(buckets, "a", "mmsi", "size")
-        .join(side(buckets, "b", "mmsi", "size").hint("merge"), ["bucket", "fix_date"])
-        .where(f"mmsi_a < mmsi_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}")
-        .select("fix_date", "mmsi_a", "mmsi_b")
-        .distinct()
+def _proposals(fleets: DataFrame, bands: int, threshold: str) -> DataFrame:
+    """Each two fleets of one day that agree in some band and are near enough in size, once."""
+    minima = ", ".join(f"min(xxhash64(cell, band, {number}))" for number in range(_HASHES_PER_BAND))
+    signatures = materialize(
+        fleets.selectExpr("fleet", "fix_date", "size", "explode(cells) AS cell")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .groupBy("fleet", "fix_date", "size", "band")
+        .agg(*exprs(f"hash({minima}) AS key"))
+        .groupBy("fleet", "fix_date", "size")
+        .agg(*exprs("sort_array(collect_list(struct(band, key))).key AS signature"))
+    )
+    bucket = ["fix_date", "band", "key"]
+    entries = signatures.selectExpr("*", "posexplode(signature) AS (band, key)").selectExpr(
+        *bucket, "fleet", "size", "slice(signature, 1, band) AS earlier"
+    )
+    crowded = materialize(entries.groupBy(*bucket).count().where(f"count >= {_LANE_ROWS}"))
+    entries = entries.join(crowded, bucket, "left").selectExpr("*", f"coalesce(count DIV {_LANE_ROWS}, 0) + 1 AS lanes")
+    visitors = entries.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    a, b = (
+        rows.selectExpr(*bucket, "lane", *(f"{column} AS {column}_{suffix}" for column in ("fleet", "size", "earlier")))
+        for suffix, rows in [("a", visitors), ("b", _in_lanes(entries, "fleet"))]
     )
     return (
-        proposed.join(side(footprints, "a", "mmsi", "cells", "size"), ["fix_date", "mmsi_a"])
-        .join(side(footprints, "b", "mmsi", "cells", "size"), ["fix_date", "mmsi_b"])
-        .selectExpr("*", "bigint(size(array_intersect(cells_a, cells_b))) AS n_shared")
-        .selectExpr(*proposed.columns, "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
-        .where(f"similarity >= {threshold}")
+        a.join(b.hint("merge"), [*bucket, "lane"])
+        .where(f"fleet_a < fleet_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}")
+        .where("NOT array_contains(zip_with(earlier_a, earlier_b, (a, b) -> a = b), true)")
+        .select("fleet_a", "fleet_b")
     )
+
+
+def _in_lanes(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(xxhash64({key}), lanes) AS lane")
+
+
+def _side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
+    return rows.selectExpr(*(f"{column} AS {column}_{suffix}" for column in columns))

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from seatrack.operators import companions
 from seatrack.operators.density import distinct_transmitters
 from seatrack.operators.tuning import estimate_pair_volume
 from seatrack.plans import inputs, search, traffic
@@ -14,6 +15,7 @@ from seatrack.plans.traffic_sql import ALL_COMPANIONS_SQL, DISTINCT_VESSELS_SQL
 from seatrack.settings import DEFAULTS
 from seatrack.sources.scratch import materialize
 from tests.compare import assert_matches_sql, query, records
+from tests.made_up import CENTRE, FIX_SCHEMA, at, frame
 
 WIDE = DEFAULTS.but(max_distance_m=3_704.0, time_tolerance_s=600)
 
@@ -59,6 +61,16 @@ def test_companions_are_true_and_nearly_complete(spark, sample_data):
     assert {pair for pair in true if pair[-1] == 1} <= set(found) <= true
 
 
+def test_fleets_and_crowded_buckets_are_paired_once_across_lanes(spark, monkeypatch):
+    monkeypatch.setattr(companions, "_LANE_ROWS", 4)
+    # Thirty vessels lie at one berth for twelve slots. Those from 20 on are also heard once in a slot of their own.
+    slots = {mmsi: {*range(12), *[mmsi] * (mmsi >= 20)} for mmsi in range(30)}
+    tracks = frame(spark, FIX_SCHEMA, [(0, mmsi, at(600 * slot), *CENTRE) for mmsi in slots for slot in slots[mmsi]])
+    assert sorted(row[1:] for row in companions.companions(tracks).collect()) == [
+        (a, b, 12, 12 / len(slots[a] | slots[b])) for a in slots for b in slots if a < b
+    ]
+
+
 @pytest.mark.parametrize("daily_sample", [2_000, 100])
 def test_pair_volume_is_within_a_tenth(spark, awkward, daily_sample):
     estimates = estimate_pair_volume(inputs.stored_fixes(spark, awkward), WIDE, daily_sample=daily_sample).collect()
