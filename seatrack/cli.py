@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from seatrack.jobs.closest_encounter import search_csv_folder
-from seatrack.jobs.ingest import ingest_folder
+from seatrack.jobs.ingest import archive_folder, ingest_folder
 from seatrack.plans import encounters, learning, preparation, records, search, steps, traffic
 from seatrack.settings import SearchSettings
 from seatrack.sources.csv_files import FILE_PATTERN
@@ -71,6 +71,11 @@ def _ingest(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _archive(options: argparse.Namespace) -> int:
+    archive_folder(_session(options), options.input, options.output, options.pattern)
+    return SUCCESS
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, function in QUERIES.items():
         print(f"{name:<32}{inspect.getdoc(function).splitlines()[0]}")
@@ -123,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     closest = command("closest", _closest, "find the closest encounter in a folder of CSV files; status 2 if none")
     ingest = command("ingest", _ingest, "load a folder of CSV files into a typed Parquet table")
+    archive = command("archive", _archive, "store a folder of CSV files as text, with every column under its name")
     command("list", _list, "list the ready-made queries")
 
     query = command("query", _query, "run a ready-made query on the Parquet tables")
@@ -135,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, such as '1 minute' apart; without it, catch up and stop")
     stream.add_argument("--tables", help="folder that holds sea_zones")
 
-    for subparser in (closest, ingest, stream):
+    for subparser in (closest, ingest, archive, stream):
         subparser.add_argument("--input", required=True, help="folder to read")
         subparser.add_argument("--output", required=True, help="folder to write")
         subparser.add_argument("--pattern", default=FILE_PATTERN, help="names of the CSV files (default: %(default)s)")
@@ -148,7 +154,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     reading = {bool: {"action": argparse.BooleanOptionalAction}, datetime: {"type": datetime.fromisoformat}}
     group = parser.add_argument_group("search settings")
     for setting in fields(SearchSettings):
-        kind = type(setting.default)
+        kind = float if setting.default is None else type(setting.default)
         group.add_argument(
             "--" + setting.name.replace("_", "-"),
             default=setting.default,

@@ -1,31 +1,32 @@
 """The main job: which two moving vessels came closest, and what were their tracks around then?"""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatrack.jobs.plot import encounter_svg
+from seatrack.jobs.plot import empty_svg, encounter_svg
 from seatrack.jobs.report_text import NO_RESULT_TEXT, REPORT_TEXT
 from seatrack.operators.cleaning import BY_RECORD, BY_VALUES, drop_jumps, vessel_timeline
 from seatrack.operators.pairs import as_report, closest_encounters
 from seatrack.operators.stages import STAGES, diagnose, screen_and_count, with_clean_count
 from seatrack.operators.trajectories import trajectories
 from seatrack.settings import DEFAULTS, SearchSettings
-from seatrack.sources.csv_files import FILE_PATTERN, load_folder
+from seatrack.sources.csv_files import FILE_PATTERN, CsvFiles, load_files
 from seatrack.sources.files import SharedPath
 from seatrack.sources.reports import REPORT_FIELDS, REQUIRED_RAW_COLUMNS, type_reports
-from seatrack.sources.scratch import ScratchFolder, materialize
-from seatrack.sources.tables import read_table
+from seatrack.sources.scratch import materialize
+from seatrack.sources.tables import UnusableInput, read_table
 
 log = logging.getLogger(__name__)
 
 REPORT_FILE = "report.txt"
 COUNTS_FILE = "stage_counts.csv"
-TRAJECTORIES_FILE = "trajectories.csv"
-REFUSED_FILE = "refused_files.txt"
 PLOT_FILE = "encounter.svg"
+LATEST_TABLES_FILE = "latest_tables.txt"
 
 TRAJECTORY_COLUMNS = ("role", "seq", "mmsi", "name", "ts", "lat", "lon", "sog", "cog", "minutes_from_event")
 
@@ -40,20 +41,54 @@ class SearchResult:
     found: bool
     text: str
 
-    def write(self, output_dir: str) -> None:
-        """Write the report, the stage counts and the tracks over those of any earlier run."""
-        folder = SharedPath(self.report.sparkSession, output_dir)
-        counts = [f"{number},{stage},{count}\n" for number, (stage, count) in enumerate(self.stage_counts.items(), 1)]
-        (folder / COUNTS_FILE).write_text("".join(["stage_no,stage,n_rows\n", *counts]))
-        write_trajectories(self.trajectories, output_dir)
-        (folder / REPORT_FILE).write_text(self.text + "\n")
-        log.info("Wrote the results to %s", output_dir)
-
     def write_plot(self, output_dir: str) -> None:
         folder = SharedPath(self.report.sparkSession, output_dir)
         (folder / PLOT_FILE).write_text(encounter_svg(self.report, self.trajectories))
 
 
+class RunOutput:
+    """What one run leaves in an output folder, in place of any earlier run's.
+
+    Tables can be large, so tasks write them as parts, to a folder that is new with each run. The
+    small files are overwritten last, and one of them names that folder. A run that breaks off thus
+    leaves the earlier results whole, and no run ever deletes a file.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._folder = SharedPath(spark, output_dir)
+        self._tables = f"tables/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+    def write_refusals(self, refusals: DataFrame) -> None:
+        refusals.write.text(f"{self._folder}/{self._tables}/refused_files")
+
+    def write_trajectories(self, tracks: DataFrame) -> None:
+        """Write stored tracks as CSV parts which, taken by name, are ordered by vessel and time."""
+        tracks.selectExpr(*TRAJECTORY_COLUMNS).orderBy("role", "seq").write.options(
+            header=True,
+            timeZone="UTC",
+            timestampFormat="yyyy-MM-dd HH:mm:ss",
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        ).csv(f"{self._folder}/{self._tables}/trajectories")
+
+    def write_report(self, text: str, stage_counts: dict[str, int]) -> None:
+        """Replace the report and the stage counts, and blank an earlier run's plot."""
+        counts = [f"{number},{stage},{count}\n" for number, (stage, count) in enumerate(stage_counts.items(), 1)]
+        (self._folder / COUNTS_FILE).write_text("".join(["stage_no,stage,n_rows\n", *counts]))
+        (self._folder / REPORT_FILE).write_text(text + "\n")
+        if (self._folder / PLOT_FILE).exists():
+            (self._folder / PLOT_FILE).write_text(empty_svg())
+
+    def write_result(self, result: SearchResult) -> None:
+        self.write_trajectories(result.trajectories)
+        self.write_report(result.text, result.stage_counts)
+
+    def publish(self) -> None:
+        (self._folder / LATEST_TABLES_FILE).write_text(self._tables + "\n")
+        log.info("Wrote the results to %s", self._folder)
+
+
 def search_csv_folder(
     spark: SparkSession,
     input_dir: str,
@@ -61,11 +96,21 @@ def search_csv_folder(
     pattern: str = FILE_PATTERN,
     settings: SearchSettings = DEFAULTS,
 ) -> SearchResult:
-    """Search the CSV files of a folder and write the results, naming the files that were refused."""
-    delivery = load_folder(spark, input_dir, pattern)
-    (SharedPath(spark, output_dir) / REFUSED_FILE).write_text("".join(f"{line}\n" for line in delivery.refusals))
+    """Search the CSV files of a folder and write the results, naming the files that were refused.
+
+    If no file is usable, that is written as the report before the job fails.
+    """
+    delivery, output = load_files(CsvFiles(spark, [input_dir], pattern)), RunOutput(spark, output_dir)
+    output.write_refusals(delivery.refusals)
+    try:
+        delivery.require_usable()
+    except UnusableInput as failure:
+        output.write_report(str(failure), {stage: 0 for _, stage, _ in STAGES})
+        output.publish()
+        raise
     result = search(type_reports(delivery.raw, REPORT_FIELDS), f"{input_dir}/{pattern}", settings, BY_VALUES)
-    result.write(output_dir)
+    output.write_result(result)
+    output.publish()
     return result
 
 
@@ -75,7 +120,9 @@ def search_archive(
     """Search the loaded archive and write the results."""
     raw = read_table(spark, data_dir, "ais_reports", required=REQUIRED_RAW_COLUMNS)
     result = search(type_reports(raw, ("record_id", *REPORT_FIELDS)), f"ais_reports in {data_dir}", settings)
-    result.write(output_dir)
+    output = RunOutput(spark, output_dir)
+    output.write_result(result)
+    output.publish()
     return result
 
 
@@ -95,7 +142,7 @@ def search(
     for stage, count in stage_counts.items():
         log.info("%s: %d rows", stage, count)
 
-    tracks = report_trajectories(report, fixes, settings, tie_break)
+    tracks = materialize(report_trajectories(report, fixes, settings, tie_break))
     return SearchResult(report, tracks, stage_counts, found, written[0] if found else summary["text"])
 
 
@@ -104,19 +151,3 @@ def report_trajectories(
 ) -> DataFrame:
     """The tracks of a reported encounter, each fix carrying the two display names."""
     return trajectories(report, fixes, ("name_a", "name_b"), settings, tie_break)
-
-
-def write_trajectories(tracks: DataFrame, output_dir: str) -> None:
-    """Write one encounter's tracks as a single CSV file, ordered by vessel and time."""
-    spark = tracks.sparkSession
-    parts = ScratchFolder(spark)
-    tracks.selectExpr(*TRAJECTORY_COLUMNS).coalesce(1).sortWithinPartitions("role", "seq").write.options(
-        timeZone="UTC",
-        timestampFormat="yyyy-MM-dd HH:mm:ss",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(str(parts))
-    rows = [parts / name for name in parts.names() if name.startswith("part-")]
-    (SharedPath(spark, output_dir) / TRAJECTORIES_FILE).write_text(",".join(TRAJECTORY_COLUMNS) + "\n", rows)
-    parts.remove()

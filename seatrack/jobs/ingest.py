@@ -15,3 +15,16 @@ def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str, pattern:
     reports.write.parquet(f"{output_dir}/reports")
     delivery.files.write.parquet(f"{output_dir}/files")
     return spark.read.schema(reports.schema).parquet(f"{output_dir}/reports")
+
+
+def archive_folder(spark: SparkSession, input_dir: str, output_dir: str, pattern: str = FILE_PATTERN) -> DataFrame:
+    """Write the table ``lines``, which keeps every column of every usable file as text, and return it.
+
+    A row is a data line, and any column can be read by name, as in ``fields['destination']``. The
+    verdicts on the ``files`` are written beside it; the job fails rather than replace existing tables.
+    """
+    delivery = load_folder(spark, input_dir, pattern)
+    lines = delivery.texts
+    lines.write.parquet(f"{output_dir}/lines")
+    delivery.files.write.parquet(f"{output_dir}/files")
+    return spark.read.schema(lines.schema).parquet(f"{output_dir}/lines")

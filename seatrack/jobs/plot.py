@@ -33,7 +33,7 @@ def encounter_svg(report: DataFrame, tracks: DataFrame) -> str:
     """
     encounter = report.selectExpr("lat", "lon", f"{_TITLE} AS title").first()
     if encounter is None:
-        return _document([_text(0, 0, "No encounter found", "middle")])
+        return empty_svg()
 
     ends = (literal(encounter.lat), literal(encounter.lon), "lat", "lon")
     away, angle = geo.distance_m(*ends), f"radians({geo.bearing(*ends)})"
@@ -51,6 +51,10 @@ def encounter_svg(report: DataFrame, tracks: DataFrame) -> str:
     ])
 
 
+def empty_svg() -> str:
+    return _document([_text(0, 0, "No encounter found", "middle")])
+
+
 def _track(points: list[Row], colour: str, scale: float) -> str:
     corners = " ".join(f"{point.x * scale:.1f},{point.y * scale:.1f}" for point in points)
     return f'<polyline points="{corners}" fill="none" stroke="{colour}" stroke-width="2"/>'

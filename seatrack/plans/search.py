@@ -35,7 +35,9 @@ def encounter_trajectories(spark: SparkSession, data_dir: str, output_dir: str |
     """Both vessels' cleaned tracks around the closest encounter. Also writes them as CSV."""
     _, tracks = inputs.closest_with_tracks(spark, data_dir)
     tracks = materialize(tracks.selectExpr("role", "seq", *cleaning.FIX_COLUMNS, "minutes_from_event"))
-    closest_encounter.write_trajectories(tracks, output_dir or new_folder(spark, "trajectories"))
+    output = closest_encounter.RunOutput(spark, output_dir or new_folder(spark, "trajectories"))
+    output.write_trajectories(tracks)
+    output.publish()
     return tracks
 
 
@@ -80,6 +82,11 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.limit_sensitivity(fixes, distances_m=(25, 50, 100, 250, 500, 1000), tolerances_s=(0, 10, 30, 60, 120))
 
 
+def search_grid_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pair search costs with a coarse and a fine cell size; the pairs are the same."""
+    return tuning.cell_size_costs(inputs.stored_fixes(spark, data_dir), cell_sizes_deg=(0.01, 0.002))
+
+
 def rescue_exclusion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search with rescue boats kept, dropped by report and dropped by vessel."""
     boats = tuning.rescue_boats(inputs.reports(spark, data_dir, "mmsi", "name"))

@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to all files, which silently swaps the values of a file with
 another column order. Here the headers are collected into a table of layouts first. The files are
-then read by position, in parallel splits, and each row is joined to the layout of its file.
+then read as lines, in parallel splits, and each line is split by the layout of its file.
 """
 
 import io
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from seatrack.functions.names import column_name, matches_glob
 from seatrack.functions.sql import exprs, literal, literals
+from seatrack.operators.rows import computed_once
 from seatrack.sources.reports import REPORT_FIELDS, type_reports
 from seatrack.sources.scratch import largest_source_bytes, materialize
 from seatrack.sources.tables import UnusableInput
@@ -42,13 +43,19 @@ OPTIONAL_HEADERS = {
     "Type_of_mobile": "type_of_mobile",
 }
 _HEADERS = REQUIRED_HEADERS | OPTIONAL_HEADERS
+_POSITIONS = [f"{column}_at" for column in _HEADERS.values()]
+_NAMED_LAYOUT = ("file_path", "file_name", "split(columns_found, ',') AS names", "size(names) AS width")
+# A file's path is a URL, in which a plus sign stands for itself.
+_FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
 
 CHECK_COLUMNS = ("file_name", "status", "columns_found", "missing_required", "backfilled")
 REFUSAL = "format_string('%s: %s; missing [%s], found [%s]', file_name, status, missing_required, columns_found)"
 
-# The parser fails on a line with more fields than this, and its own limit is within reach of junk.
-_MAX_FIELDS_IN_A_LINE = 250_000
+# A field and its comma. Quotes protect commas only if they surround the whole field.
+_FIELD = r'\G("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
 _MAX_BROADCAST_LAYOUTS = 500_000
+# Messages name so many refused files; the table of verdicts has all of them.
+_REFUSALS_SHOWN = 20
 
 
 def check_headers(headers: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
@@ -93,33 +100,50 @@ class CsvFiles:
     def headers(self) -> DataFrame:
         """``file_path``, ``file_name`` and first line (``header``) of each file that is not empty.
 
-        Spark cannot stop reading a file after one line. For a large delivery, tasks therefore open
-        the files through Arrow, provided that it knows the file system.
+        Spark cannot stop reading a file after one line. For a large delivery, tasks therefore try to
+        open the files through Arrow. The files are scanned only if some task cannot.
         """
         lines = self._load(self.spark.read.format("text")).select("_metadata", "value")
-        if largest_source_bytes(lines) > self.small_delivery_bytes and _can_open(lines.first()[0].file_path):
+        headers = None
+        if largest_source_bytes(lines) > self.small_delivery_bytes:
             listing = self._load(self.spark.read.format("binaryFile")).select("_metadata.file_path")
-            headers = listing.mapInArrow(_first_lines, "file_path STRING, header STRING")
-        else:
+            headers = materialize(listing.mapInArrow(_first_lines, "file_path STRING, header STRING"))
+        if headers is None or not headers.where("header IS NULL").isEmpty():
             headers = (
                 lines.where("_metadata.file_block_start = 0")
                 .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS read_order")
                 .groupBy("file_path")
                 .agg(*exprs("min_by(value, read_order) AS header"))
             )
-        # file_path is a URL, in which a plus sign stands for itself.
-        file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-        return headers.selectExpr("*", f"{file_name} AS file_name")
-
-    def fields(self, width: int) -> DataFrame:
-        """``file_path`` and the texts ``field_1`` to ``field_<width>`` of each file's non-blank lines but the first."""
-        fields = _field_names(width)
-        # With a declared column left unread, the parser picks fields by position and takes short
-        # and long lines in its stride instead of treating each as malformed.
-        schema = ", ".join(f"{name} STRING" for name in (*fields, "surplus"))
-        reader = self.spark.read.format("csv").schema(schema)
-        reader = reader.options(header=True, escape='"', maxColumns=_MAX_FIELDS_IN_A_LINE)
-        return self._load(reader).selectExpr("_metadata.file_path", *fields)
+        return headers.selectExpr("*", f"{_FILE_NAME} AS file_name")
+
+    def layouts(self) -> DataFrame:
+        """``check_headers`` of every file, as a stored table. A file of no bytes has no columns."""
+        layouts = materialize(check_headers(self.headers(), self.pattern))
+        # Spark lists empty files but hands them to no task.
+        listed = self._load(self.spark.read.format("text"))
+        if len(listed._jdf.inputFiles()) == layouts.count():
+            return layouts
+        paths = self.spark.createDataFrame(pa.table({"file_path": listed.inputFiles()}))
+        files = paths.selectExpr("*", "'' AS header", f"{_FILE_NAME} AS file_name")
+        return materialize(layouts.unionByName(check_headers(files.join(layouts, "file_name", "left_anti"), self.pattern)))
+
+    def fields(self, layouts: DataFrame) -> DataFrame:
+        """Each non-blank line but the first, joined to the row of its file in ``layouts``, as the array ``fields``.
+
+        The array holds the first ``width`` fields, a column of the layout, with their quotes. Whatever
+        follows them is not looked at, so no line is too long or has too many fields.
+        """
+        # No line holds a carriage return, so with that as the separator the reader only drops headers and blank lines.
+        reader = self.spark.read.format("csv").schema("line STRING").options(header=True, sep="\r", quote="")
+        fields = f"""IF(contains(line, '"'), regexp_extract_all(line || ',', {literal(_FIELD)}), split(line, ',', width + 1))"""
+        lines = self._load(reader).selectExpr("_metadata.file_path", "line").join(layouts, "file_path")
+        return computed_once(lines, fields=f"slice({fields}, 1, width)").drop("line", "width")
+
+    def named_fields(self) -> DataFrame:
+        """Each data line of each file, refused or not: ``file_name`` and ``fields``, the ``name`` and ``value`` of each column."""
+        named = f"transform(names, (name, i) -> struct(name, {_unquoted('get(fields, i)')} AS value))"
+        return self.fields(self.layouts().selectExpr(*_NAMED_LAYOUT)).selectExpr("file_name", f"{named} AS fields")
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
         verbatim = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path)) for path in self.paths]
@@ -128,71 +152,97 @@ class CsvFiles:
 
 @dataclass(frozen=True)
 class CsvDelivery:
-    """Loaded files: the verdict on each, and the rows of the usable ones as raw text reports."""
+    """Files whose headers were checked: the verdict on each, and the lines of the usable ones."""
 
-    files: DataFrame
-    raw: DataFrame
+    source: CsvFiles
+    layouts: DataFrame
+    n_files: int
     n_usable: int
-    refusals: list[str]
+
+    @property
+    def files(self) -> DataFrame:
+        return self.layouts.selectExpr(*CHECK_COLUMNS)
+
+    @property
+    def refusals(self) -> DataFrame:
+        """One ``message`` for each refused file, with its name and its missing and found columns."""
+        return self.layouts.where("status != 'ok'").selectExpr(f"{REFUSAL} AS message")
+
+    @property
+    def raw(self) -> DataFrame:
+        """The lines as raw text reports with their ``file_name``."""
+        usable = self._usable("file_path", "file_name", f"greatest({', '.join(_POSITIONS)}) AS width")
+        lines = self.source.fields(F.broadcast(usable) if self.n_usable <= _MAX_BROADCAST_LAYOUTS else usable)
+        return lines.selectExpr("file_name", *map(_raw_column, _HEADERS.values()))
 
     @property
     def reports(self) -> DataFrame:
-        """The rows as typed reports with their ``file_name``."""
+        """The lines as typed reports with their ``file_name``."""
         return type_reports(self.raw, ("file_name", *REPORT_FIELDS))
 
+    @property
+    def texts(self) -> DataFrame:
+        """Each line's ``file_name``, ``ts`` and ``mmsi``, and all its non-empty ``fields`` by lower-case column name."""
+        entries = f"transform(names, (name, i) -> struct(lower(name) AS name, {_unquoted('get(fields, i)')} AS value))"
+        lines = self.source.fields(self._usable(*_NAMED_LAYOUT)).selectExpr(
+            "file_name",
+            *map(_raw_column, ("timestamp_text", "mmsi")),
+            f"map_from_entries(filter({entries}, field -> field.name != '' AND field.value IS NOT NULL)) AS fields",
+        )
+        return type_reports(lines, ("file_name", "ts", "mmsi", "fields"))
+
+    def refusal_summary(self) -> str:
+        shown = [row.message for row in self.refusals.orderBy("message").take(_REFUSALS_SHOWN)]
+        n_refused = self.n_files - self.n_usable
+        more = [f"and {n_refused - len(shown)} more"] if n_refused > len(shown) else []
+        return "\n".join([f"Refused {n_refused} of {self.n_files} files:", *shown, *more])
+
+    def require_usable(self) -> None:
+        if not self.n_usable:
+            places = ", ".join(f"{path}/{self.source.pattern}" for path in self.source.paths)
+            raise UnusableInput(f"No usable CSV file matches {places}. {self.refusal_summary()}")
+
+    def _usable(self, *columns: str) -> DataFrame:
+        return self.layouts.where("status = 'ok'").selectExpr(*columns, *_POSITIONS)
+
 
 def load_files(source: CsvFiles) -> CsvDelivery:
-    """Check every file's header, log the refused files and read the others."""
-    layouts = materialize(check_headers(source.headers(), source.pattern))
-    positions = [f"{column}_at" for column in _HEADERS.values()]
-    n_files, n_usable, width = layouts.selectExpr(
-        "count(*)", "count_if(status = 'ok')", f"coalesce(max(greatest({', '.join(positions)})), 1)"
-    ).first()
-
-    refusals = []
-    if n_usable < n_files:
-        refused = layouts.where("status != 'ok'").orderBy("file_name").selectExpr(REFUSAL)
-        # At most one line per file, like the listing that Spark itself holds here.
-        refusals = [row[0] for row in refused.collect()]
-        log.warning("Refused %d of %d files:\n%s", n_files - n_usable, n_files, "\n".join(refusals))
-
-    usable = layouts.where("status = 'ok'").selectExpr("file_path", "file_name", *positions)
-    if n_usable <= _MAX_BROADCAST_LAYOUTS:
-        usable = F.broadcast(usable)
-    fields = ", ".join(_field_names(width))
-    raw = source.fields(width).join(usable, "file_path").selectExpr(
-        "file_name", *(f"elt({column}_at, {fields}) AS {column}" for column in _HEADERS.values())
-    )
-    return CsvDelivery(layouts.selectExpr(*CHECK_COLUMNS), raw, n_usable, refusals)
+    """Check every file's header and log the refusals."""
+    layouts = source.layouts()
+    delivery = CsvDelivery(source, layouts, *layouts.selectExpr("count(*)", "count_if(status = 'ok')").first())
+    if delivery.n_usable < delivery.n_files:
+        log.warning("%s", delivery.refusal_summary())
+    return delivery
 
 
 def load_folder(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> CsvDelivery:
     """Load the matching files of a folder; fail if none of them is usable."""
     delivery = load_files(CsvFiles(spark, [folder], pattern))
-    if not delivery.n_usable:
-        raise UnusableInput("\n".join([f"No usable CSV file matches {folder}/{pattern}", *delivery.refusals]))
+    delivery.require_usable()
     return delivery
 
 
-def _first_line(url: str) -> str:
-    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", url))
-    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", errors="replace") as text:
-        return text.readline().removesuffix("\n")
+def _unquoted(field: str) -> str:
+    """A field's text without the quotes around it; null if it is empty or missing."""
+    is_quoted = f"""startswith({field}, '"') AND endswith(substring({field}, 2), '"')"""
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {is_quoted} THEN {inside} ELSE {field} END"""
 
 
-def _first_lines(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in listing:
-        yield files.append_column("header", pa.array(map(_first_line, files["file_path"].to_pylist()), pa.string()))
+def _raw_column(column: str) -> str:
+    return f"{_unquoted(f'get(fields, {column}_at - 1)')} AS {column}"
 
 
-def _can_open(url: str) -> bool:
+def _first_line(url: str) -> str | None:
+    """None if Arrow does not know the file system, or may not read from it here."""
     try:
-        _first_line(url)
-    except (OSError, pa.ArrowException) as error:
-        log.info("Scanning the files for their headers, as Arrow cannot open %s: %s", url, error)
-        return False
-    return True
+        file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", url))
+        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", errors="replace") as text:
+            return text.readline().removesuffix("\n")
+    except (OSError, pa.ArrowException):
+        return None
 
 
-def _field_names(width: int) -> list[str]:
-    return [f"field_{position}" for position in range(1, width + 1)]
+def _first_lines(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in listing:
+        yield files.append_column("header", pa.array(map(_first_line, files["file_path"].to_pylist()), pa.string()))

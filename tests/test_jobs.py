@@ -10,9 +10,10 @@ import pytest
 
 from seatrack import cli
 from seatrack.jobs import saved_runs
-from seatrack.jobs.ingest import ingest_folder
+from seatrack.jobs.ingest import archive_folder, ingest_folder
 from seatrack.plans import search
 from seatrack.plans.search_sql import CLOSEST_ENCOUNTER_PER_RUN_SQL, RUN_OUTCOMES_SQL
+from seatrack.sources import csv_files
 from seatrack.sources.csv_files import CsvFiles, load_folder
 from seatrack.sources.tables import UnusableInput
 from tests.compare import assert_matches_sql, assert_same_rows, records
@@ -28,6 +29,12 @@ def deliver(folder: Path, files: dict[str, list[str]], line_end: str = "\n") ->
     return str(folder)
 
 
+def latest_parts(output: Path, table: str) -> list[list[str]]:
+    """The lines of each part of a table of the latest run, in order."""
+    folder = output / (output / "latest_tables.txt").read_text().strip() / table
+    return [part.read_text().splitlines() for part in sorted(folder.glob("part-*"))]
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
     folder = deliver(tmp_path / "in [new]", {
         "aisdk-2021-12-05 a+b%.csv": [
@@ -35,7 +42,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
             '05/12/2021 12:00:00,1,55.5,14.5," ALBA, THE\\"',
             "",
             "05/12/2021 12:00:00,2",
-            "x,3,,," + "," * 30_000,
+            "x,3,,," + "," * 300_000,
             '# junk,4,,,""',
         ],
         "aisdk-2021-12-06.csv": [
@@ -69,6 +76,32 @@ def test_headers_are_the_same_whether_files_are_scanned_or_only_opened(spark, tm
         assert dict(headers.collect()) == {"a+b %.csv": "Å,b", "blank.csv": "", "packed.csv.gz": "c,d"}
 
 
+def test_files_are_scanned_for_their_headers_if_a_task_cannot_open_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_first_line", lambda url: None)
+    headers = CsvFiles(spark, [deliver(tmp_path, {"a.csv": ["x,y", "1"]})], "*", small_delivery_bytes=0).headers()
+    assert headers.select("file_name", "header").collect() == [("a.csv", "x,y")]
+
+
+def test_every_column_is_kept_under_the_name_in_its_own_header(spark, tmp_path):
+    extra = [f"Extra {number}" for number in range(26)]
+    folder = deliver(tmp_path / "in", {
+        "wide.csv": [",".join([HEADER, *extra]), ",".join(["05/12/2021 12:00:00,1,55,14", *extra, "surplus"])],
+        "turned.csv": ["DESTINATION,,longitude,latitude,mmsi,timestamp", '"A, ""B"" ",x,,56,2' + ',""' * 300_000],
+        "refused.csv": ["a,a", "1"],
+        "empty.csv": [],
+    })
+    lines = {row.file_name: row.fields for row in CsvFiles(spark, [folder], "*").named_fields().collect()}
+    assert lines["wide.csv"][3:] == [("Longitude", "14"), *((name.replace(" ", "_"), name) for name in extra)]
+    assert lines["turned.csv"][:4] == [("DESTINATION", 'A, "B" '), ("", "x"), ("longitude", None), ("latitude", "56")]
+    assert lines["refused.csv"] == [("a", "1"), ("a", None)]
+
+    archive = archive_folder(spark, folder, str(tmp_path / "out"), "*")
+    by_name = archive.selectExpr("mmsi", "size(fields)", "fields['destination']", "fields['extra_25']", "fields['latitude']")
+    assert sorted(by_name.collect()) == [(1, 30, None, "Extra 25", "55"), (2, 3, 'A, "B" ', None, "56")]
+    verdicts = {row["file_name"]: row["status"] for row in pq.read_table(tmp_path / "out/files").to_pylist()}
+    assert verdicts["empty.csv"] == verdicts["refused.csv"] == "missing_columns"
+
+
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
     folder = deliver(tmp_path, {"aisdk-2021-12-05.csv": [HEADER, *(f",{mmsi}" for mmsi in range(3_000))]})
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
@@ -108,20 +141,26 @@ def test_closest_command_writes_its_files_and_a_rerun_replaces_them(spark, tmp_p
         "11", 'A & B, "II"', "22", "MMSI 22", "2021-12-05 12:00:00", "2021-12-05 12:00:07",
         "7 s", "55.225090", "14.245000", "20.00 m", "9.7 kn", "not reported",
     ]
-    tracks = list(csv.DictReader((output / "trajectories.csv").read_text().splitlines()))
+    tracks = [row for part in latest_parts(output, "trajectories") for row in csv.DictReader(part)]
     assert [(row["mmsi"], row["ts"]) for row in tracks] == [
         *(("11", str(at(second))) for second in range(-600, 601, 60)),
         *(("22", str(at(second + 7))) for second in range(-600, 541, 60)),
     ]
     assert tracks[0]["name"] == ' A & B, "II" '
     assert (output / "stage_counts.csv").read_text().splitlines()[-1] == "4,after cleaning,46"
-    assert (output / "refused_files.txt").read_text().startswith("bad.csv: missing_columns")
+    (refusal,) = sum(latest_parts(output, "refused_files"), [])
+    assert refusal.startswith("bad.csv: missing_columns")
     captions = set(ElementTree.parse(output / "encounter.svg").getroot().itertext())
     assert {'A & B, "II" (11) start', "MMSI 22 (22) end", "-10 min"} <= captions
 
-    assert cli.main([*command, "--max-distance-m", "10"]) == 2
+    assert cli.main([*command, "--pattern", "bad.csv"]) == 1
+    assert (output / "report.txt").read_text().startswith("No usable CSV file")
+    assert "No encounter" in (output / "encounter.svg").read_text()
+    assert (sum(latest_parts(output, "refused_files"), []), latest_parts(output, "trajectories")) == ([refusal], [])
+
+    assert cli.main([*command, "--max-distance-m", "10", "--cell-deg", "0.002"]) == 2
     assert "0.5 to 10.0 m" in (output / "report.txt").read_text()
-    assert len((output / "trajectories.csv").read_text().splitlines()) == 1
+    assert list(map(len, latest_parts(output, "trajectories"))) == [1]
     assert "No encounter" in (output / "encounter.svg").read_text()
 
     assert cli.main([*command, "--start-ts", "2021-12-06", "--no-exclude-rescue"]) == 2
