@@ -21,9 +21,9 @@ from seatrack.operators.pairs import (
     scouting_sample,
     search_grid,
 )
-from seatrack.operators.rows import first_per, stacked
+from seatrack.operators.rows import computed_once, first_per, stacked
 from seatrack.operators.stages import diagnose
-from seatrack.settings import DEFAULTS, FROM_COLUMNS
+from seatrack.settings import DEFAULTS, FROM_COLUMNS, settings_in_columns
 from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize
 
 _PERIOD = ("start_ts", "end_ts")
@@ -32,8 +32,9 @@ _CLEANING = (
     "min_sog_kn", "max_sog_kn", "max_implied_kn", "max_gap_h",
 )
 _PAIRING = ("min_distance_m", "max_distance_m", "time_tolerance_s")
+_KEPT = (*NUMBERED_POSITION, "name", "sog")
 
-# Reports meet only the periods that touch their slot, and the areas that touch their degree of latitude.
+# Reports meet only the cleanings whose periods touch their slot.
 _PERIOD_SLOT_S = 32 * DAY_S
 
 
@@ -49,24 +50,24 @@ def search_runs(reports: DataFrame, saved: DataFrame, source: str) -> DataFrame:
             *(f"coalesce({name}, {literal(getattr(DEFAULTS, name))}) AS {name}" for name in _CLEANING + _PAIRING),
         ).selectExpr("*", f"min(run_id) OVER (PARTITION BY {', '.join(_CLEANING)}) AS cleaning_id")
     )
-    cleanings = runs.where("run_id = cleaning_id").selectExpr("cleaning_id", *_CLEANING)
-    reports = materialize(reports)
-    in_area = _in_area(reports, cleanings)
-    fixes = materialize(
-        drop_jumps(in_area.where(f"NOT {breaks_a_rule(FROM_COLUMNS)}"), FROM_COLUMNS, vessel_timeline(["cleaning_id"]))
-        .selectExpr("cleaning_id", *NUMBERED_POSITION, "name", "sog")
-    )
+    tagged = _tagged(reports, runs.where("run_id = cleaning_id").selectExpr("cleaning_id", *_CLEANING))
+    screened = tagged.selectExpr("inline(tags)", *_KEPT).where("reached = 3").drop("reached")
+    fixes = materialize(drop_jumps(screened, FROM_COLUMNS, vessel_timeline(["cleaning_id"])).select("cleaning_id", *_KEPT))
 
-    stages = {"n_period": _in_period(reports, cleanings), "n_area": in_area, "n_clean": fixes}
+    tallies = materialize(tagged.groupBy("tags").count())
+    reached = tallies.selectExpr("inline(tags)", "count").selectExpr(
+        "cleaning_id", "count AS n_period", "IF(reached > 1, count, 0) AS n_area"
+    )
+    stages = ["n_period", "n_area", "n_clean"]
     counts = (
-        stacked(*(rows.selectExpr("cleaning_id", f"1 AS {column}") for column, rows in stages.items()))
+        stacked(reached, fixes.selectExpr("cleaning_id", "1 AS n_clean"))
         .groupBy("cleaning_id")
-        .agg(*exprs(*(f"count({column}) AS {column}" for column in stages)))
+        .agg(*exprs(*(f"sum({column}) AS {column}" for column in stages)))
     )
     results = (
-        runs.selectExpr("*", f"{reports.count()}L AS n_raw")
+        runs.withColumn("n_raw", tallies.selectExpr("sum(count)").scalar())
         .join(counts, "cleaning_id", "left")
-        .fillna(0, list(stages))
+        .fillna(0, ["n_raw", *stages])
         .join(as_report(_closest_per_run(fixes, runs), "run_id"), "run_id", "left")
     )
     diagnosed = diagnose(results, "mmsi_a IS NOT NULL", source, FROM_COLUMNS)
@@ -79,17 +80,27 @@ def write_reports(results: DataFrame, output_dir: str) -> None:
     texts.write.partitionBy("run_id").text(output_dir)
 
 
-def _in_period(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
-    periods = cleanings.selectExpr("*", f"explode({time_slots(*_PERIOD, _PERIOD_SLOT_S)}) AS slot")
-    slotted = reports.selectExpr("ts", f"{time_slot('ts', _PERIOD_SLOT_S)} AS slot")
-    return slotted.join(periods, "slot").where(in_period(FROM_COLUMNS))
-
+def _tagged(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
+    """One stored row per report, with ``tags`` for the cleanings whose period holds it, and its values if any keeps it.
 
-def _in_area(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
+    A tag has the limits of the jump test and the stage ``reached``: 1 in the period, 2 in the area, 3 past the rules.
+    """
+    own = settings_in_columns("own.")
     south, north = latitude_span(FROM_COLUMNS)
-    areas = cleanings.selectExpr("*", f"explode(sequence(floor({south}), floor({north}))) AS degree")
-    located = reports.where(on_globe()).selectExpr("*", "floor(lat) AS degree")
-    return located.join(areas, "degree").where(all_of(in_period(FROM_COLUMNS), in_circle(FROM_COLUMNS)))
+    per_slot = materialize(
+        cleanings.selectExpr(
+            f"explode({time_slots(*_PERIOD, _PERIOD_SLOT_S)}) AS slot", f"struct(*, {south} AS south, {north} AS north) AS own"
+        )
+        .groupBy("slot")
+        .agg(*exprs("sort_array(collect_list(own)) AS cleanings"))
+    )
+    in_area = all_of("lat BETWEEN own.south AND own.north", on_globe(), in_circle(own))
+    reached = f"CASE WHEN {in_area} IS NOT TRUE THEN 1 WHEN {breaks_a_rule(own)} THEN 2 ELSE 3 END AS reached"
+    tag = f"struct(own.cleaning_id, own.max_gap_h, own.max_implied_kn, {reached})"
+    slotted = reports.selectExpr("*", f"{time_slot('ts', _PERIOD_SLOT_S)} AS slot").join(per_slot, "slot", "left")
+    tagged = computed_once(slotted, tags=f"transform(filter(cleanings, own -> {in_period(own)}), own -> {tag})")
+    values = (f"IF(array_contains(tags.reached, 3), {column}, NULL) AS {column}" for column in _KEPT)
+    return materialize(tagged.selectExpr("tags", *values))
 
 
 def _closest_per_run(fixes: DataFrame, runs: DataFrame) -> DataFrame:

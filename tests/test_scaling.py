@@ -5,11 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from seatrack.cli import QUERIES
 from seatrack.operators import timeline
-from seatrack.plans import encounters_sql, records_sql, traffic_sql
+from seatrack.operators.graph import connected_components
+from seatrack.plans import encounters_sql, records_sql, search_sql, traffic_sql
 from seatrack.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.compare import assert_matches_sql
 
@@ -19,6 +21,18 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scratch_tables_left_by(spark, work) -> list:
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    work()
+    return [pq.read_table(folder) for folder in shared.glob("seatrack-scratch-*") if folder not in before]
+
+
+@pytest.fixture
+def large_input(monkeypatch):
+    monkeypatch.setattr(timeline, "largest_source_bytes", lambda _: 2**50)
+
+
 @pytest.mark.parametrize(
     "name", ["clean_positions", "vessel_tracks", "minute_resampled_tracks", "stationary_periods", "zone_visits"]
 )
@@ -42,14 +56,43 @@ def test_range_joins_are_equi_joins_without_python(spark, awkward, name):
         ("voyage_segments", traffic_sql.VOYAGE_SEGMENTS_SQL),
         ("episode_trajectories", encounters_sql.EPISODE_TRAJECTORIES_SQL),
         ("vessel_name_history", records_sql.VESSEL_NAME_HISTORY_SQL),
+        ("harbour_flows", traffic_sql.HARBOUR_FLOWS_SQL),
+        ("closest_encounter_per_run", search_sql.CLOSEST_ENCOUNTER_PER_RUN_SQL),
     ],
-    ids=["voyages", "trajectories", "names"],
+    ids=["voyages", "trajectories", "names", "flows", "runs"],
 )
-def test_the_precautions_for_large_inputs_change_no_result(spark, awkward, monkeypatch, name, sql):
-    monkeypatch.setattr(timeline, "largest_source_bytes", lambda _: 2**50)
+def test_the_precautions_for_large_inputs_change_no_result(spark, awkward, large_input, name, sql):
     assert_matches_sql(QUERIES[name](spark, awkward), awkward, sql)
 
 
+def test_cleaning_a_small_input_sorts_once(spark, awkward):
+    assert executed_plan(QUERIES["clean_positions"](spark, awkward)).count(" Sort ") == 1
+
+
+def test_cleaning_a_large_input_sorts_the_fixes_once_and_else_only_the_slices(spark, awkward, large_input):
+    plan = re.sub(r"#\d+L?| ASC NULLS FIRST", "", executed_plan(QUERIES["clean_positions"](spark, awkward)))
+    assert [keys for keys in re.findall(r" Sort \[(.*?)\]", plan) if keys != "mmsi, _slice"] == ["mmsi, _slice, ts, record_id"]
+    assert "SortAggregate" not in plan
+
+
+def test_the_main_job_stores_the_fixes_of_a_large_input_twice(spark, sample_data, large_input):
+    tables = scratch_tables_left_by(spark, lambda: QUERIES["closest_encounter_report"](spark, str(sample_data / "sf0.01")))
+    assert sum(table.num_rows > 5_000 for table in tables) == 2
+
+
+def test_saved_runs_store_no_report_that_all_of_them_drop(spark, awkward):
+    tables = scratch_tables_left_by(spark, lambda: QUERIES["no_result_diagnosis"](spark, awkward))
+    stored = {number for table in tables if "record_id" in table.column_names for number in table["record_id"].to_pylist()}
+    reports = pq.read_table(f"{awkward}/ais_reports.parquet").to_pylist()
+    moored = {row["record_id"] for row in reports if row["navigational_status"] == "Moored"}
+    assert stored and moored and not stored & moored
+
+
+def test_a_loop_leaves_only_its_last_table(spark):
+    chain = spark.range(300).selectExpr("xxhash64(id)", "xxhash64(id + 1)").repartition(8)
+    assert len(scratch_tables_left_by(spark, lambda: connected_components(chain))) == 1
+
+
 def test_only_needed_columns_are_read(spark, awkward):
     plan = re.sub(r"#\d+L?", "", executed_plan(QUERIES["heavy_transmitters"](spark, awkward)))
     assert set(re.findall(r"FileScan parquet \[([^\]]*)", plan)) == {"received_at,mmsi"}
