@@ -2,13 +2,19 @@
 
 Overwriting a table in place loses data if the job stops halfway. Here every change is written to a
 new folder, and only a small log entry, published last, makes it count. An interrupted change is
-never seen, and a finished one is recognised by its label and not made again. Nothing is deleted;
-``Store.unused_folders`` lists what may be. One process writes to a store at a time.
+never seen, and a finished one is recognised by its label and not made again. One process writes to
+a store at a time.
+
+A long-lived store stays small. Appends are merged once a table has too many folders, and a writer
+removes the folders that it wrote itself a few commits after they were replaced. What earlier
+writers left is never deleted; ``Store.unused_folders`` lists what may be.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -16,7 +22,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seatrack.sources.files import SharedPath
+from seatrack.sources.files import NewFolder, SharedPath
 
 _WHOLE_TABLE = ""
 
@@ -36,21 +42,24 @@ class Table:
 class Changes:
     """The changes of one commit. They are written at once but read only after the commit."""
 
-    def __init__(self, folder: SharedPath):
-        self._folder = folder
+    def __init__(self, store: Store):
+        self._store = store
         self.writes: list[dict] = []
         self.notes: dict[str, int] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, superseded=[])
+        """Add rows. If that would give a whole table too many folders, its smaller half is rewritten with them."""
+        merged, their_rows = self._store.folders_to_merge(table)
+        if merged:
+            rows = their_rows.unionByName(rows.to(their_rows.schema)).hint("rebalance")
+        self._write(table, rows, [], merged)
 
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Let ``rows`` take the place of a whole table, or of some ``dates`` of a partitioned one."""
         self._write(table, rows, table.partitions(dates) if table.date_column else [_WHOLE_TABLE])
 
-    def _write(self, table: Table, rows: DataFrame, superseded: list[str]) -> None:
-        version = f"version={uuid.uuid4()}"
-        target = self._folder / f"{table.name}/{version}"
+    def _write(self, table: Table, rows: DataFrame, superseded: list[str], merged: Sequence[str] = ()) -> None:
+        version, target = self._store.new_version(table)
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.date_column:
             # Rebalancing gives each date few files, yet spreads a heavy date over many tasks.
@@ -59,13 +68,20 @@ class Changes:
         else:
             rows.write.parquet(str(target))
             written = [_WHOLE_TABLE]
-        self.writes.append({"table": table.name, "version": version, "superseded": superseded, "written": written})
+        self.writes.append(
+            {"table": table.name, "version": version, "superseded": superseded, "merged": merged, "written": written}
+        )
 
 
 class Store:
-    """The committed state of the tables in a folder, with the ``labels`` and latest ``notes`` of its commits."""
+    """The committed state of the tables in a folder, with the ``labels`` and latest ``notes`` of its commits.
+
+    A table without dates has at most ``max_folders``. A reader has ``grace_commits`` to finish with a replaced folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, commits_per_summary: int = 100):
+    def __init__(
+        self, spark: SparkSession, folder: str, commits_per_summary: int = 100, max_folders: int = 32, grace_commits: int = 10
+    ):
         self.spark = spark
         self.labels: list[str] = []
         self.notes: dict[str, int] = {}
@@ -73,6 +89,11 @@ class Store:
         self._folder = SharedPath(spark, folder)
         self._log = self._folder / "_commits"
         self._commits_per_summary = commits_per_summary
+        self._max_folders = max_folders
+        self._grace_commits = grace_commits
+        self._n_commits = 0
+        # The folders that this object wrote, by version, each with the last commit in which it was in use.
+        self._own_folders: dict[str, tuple[NewFolder, int]] = {}
         for entry in self._entries_since_summary():
             self._take_in(entry)
 
@@ -86,18 +107,39 @@ class Store:
             return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{table.schema}>>)) LIMIT 0")
         return self.spark.read.schema(table.schema).option("basePath", base).parquet(*paths).drop("version")
 
+    def new_version(self, table: Table) -> tuple[str, NewFolder]:
+        """The name of a new folder of the table, and that folder."""
+        folder = NewFolder(self.spark, f"{self._folder}/{table.name}/version=")
+        version = str(folder).rpartition("/")[2]
+        self._own_folders[version] = folder, self._n_commits
+        return version, folder
+
+    def folders_to_merge(self, table: Table) -> tuple[list[str], DataFrame | None]:
+        """The smaller half of a whole table's versions and their rows, if it has no room for another."""
+        versions = self._versions.get(table.name, {}).get(_WHOLE_TABLE, [])
+        if len(versions) < self._max_folders:
+            return [], None
+        base = self._folder / table.name
+        smaller = sorted(versions, key=lambda version: (base / version).size())[: len(versions) // 2 + 1]
+        return smaller, self.spark.read.schema(table.schema).parquet(*(f"{base}/{version}" for version in smaller))
+
     @contextmanager
-    def commit(self, label: str) -> Iterator[Changes]:
-        """Make the changes of this block take effect together if the block succeeds."""
-        changes = Changes(self._folder)
+    def commit(self, label: str | None = None) -> Iterator[Changes]:
+        """Make the changes of this block, at most one per table, take effect together if the block succeeds.
+
+        A ``label`` is remembered for ever. Commits that come in order can note their number instead.
+        """
+        changes = Changes(self)
         yield changes
         entry = {"label": label, "notes": changes.notes, "writes": changes.writes}
-        if (len(self.labels) + 1) % self._commits_per_summary == 0:
+        if (self._n_commits + 1) % self._commits_per_summary == 0:
             entry["summary"] = [self.labels, self.notes, self._versions]
         draft = self._log / f"{uuid.uuid4()}.draft"
         draft.write_text(json.dumps(entry))
-        draft.publish_as(self._log / f"{len(self.labels):010d}.json")
+        draft.publish_as(self._log / f"{self._n_commits:010d}.json")
+        self._n_commits += 1
         self._take_in(entry)
+        self._expire_own_folders()
 
     def unused_folders(self) -> list[str]:
         """Data that was replaced or never committed. It may be deleted while nothing else uses the store."""
@@ -117,20 +159,33 @@ class Store:
         entries = []
         for name in reversed(self._log.names()):
             if name.endswith(".json"):
+                self._n_commits = self._n_commits or int(name.removesuffix(".json")) + 1
                 entries.append(json.loads((self._log / name).read_text()))
                 if "summary" in entries[-1]:
                     break
         return entries[::-1]
 
+    def _expire_own_folders(self) -> None:
+        in_use = {version for table in self._versions.values() for versions in table.values() for version in versions}
+        for version, (folder, last_used) in list(self._own_folders.items()):
+            if version in in_use:
+                self._own_folders[version] = folder, self._n_commits
+            elif self._n_commits - last_used > self._grace_commits:
+                folder.remove()
+                del self._own_folders[version]
+
     def _take_in(self, entry: dict) -> None:
         if "summary" in entry:
             self.labels, self.notes, self._versions = entry["summary"]
-        self.labels.append(entry["label"])
+        if entry["label"] is not None:
+            self.labels.append(entry["label"])
         self.notes.update(entry["notes"])
         for write in entry["writes"]:
             live = self._versions.setdefault(write["table"], {})
             for partition in write["superseded"]:
                 live.pop(partition, None)
+            for version in write.get("merged", ()):
+                live[_WHOLE_TABLE].remove(version)
             for partition in write["written"]:
                 live.setdefault(partition, []).append(write["version"])
 

@@ -75,12 +75,12 @@ class StoreJob(StreamJob):
         store = Store(self.spark, self.folder)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            label = f"batch {batch_id}"
             with scratch_scope():
                 # Even a repeated batch is computed, because that is what advances the query's own state.
                 batch = materialize(batch, self.spark)
-                if label not in store.labels:
-                    with store.commit(label) as changes:
+                if batch_id > store.notes.get("batch_id", -1):
+                    with store.commit() as changes:
+                        changes.notes["batch_id"] = batch_id
                         self.apply(batch, store, changes)
 
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(commit)

@@ -44,6 +44,23 @@ def test_a_reopened_store_has_all_commits_and_knows_its_unused_data(spark, tmp_p
     assert unused.endswith("day=2021-12-02") and not any(unused in path for path in store.read(daily).inputFiles())
 
 
+def test_a_long_lived_store_levels_off_and_removes_only_what_it_wrote(spark, tmp_path):
+    log, state = Table("log", "id BIGINT"), Table("state", "id BIGINT")
+    with Store(spark, str(tmp_path)).commit() as changes:
+        changes.replace(state, spark.range(1))
+    (of_an_earlier_writer,) = tmp_path.glob("state/version=*")
+    store = Store(spark, str(tmp_path), commits_per_summary=6, max_folders=4, grace_commits=2)
+    for number in range(24):
+        with store.commit() as changes:
+            changes.append(log, spark.range(number, number + 1, numPartitions=1))
+            changes.replace(state, spark.range(number, number + 1, numPartitions=1))
+        assert len(list(tmp_path.glob("log/version=*"))) <= 7 and len(list(tmp_path.glob("state/version=*"))) <= 4
+    reopened = Store(spark, str(tmp_path))
+    assert sorted(reopened.read(log).collect()) == [(number,) for number in range(24)]
+    assert reopened.read(state).collect() == [(23,)] and of_an_earlier_writer.exists()
+    assert max(entry.stat().st_size for entry in tmp_path.glob("_commits/*.json")) < 800
+
+
 def test_archive(spark, tmp_path, monkeypatch):
     first = [
         report(1, NOON, delay_s=9, cog="NaN", latitude="0", ship_name=None),
