@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+BLOCKS_TYPE = "ARRAY<STRUCT<text: STRING, words: INT, link_density: DOUBLE, heading: INT, region: INT, core: INT>>"
+
 # Elements that do not interrupt a block of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q rb ruby "
@@ -29,12 +32,15 @@ _SIDE_MARKS = frozenset(
 # First words of a class that describes the layout around an element, as in "has-sidebar", and not the element.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A headline says as much about where the article is as this many words.
+_HEADLINE_WORDS = 30
 
 
 class Block(NamedTuple):
     """A block's text and word count, the share of its characters in links, and what its markup says of it.
 
     ``heading`` is 1 to 6, or 0. ``region`` is 1 in the marked article, -1 in marked surroundings, and else 0.
+    ``core`` is 1 inside the element that holds the most running text and -1 outside, or 0 if that is the whole page.
     """
 
     text: str
@@ -42,6 +48,7 @@ class Block(NamedTuple):
     link_density: float
     heading: int
     region: int
+    core: int = 0
 
 
 class _Element(NamedTuple):
@@ -52,22 +59,33 @@ class _Element(NamedTuple):
     sealed: bool = False
 
 
+@dataclass
+class _Container:
+    first_block: int
+    score: float = 0.0
+
+
 def text_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and white space made single spaces."""
     reader = _BlockReader()
     # The standard parser raises on marked sections that it does not know; to a browser they are comments.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    reader.finish()
+    if len(reader.core) in (0, len(reader.blocks)):
+        return reader.blocks
+    return [block._replace(core=1 if place in reader.core else -1) for place, block in enumerate(reader.blocks)]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.core = range(0)
+        self._core_score = 0.0
         self._path = [_Element("")]
         self._open = Counter()
+        self._containers = [_Container(0)]
         self._pieces: list[str] = []
         self._linked = 0
 
@@ -85,6 +103,8 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID:
             self._path.append(_entered(self._path[-1], tag, dict(attributes)))
             self._open[tag] += 1
+            if tag not in _INLINE:
+                self._containers.append(_Container(len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -102,12 +122,29 @@ class _BlockReader(HTMLParser):
             text, element = " ".join(words), self._path[-1]
             density = self._linked / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, len(words), density, element.heading, element.region))
+            # A block's words count for its element's parent, and half for the grandparent.
+            for container, share in zip(self._containers[-2:-4:-1], (1, 0.5)):
+                container.score += share * (1 - density) * (len(words) + _HEADLINE_WORDS * (element.heading == 1))
         self._pieces, self._linked = [], 0
 
+    def finish(self) -> None:
+        self.end_block()
+        while len(self._path) > 1:
+            self._close(self._path[-1].tag)
+        self._leave_container(self._path[0])
+
     def _close(self, tag: str) -> None:
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
-            self._open[self._path.pop().tag] -= 1
+            element = self._path.pop()
+            self._open[element.tag] -= 1
+            if element.tag not in _INLINE:
+                self._leave_container(element)
+
+    def _leave_container(self, element: _Element) -> None:
+        container = self._containers.pop()
+        if container.score >= self._core_score and element.region >= 0:
+            self.core, self._core_score = range(container.first_block, len(self.blocks)), container.score
 
 
 def _entered(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -116,6 +153,8 @@ def _entered(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
     unseen = parent.unseen or hidden or tag in _UNSEEN
     if tag in _INLINE or tag in ("html", "body"):
         return _Element(tag, unseen, parent.heading, parent.region, parent.sealed)
+    if "main" in (tag, attributes.get("role")):
+        return _Element(tag, unseen, region=1)
     marks = {tag}
     for name in ("class", "id", "role", "itemprop"):
         for value in (attributes.get(name) or "").split():

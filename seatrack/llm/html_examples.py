@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatrack.llm.html_blocks import BLOCKS_TYPE
+
 # Common page layouts, written by hand as their blocks in order. A block is its words, its link density, its
 # heading level, and what it is: "main" text, or a "side" part that authors mark as such, or "stray" boilerplate
 # that they do not, or a row of "links" inside the article.
@@ -57,19 +59,23 @@ _LAYOUTS = {
     "one paragraph": [(90, 0.0, 0, "main")],
 }
 _REGIONS = {"main": 1, "links": 1, "stray": 0, "side": -1}
-# Each layout occurs with all of its regions marked, with only its article or only its sides marked, and bare.
+# Each layout occurs with all of its regions marked, with only its article or only its sides marked, and bare;
+# and each of those with the article nested in an element of its own, and flat.
 _MARKINGS = ({1, -1}, {1}, {-1}, set())
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
     """One row per example page: its ``blocks``, without their texts, and ``is_main`` for each."""
     rows = [
-        (
-            [("", words, density, heading, _REGIONS[kind] * (_REGIONS[kind] in marked)) for words, density, heading, kind in layout],
-            [kind == "main" for *_, kind in layout],
-        )
+        ([_block(*block, marked, nested) for block in layout], [kind == "main" for *_, kind in layout])
         for layout in _LAYOUTS.values()
         for marked in _MARKINGS
+        for nested in (True, False)
     ]
-    blocks = "ARRAY<STRUCT<text: STRING, words: INT, link_density: DOUBLE, heading: INT, region: INT>>"
-    return spark.createDataFrame(rows, f"blocks {blocks}, is_main ARRAY<BOOLEAN>")
+    return spark.createDataFrame(rows, f"blocks {BLOCKS_TYPE}, is_main ARRAY<BOOLEAN>")
+
+
+def _block(words: int, link_density: float, heading: int, kind: str, marked: set[int], nested: bool) -> tuple:
+    region = _REGIONS[kind]
+    core = (1 if region == 1 else -1) if nested else 0
+    return "", words, link_density, heading, region if region in marked else 0, core

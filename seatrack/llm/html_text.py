@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions.sql import literal
 from seatrack.llm.batches import map_texts
-from seatrack.llm.html_blocks import Block, text_blocks
+from seatrack.llm.html_blocks import BLOCKS_TYPE, Block, text_blocks
 from seatrack.llm.html_examples import labelled_pages
 from seatrack.operators.rows import computed_once
 
-_BLOCKS_SCHEMA = "blocks ARRAY<STRUCT<text: STRING, words: INT, link_density: DOUBLE, heading: INT, region: INT>>"
-_BLOCKS = pa.list_(pa.struct(zip(Block._fields, (pa.string(), pa.int32(), pa.float64(), pa.int32(), pa.int32()))))
+_BLOCKS = pa.list_(pa.struct(zip(Block._fields, (pa.string(), pa.int32(), pa.float64(), *[pa.int32()] * 3))))
 
 # The features of the block at place i. Beyond either end of the page are no words and no links. Where a page
-# marks its article, an unmarked block counts as its surroundings.
+# marks its article, an unmarked block other than a headline counts as its surroundings.
 _FEATURES = {
-    "region": "IF(block.region = 0 AND marks_article, -1, block.region)",
+    "region": "IF(block.region = 0 AND block.heading != 1 AND marks_article, -1, block.region)",
     "link_density": "block.link_density",
+    "core": "block.core",
     "words": "block.words",
     "heading": "block.heading",
     "previous_link_density": "coalesce(get(blocks, i - 1).link_density, 0)",
@@ -46,7 +46,7 @@ def page_blocks(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) ->
     return map_texts(
         pages,
         lambda html: [pa.array([text_blocks(page.decode(errors="replace")) for page in html.to_pylist()], _BLOCKS)],
-        _BLOCKS_SCHEMA,
+        f"blocks {BLOCKS_TYPE}",
         keep,
         column="html",
     )
@@ -90,7 +90,9 @@ def extract_main_text(
 
 
 def _with_page_features(pages: DataFrame) -> DataFrame:
-    return computed_once(pages, marks_article="exists(blocks, block -> block.region = 1 AND block.link_density < 0.5)")
+    """A page marks its article if that has over a fifth of the unlinked words outside the marked side parts."""
+    vote = "block.words * (1 - block.link_density) * CASE block.region WHEN 1 THEN 4 WHEN 0 THEN -1 ELSE 0 END"
+    return computed_once(pages, marks_article=f"aggregate(blocks, 0D, (total, block) -> total + {vote}) > 0")
 
 
 def _as_sql(node: Split | bool) -> str:

@@ -26,25 +26,29 @@ def extract(spark, pages: list, **options) -> list[str]:
 def test_the_same_story_comes_out_of_different_layouts(spark):
     sides = (
         f"<div id=cookieNotice>{OTHER}</div><aside><h3>Popular</h3><p>{OTHER}</aside><div class='ad-slot'>{OTHER}</div>"
-        f"<form><p>{OTHER}<input><button>Send</button></form><section id=comments><article><p>{OTHER}</article></section>"
+        f"<form><p>{OTHER}<input><button>Send</button></form>"
+        f"<section id=comments><article><p>{OTHER}</article></section>"
     )
     layouts = [
         f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>{sides}</main><footer>{OTHER}",
-        f"<body class='page sidebar-left'><div class=has-sidebar>{MENU}<div class=entry-content>{STORY}</div><p>{OTHER}",
+        f"<body class=sidebar-left><div class=has-sidebar>{MENU}<div class=entry-content>{STORY}</div><p>{OTHER}",
         f"<div class=menu>{MENU}</div><div>{STORY}</div>{sides}",
-        f"<form id=all><nav>{MENU}</nav><article>{STORY.replace('<h2>', f'<div class=ad>{OTHER}</div><h2>')}</article></form>",
-        f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1><p>By someone</header>')}{MENU}</article>",
-        f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Imprint</a> | <a href=/>Contact</a><tr><td>© 2021 Site</table>",
+        f"<form id=all><nav>{MENU}</nav><article>{STORY.replace('<h2>', f'<div class=ad>{OTHER}</div><h2>')}</form>",
+        f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1><p>By someone</header>')}{MENU}",
+        f"<div><p>{OTHER}</div><div>{MENU}</div><div>{STORY}</div><div><div><p>{OTHER}</div><div><p>{OTHER}",
+        f"{MENU}{STORY}{MENU}",
+        f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Imprint</a> | <a href=/>Contact</a><tr><td>© 2021 Site",
     ]
     assert extract(spark, layouts) == [STORY_TEXT] * len(layouts)
 
 
 def test_references_white_space_and_unseen_content():
     page = (
-        "<title>T</title><style>p{}</style><p> a&amp;b\n\t&lt;i&gt; &#233;&#x1F6A2;<b>bo</b>ld<br>next<script>x='</p>'</script>"
-        "<!-- no --> on<p hidden>no<p><a href=x>four</a> more<![odd]><noscript><p>no</p></noscript><select><option>no</select>"
+        "<title>T</title><style>p{}</style><p> a&amp;b\n\t&lt;i&gt; &#233;&#x1F6A2;<b>bo</b>ld<br>next"
+        "<script>x='</p>'</script><!-- no --> on<p hidden>no<p><a href=x>four</a> more<![odd]>"
+        "<noscript><p>no</p></noscript><select><option>no</select>"
     )
-    assert text_blocks(page) == [("a&b <i> é🚢bold next on", 5, 0.0, 0, 0), ("four more", 2, 0.5, 0, 0)]
+    assert text_blocks(page) == [("a&b <i> é🚢bold next on", 5, 0.0, 0, 0, 0), ("four more", 2, 0.5, 0, 0, 0)]
 
 
 def test_empty_broken_repeated_and_very_long_pages(spark):
@@ -57,7 +61,8 @@ def test_empty_broken_repeated_and_very_long_pages(spark):
 def test_a_tree_learns_from_the_neighbours_in_a_labelled_table(spark):
     page = "<p>one<p><a href=x>link</a><p>wanted<p>two<p>three<p><a href=x>link</a><p>wanted"
     blocks = page_blocks(frame(spark, "html STRING", [(page,)]), keep=())
-    tree = train_block_classifier(blocks.selectExpr("*", "transform(blocks, block -> block.text = 'wanted') AS is_main"))
+    labelled = blocks.selectExpr("*", "transform(blocks, block -> block.text = 'wanted') AS is_main")
+    tree = train_block_classifier(labelled)
     assert tree == Split("previous_link_density", 0.5, False, True)
     assert extract(spark, ["<p><a href=x>link</a><p>this<p>not this"], classifier=tree) == ["this"]
 
