@@ -43,6 +43,7 @@ _STANDARD_NOTICES = (
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -69,7 +70,6 @@ _NAMES = (
     ("GPL-3.0", "GNU General Public License, version 3"),
     ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("MIT", "MIT License"),
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
 )
@@ -87,6 +87,11 @@ _COMMONS_TERMS = {
 TEMPLATES = (
     *_STANDARD_NOTICES,
     *_NAMES,
-    *((f"CC-{short}-4.0", f"CC {short} 4.0") for short in _COMMONS_TERMS),
-    *((f"CC-{short}-4.0", f"Creative Commons {long} 4.0") for short, long in _COMMONS_TERMS.items()),
+    *((spdx, f"{verb} under the {name}") for spdx, name in _NAMES for verb in ("Licensed", "Released")),
+    *(
+        (f"CC-{short}-{version}", f"{name} {version}")
+        for short, long in _COMMONS_TERMS.items()
+        for name in (f"CC {short}", f"Licensed under CC {short}", f"Creative Commons {long}")
+        for version in ("3.0", "4.0")
+    ),
 )

@@ -14,7 +14,8 @@ from seatrack.llm.license_texts import TEMPLATES
 from seatrack.llm.patience import align
 
 _NOTICES_SCHEMA = "notices ARRAY<STRUCT<license: STRING, coverage: DOUBLE, start: BIGINT, end: BIGINT>>"
-_NOTICES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+_NOTICE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+_NOTICES = pa.list_(_NOTICE)
 
 
 class _Match(NamedTuple):

@@ -58,7 +58,7 @@ def test_altered_repeated_and_late_notices(spark):
     both = "All rights reserved. " * 3 + "Licensed under CC BY-NC 4.0."
     (altered,), (at_the_end,), repeated = scan(spark, [reworded, late, both])
     assert (altered.license, altered.coverage) == ("MIT", pytest.approx(0.965, abs=0.005))
-    assert late[at_the_end.start : at_the_end.end] == "MIT License"
+    assert late[at_the_end.start : at_the_end.end] == "Released under the MIT License"
     assert [notice.license for notice in repeated] == ["LicenseRef-All-Rights-Reserved"] * 3 + ["CC-BY-NC-4.0"]
 
 
@@ -75,7 +75,7 @@ def test_own_templates_tie_by_name(spark):
 
 
 def test_the_license_lines_of_the_documents(spark, sample_data):
-    lines = {"Apache License, Version 2.0": "Apache-2.0", "MIT License": "MIT", "General Public License, version 3": "GPL-3.0"}
+    lines = {"Apache License, Version 2.0": "Apache-2.0", "MIT License": "MIT", "Public License, version 3": "GPL-3.0"}
     lines |= {"CC BY-NC 4.0": "CC-BY-NC-4.0", "All rights reserved": "LicenseRef-All-Rights-Reserved"}
     expected = {
         row["doc_id"]: " AND ".join(sorted(name for line, name in lines.items() if line in row["text"]))
