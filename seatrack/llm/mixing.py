@@ -13,6 +13,8 @@ WORD_COUNT = r"regexp_count(text, '[^\\x20\\x09-\\x0D]+')"
 
 # Documents meet the ranges that shards take in cells of so many tokens.
 _CELL_TOKENS = 8192
+# A source's claims to seats are listed in runs of so many, which spreads a large source over tasks.
+_RUN_SEATS = 2**16
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ def mix_sources(
     lanes = materialize(drawn.groupBy("source", "lane").agg(*exprs("sum(size) AS lane_size")))
     totals = lanes.groupBy("source").agg(*exprs("sum(lane_size) AS source_size"))
     sources = materialize(_with_blocks(_with_targets(weigh(totals), share, max_repeats), block_tokens, seed))
-    quotas = materialize(_quotas(sources, shard_blocks, max_repeats))
+    quotas = materialize(_quotas(sources, shard_blocks, max_repeats, n_tiers=2**lane_bits))
     placed = materialize(_placed(drawn, lanes, sources))
     spans = _spans(placed, _token_ranges(quotas))
     taken = spans.groupBy("row_no").agg(*exprs("sum(n_tokens) AS taken"))
@@ -146,41 +148,34 @@ def _with_blocks(sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     )
 
 
-def _quotas(sources: DataFrame, shard_blocks: int, max_repeats: int) -> DataFrame:
+def _quotas(sources: DataFrame, shard_blocks: int, max_repeats: int, n_tiers: int) -> DataFrame:
     """For each shard and source with a quota, the source's ``seats`` up to that shard and ``earlier_seats`` before it.
 
-    Seats are not dealt one by one. With ``n`` sources, rounding the votes of a house that is ``n`` seats
-    smaller gives seats that are certain, and one that is ``n`` larger all that are possible. Only the
-    quotients between the two are ranked, for each shard on its own.
+    The quotients are ranked in tiers, which are ranges of about equally many, and a tier's first
+    place follows from the sizes of those above it. The number of tiers changes no place.
     """
     parties = sources.where("votes > 0")
     n_parties, total_votes = parties.selectExpr("count(*)", "double(sum(CAST(votes AS DECIMAL(28, 9))))").first()
     house = round(total_votes or 0)
-    shards = sources.sparkSession.range(-(-house // shard_blocks) * n_parties).selectExpr(
-        f"id DIV {max(n_parties, 1)} AS shard", f"id % {max(n_parties, 1)} + 1 AS party"
-    )
-    per_seat = f"votes / {total_votes or 1}D"
-    bounded = (
-        shards.join(materialize(parties.selectExpr("*", "row_number() OVER (ORDER BY source_no) AS party")), "party")
-        .selectExpr("*", f"least((shard + 1) * {shard_blocks}, {house}) AS house")
-        .selectExpr(
-            "*",
-            f"greatest(floor({per_seat} * (house - {n_parties}) + 0.5), 0) AS certain",
-            f"least(ceil({per_seat} * (house + {n_parties})), {max_repeats} * n_blocks) AS possible",
-        )
-    )
-    by_quotient = over(["shard"], ["seat = certain", "votes / (2 * seat - 1) DESC", "source_no"])
-    contested = bounded.selectExpr("*", "explode(sequence(certain, possible)) AS seat").selectExpr(
-        "*",
-        f"row_number() {by_quotient} AS place",
-        "house - sum(IF(seat = certain, certain, 0)) OVER (PARTITION BY shard) AS open_seats",
+    # No source wins more than its exact share of a house with one more seat for each source.
+    most = f"least(ceil(votes * {(house + n_parties) / (total_votes or 1)}D), {max_repeats} * n_blocks) AS most"
+    claims = (
+        parties.selectExpr("source_no", "votes", most)
+        .selectExpr("*", f"explode(sequence(0, most - 1, {_RUN_SEATS})) AS run")
+        .repartition(sources.sparkSession.sparkContext.defaultParallelism, "source_no", "run")
+        .selectExpr("source_no", "votes", f"explode(sequence(run, least(run + {_RUN_SEATS}, most) - 1)) AS seat")
+        .selectExpr("source_no", "seat", "votes / (2 * seat + 1) AS quotient")
+        .selectExpr("*", f"floor({n_tiers} / (2 * quotient)) AS tier")
     )
+    above = f"sum(count) OVER (ORDER BY tier {SO_FAR}) - count AS above"
+    tiers = materialize(claims.groupBy("tier").count().selectExpr("tier", above))
     return (
-        contested.where("seat = certain OR place <= open_seats")
-        .groupBy("shard", "source", "source_no", "source_size", "n_blocks", "first_block")
-        .agg(*exprs("max(seat) AS seats"))
-        .selectExpr("*", f"lag(seats, 1, 0) {over(['source_no'], ['shard'])} AS earlier_seats")
-        .where("seats > earlier_seats")
+        claims.selectExpr("*", f"row_number() {over(['tier'], ['quotient DESC', 'source_no'])} AS place")
+        .join(tiers, "tier")
+        .where(f"above + place <= {house}")
+        .groupBy("source_no", *exprs(f"(above + place - 1) DIV {shard_blocks} AS shard"))
+        .agg(*exprs("min(seat) AS earlier_seats", "max(seat) + 1 AS seats"))
+        .join(sources, "source_no")
     )
 
 
@@ -191,7 +186,8 @@ def _token_ranges(quotas: DataFrame) -> DataFrame:
         block = f"least(greatest(first_block + {seat} - lap * n_blocks, 0), n_blocks)"
         return f"{block} * (source_size DIV n_blocks) + least({block}, source_size % n_blocks)"
 
-    laps = "explode(sequence((first_block + earlier_seats) DIV n_blocks, (first_block + seats - 1) DIV n_blocks)) AS lap"
+    first_lap, last_lap = (f"(first_block + {seat}) DIV n_blocks" for seat in ("earlier_seats", "seats - 1"))
+    laps = f"explode(sequence({first_lap}, {last_lap})) AS lap"
     return quotas.selectExpr("*", laps).selectExpr(
         "shard", "source_no", f"{token_at('earlier_seats')} AS range_start", f"{token_at('seats')} AS range_end"
     )
@@ -219,7 +215,8 @@ def _placed(drawn: DataFrame, lanes: DataFrame, sources: DataFrame) -> DataFrame
 
 def _spans(placed: DataFrame, ranges: DataFrame) -> DataFrame:
     def in_cells(rows: DataFrame, start: str, end: str) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence({start} DIV {_CELL_TOKENS}, ({end} - 1) DIV {_CELL_TOKENS})) AS cell")
+        cells = f"sequence({start} DIV {_CELL_TOKENS}, ({end} - 1) DIV {_CELL_TOKENS})"
+        return rows.selectExpr("*", f"explode({cells}) AS cell")
 
     return (
         in_cells(placed.where("size > 0"), "start", "start + size")

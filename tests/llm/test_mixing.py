@@ -47,7 +47,8 @@ def test_a_hot_source_capped_sources_and_odd_rows_mix_alike_in_any_layout(spark)
     rng = random.Random(1)
     sources = ["hot"] * 500 + ["B", "a", "é", "\U0001f6a2", "～", None] * 25 + ["A"]
     rows = [(n, "word one\t" * rng.randint(1, 90), source) for n, source in enumerate(sources)]
-    rows += [rows[0], rows[0], (None, "no id", "a"), (900, None, "empty"), (901, " \n", "empty"), (902, "w " * 30_000, "hot")]
+    rows += [rows[0], rows[0], (None, "no id", "a"), (900, None, "empty"), (901, " \n", "empty")]
+    rows.append((902, "w " * 30_000, "hot"))
     table = frame(spark, "doc_id BIGINT, text STRING, source STRING", rows).selectExpr("*", "0 AS size", "0 AS lane")
     mixed = mix_sources(table, repeating_weights(5, 2, 1), shard_blocks=100).documents.collect()
     assert_meets_targets(mixed, [(n, source, len((text or "").encode().split())) for n, text, source in rows])
@@ -73,7 +74,7 @@ def test_each_shard_gets_the_next_seats_by_highest_quotient(spark):
 
 
 def test_the_seed_chooses_which_whole_documents_are_left_out(spark):
-    table = documents(spark, ["one two three four"] * 110).selectExpr("*", "IF(doc_id < 10, 'rare', 'common') AS source")
+    table = documents(spark, ["a b c d"] * 110).selectExpr("*", "IF(doc_id < 10, 'rare', 'common') AS source")
     chosen = []
     for seed in (1, 2):
         mixed = mixed_documents(table, mix_sources(table, repeating_weights(1), block_tokens=4, seed=seed))
