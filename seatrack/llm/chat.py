@@ -28,7 +28,7 @@ class ChatTemplate:
         for (i, one), (j, other) in product(enumerate(self.markers), repeat=2):
             overlap = any(other.startswith(one[start:]) for start in range(1, len(one)))
             if len(one) < 2 or "\\" in one or "\n" in one or overlap or (i != j and one in other):
-                raise ValueError(f"Markers {self.markers} need two characters, no backslash or line end, and no overlap")
+                raise ValueError(f"Markers {self.markers} need two characters and no backslash, line end or overlap")
 
     @property
     def markers(self) -> tuple[str, str, str]:
@@ -172,5 +172,5 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """The event log of a table of finished turns (``conv_id``, ``turn``, ``role``, ``text``): each row is a message."""
     return turns.selectExpr(
-        "conv_id", "turn", "monotonically_increasing_id() AS message_id", "0L AS seq", "'message' AS kind", "role", "text"
+        "conv_id", "turn", "role", "text", "monotonically_increasing_id() AS message_id", "0 AS seq", "NULL AS kind"
     )

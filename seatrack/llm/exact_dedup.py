@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,8 @@ from seatrack.operators.rows import stacked
 from seatrack.sources.scratch import materialize
 
 _FINGERPRINT = ["n_bytes", "hash_0", "hash_1"]
+# Each repeat of a row adds the same chunks again, so sums over chunks are divided by this.
+_REPEATS = "count_if(chunk_no = 0)"
 _CHUNK_SCHEMA = "chunk_no BIGINT, chunk BINARY"
 # A group is compared in lanes of about so many documents, each with its own copy of the one that stays.
 _LANE_DOCUMENTS = 64
@@ -94,7 +97,8 @@ def exact_duplicates(documents: DataFrame, polynomials: Polynomials = Polynomial
 
 def drop_exact_duplicates(documents: DataFrame, polynomials: Polynomials = Polynomials()) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(documents, polynomials).where("kept").selectExpr("doc_id AS kept_id", "version AS kept_version")
+    verdicts = exact_duplicates(documents, polynomials)
+    kept = verdicts.where("kept").selectExpr("doc_id AS kept_id", "version AS kept_version")
     rows = _texts(documents, "struct(*) AS document").drop("text")
     same_row = "doc_id <=> kept_id AND version = kept_version"
     # The keys are spelt as Spark spells a null-safe join's, so that picking one of repeated rows needs no new shuffle.
@@ -118,13 +122,13 @@ def fingerprints(documents: DataFrame, polynomials: Polynomials = Polynomials())
         .mapInArrow(polynomials.hashed, hashes)
     )
     combined = [
-        f"bigint(sum(hash_{k} * shift_{k} % {prime}) DIV count_if(chunk_no = 0) % {prime}) AS hash_{k}"
+        f"bigint(sum(hash_{k} * shift_{k} % {prime}) DIV {_REPEATS} % {prime}) AS hash_{k}"
         for k, prime in enumerate(polynomials.primes)
     ]
     return (
         short.unionByName(long)
         .groupBy("doc_id", "version", "text_sha256")
-        .agg(*exprs("count_if(chunk_no = 0) AS repeats", "sum(n_bytes) DIV count_if(chunk_no = 0) AS n_bytes", *combined))
+        .agg(*exprs(f"{_REPEATS} AS repeats", f"sum(n_bytes) DIV {_REPEATS} AS n_bytes", *combined))
         .selectExpr("*", "monotonically_increasing_id() AS row_no")
     )
 
@@ -163,12 +167,12 @@ def _differing_rows(members: DataFrame, texts: DataFrame, chunk_bytes: int) -> D
         "version AS member_version",
         "row_no",
         "keeper.row_no AS keeper",
-        f"explode(IF(row_no = keeper.row_no, sequence(0L, {lanes} - 1), array(pmod(xxhash64(row_no), {lanes})))) AS lane",
+        f"explode(IF(row_no = keeper.row_no, sequence(0, {lanes} - 1), array(pmod(hash(row_no), {lanes})))) AS lane",
     )
     chunks = (
         texts.join(seats, exprs("doc_id <=> member_id AND version = member_version"))
         .select("row_no", "keeper", "lane", "text")
-        .mapInArrow(lambda batches: _chunks(batches, chunk_bytes), f"row_no LONG, keeper LONG, lane LONG, {_CHUNK_SCHEMA}")
+        .mapInArrow(partial(_chunks, size=chunk_bytes), f"row_no BIGINT, keeper BIGINT, lane BIGINT, {_CHUNK_SCHEMA}")
     )
     keepers_chunk = f"first(chunk) {over(['keeper', 'lane', 'chunk_no'], ['row_no != keeper'], SO_FAR)}"
     return chunks.selectExpr("row_no", f"chunk != {keepers_chunk} AS differs").where("differs").select("row_no")

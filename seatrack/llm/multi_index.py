@@ -62,7 +62,7 @@ class MultiIndex:
         self._within = [tables.view(np.uint64)]
 
     def probe(self, code: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Widen the search step by step: the new rows, their distances, and the radius up to which all are now found."""
+        """Widen the search step by step: the new rows, their distances, and the radius that is now complete."""
         seen, substrings = np.uint64(0), np.arange(self._n_substrings)
         for flips in range(9):
             found = np.bitwise_or.reduce(self._tables(flips)[substrings, code])

@@ -15,12 +15,12 @@ from seatrack.functions.sql import exprs, over
 from seatrack.llm.batches import by_bytes, flat_bytes, map_texts, slices
 from seatrack.llm.superminhash import band_keys, shingle_sets, signatures
 from seatrack.operators.graph import connected_components
-from seatrack.sources.scratch import materialize, scratch_scope
+from seatrack.sources.scratch import materialize
 
 _BATCH_BYTES = 2 * 2**20
-# Documents are verified in blocks of about so many shingles, a document counting as at least 500.
+# Sets are verified in blocks of about so many shingles. The weight bounds the number of sets in a block both ways.
 _BLOCK_SHINGLES = 250_000
-_LEAST_WEIGHT = 500
+_WEIGHT = "least(greatest(size, 500), 50000)"
 # Shingles are counted in shards of about this size.
 _SHARD_SHINGLES = 1_000_000
 
@@ -64,9 +64,10 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     signed = materialize(_signed(documents, similarity))
     linkable = signed.where("doc_id IS NOT NULL")
     firsts = ["min(doc_id) AS node", "first(n_shingles) AS n_shingles", "first(buckets) AS buckets"]
-    distinct = materialize(linkable.groupBy("set_key").agg(*exprs(*firsts)).selectExpr("*", "xxhash64(set_key) AS set_id"))
+    distinct = materialize(linkable.groupBy("set_key").agg(*exprs(*firsts, "xxhash64(set_key) AS set_id")))
     groups = _groups(documents, distinct, _links_by_id(linkable, distinct), similarity)
-    labels = materialize(distinct.join(groups, "node", "left").selectExpr("set_key", "coalesce(component, node) AS label"))
+    grouped = distinct.join(groups, "node", "left")
+    labels = materialize(grouped.selectExpr("set_key", "coalesce(component, node) AS label"))
     return (
         signed.join(labels, "set_key", "left")
         .selectExpr("doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, coalesce(label, doc_id)) AS component_id")
@@ -76,7 +77,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns."""
-    return documents.join(near_duplicates(documents, similarity).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    dropped = near_duplicates(documents, similarity).where("NOT kept").select("doc_id")
+    return documents.join(materialize(dropped), "doc_id", "left_anti")
 
 
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,11 +144,12 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
             order = np.argsort(shard, kind="stable")
             shards, starts = np.unique(shard[order], return_index=True)
             owners = np.repeat(batch["set_id"].to_numpy(), np.diff(offsets) // 8)
-            packed = [slices(column[order], np.append(starts, len(order))).cast(pa.binary()) for column in (shingles, owners)]
+            bounds = np.append(starts, len(order))
+            packed = [slices(column[order], bounds).cast(pa.binary()) for column in (shingles, owners)]
             yield pa.record_batch([shards.astype(np.int64), *packed], names=["shard", "shingles", "owners"])
 
     def count(shard: pa.Table) -> pa.Table:
-        shingles, owners = (flat_bytes(shard[name].combine_chunks())[0].view(np.int64) for name in ("shingles", "owners"))
+        shingles, owners = (flat_bytes(column.combine_chunks())[0].view(np.int64) for column in shard.columns[1:])
         order = np.argsort(shingles)
         same = np.diff(shingles[order]) == 0
         set_ids, counts = np.unique(owners[order[np.append(same, False) | np.append(False, same)]], return_counts=True)
@@ -174,14 +177,11 @@ def _plausible_members(candidates: DataFrame, sets: DataFrame, similarity: Simil
     return materialize(plausible.select("bucket", "node", "set_id", "size", "leader"))
 
 
-def _n_blocks(condition: str = "true") -> str:
-    return f"sum(IF({condition}, greatest(size, {_LEAST_WEIGHT}), 0)) DIV {_BLOCK_SHINGLES} + 1"
-
-
 def _leader_blocks(members: DataFrame) -> DataFrame:
     """Blocks in which each leader is compared once with everything that it leads in any bucket."""
     followers = materialize(members.where("set_id != leader.set_id").drop("bucket").distinct())
-    leaders = materialize(followers.groupBy("leader").agg(*exprs(f"{_n_blocks()} AS n_blocks")))
+    n_blocks = f"sum({_WEIGHT}) DIV {_BLOCK_SHINGLES} + 1 AS n_blocks"
+    leaders = materialize(followers.groupBy("leader").agg(*exprs(n_blocks)))
     led = followers.join(leaders, "leader").selectExpr(
         "xxhash64(leader.set_id, pmod(set_id, n_blocks)) AS block", "set_id", "node AS label", "false AS probes"
     )
@@ -197,7 +197,7 @@ def _outsider_blocks(labelled: DataFrame) -> DataFrame:
     Leaders have met everyone already. Of buckets with the same members, one is enough.
     """
     members = labelled.where("set_id != leader.set_id").select("bucket", "set_id", "size", "label")
-    weight = f"sum(greatest(size, {_LEAST_WEIGHT})) AS weight"
+    weight = f"sum({_WEIGHT}) AS weight"
     per_group = members.groupBy("bucket", "label").agg(*exprs(weight, "bit_xor(set_id) AS roster"))
     totals = ["max(struct(weight, label)) AS main", "sum(weight) AS weight", "bit_xor(roster) AS roster"]
     divided = per_group.groupBy("bucket").agg(*exprs(*totals)).where("weight > main.weight").dropDuplicates(["roster"])
@@ -240,7 +240,7 @@ def _verified(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return seated.repartition("block").sortWithinPartitions("block").mapInArrow(verify, "one BIGINT, other BIGINT")
 
 
-def _spanning_links(labels: tuple, probes: tuple, sets: list[np.ndarray], similarity: Similarity) -> list[tuple[int, int]]:
+def _spanning_links(labels: tuple, probes: tuple, sets: list[np.ndarray], similarity: Similarity) -> list[tuple]:
     """Union-find over one block: only the links that join two groups are given, so never more than it has sets."""
     parent = {label: label for label in labels}
 

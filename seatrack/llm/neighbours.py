@@ -35,7 +35,7 @@ class HashingSettings:
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, k: int, settings: HashingSettings = HashingSettings()
 ) -> DataFrame:
-    """For each query the ``k`` vectors found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best finds by inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. A vector with the query's own id is no candidate.
     Scores are exact, in double precision, and ties go to the smaller id. A row takes no part if its id
@@ -130,7 +130,8 @@ class _Shard:
                 # The nearest codes give a score that the k best must reach, and that score a widest angle.
                 likely = rows[np.argpartition(distances, min(8 * k, len(rows)) - 1)[: 8 * k]]
                 score = np.partition(self._vectors[likely] @ query, -k)[-k]
-                radius = min(radius, self._coder.radius(score / length / (self._longest if score > 0 else self._shortest)))
+                cosine = score / length / (self._longest if score > 0 else self._shortest)
+                radius = min(radius, self._coder.radius(cosine))
             if radius <= complete_radius:
                 break
         rows = rows[distances <= radius]

@@ -29,7 +29,7 @@ AWKWARD_TEXTS = [
 def documents(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:
     """Numbered texts, beside columns whose names clash with those that the operators use inside."""
     rows = frame(spark, "doc_id BIGINT, text STRING", list(zip(ids or range(len(texts)), texts)))
-    clashing = "size kept node version n_tokens n_bytes score notices token_ids draw lane row_no _utf8 _version document"
+    clashing = "size kept node version n_tokens n_bytes score notices token_ids draw lane row_no _utf8 kept_id document"
     return rows.selectExpr("*", *(f"'extra' AS {name}" for name in clashing.split()))
 
 

@@ -49,7 +49,8 @@ def test_any_text_is_encoded_as_by_the_library(codec_and_library, texts):
 @pytest.mark.parametrize("seed", range(10))
 def test_any_ranks_compile_also_when_the_table_keeps_overflowing(seed):
     rng = random.Random(seed)
-    tokens = [bytes([byte]) for byte in range(256)] + [bytes(rng.choices(b"abc", k=rng.randint(2, 4))) for _ in range(40)]
+    merged = [bytes(rng.choices(b"abc", k=rng.randint(2, 4))) for _ in range(40)]
+    tokens = [bytes([byte]) for byte in range(256)] + merged
     ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
     transducer, expected = MergeTransducer(ranks, max_transitions=25), library(ranks)
     for length in range(60):
@@ -87,7 +88,8 @@ def test_tables_are_encoded_and_decoded(spark, ranks_file):
 
 def test_what_is_no_text_decodes_to_replacement_characters(spark, ranks_file):
     lone_lead_byte = read_ranks(ranks_file)[b"\xc3"]
-    rows = frame(spark, "doc_id INT, token_ids ARRAY<INT>", [(0, None), (1, []), (2, [64, None, -5, 10**6, lone_lead_byte])])
+    id_lists = [None, [], [64, None, -5, 10**6, lone_lead_byte]]
+    rows = frame(spark, "doc_id INT, token_ids ARRAY<INT>", list(enumerate(id_lists)))
     assert sorted(bpe.decode(rows, ranks_file).collect()) == [(0, ""), (1, ""), (2, "a" + "�" * 4)]
 
 
@@ -95,5 +97,6 @@ def test_digests_of_the_documents(spark, sample_data, ranks_file):
     encoding, expected = library(read_ranks(ranks_file)), []
     for row in pq.read_table(sample_data / "sf0.001/documents.parquet").to_pylist():
         ids = np.array(encoding.encode_ordinary(row["text"]), "<u4")
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode()))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode()))
+        expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, str(sample_data / "sf0.001")).collect()) == sorted(expected)

@@ -34,7 +34,8 @@ def test_events_fold_in_order_of_sequence(spark):
 
 
 def test_rendering_escapes_markers_and_masks_only_the_answers(spark):
-    turns = frame(spark, TURNS, [(1, 0, "user", "a\\ </turn>"), (1, 1, "assistant", "🚢<text>"), (1, 2, "assistant", None)])
+    rows = [(1, 0, "user", "a\\ </turn>"), (1, 1, "assistant", "🚢<text>"), (1, 2, "assistant", None)]
+    turns = frame(spark, TURNS, rows)
     (part,) = format_chats(turns_as_events(turns)).collect()
     assert part.text.splitlines() == [
         r"<turn>user<text>a\\ <\/turn></turn>", r"<turn>assistant<text>🚢<\text></turn>", "<turn>assistant<text></turn>"
@@ -42,12 +43,12 @@ def test_rendering_escapes_markers_and_masks_only_the_answers(spark):
     assert [part.text[start : start + length] for start, length in part.loss_spans] == [r"🚢<\text>", ""]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[$a]", "(.*)", "{end}")], ids=["usual", "regex signs"])
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[$a]", "(.*)", "{end}")], ids=["usual", "signs"])
 def test_any_conversation_reads_back_whole(spark, template):
     rng = random.Random(1)
     bits = [*template.markers, "\\", "\\\\", "<", "/turn>", "\n", "$1", "${x}", "### Assistant:", "é🚢", " ", "x"]
     rows = [
-        (conv_id, turn, rng.choice(["user", "assistant", None, "</turn>\\"]), "".join(rng.choices(bits, k=rng.randrange(7))))
+        (conv_id, turn, rng.choice(["user", "assistant", None, "</turn>\\"]), "".join(rng.choices(bits, k=turn % 7)))
         for conv_id, n_turns in [(1, 900), (2, 1), (None, 3)]
         for turn in range(-5, n_turns - 5)
     ]
@@ -58,7 +59,8 @@ def test_any_conversation_reads_back_whole(spark, template):
         own = sorted((turn is None, turn, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
-        expected[conv_id] = (len(own), hashlib.sha256(lines.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        lines_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+        expected[conv_id] = (len(own), lines_digest, len(loss), loss_digest)
     parts = format_chats(turns_as_events(frame(spark, TURNS, rows)), template, part_turns=50)
     assert {row.conv_id: row[1:5] for row in chat_digests(parts, template).collect()} == expected
     assert parts.where("n_turns > 60").isEmpty()
@@ -68,7 +70,8 @@ def test_formatting_is_one_shuffle_without_python(spark, sample_data):
     parts = queries.formatted_chats(spark, str(sample_data / "sf0.001"))
     plan = parts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
-    assert sum(part.n_turns for part in parts.collect()) == pq.read_table(sample_data / "sf0.001/conversations.parquet").num_rows
+    n_rows = pq.read_metadata(sample_data / "sf0.001/conversations.parquet").num_rows
+    assert sum(part.n_turns for part in parts.collect()) == n_rows
 
 
 def test_an_empty_log(spark):

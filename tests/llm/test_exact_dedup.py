@@ -20,7 +20,9 @@ ROWS = [
     (None, "only without an id"),
     (None, "only without an id"),
 ]
-SETTINGS = {"usual": Polynomials(), "tiny chunks": Polynomials(chunk_bytes=50), "all collide": Polynomials(primes=(1, 1))}
+SETTINGS = {
+    "usual": Polynomials(), "tiny chunks": Polynomials(chunk_bytes=50), "all collide": Polynomials(primes=(1, 1))
+}
 
 
 @pytest.mark.parametrize("name", SETTINGS)
@@ -33,7 +35,8 @@ def test_groups_are_those_of_equal_texts(spark, name):
         ids.sort(key=lambda doc_id: 1 if doc_id is None else -doc_id)
         expected.update((doc_id, ids[0], len(ids), place == 0, digest) for place, doc_id in enumerate(ids))
     ids, texts = zip(*ROWS)
-    assert Counter(row[:5] for row in exact_duplicates(documents(spark, texts, ids), SETTINGS[name]).collect()) == expected
+    found = exact_duplicates(documents(spark, texts, ids), SETTINGS[name])
+    assert Counter(row[:5] for row in found.collect()) == expected
 
 
 def test_chunk_hashes_combine_to_the_hash_of_the_whole(spark):
@@ -56,7 +59,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     rows = documents(spark, ["a", "A", "b", "b", "c", None], [1, 2, 3, 3, None, 5])
     kept = drop_exact_duplicates(rows)
     assert kept.columns == rows.columns
-    assert Counter(row[:3] for row in kept.collect()) == Counter((*row, "extra") for row in [(2, "A"), (3, "b"), (None, "c"), (5, None)])
+    expected = [(2, "A"), (3, "b"), (None, "c"), (5, None)]
+    assert Counter(row[:3] for row in kept.collect()) == Counter((*row, "extra") for row in expected)
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
 
 

@@ -23,7 +23,8 @@ def prose(language: int, n_words: int, seed: int) -> str:
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(language, 40, seed), f"l{language}") for language in range(12) for seed in range(25)]
-    return frame(spark, "text STRING, lang STRING", [*rows, *rows[:1] * 500, (None, "none"), ("123", "digits"), ("x", None)])
+    odd = [(None, "none"), ("123", "digits"), ("x", None)]
+    return frame(spark, "text STRING, lang STRING", [*rows, *rows[:1] * 500, *odd])
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,7 @@ def test_many_languages_whole_texts_and_odd_rows(spark, model):
     mostly_at_the_end = prose(0, 300, 1) + " " + prose(5, 60_000, 2)
     texts = [*clear, clear[3].upper(), clear[3], mostly_at_the_end, None, "", "12 34 ?!", "ж"]
     rows = sorted(identify_languages(documents(spark, texts), model).collect())
-    assert [row.lang_pred for row in rows[:-1]] == [*(f"l{n}" for n in range(12)), "l3", "l3", "l5", "und", "und", "und"]
+    assert [row.lang_pred for row in rows[:-1]] == [f"l{n}" for n in (*range(12), 3, 3, 5)] + ["und"] * 3
     assert [row.ambiguous for row in rows] == [False] * 15 + [True] * 4
     assert [row.score for row in rows[15:18]] == [0, 0, 0] and rows[-1].lang_pred in model.languages
     assert identify_languages(documents(spark, []), model).collect() == []

@@ -23,7 +23,8 @@ def brute_force(texts: list, ids: list) -> Counter:
         sets.append({tuple(own[start : start + 5]) for start in range(max(len(own) - 4, min(len(own), 1)))})
     component = {doc_id: doc_id for doc_id in ids}
     for (a, one), (b, other) in itertools.combinations(zip(ids, sets), 2):
-        if None not in (a, b) and component[a] != component[b] and one and 100 * len(one & other) >= 75 * len(one | other):
+        apart = None not in (a, b) and component[a] != component[b]
+        if apart and one and 100 * len(one & other) >= 75 * len(one | other):
             low, high = sorted((component[a], component[b]))
             component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return Counter((doc_id, len(own), component[doc_id], doc_id == component[doc_id]) for doc_id, own in zip(ids, sets))
@@ -38,9 +39,9 @@ def test_thresholds_chains_and_odd_rows(spark):
     at_and_below_threshold = [base, base[:79], words(4, 104), words(4, 104)[:78]]
     chained = [chain[start : start + 100] for start in range(0, 300, 10)]
     texts = [" ".join(own) for own in [*at_and_below_threshold, *chained, long, long[:-3_000], long[:15_000]]]
-    texts += [*AWKWARD_TEXTS, *AWKWARD_TEXTS, "One two", "one\tTWO\n", "two one", "É", "é", "a b c d e " * 9, "a b c d e " * 3]
+    texts += AWKWARD_TEXTS * 2 + ["One two", "one\tTWO\n", "two one", "É", "é", "a b c d e " * 9, "a b c d e " * 3]
     ids = random.Random(0).sample(range(-50, 500), len(texts))
-    shared_id = [(900, "first of an id"), (900, "second of an id"), (800, "first of an id"), (950, "second of an id"), (900, "")]
+    shared_id = [(900, "its first"), (900, "its second"), (800, "its first"), (950, "its second"), (900, "")]
     for doc_id, text in [*shared_id, (ids[0], texts[0]), (None, texts[0]), (None, "alone")]:
         ids.append(doc_id)
         texts.append(text)

@@ -56,7 +56,8 @@ def test_recall_across_shards_with_clusters_unequal_lengths_and_one_common_vecto
     vectors[::3] = vectors[0]
     table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
     settings = HashingSettings(sample_rows=500, shard_rows=600, block_queries=30)
-    assert recall(nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, settings).collect(), vectors, 10) >= 0.95
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, settings)
+    assert recall(found.collect(), vectors, k=10) >= 0.95
 
 
 def test_ties_repeats_and_vectors_that_take_no_part(spark):

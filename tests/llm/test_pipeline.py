@@ -20,8 +20,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_data, tmp_path)
         {"doc_id": 1_002, "text": "12 34"},
         {"doc_id": 1_003},
     ]
-    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(planted, table.schema)]), tmp_path / "documents.parquet")
-    docs = spark.read.parquet(str(tmp_path / "documents.parquet")).selectExpr("*", "0 AS score", "0 AS document", "0 AS copies")
+    path = str(tmp_path / "documents.parquet")
+    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(planted, table.schema)]), path)
+    docs = spark.read.parquet(path).selectExpr("*", "0 AS score", "0 AS document", "0 AS copies")
     columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
