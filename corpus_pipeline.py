@@ -19,7 +19,7 @@ from seatrack.llm.queries import (
     token_digests,
     tokenizer_file,
 )
-from seatrack.sources.scratch import materialize
+from seatrack.sources.scratch import ScratchFolder, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = ScratchFolder(spark)
+        # The stage's own intermediate tables go as soon as its result is written.
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(str(output))
+        output.remove_later()
+        docs = spark.read.schema(result.schema).parquet(str(output))
     return docs
