@@ -5,12 +5,19 @@ from pyspark.sql import DataFrame
 from seatrack.functions.clock import DAY_S
 from seatrack.functions.names import display_name, unless_placeholder, usable_name
 from seatrack.functions.parsing import parse_long
-from seatrack.functions.sql import exprs
+from seatrack.functions.sql import exprs, literal, literals
+from seatrack.operators.pairs import VESSEL_PAIR, close_pairs, per_vessel
 from seatrack.operators.rows import computed_once
 from seatrack.operators.timeline import Timeline
 
 # What vessels send when they declare no type.
 TYPE_PLACEHOLDERS = ("", "undefined")
+# The numbers that are reserved for transmitters other than ships, by the type that those declare.
+NON_SHIP_NUMBERS = {
+    "base station": (2_000_000, 7_999_999),
+    "sar airborne": (111_000_000, 111_999_999),
+    "aton": (990_000_000, 999_999_999),
+}
 
 
 def display_names(reports: DataFrame) -> DataFrame:
@@ -69,3 +76,33 @@ def name_history(messages: DataFrame) -> DataFrame:
     return history.numbered(history.with_next(changes, ("sent_at",)), "version_no").selectExpr(
         "mmsi", "version_no", "ship_name", "sent_at AS valid_from", "next_sent_at AS valid_to"
     )
+
+
+def non_ships(reports: DataFrame) -> DataFrame:
+    """The transmitters that are no ship by their number (``number_kind``) or in any report (``declared_kind``).
+
+    Of several declared kinds the commonest counts, and in a tie the first by name.
+    """
+    by_number = (f"WHEN mmsi BETWEEN {a} AND {b} THEN {literal(kind)}" for kind, (a, b) in NON_SHIP_NUMBERS.items())
+    kinds = sorted(NON_SHIP_NUMBERS)
+    votes = ", ".join(f"count_if(lower(trim(mobile_type)) = {literal(kind)})" for kind in kinds)
+    commonest = f"elt(int(array_position(votes, nullif(array_max(votes), 0))), {literals(kinds)})"
+    return (
+        reports.where("mmsi IS NOT NULL")
+        .groupBy("mmsi")
+        .agg(*exprs("count(*) AS n_reports", f"array({votes}) AS votes"))
+        .selectExpr("mmsi", f"CASE {' '.join(by_number)} END", commonest, "n_reports")
+        .toDF("mmsi", "number_kind", "declared_kind", "n_reports")
+        .where("coalesce(number_kind, declared_kind) IS NOT NULL")
+    )
+
+
+def with_search_presence(transmitters: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Add each one's number of cleaned ``fixes``, close pairs and partners, and the distance of its closest pair."""
+    cleaned = fixes.groupBy("mmsi").agg(*exprs("count(*) AS n_clean"))
+    links = close_pairs(fixes).groupBy(*VESSEL_PAIR).agg(*exprs("count(*) AS n_pairs", "min(distance_m) AS closest_m"))
+    met = per_vessel(links).groupBy("mmsi").agg(*exprs(
+        "sum(n_pairs) AS n_pairs", "count(*) AS n_partners", "min(closest_m) AS closest_m"
+    ))
+    joined = transmitters.join(cleaned, "mmsi", "left").join(met, "mmsi", "left")
+    return joined.fillna(0, ["n_clean", "n_pairs", "n_partners"])

@@ -33,6 +33,12 @@ def heavy_transmitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return flooding.withColumnRenamed("n_reports", "approx_reports")
 
 
+def non_ship_transmitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft, base stations and navigation aids, and how often each gets past cleaning and into a close pair."""
+    found = identity.non_ships(inputs.reports(spark, data_dir, "mmsi", "mobile_type"))
+    return identity.with_search_presence(found, inputs.stored_fixes(spark, data_dir))
+
+
 def vessel_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display name per transmitter: its latest usable name, or its number."""
     return identity.display_names(inputs.reports(spark, data_dir, "record_id", "mmsi", "ts", "name"))

@@ -1,8 +1,10 @@
 """What the queries of ``records`` return, in DuckDB SQL."""
 
 from seatrack.plans.inputs_sql import (
+    FIXES,
     MESSAGES,
     ON_GLOBE,
+    PAIRS,
     REPORTS,
     SCREENED,
     pairs_of,
@@ -81,3 +83,22 @@ VESSEL_REGISTER_UPSERT_SQL = f"""
         {_latest('length_m', 'length_m > 0')} AS length_m, {_latest('width_m', 'width_m > 0')} AS width_m,
         max(sent_at) AS last_sent_at, count(DISTINCT message_id) AS n_messages
     FROM ({MESSAGES}) GROUP BY mmsi"""
+
+NON_SHIP_TRANSMITTERS_SQL = f"""
+    WITH reports AS MATERIALIZED (SELECT mmsi, lower(trim(mobile_type, ' ')) AS kind FROM ({REPORTS})),
+    fixes AS MATERIALIZED ({FIXES}),
+    listed AS (
+        SELECT mmsi,
+            CASE WHEN mmsi BETWEEN 2000000 AND 7999999 THEN 'base station'
+                 WHEN mmsi BETWEEN 111000000 AND 111999999 THEN 'sar airborne'
+                 WHEN mmsi BETWEEN 990000000 AND 999999999 THEN 'aton' END AS number_kind,
+            (SELECT kind FROM reports own
+             WHERE own.mmsi = sender.mmsi AND kind IN ('base station', 'sar airborne', 'aton')
+             GROUP BY kind ORDER BY count(*) DESC, kind LIMIT 1) AS declared_kind,
+            n_reports, (SELECT count(*) FROM fixes WHERE fixes.mmsi = sender.mmsi) AS n_clean
+        FROM (SELECT mmsi, count(*) AS n_reports FROM reports GROUP BY mmsi) sender)
+    SELECT listed.*, count(distance_m) AS n_pairs, count(DISTINCT IF(mmsi = mmsi_a, mmsi_b, mmsi_a)) AS n_partners,
+        min(distance_m) AS closest_m
+    FROM listed LEFT JOIN ({PAIRS}) ON mmsi IN (mmsi_a, mmsi_b)
+    WHERE number_kind IS NOT NULL OR declared_kind IS NOT NULL
+    GROUP BY ALL"""
