@@ -52,7 +52,8 @@ def search_runs(reports: DataFrame, saved: DataFrame, source: str) -> DataFrame:
     )
     tagged = _tagged(reports, runs.where("run_id = cleaning_id").selectExpr("cleaning_id", *_CLEANING))
     screened = tagged.selectExpr("inline(tags)", *_KEPT).where("reached = 3").drop("reached")
-    fixes = materialize(drop_jumps(screened, FROM_COLUMNS, vessel_timeline(["cleaning_id"])).select("cleaning_id", *_KEPT))
+    cleaned = drop_jumps(screened, FROM_COLUMNS, vessel_timeline(["cleaning_id"]))
+    fixes = materialize(cleaned.select("cleaning_id", *_KEPT))
 
     tallies = materialize(tagged.groupBy("tags").count())
     reached = tallies.selectExpr("inline(tags)", "count").selectExpr(
@@ -89,7 +90,8 @@ def _tagged(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
     south, north = latitude_span(FROM_COLUMNS)
     per_slot = materialize(
         cleanings.selectExpr(
-            f"explode({time_slots(*_PERIOD, _PERIOD_SLOT_S)}) AS slot", f"struct(*, {south} AS south, {north} AS north) AS own"
+            f"explode({time_slots(*_PERIOD, _PERIOD_SLOT_S)}) AS slot",
+            f"struct(*, {south} AS south, {north} AS north) AS own",
         )
         .groupBy("slot")
         .agg(*exprs("sort_array(collect_list(own)) AS cleanings"))

@@ -51,7 +51,9 @@ def classify(examples: DataFrame, key: str, label: str, prediction: str) -> Data
     numbered = train.join(classes, label).withMetadata("class_no", nominal)
     # Trees need leaves enough for all classes.
     depth = min(max(_LEAST_DEPTH, 2 * n_classes.bit_length()), _GREATEST_DEPTH)
-    forest = RandomForestClassifier(labelCol="class_no", predictionCol="guess_no", numTrees=40, maxDepth=depth, seed=SEED)
+    forest = RandomForestClassifier(
+        labelCol="class_no", predictionCol="guess_no", numTrees=40, maxDepth=depth, seed=SEED
+    )
     guesses = forest.fit(in_fixed_layout(numbered, [key], n_rows)).transform(examples)
     names = classes.selectExpr("class_no AS guess_no", f"{label} AS {prediction}")
     return guesses.join(names, "guess_no", "left").select(key, "split", label, prediction)

@@ -53,7 +53,7 @@ def companions(
         .join(_side(fleets, "a", "fleet", "cells", "size"), "fleet_a")
         .join(_side(fleets, "b", "fleet", "cells", "size", "lanes"), "fleet_b")
         .selectExpr("*", "bigint(size(array_intersect(cells_a, cells_b))) AS n_shared")
-        .selectExpr("fleet_a", "fleet_b", "lanes_b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
+        .selectExpr("* EXCEPT (cells_a, cells_b)", "n_shared / (size_a + size_b - n_shared) AS similarity")
         .where(f"similarity >= {threshold}")
     )
     vessels = footprints.drop("cells").join(fleets.select("fleet", "lanes"), "fleet")

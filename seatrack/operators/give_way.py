@@ -56,7 +56,8 @@ def give_way_conduct(
         _with_geometry(approaches)
         .where(f"is_closing AND {crossing_deg} > {OVERTAKING_DEG} AND {crossing_deg} < {HEAD_ON_DEG}")
         .where(f"{gives_way('a', 'b')} OR {gives_way('b', 'a')}")
-        .selectExpr("*", "IF(seen_from_a > 0, a, b) AS first", "array_max(IF(seen_from_a > 0, heard_a, heard_b)) AS last")
+        .selectExpr("*", "IF(seen_from_a > 0, a, b) AS first")
+        .selectExpr("*", "array_max(IF(seen_from_a > 0, heard_a, heard_b)) AS last")
         .selectExpr(
             *EPISODE_KEY,
             "distance_m",

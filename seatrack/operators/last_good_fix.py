@@ -65,12 +65,14 @@ def judge_by_last_good_fix(
         map_sorted_groups(with_their_slices(doubts), _SLICE, _ORDER, rule.exits, f"{_ROW_SCHEMA}, entry_id BIGINT"),
         assumed.where("is_exit").select(_ROW),
     )
-    entries = materialize(map_sorted_groups(maps, _SLICE, [], _true_entries, f"{_ROW_SCHEMA}, rejects BOOLEAN", ["mmsi"]))
+    entry = f"{_ROW_SCHEMA}, rejects BOOLEAN"
+    entries = materialize(map_sorted_groups(maps, _SLICE, [], _true_entries, entry, ["mmsi"]))
     release(doubts)
 
     corrected = map_sorted_groups(with_their_slices(entries.where("rejects")), _SLICE, _ORDER, rule.judge, verdict)
     confirmed = assumed.join(entries.selectExpr(*_SLICE, "record_id AS entry_id", "rejects"), _SLICE, "left")
-    return stacked(confirmed.where("rejects IS NOT TRUE"), corrected.where("compared_record_id IS NOT NULL")).selectExpr(
+    verdicts = stacked(confirmed.where("rejects IS NOT TRUE"), corrected.where("compared_record_id IS NOT NULL"))
+    return verdicts.selectExpr(
         "record_id",
         "mmsi",
         "timestamp_seconds(second) AS ts",
@@ -127,7 +129,8 @@ class _Rule:
                     rejecting = np.flatnonzero(~self._accepts(entries, fixes[:, start]))
                     found += [possible[number] | {"_slice": listed[start]["_slice"]} for number in rejecting]
                     # An entry that accepts nothing here may still be the last good fix after this slice.
-                    possible = [possible[n] for n in rejecting if not self._accepts(entries[:, n], fixes[:, start:end]).any()]
+                    own = fixes[:, start:end]
+                    possible = [possible[n] for n in rejecting if not self._accepts(entries[:, n], own).any()]
                 possible += [row for row in listed[start:end] if row["may_exit"]]
             yield pa.RecordBatch.from_pylist(found, rows.select(_ROW).schema)
 

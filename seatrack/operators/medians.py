@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.functions.sql import SO_FAR, all_of, exprs, over
+from seatrack.sources.scratch import materialize
 
 # The sketch errs by at most 1 / accuracy in rank, so these quantiles surely enclose the middle.
 _ACCURACY = 10_000
@@ -20,7 +21,8 @@ def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name
     a fraction of a percent of them, so little is left to sort. An even count gives the mean of the
     two middle values. Keys may be null; a group without values gives no row. Reads ``rows`` twice.
     """
-    brackets = (
+    # Stored, so that Spark broadcasts them by their measured size, or else can split a large group in the join.
+    brackets = materialize(
         rows.groupBy(*exprs(*(f"{key} AS _{key}" for key in keys)))
         .agg(*exprs(
             f"percentile_approx(double({value}), {_AROUND_MIDDLE}, {_ACCURACY}) AS _bracket",

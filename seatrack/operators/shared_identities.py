@@ -138,7 +138,8 @@ def resumptions(loose_ends: DataFrame, unexplained: DataFrame, settings: SearchS
 def _numbered_tracks(positions: DataFrame, settings: SearchSettings) -> DataFrame:
     """The positions that belong to a track, with its number in the order in which tracks begin."""
     reach_m = settings.max_sog_kn * geo.KNOT_M_PER_S * _NEAR_PAST_S
-    nearby = Grid(reach_m, _NEAR_PAST_S, by=["mmsi"], sender="record_id").neighbours(positions, positions, only_later=True)
+    grid = Grid(reach_m, _NEAR_PAST_S, by=["mmsi"], sender="record_id")
+    nearby = grid.neighbours(positions, positions, only_later=True)
     links = [materialize(_best_origins(nearby))]
     loose_ends = positions.join(links[0].selectExpr("origin AS record_id"), "record_id", "left_anti")
     unexplained = positions.join(links[0], "record_id", "left_anti")

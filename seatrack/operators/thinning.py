@@ -48,7 +48,8 @@ def simplify(tracks: DataFrame, tolerance_m: float = 50.0, piece_fixes: int = 50
 
 
 def _long_stretches(fixes: DataFrame, piece_fixes: int) -> DataFrame:
-    ends = (f"{pick}_by({name}, second) AS {end}_{name}" for pick, end in [("min", "from"), ("max", "to")] for name in _FIX)
+    picks = {"from": "min_by", "to": "max_by"}
+    ends = (f"{pick}({name}, second) AS {end}_{name}" for end, pick in picks.items() for name in _FIX)
     stretches = fixes.groupBy(*_STRETCH).agg(*exprs("count(*) AS n_fixes", *ends))
     return materialize(stretches.where(f"n_fixes > {piece_fixes}"))
 
@@ -66,7 +67,8 @@ def _split_at_worst(fixes: DataFrame, tolerance_m: float) -> DataFrame:
     parts = f"""CASE WHEN worst_m > {literal(tolerance_m)}
                      THEN array_compact(array(IF(second <= cut, from_second, NULL), IF(second >= cut, cut, NULL)))
                      WHEN second IN (from_second, to_second) THEN array(from_second) END"""
-    split = materialize(fixes.join(worst, _STRETCH).selectExpr("mmsi", "voyage_no", f"explode({parts}) AS stretch", *_FIX))
+    judged = fixes.join(worst, _STRETCH)
+    split = materialize(judged.selectExpr("mmsi", "voyage_no", f"explode({parts}) AS stretch", *_FIX))
     release(worst)
     return split
 

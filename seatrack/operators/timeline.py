@@ -180,7 +180,7 @@ class Timeline:
         return joined.selectExpr(*rows.columns, *(f"IF(_looks_out, _{name}, {name}) AS {name}" for name in wanted))
 
     def _place(self, rows: DataFrame, ties_reversed: bool) -> str | None:
-        """The order as one number, if it fits one. Spark finds the greatest number by hashing, but sorts for a struct."""
+        """The order as one number, if it fits one. Spark aggregates by a number without sorting, unlike by a struct."""
         ts, *ties = self.order
         if not ties:
             return f"unix_micros({ts})"

@@ -123,7 +123,8 @@ GIVE_WAY_CHECK_SQL = f"""
     ), conduct AS (
         SELECT *, epoch(instant - ts) AS age_s,
             sog * 1852 / 3600 * sin(radians(cog)) AS eastward, sog * 1852 / 3600 * cos(radians(cog)) AS northward,
-            round((last(cog) OVER later - cog + 540) % 360 - 180, 6) AS turn_deg, 1 - last(sog) OVER later / sog AS slowing
+            round((last(cog) OVER later - cog + 540) % 360 - 180, 6) AS turn_deg,
+            1 - last(sog) OVER later / sog AS slowing
         FROM (SELECT *, max(since) OVER (PARTITION BY mmsi_a, mmsi_b, start_ts) AS instant FROM heard)
         WINDOW later AS (
             PARTITION BY mmsi_a, mmsi_b, start_ts, mmsi ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)

@@ -140,7 +140,8 @@ def _touching(a: str, b: str) -> str:
 
 
 SEARCH_GRID_TUNING_SQL = f"""
-    WITH fixes AS MATERIALIZED (SELECT *, floor(epoch(ts) / 60) AS minute FROM ({FIXES})), pairs AS MATERIALIZED ({PAIRS}),
+    WITH fixes AS MATERIALIZED (SELECT *, floor(epoch(ts) / 60) AS minute FROM ({FIXES})),
+    pairs AS MATERIALIZED ({PAIRS}),
     sizes AS (SELECT unnest([0.01, 0.002])::DOUBLE AS cell_deg),
     cells AS (
         SELECT cell_deg AS size, count(*) AS n FROM fixes, sizes

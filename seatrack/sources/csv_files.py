@@ -126,7 +126,8 @@ class CsvFiles:
             return layouts
         paths = self.spark.createDataFrame(pa.table({"file_path": listed.inputFiles()}))
         files = paths.selectExpr("*", "'' AS header", f"{_FILE_NAME} AS file_name")
-        return materialize(layouts.unionByName(check_headers(files.join(layouts, "file_name", "left_anti"), self.pattern)))
+        empty = check_headers(files.join(layouts, "file_name", "left_anti"), self.pattern)
+        return materialize(layouts.unionByName(empty))
 
     def fields(self, layouts: DataFrame) -> DataFrame:
         """Each non-blank line but the first, joined to the row of its file in ``layouts``, as the array ``fields``.
@@ -136,12 +137,13 @@ class CsvFiles:
         """
         # No line holds a carriage return, so with that as the separator the reader only drops headers and blank lines.
         reader = self.spark.read.format("csv").schema("line STRING").options(header=True, sep="\r", quote="")
-        fields = f"""IF(contains(line, '"'), regexp_extract_all(line || ',', {literal(_FIELD)}), split(line, ',', width + 1))"""
+        with_quotes = f"regexp_extract_all(line || ',', {literal(_FIELD)})"
+        fields = f"""IF(contains(line, '"'), {with_quotes}, split(line, ',', width + 1))"""
         lines = self._load(reader).selectExpr("_metadata.file_path", "line").join(layouts, "file_path")
         return computed_once(lines, fields=f"slice({fields}, 1, width)").drop("line", "width")
 
     def named_fields(self) -> DataFrame:
-        """Each data line of each file, refused or not: ``file_name`` and ``fields``, the ``name`` and ``value`` of each column."""
+        """The ``file_name`` and ``fields`` (each ``name`` and ``value``) of every data line, also of refused files."""
         named = f"transform(names, (name, i) -> struct(name, {_unquoted('get(fields, i)')} AS value))"
         return self.fields(self.layouts().selectExpr(*_NAMED_LAYOUT)).selectExpr("file_name", f"{named} AS fields")
 
@@ -182,7 +184,7 @@ class CsvDelivery:
 
     @property
     def texts(self) -> DataFrame:
-        """Each line's ``file_name``, ``ts`` and ``mmsi``, and all its non-empty ``fields`` by lower-case column name."""
+        """Each line's ``file_name``, ``ts`` and ``mmsi``, and its non-empty ``fields`` by lower-case column name."""
         entries = f"transform(names, (name, i) -> struct(lower(name) AS name, {_unquoted('get(fields, i)')} AS value))"
         lines = self.source.fields(self._usable(*_NAMED_LAYOUT)).selectExpr(
             "file_name",

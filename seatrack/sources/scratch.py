@@ -72,12 +72,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read again: as they are if they come row by row from a scratch table, else in a new one."""
+    """Rows that are cheap to read again: unchanged if they come row by row from a scratch table, else in a new one."""
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter", "Generate"):
         plan = plan.child()
-    is_scratch = plan.nodeName() == "LogicalRelation" and any(_SCRATCH_PREFIX in path for path in rows.inputFiles())
-    return rows if is_scratch else materialize(rows)
+    files = rows._jdf.inputFiles() if plan.nodeName() == "LogicalRelation" else []
+    return rows if len(files) and _SCRATCH_PREFIX in files[0] else materialize(rows)
 
 
 def release(*tables: DataFrame) -> None:

@@ -80,7 +80,12 @@ class Store:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, commits_per_summary: int = 100, max_folders: int = 32, grace_commits: int = 10
+        self,
+        spark: SparkSession,
+        folder: str,
+        commits_per_summary: int = 100,
+        max_folders: int = 32,
+        grace_commits: int = 10,
     ):
         self.spark = spark
         self.labels: list[str] = []

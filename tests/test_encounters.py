@@ -56,9 +56,10 @@ def test_the_vessel_with_the_other_to_starboard_failed_to_give_way(spark, collis
 def test_who_gives_way_follows_from_bearing_and_closing_range(spark):
     def crossing(number: int, start: tuple[float, float], cog: float, own_cogs: tuple = (0, 0)) -> list[tuple]:
         """A vessel heads north from the centre. Another starts so many metres north and east of it, on this course."""
-        own = [(10 * number + 1, at(60 * n), *moved(60 * TEN_KNOTS * n), 10.0, course) for n, course in enumerate(own_cogs)]
+        own = [(10 * number + 1, at(60 * n), *moved(60 * TEN_KNOTS * n), 10.0, c) for n, c in enumerate(own_cogs)]
         way = [60 * TEN_KNOTS * part(math.radians(cog)) for part in (math.cos, math.sin)]
-        return own + [(10 * number + 2, at(60 * n), *moved(start[0] + n * way[0], start[1] + n * way[1]), 10.0, cog) for n in (0, 1)]
+        places = [moved(*start), moved(start[0] + way[0], start[1] + way[1])]
+        return own + [(10 * number + 2, at(60 * n), *place, 10.0, cog) for n, place in enumerate(places)]
 
     scenes = {
         "to starboard": crossing(1, (900, 900), 270, own_cogs=(0, 40)),
@@ -67,7 +68,8 @@ def test_who_gives_way_follows_from_bearing_and_closing_range(spark):
         "diverging": crossing(4, (100, 300), 90),
         "heard only once": crossing(5, (900, 900), 270, own_cogs=(0,)),
     }
-    tracks = frame(spark, "mmsi BIGINT, ts TIMESTAMP, lat DOUBLE, lon DOUBLE, sog DOUBLE, cog DOUBLE", sum(scenes.values(), []))
+    fixes = [fix for scene in scenes.values() for fix in scene]
+    tracks = frame(spark, "mmsi BIGINT, ts TIMESTAMP, lat DOUBLE, lon DOUBLE, sog DOUBLE, cog DOUBLE", fixes)
     episodes = frame(
         spark,
         "mmsi_a BIGINT, mmsi_b BIGINT, start_ts TIMESTAMP, closest_ts TIMESTAMP, distance_m DOUBLE",

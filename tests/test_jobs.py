@@ -96,7 +96,7 @@ def test_every_column_is_kept_under_the_name_in_its_own_header(spark, tmp_path):
     assert lines["refused.csv"] == [("a", "1"), ("a", None)]
 
     archive = archive_folder(spark, folder, str(tmp_path / "out"), "*")
-    by_name = archive.selectExpr("mmsi", "size(fields)", "fields['destination']", "fields['extra_25']", "fields['latitude']")
+    by_name = archive.selectExpr("mmsi", "size(fields)", "fields.destination", "fields.extra_25", "fields.latitude")
     assert sorted(by_name.collect()) == [(1, 30, None, "Extra 25", "55"), (2, 3, 'A, "B" ', None, "56")]
     verdicts = {row["file_name"]: row["status"] for row in pq.read_table(tmp_path / "out/files").to_pylist()}
     assert verdicts["empty.csv"] == verdicts["refused.csv"] == "missing_columns"

@@ -53,7 +53,9 @@ def test_predictions_depend_neither_on_held_out_labels_nor_on_row_order(spark):
 
 def test_all_of_many_classes_are_learnt(spark):
     examples = spark.range(2_400).selectExpr(
-        "id AS key", "string(id DIV 20) AS label", "transform(sequence(0, 6), bit -> double(getbit(id DIV 20, bit))) AS features"
+        "id AS key",
+        "string(id DIV 20) AS label",
+        "transform(sequence(0, 6), bit -> double(getbit(id DIV 20, bit))) AS features",
     )
     guesses = classify(examples, "key", "label", "guess")
     assert guesses.where("guess = label").select("label").distinct().count() == 120

@@ -71,18 +71,20 @@ def test_cleaning_a_small_input_sorts_once(spark, awkward):
 
 def test_cleaning_a_large_input_sorts_the_fixes_once_and_else_only_the_slices(spark, awkward, large_input):
     plan = re.sub(r"#\d+L?| ASC NULLS FIRST", "", executed_plan(QUERIES["clean_positions"](spark, awkward)))
-    assert [keys for keys in re.findall(r" Sort \[(.*?)\]", plan) if keys != "mmsi, _slice"] == ["mmsi, _slice, ts, record_id"]
+    sorts = re.findall(r" Sort \[(.*?)\]", plan)
+    assert [keys for keys in sorts if keys != "mmsi, _slice"] == ["mmsi, _slice, ts, record_id"]
     assert "SortAggregate" not in plan
 
 
 def test_the_main_job_stores_the_fixes_of_a_large_input_twice(spark, sample_data, large_input):
-    tables = scratch_tables_left_by(spark, lambda: QUERIES["closest_encounter_report"](spark, str(sample_data / "sf0.01")))
+    data_dir = str(sample_data / "sf0.01")
+    tables = scratch_tables_left_by(spark, lambda: QUERIES["closest_encounter_report"](spark, data_dir))
     assert sum(table.num_rows > 5_000 for table in tables) == 2
 
 
 def test_saved_runs_store_no_report_that_all_of_them_drop(spark, awkward):
     tables = scratch_tables_left_by(spark, lambda: QUERIES["no_result_diagnosis"](spark, awkward))
-    stored = {number for table in tables if "record_id" in table.column_names for number in table["record_id"].to_pylist()}
+    stored = {row.get("record_id") for table in tables for row in table.to_pylist()} - {None}
     reports = pq.read_table(f"{awkward}/ais_reports.parquet").to_pylist()
     moored = {row["record_id"] for row in reports if row["navigational_status"] == "Moored"}
     assert stored and moored and not stored & moored

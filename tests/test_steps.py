@@ -32,9 +32,12 @@ def test_the_cells_of_the_join_do_not_depend_on_the_traffic(spark, tmp_path, n_o
     # Band 2761 spans 55.22 to 55.24 N, its sector 5537 ends at 14.278 E, and slot 6827940 begins at noon.
     scene = [report(1, at(0), (55.23, 14.26)), report(2, at(130), (55.23, 14.275)), report(3, at(300), (55.23, 14.3))]
     data_dir = write_tables(tmp_path, ais_reports=numbered(scene + [report(9, at(9_000))] * n_others))
-    visits = steps.neighbour_expand(spark, data_dir).where("mmsi < 9").selectExpr("mmsi", "slot - 6827940", "band", "sector")
+    all_visits = steps.neighbour_expand(spark, data_dir)
+    visits = all_visits.where("mmsi < 9").selectExpr("mmsi", "slot - 6827940", "band", "sector")
     assert sorted(visits.collect()) == [
-        (1, 0, 2761, 5537), (2, 0, 2761, 5537), (2, 0, 2761, 5538), (2, 1, 2761, 5537), (2, 1, 2761, 5538), (3, 1, 2761, 5538),
+        (1, 0, 2761, 5537),
+        (2, 0, 2761, 5537), (2, 0, 2761, 5538), (2, 1, 2761, 5537), (2, 1, 2761, 5538),
+        (3, 1, 2761, 5538),
     ]
     assert sorted(steps.cell_self_join(spark, data_dir).select("mmsi_a", "mmsi_b").collect()) == [(1, 2), (2, 3)]
 

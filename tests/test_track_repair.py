@@ -116,7 +116,7 @@ def test_the_piece_size_does_not_change_the_thinned_track(spark):
 def test_four_times_the_ships_under_one_number_give_about_four_times_the_candidates(spark):
     def n_candidates(side: int) -> int:
         rows = [
-            (2 * ship + heard, SHARED_MMSI, at(600 * heard), *moved(3_000 * (ship // side), 3_000 * (ship % side + heard)))
+            (2 * ship + heard, 1, at(600 * heard), *moved(3_000 * (ship // side), 3_000 * (ship % side + heard)))
             for ship in range(side * side)
             for heard in (0, 1)
         ]

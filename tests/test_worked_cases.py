@@ -14,12 +14,13 @@ def rows_of(result, *columns: str) -> list[tuple]:
 
 
 def zone(zone_id: int, name: str | None, kind: str, *corners: tuple[float, float]) -> dict:
-    return {"zone_id": zone_id, "zone_name": name, "zone_kind": kind, "corners": [{"lat": a, "lon": b} for a, b in corners]}
+    points = [{"lat": lat, "lon": lon} for lat, lon in corners]
+    return {"zone_id": zone_id, "zone_name": name, "zone_kind": kind, "corners": points}
 
 
 @pytest.fixture(scope="module")
 def harbours(tmp_path_factory) -> str:
-    """An L-shaped western harbour whose notch is open water, an eastern one inside a lane, and a zone without an area."""
+    """An L-shaped western harbour whose notch is open water, an eastern one inside a lane, and a zone of no area."""
     zones = [
         zone(1, "West", "harbour", (55, 14), (55, 14.03), (55.01, 14.03), (55.01, 14.01), (55.03, 14.01), (55.03, 14)),
         zone(2, None, "harbour", (55, 14.1), (55, 14.11), (55.01, 14.11), (55.01, 14.1)),
@@ -56,7 +57,8 @@ def test_trips_of_1000_2000_and_4000_seconds_go_east_and_one_of_3000_back(spark,
 
 def test_touching_berths_make_one_area_that_no_chart_shows(spark, harbours):
     assert rows_of(traffic.berthing_area_discovery(spark, harbours), "*") == [
-        (5500, 1400, 1, 1, 1, *WEST_QUAY, True), (5550, 1450, 2, 2, 2, pytest.approx(55.51), pytest.approx(14.51), False)
+        (5500, 1400, 1, 1, 1, *WEST_QUAY, True),
+        (5550, 1450, 2, 2, 2, pytest.approx(55.51), pytest.approx(14.51), False),
     ]
 
 
@@ -65,7 +67,8 @@ def meetings(tmp_path_factory) -> str:
     """Four meetings an hour apart, of which two involve rescue boats, and a vessel that passes another while silent."""
 
     def meet(hour: int, one: int, apart_m: float, cogs: tuple[str, str], **first) -> list[dict]:
-        return [report(one, at(3_600 * hour), cog=cogs[0], **first), report(one + 1, at(3_600 * hour), moved(apart_m), cog=cogs[1])]
+        ts = at(3_600 * hour)
+        return [report(one, ts, cog=cogs[0], **first), report(one + 1, ts, moved(apart_m), cog=cogs[1])]
 
     reports = [
         *meet(0, 1, 100, ("0", "90"), ship_name="Rescue One"),
@@ -78,13 +81,14 @@ def meetings(tmp_path_factory) -> str:
         *(report(20, at(second), moved(40_000 + 5 * second)) for second in (0, 3_600)),
         *(report(21, at(second), moved(46_000, 700), sog="0") for second in (1_200, 1_260, 3_000)),
     ]
-    declared = [(5, 0, " Pilot ", 20), (5, 7_201, "Tanker", None), (6, 7_200, "CARGO", 50), (6, 7_200, "Undefined", 0), (8, 0, None, 80)]
+    declared = [(5, 0, " Pilot ", 20), (5, 7_201, "Tanker", None), (6, 7_200, "CARGO", 50), (6, 7_200, "Undefined", 0)]
+    declared.append((8, 0, None, 80))
     messages = [
-        {"message_id": n, "received_at": at(0), "mmsi": str(mmsi), "sent_at": at(second), "ship_type": kind, "length_m": length}
+        dict(message_id=n, received_at=at(0), mmsi=str(mmsi), sent_at=at(second), ship_type=kind, length_m=length)
         for n, (mmsi, second, kind, length) in enumerate(declared)
     ]
-    noted = [("6", " 005", 7_800), ("5", "6", 7_801), ("5", "9", 7_200), ("5", "10", 7_200), ("5", "5", 7_200), ("5", "?", 0)]
-    notices = [{"notice_id": n, "noticed_at": at(t), "mmsi_1": one, "mmsi_2": other} for n, (one, other, t) in enumerate(noted)]
+    noted = [("6", " 005", 7_800), ("5", "6", 7_801), *(("5", other, 7_200) for other in ("9", "10", "5", "?"))]
+    notices = [dict(notice_id=n, noticed_at=at(t), mmsi_1=one, mmsi_2=other) for n, (one, other, t) in enumerate(noted)]
     folder = tmp_path_factory.mktemp("meetings")
     return write_tables(folder, ais_reports=numbered(reports), static_messages=messages, watch_notices=notices)
 
@@ -105,7 +109,8 @@ def test_clearance_is_measured_in_the_longer_known_length(spark, meetings):
 
 
 def test_each_reason_for_missing_a_notice(spark, meetings):
-    outcomes = rows_of(encounters.notice_detection_check(spark, meetings), "notice_id", "outcome", "n_pairs", "round(closest_m)")
+    checked = encounters.notice_detection_check(spark, meetings)
+    outcomes = rows_of(checked, "notice_id", "outcome", "n_pairs", "round(closest_m)")
     missed = ["not_heard", "filtered_out", "not_close", "unusable", "unusable"]
     assert outcomes == [(0, "detected", 1, 300), *((number, why, 0, None) for number, why in enumerate(missed, 1))]
 
