@@ -3,11 +3,25 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 BLOCKS_TYPE = "ARRAY<STRUCT<text: STRING, words: INT, link_density: DOUBLE, heading: INT, region: INT, core: INT>>"
 
+# A comment, a tag or a declaration. As in a browser, one that is never closed runs to the end of the page. That keeps
+# reading linear, whereas Python's own HTML parser takes quadratic time over such pages.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Elements in which nothing but their own end tag is markup.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+# A reference with more digits than Python will convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # Elements that do not interrupt a block of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q rb ruby "
@@ -68,18 +82,14 @@ class _Container:
 def text_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and white space made single spaces."""
     reader = _BlockReader()
-    # The standard parser raises on marked sections that it does not know; to a browser they are comments.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
-    reader.finish()
+    reader.read(html)
     if len(reader.core) in (0, len(reader.blocks)):
         return reader.blocks
     return [block._replace(core=1 if place in reader.core else -1) for place, block in enumerate(reader.blocks)]
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.core = range(0)
         self._core_score = 0.0
@@ -89,35 +99,56 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["slash"]:
+                self._end(tag)
+            elif tag:
+                self._start(tag, markup["attributes"])
+                if markup["attributes"][-2:] in ("/", " /", '"/', "'/"):
+                    self._end(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._text(html[at:])
+        self._end_block()
+        while len(self._path) > 1:
+            self._close(self._path[-1].tag)
+        self._leave_container(self._path[0])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
         elif tag == "a":
             self._close("a")
         elif tag not in _INLINE:
-            self.end_block()
+            self._end_block()
             if tag not in _UNSEEN and (self._path[-1].tag == "p" or not self._path[-1].unseen):
                 self._close("p")
             if tag in _ENDED_BY.get(self._path[-1].tag, ()):
                 self._close(self._path[-1].tag)
         if tag not in _VOID:
-            self._path.append(_entered(self._path[-1], tag, dict(attributes)))
+            values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            self._path.append(_entered(self._path[-1], tag, values))
             self._open[tag] += 1
             if tag not in _INLINE:
                 self._containers.append(_Container(len(self.blocks)))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag not in _INLINE:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._path[-1].unseen:
+    def _text(self, data: str) -> None:
+        if data and not self._path[-1].unseen:
+            data = unescape(_ENDLESS_REFERENCE.sub("\ufffd", data))
             self._pieces.append(data)
             if self._open["a"]:
                 self._linked += sum(map(len, data.split()))
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             text, element = " ".join(words), self._path[-1]
             density = self._linked / (len(text) - len(words) + 1)
@@ -127,12 +158,6 @@ class _BlockReader(HTMLParser):
                 container.score += share * (1 - density) * (len(words) + _HEADLINE_WORDS * (element.heading == 1))
         self._pieces, self._linked = [], 0
 
-    def finish(self) -> None:
-        self.end_block()
-        while len(self._path) > 1:
-            self._close(self._path[-1].tag)
-        self._leave_container(self._path[0])
-
     def _close(self, tag: str) -> None:
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
@@ -147,9 +172,9 @@ class _BlockReader(HTMLParser):
             self.core, self._core_score = range(container.first_block, len(self.blocks)), container.score
 
 
-def _entered(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _entered(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     """What holds inside an element: the nearest mark decides, but nothing in a sealed side part is the article."""
-    hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     unseen = parent.unseen or hidden or tag in _UNSEEN
     if tag in _INLINE or tag in ("html", "body"):
         return _Element(tag, unseen, parent.heading, parent.region, parent.sealed)
@@ -157,7 +182,7 @@ def _entered(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
         return _Element(tag, unseen, region=1)
     marks = {tag}
     for name in ("class", "id", "role", "itemprop"):
-        for value in (attributes.get(name) or "").split():
+        for value in attributes.get(name, "").split():
             words = [word.lower() for word in _WORD.findall(value)]
             if words and words[0] not in _LAYOUT_WORDS:
                 marks.update(words)

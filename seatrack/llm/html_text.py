@@ -80,6 +80,7 @@ def extract_main_text(
     far as it goes, and repeated rows are each extracted.
 
     Tasks only cut the pages into blocks. The tree is applied as one SQL expression.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     if classifier is None:
         classifier = train_block_classifier(labelled_pages(pages.sparkSession))

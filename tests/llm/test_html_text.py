@@ -4,6 +4,7 @@ import html
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from seatrack.llm import queries
 from seatrack.llm.html_blocks import text_blocks
@@ -58,6 +59,11 @@ def test_empty_broken_repeated_and_very_long_pages(spark):
     assert extract(spark, []) == []
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<a b='", "</", "<script>"])
+def test_markup_that_never_ends_takes_the_rest_of_the_page_at_once(opening):
+    assert [block.text for block in text_blocks(f"<p>text &#{'9' * 5_000};{opening * 200_000}")] == ["text \ufffd"]
+
+
 def test_a_tree_learns_from_the_neighbours_in_a_labelled_table(spark):
     page = "<p>one<p><a href=x>link</a><p>wanted<p>two<p>three<p><a href=x>link</a><p>wanted"
     blocks = page_blocks(frame(spark, "html STRING", [(page,)]), keep=())
