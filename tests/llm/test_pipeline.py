@@ -17,6 +17,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_data, tmp_path)
         one | {"doc_id": 1_000, "text": one["text"].encode().upper().decode(), "lang": None, "source": None},
         other | {"doc_id": 1_001, "text": other["text"] + " one more"},
         other | {"doc_id": 1_001, "text": other["text"] + " one more"},
+        one | {"doc_id": None, "text": " ".join(reversed(one["text"].split())) * 100},
         {"doc_id": 1_002, "text": "12 34"},
         {"doc_id": 1_003},
     ]
@@ -30,10 +31,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_data, tmp_path)
         results.append(docs.collect())
 
     identified, distinct, dissimilar, mixed, encoded = (Counter(row.doc_id for row in rows) for rows in results)
-    assert {1_000, 1_001} <= set(identified) and not {1_002, 1_003} & set(identified)
+    assert {1_000, 1_001, None} <= set(identified) and not {1_002, 1_003} & set(identified)
     assert len(identified) >= 0.98 * table.num_rows
     assert (distinct[one["doc_id"]], distinct[1_000], distinct[1_001]) == (0, 1, 1)
-    assert 1_001 not in dissimilar and set(mixed) < set(dissimilar) < set(distinct) < set(identified)
+    assert (dissimilar[1_001], dissimilar[None]) == (0, 1)
+    assert set(mixed) < set(dissimilar) < set(distinct) < set(identified)
     assert encoded == mixed and set(mixed.values()) == {1, 2, 3}
     digests = {row.doc_id: hashlib.sha256(row.text.encode()).hexdigest() for row in results[-2]}
     assert all((row.decoded_sha256, row.n_tokens) == (digests[row.doc_id], len(row.token_ids)) for row in results[-1])
