@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop copies and near copies, mix the sources and encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder.
-All but the last give the columns that they get. An empty table passes through all of them.
+All but the last give the columns that they get, also extra ones, whatever their names. Texts of any length
+are taken whole, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the languages from the labelled documents, and set ``lang`` to the prediction.
 
     A document goes if its text is null, has no letter or is ambiguous. Without any label, all go.
+    Repeated rows are treated alike.
     """
     rows = docs.selectExpr("struct(*) AS document", "text")
     verdicts = identify_languages(rows, train_language_model(docs), keep=["document"]).where("NOT ambiguous")
