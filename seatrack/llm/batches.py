@@ -23,7 +23,7 @@ class Words(NamedTuple):
 
     text: np.ndarray
     index: np.ndarray
-    distinct: list[str]
+    distinct: pa.Array
 
 
 def map_texts(
@@ -119,7 +119,7 @@ def word_runs(texts: pa.Array, limit: int = 2 * BATCH_BYTES) -> Iterator[Words]:
     for first, last in zip(cuts, cuts[1:]):
         words = slices(data, bounds[first : last + 1]).dictionary_encode()
         per_text = np.diff(np.searchsorted(bounds[first:last], offsets))
-        yield Words(np.repeat(np.arange(len(texts)), per_text), words.indices.to_numpy(), strings(words.dictionary))
+        yield Words(np.repeat(np.arange(len(texts)), per_text), words.indices.to_numpy(), words.dictionary)
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

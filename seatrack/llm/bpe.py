@@ -7,18 +7,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatrack.llm.batches import flat_bytes, map_texts, share, word_runs
+from seatrack.llm.batches import flat_bytes, map_texts, share, strings, word_runs
 from seatrack.llm.transducers import MergeTransducer, Utf8Stream
 
 # The pieces that are encoded separately: contractions, then runs of letters, digits, other signs and spaces.
+# What is a letter or a digit follows the Unicode version of the installed regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DECODE_WINDOW = 8192
+# A worker remembers the ids of the first words that it meets, up to this size.
+_MEMO_BYTES = 48 * 2**20
 
 
 class Codec:
@@ -29,6 +33,7 @@ class Codec:
             raise ValueError("Byte-level ranks must have a token for every byte")
         self._transducer = MergeTransducer(ranks)
         self._splitter = regex.compile(SPLIT_PATTERN)
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
         by_id = {rank: token for token, rank in ranks.items()}
         # The extra entry at the end stands for every id that is no token.
         self._tokens = pa.array([by_id.get(rank, "�".encode()) for rank in range(max(by_id) + 2)], pa.large_binary())
@@ -42,7 +47,7 @@ class Codec:
         """The ids of each UTF-8 text."""
         runs, counts = [pa.array([], pa.int32())], np.zeros(len(texts) + 1, np.int32)
         for words in word_runs(texts):
-            ids = self._encode_words(words.distinct).take(words.index)
+            ids = self._recall_or_encode(words.distinct).take(words.index)
             runs.append(ids.flatten())
             np.add.at(counts, words.text + 1, ids.value_lengths().to_numpy())
         return pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), pa.concat_arrays(runs))
@@ -62,6 +67,18 @@ class Codec:
             yield characters.feed(data.tobytes())
         yield characters.close()
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._encode_words(strings(new_words))
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if sum(part.nbytes for part in (self._known_words, self._known_ids, new_words, new_ids)) <= _MEMO_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.append(known, new)))
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Each distinct piece of these words passes through the transducer once."""
         pieces = _nested(map(self._splitter.findall, words), pa.large_binary())
@@ -76,6 +93,7 @@ def encode(documents: DataFrame, ranks_file: str | Path, keep: Sequence[str] = (
 
     The ids are those of tiktoken's ordinary encoding: there are no special tokens. A null or empty
     text has no ids, and repeated rows are each encoded. Only the submitting machine needs the file.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     codec = _shared_codec(documents, ranks_file)
     return map_texts(documents, lambda texts: [codec.value.encode(texts)], "token_ids ARRAY<INT>", keep)

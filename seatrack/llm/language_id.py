@@ -187,7 +187,7 @@ def _fit_classifiers(
 def _verdicts(texts: pa.Array, model: LanguageModel, fold: np.ndarray, min_odds: float) -> list:
     sums, n_grams = np.zeros((len(texts), len(model.weights))), np.zeros(len(texts))
     for words in word_runs(texts):
-        grams, starts = _gram_buckets(words.distinct, fold)
+        grams, starts = _gram_buckets(strings(words.distinct), fold)
         openings = np.flatnonzero(np.diff(words.text, prepend=-1))
 
         def per_text(per_position: np.ndarray) -> np.ndarray:

@@ -30,6 +30,7 @@ def count_tokens(
     split at spaces across which no token can reach, so that a long text spreads over many batches
     and a batch encodes each distinct word once. A tokenizer whose tokens may span spaces gets its
     texts whole, as does any tokenizer a stretch without spaces.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     path = Path(tokenizer_file)
     kinds = {".model": _SentencePieceCounter, ".json": _TokenizersCounter}
@@ -69,7 +70,7 @@ class _TokenizersCounter:
             splitter is not None
             and len(splitter.pre_tokenize_str("one two three")) >= 3
             and sum(self.lengths(words)) == sum(self.lengths(["".join(words)]))
-            and not any(" " in token.content or token.rstrip for token in self._model.get_added_tokens_decoder().values())
+            and not any(" " in own.content or own.rstrip for own in self._model.get_added_tokens_decoder().values())
         )
 
     def lengths(self, texts: list[str]) -> list[int]:
@@ -89,9 +90,9 @@ def _count(counter: _SentencePieceCounter | _TokenizersCounter, texts: pa.Array,
     totals = np.zeros(len(texts), np.int64)
     last_text = -1
     for words in word_runs(texts, 2 * batch_bytes):
-        per_word = lengths(counter.continued(words.distinct))[words.index]
+        per_word = lengths(counter.continued(strings(words.distinct)))[words.index]
         opening = np.flatnonzero(np.diff(words.text, prepend=last_text))
-        per_word[opening] = lengths([words.distinct[index] for index in words.index[opening]])
+        per_word[opening] = lengths(strings(words.distinct.take(words.index[opening])))
         np.add.at(totals, words.text, per_word)
         last_text = words.text[-1]
     return totals

@@ -56,5 +56,5 @@ def test_words_put_together_give_the_texts(texts, limit):
     rebuilt = [""] * len(texts)
     for run in word_runs(pa.array(texts, pa.string()), limit):
         for text, index in zip(run.text, run.index, strict=True):
-            rebuilt[text] += run.distinct[index]
+            rebuilt[text] += run.distinct[index].as_py().decode()
     assert rebuilt == texts
