@@ -26,7 +26,7 @@ _LAYOUTS = {
         (1, 0.0, 2, "main"), (18, 0.0, 0, "main"), (9, 0.0, 0, "main"), (2, 0.0, 0, "main"), (6, 1.0, 0, "stray"),
         (5, 0.0, 0, "stray"),
     ],
-    "reference entry": [
+    "encyclopaedia entry": [
         (3, 1.0, 0, "stray"), (2, 0.0, 1, "main"), (70, 0.25, 0, "main"), (1, 0.0, 2, "main"), (95, 0.35, 0, "main"),
         (14, 0.45, 0, "main"), (2, 0.0, 3, "main"), (160, 0.2, 0, "main"), (6, 0.95, 0, "links"), (1, 0.0, 3, "side"),
         (2, 1.0, 0, "side"), (2, 1.0, 0, "side"), (26, 0.3, 0, "side"), (2, 1.0, 0, "side"),
