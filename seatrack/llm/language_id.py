@@ -89,6 +89,7 @@ def identify_languages(
     its probability. The verdict is ``ambiguous`` unless that language is ``min_odds`` times as likely
     as the next. A text that is null or has no letter is ``und`` with score 0 and ambiguous, as is any
     text for a model that has learnt no language. Repeated rows get the same verdict.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     shared = share(documents.sparkSession, (model, _letter_table()))
     return map_texts(
@@ -104,10 +105,11 @@ def _training_sample(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame
         "string(lang) AS lang", f"xxhash64({seed}, text) AS draw", "text"
     )
     draws = materialize(usable.select("lang", "draw").distinct())
-    quota = max(1, max_rows // max(1, draws.select("lang").distinct().count()))
-    # One language may hold most rows, so its first draws are found lane by lane.
-    per_lane = top_per(draws, ["lang", "pmod(draw, 1024)"], ["draw"], quota).drop("place")
-    chosen = top_per(per_lane, ["lang"], ["draw"], quota)
+    counts = materialize(draws.groupBy("lang").count())
+    quota = max(1, max_rows // max(1, counts.count()))
+    # Draws are uniform, so even a language with most rows need only rank about twice its quota.
+    is_early = f"draw / {2.0**64}D + 0.5 <= (2 * {quota} + 50) / count"
+    chosen = top_per(draws.join(counts, "lang").where(is_early), ["lang"], ["draw"], quota)
     return first_per(usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi"), ["lang", "draw"], ["draw"])
 
 
