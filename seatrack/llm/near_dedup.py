@@ -15,12 +15,15 @@ from seatrack.functions.sql import exprs, over
 from seatrack.llm.batches import by_bytes, flat_bytes, map_texts, slices
 from seatrack.llm.superminhash import band_keys, shingle_sets, signatures
 from seatrack.operators.graph import connected_components
+from seatrack.operators.rows import stacked
 from seatrack.sources.scratch import materialize
 
 _BATCH_BYTES = 2 * 2**20
 # Sets are verified in blocks of about so many shingles. The weight bounds the number of sets in a block both ways.
-_BLOCK_SHINGLES = 250_000
-_WEIGHT = "least(greatest(size, 500), 50000)"
+_BLOCK_SHINGLES = 500_000
+_WEIGHT = "least(greatest(size, 100), 100000)"
+# A further block costs a leader only one more copy of itself, so its blocks are small.
+_LEADER_BLOCK_SHINGLES = 10_000
 # Shingles are counted in shards of about this size.
 _SHARD_SHINGLES = 1_000_000
 
@@ -60,6 +63,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     too few of its shingles occur anywhere else. The rest are verified against their bucket's most
     typical member. Only those that this leaves outside its group are compared with the other members,
     in blocks. Every link is confirmed on full sets, and no bucket is capped or skipped.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     signed = materialize(_signed(documents, similarity))
     linkable = signed.where("doc_id IS NOT NULL")
@@ -77,8 +81,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(documents, similarity).where("NOT kept").select("doc_id")
-    return documents.join(materialize(dropped), "doc_id", "left_anti")
+    dropped = materialize(near_duplicates(documents, similarity).where("NOT kept").select("doc_id"))
+    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,7 +137,7 @@ def _full_sets(documents: DataFrame, candidates: DataFrame, similarity: Similari
 
 
 def _shared_counts(sets: DataFrame) -> DataFrame:
-    """Each set's ``size``, and the number of its shingles that are ``shared`` with any other."""
+    """Each set's ``size``, how many of its shingles are ``shared``, and the ``echoes`` of these in other sets."""
     n_shards = (sets.selectExpr("sum(size)").first()[0] or 0) // _SHARD_SHINGLES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,27 +154,27 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
 
     def count(shard: pa.Table) -> pa.Table:
         shingles, owners = (flat_bytes(column.combine_chunks())[0].view(np.int64) for column in shard.columns[1:])
-        order = np.argsort(shingles)
-        same = np.diff(shingles[order]) == 0
-        set_ids, counts = np.unique(owners[order[np.append(same, False) | np.append(False, same)]], return_counts=True)
-        return pa.table({"set_id": set_ids, "size": np.zeros_like(counts), "shared": counts})
+        _, numbered, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        echoes = pa.table({"set_id": owners, "echoes": counts[numbered] - 1}).filter(counts[numbered] > 1)
+        totals = echoes.group_by("set_id", use_threads=False).aggregate([("echoes", "count"), ("echoes", "sum")])
+        return totals.rename_columns({"echoes_count": "shared", "echoes_sum": "echoes"})
 
     dealt = sets.select("set_id", "shingles").mapInArrow(deal, "shard BIGINT, shingles BINARY, owners BINARY")
-    counted = dealt.groupBy("shard").applyInArrow(count, "set_id BIGINT, size BIGINT, shared BIGINT")
-    parts = counted.unionByName(sets.selectExpr("set_id", "size", "0L AS shared"))
-    return parts.groupBy("set_id").agg(*exprs("max(size) AS size", "sum(shared) AS shared"))
+    counted = dealt.groupBy("shard").applyInArrow(count, "set_id BIGINT, shared BIGINT, echoes BIGINT")
+    parts = stacked(counted, sets.selectExpr("set_id", "size", "0L AS shared"))
+    return parts.groupBy("set_id").agg(*exprs("max(size) AS size", "sum(shared) AS shared", "sum(echoes) AS echoes"))
 
 
 def _plausible_members(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The bucket members whose shared shingles would be enough for a link, each with its bucket's ``leader``.
 
     This is what empties the buckets of a passage that many different documents quote. The leader is
-    the member with the least text of its own, which in a family of copies is the original.
+    the member whose shingles are the commonest, which in a family of copies is nearest to the original.
     """
     counts = _shared_counts(sets)
     hopeful = counts.where(similarity.links(counts["shared"], counts["size"], counts["shared"]))
     members = materialize(candidates.join(hopeful, "set_id"))
-    leader = "min(struct(-shared / size AS rank, node, set_id, size)) AS leader"
+    leader = "min(struct(-echoes / size AS rank, node, set_id, size)) AS leader"
     buckets = members.groupBy("bucket").agg(*exprs(leader, "min(size) AS smallest", "count(*) AS n_members"))
     led = members.join(materialize(buckets.where("n_members > 1")), "bucket")
     plausible = led.where(similarity.links(led["shared"], led["size"], led["smallest"]))
@@ -180,7 +184,7 @@ def _plausible_members(candidates: DataFrame, sets: DataFrame, similarity: Simil
 def _leader_blocks(members: DataFrame) -> DataFrame:
     """Blocks in which each leader is compared once with everything that it leads in any bucket."""
     followers = materialize(members.where("set_id != leader.set_id").drop("bucket").distinct())
-    n_blocks = f"sum({_WEIGHT}) DIV {_BLOCK_SHINGLES} + 1 AS n_blocks"
+    n_blocks = f"sum({_WEIGHT}) DIV ({_LEADER_BLOCK_SHINGLES} + 4 * max({_WEIGHT})) + 1 AS n_blocks"
     leaders = materialize(followers.groupBy("leader").agg(*exprs(n_blocks)))
     led = followers.join(leaders, "leader").selectExpr(
         "xxhash64(leader.set_id, pmod(set_id, n_blocks)) AS block", "set_id", "node AS label", "false AS probes"
@@ -242,24 +246,46 @@ def _verified(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 def _spanning_links(labels: tuple, probes: tuple, sets: list[np.ndarray], similarity: Similarity) -> list[tuple]:
     """Union-find over one block: only the links that join two groups are given, so never more than it has sets."""
-    parent = {label: label for label in labels}
+    root, links = np.array(labels), []
+    for probe, rivals in _rivals(np.flatnonzero(probes), sets, similarity):
+        own, batch = sets[probe], 8
+        # One link settles a whole group, so rivals are verified a few at a time.
+        while len(rivals := rivals[root[rivals] != root[probe]]):
+            others, rivals, batch = rivals[:batch], rivals[batch:], 4 * batch
+            sizes = np.array([len(sets[other]) for other in others])
+            theirs = np.concatenate([sets[other] for other in others])
+            is_common = own[np.searchsorted(own[:-1], theirs)] == theirs
+            common = np.add.reduceat(is_common, np.cumsum(sizes) - sizes, dtype=np.int64)
+            for other in others[similarity.links(common, len(own), sizes)]:
+                low, high = sorted(root[[probe, other]])
+                if low != high:
+                    root[root == high] = low
+                    links.append((high, low))
+    return links
+
 
-    def find(label: int) -> int:
-        while parent[label] != label:
-            parent[label] = label = parent[parent[label]]
-        return label
+def _rivals(probes: np.ndarray, sets: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probe with the sets of its block that may be similar to it.
 
+    With every set's shingles ordered from the rarest, two similar sets first agree at a place from
+    which enough of both is left for a link. So only those first shingles need to be looked up.
+    """
+    if len(probes) <= 2:
+        yield from ((probe, np.arange(len(sets))) for probe in probes)
+        return
     sizes = np.array([len(own) for own in sets])
-    starts = np.cumsum(sizes) - sizes
-    vocabulary, numbered = np.unique(np.concatenate(sets), return_inverse=True)
-    links = []
-    for probe in np.flatnonzero(probes):
-        in_probe = np.zeros(len(vocabulary), bool)
-        in_probe[numbered[starts[probe] : starts[probe] + sizes[probe]]] = True
-        common = np.add.reduceat(in_probe[numbered], starts, dtype=np.int64)
-        for other in np.flatnonzero(similarity.links(common, sizes[probe], sizes)):
-            low, high = sorted((find(labels[probe]), find(labels[other])))
-            if low != high:
-                parent[high] = low
-                links.append((high, low))
-    return links
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, numbered, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.argsort(np.argsort(counts))[numbered]
+    ordered = np.sort(owner * len(counts) + rarity) % len(counts)
+    left = np.cumsum(sizes)[owner] - np.arange(len(owner))
+    is_early = similarity.links(left, sizes[owner], np.maximum(left, sizes.min()))
+    owner, ordered = owner[is_early], ordered[is_early]
+    holders = owner[np.argsort(ordered)]
+    bounds = np.append(0, np.cumsum(np.bincount(ordered)))
+    for probe in probes:
+        early = ordered[slice(*np.searchsorted(owner, [probe, probe + 1]))]
+        is_rival = np.zeros(len(sets), bool)
+        for start, end in zip(bounds[early].tolist(), bounds[early + 1].tolist()):
+            is_rival[holders[start:end]] = True
+        yield probe, np.flatnonzero(is_rival)

@@ -49,7 +49,8 @@ def test_thresholds_chains_and_odd_rows(spark):
 
 
 def test_crowded_buckets_lose_no_link_when_split_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_BLOCK_SHINGLES", 10_000)
+    monkeypatch.setattr(near_dedup, "_BLOCK_SHINGLES", 2_500)
+    monkeypatch.setattr(near_dedup, "_LEADER_BLOCK_SHINGLES", 500)
     rng, template, passage = random.Random(5), words(6, 120), words(7, 60)
     # The same few edits recur, so that variants share most shingles with others and yet form many groups.
     variants = [[f"edit{n}" if n in edits else word for n, word in enumerate(template)] for edits in (
