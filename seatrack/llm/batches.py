@@ -12,8 +12,9 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = 0x20
 _CODE_POINTS = 0x110000
 
@@ -48,7 +49,25 @@ def map_texts(
         for batch in by_bytes(batches, "_utf8", batch_bytes):
             yield pa.record_batch([*batch.columns[:-1], *compute(batch["_utf8"].fill_null(b""))], names=schema.names)
 
-    return texts.mapInArrow(run, schema)
+    return map_batches(texts, run, schema)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows, using little memory outside the executor's heap.
+
+    Spark hands over batches of 64 MB, of which both sides hold copies. Unless the session has its own
+    limit, this lowers it to ``BATCH_BYTES``. After a task, the worker gives back what Arrow has freed.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_BYTES_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -65,11 +84,11 @@ class _WithCode:
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into even slices, each with at most ``limit`` bytes in ``column`` beyond its first row."""
+    """Cut batches into even slices, each as near to ``limit`` bytes in ``column`` as whole rows allow."""
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1, dtype=np.int64)
-            targets = np.linspace(0, ends[-1], -(-ends[-1] // limit) + 1)
+            targets = np.linspace(0, ends[-1], max(round(ends[-1] / limit), 1) + 1)
             cuts = np.unique(np.searchsorted(ends, targets, side="right"))
             yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 

@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _DECODE_WINDOW = 8192
 # A worker remembers the ids of the first words that it meets, up to this size.
-_MEMO_BYTES = 48 * 2**20
+_MEMO_BYTES = 24 * 2**20
 
 
 class Codec:

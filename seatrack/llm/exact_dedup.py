@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seatrack.functions.sql import SO_FAR, exprs, over
-from seatrack.llm.batches import by_bytes, flat_bytes, lowered_bytes, slices
+from seatrack.llm.batches import by_bytes, flat_bytes, lowered_bytes, map_batches, slices
 from seatrack.operators.rows import stacked
 from seatrack.sources.scratch import materialize
 
@@ -113,15 +113,10 @@ def fingerprints(documents: DataFrame, polynomials: Polynomials = Polynomials())
     row = f"{texts.drop('text').schema.toNullable().toDDL()}, text_sha256 STRING"
     hashes = f"{row}, chunk_no BIGINT, n_bytes BIGINT, hash_0 BIGINT, shift_0 BIGINT, hash_1 BIGINT, shift_1 BIGINT"
     # A text of one chunk is hashed where it is read. The chunks of longer ones are dealt out to all tasks.
-    short = texts.where(f"octet_length(text) <= {size}").mapInArrow(
-        lambda batches: polynomials.hashed(_chunks(batches, size, digest=True)), hashes
-    )
-    long = (
-        texts.where(f"octet_length(text) > {size}")
-        .mapInArrow(lambda batches: _chunks(batches, size, digest=True), f"{row}, {_CHUNK_SCHEMA}")
-        .repartition("doc_id", "version", "chunk_no")
-        .mapInArrow(polynomials.hashed, hashes)
-    )
+    cut, is_short = partial(_chunks, size=size, digest=True), f"octet_length(text) <= {size}"
+    short = map_batches(texts.where(is_short), lambda batches: polynomials.hashed(cut(batches)), hashes)
+    long_chunks = map_batches(texts.where(f"NOT {is_short}"), cut, f"{row}, {_CHUNK_SCHEMA}")
+    long = map_batches(long_chunks.repartition("doc_id", "version", "chunk_no"), polynomials.hashed, hashes)
     combined = [
         f"bigint(sum(hash_{k} * shift_{k} % {prime}) DIV {_REPEATS} % {prime}) AS hash_{k}"
         for k, prime in enumerate(polynomials.primes)
@@ -170,10 +165,11 @@ def _differing_rows(members: DataFrame, texts: DataFrame, chunk_bytes: int) -> D
         "keeper.row_no AS keeper",
         f"explode(IF(row_no = keeper.row_no, sequence(0, {lanes} - 1), array(pmod(hash(row_no), {lanes})))) AS lane",
     )
-    chunks = (
-        texts.join(seats, exprs("doc_id <=> member_id AND version = member_version"))
-        .select("row_no", "keeper", "lane", "text")
-        .mapInArrow(partial(_chunks, size=chunk_bytes), f"row_no BIGINT, keeper BIGINT, lane BIGINT, {_CHUNK_SCHEMA}")
+    seated = texts.join(seats, exprs("doc_id <=> member_id AND version = member_version"))
+    chunks = map_batches(
+        seated.select("row_no", "keeper", "lane", "text"),
+        partial(_chunks, size=chunk_bytes),
+        f"row_no BIGINT, keeper BIGINT, lane BIGINT, {_CHUNK_SCHEMA}",
     )
     keepers_chunk = f"first(chunk) {over(['keeper', 'lane', 'chunk_no'], ['row_no != keeper'], SO_FAR)}"
     return chunks.selectExpr("row_no", f"chunk != {keepers_chunk} AS differs").where("differs").select("row_no")

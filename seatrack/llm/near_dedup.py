@@ -12,20 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.functions.sql import exprs, over
-from seatrack.llm.batches import by_bytes, flat_bytes, map_texts, slices
+from seatrack.llm.batches import by_bytes, flat_bytes, map_batches, map_texts, slices
 from seatrack.llm.superminhash import band_keys, shingle_sets, signatures
 from seatrack.operators.graph import connected_components
 from seatrack.operators.rows import stacked
 from seatrack.sources.scratch import materialize
 
-_BATCH_BYTES = 2 * 2**20
 # Sets are verified in blocks of about so many shingles. The weight bounds the number of sets in a block both ways.
 _BLOCK_SHINGLES = 500_000
 _WEIGHT = "least(greatest(size, 100), 100000)"
 # A further block costs a leader only one more copy of itself, so its blocks are small.
 _LEADER_BLOCK_SHINGLES = 10_000
 # Shingles are counted in shards of about this size.
-_SHARD_SHINGLES = 1_000_000
+_SHARD_SHINGLES = 500_000
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     schema = "n_shingles BIGINT, set_key BINARY, buckets ARRAY<BIGINT>"
-    signed = map_texts(texts, sign, schema, ["doc_id"], batch_bytes=_BATCH_BYTES)
+    signed = map_texts(texts, sign, schema, ["doc_id"])
     # An empty set equals no other document's.
     return signed.withColumn("set_key", F.expr("IF(n_shingles = 0, binary(string(doc_id)), set_key)"))
 
@@ -132,7 +131,7 @@ def _full_sets(documents: DataFrame, candidates: DataFrame, similarity: Similari
     wanted = candidates.select("node").distinct()
     texts = documents.selectExpr("bigint(doc_id) AS node", "text").join(wanted, "node", "left_semi")
     once = texts.selectExpr("text", f"NOT text <=> lag(text) {over(['node'], ['text'])} AS is_new").where("is_new")
-    sets = map_texts(once, shingle, "set_key BINARY, shingles BINARY", [], batch_bytes=_BATCH_BYTES)
+    sets = map_texts(once, shingle, "set_key BINARY, shingles BINARY", [])
     return sets.selectExpr("xxhash64(set_key) AS set_id", "length(shingles) DIV 8 AS size", "shingles")
 
 
@@ -141,7 +140,7 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
     n_shards = (sets.selectExpr("sum(size)").first()[0] or 0) // _SHARD_SHINGLES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "shingles", 8 * _SHARD_SHINGLES):
+        for batch in by_bytes(batches, "shingles"):
             data, offsets = flat_bytes(batch["shingles"])
             shingles = data.view(np.uint64)
             shard = (shingles % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
@@ -159,7 +158,7 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
         totals = echoes.group_by("set_id", use_threads=False).aggregate([("echoes", "count"), ("echoes", "sum")])
         return totals.rename_columns({"echoes_count": "shared", "echoes_sum": "echoes"})
 
-    dealt = sets.select("set_id", "shingles").mapInArrow(deal, "shard BIGINT, shingles BINARY, owners BINARY")
+    dealt = map_batches(sets.select("set_id", "shingles"), deal, "shard BIGINT, shingles BINARY, owners BINARY")
     counted = dealt.groupBy("shard").applyInArrow(count, "set_id BIGINT, shared BIGINT, echoes BIGINT")
     parts = stacked(counted, sets.selectExpr("set_id", "size", "0L AS shared"))
     return parts.groupBy("set_id").agg(*exprs("max(size) AS size", "sum(shared) AS shared", "sum(echoes) AS echoes"))
@@ -241,7 +240,7 @@ def _verified(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
 
     seated = seats.join(sets, "set_id").select("block", "label", "probes", "shingles")
-    return seated.repartition("block").sortWithinPartitions("block").mapInArrow(verify, "one BIGINT, other BIGINT")
+    return map_batches(seated.repartition("block").sortWithinPartitions("block"), verify, "one BIGINT, other BIGINT")
 
 
 def _spanning_links(labels: tuple, probes: tuple, sets: list[np.ndarray], similarity: Similarity) -> list[tuple]:
