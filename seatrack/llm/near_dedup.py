@@ -25,6 +25,7 @@ _WEIGHT = "least(greatest(size, 100), 100000)"
 _LEADER_BLOCK_SHINGLES = 10_000
 # Shingles are counted in shards of about this size.
 _SHARD_SHINGLES = 500_000
+_PARCEL_SCHEMA = "shard BIGINT, records BINARY"
 
 
 @dataclass(frozen=True)
@@ -142,28 +143,48 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "shingles"):
             data, offsets = flat_bytes(batch["shingles"])
-            shingles = data.view(np.uint64)
-            shard = (shingles % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shard, kind="stable")
-            shards, starts = np.unique(shard[order], return_index=True)
-            owners = np.repeat(batch["set_id"].to_numpy(), np.diff(offsets) // 8)
-            bounds = np.append(starts, len(order))
-            packed = [slices(column[order], bounds).cast(pa.binary()) for column in (shingles, owners)]
-            yield pa.record_batch([shards.astype(np.int64), *packed], names=["shard", "shingles", "owners"])
+            yield _parcels(n_shards, data.view(np.int64), np.repeat(batch["set_id"].to_numpy(), np.diff(offsets) // 8))
 
     def count(shard: pa.Table) -> pa.Table:
-        shingles, owners = (flat_bytes(column.combine_chunks())[0].view(np.int64) for column in shard.columns[1:])
+        shingles, owners = _unpacked(shard, width=2)
         _, numbered, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        echoes = pa.table({"set_id": owners, "echoes": counts[numbered] - 1}).filter(counts[numbered] > 1)
-        totals = echoes.group_by("set_id", use_threads=False).aggregate([("echoes", "count"), ("echoes", "sum")])
-        return totals.rename_columns({"echoes_count": "shared", "echoes_sum": "echoes"})
-
-    dealt = map_batches(sets.select("set_id", "shingles"), deal, "shard BIGINT, shingles BINARY, owners BINARY")
-    counted = dealt.groupBy("shard").applyInArrow(count, "set_id BIGINT, shared BIGINT, echoes BIGINT")
+        echoes = counts[numbered] - 1
+        per_set = _sums_by_key(*np.stack([owners, np.ones_like(echoes), echoes])[:, echoes > 0])
+        return pa.table(_parcels(n_shards, *per_set))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        return pa.table(_sums_by_key(*_unpacked(shard, width=3)), names=["set_id", "shared", "echoes"])
+
+    counted = (
+        map_batches(sets.select("set_id", "shingles"), deal, _PARCEL_SCHEMA)
+        .groupBy("shard")
+        .applyInArrow(count, _PARCEL_SCHEMA)
+        .groupBy("shard")
+        .applyInArrow(add_up, "set_id BIGINT, shared BIGINT, echoes BIGINT")
+    )
     parts = stacked(counted, sets.selectExpr("set_id", "size", "0L AS shared"))
     return parts.groupBy("set_id").agg(*exprs("max(size) AS size", "sum(shared) AS shared", "sum(echoes) AS echoes"))
 
 
+def _parcels(n_shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """Records of 64-bit numbers, packed into one row for each shard of their keys, which is far cheaper to shuffle."""
+    shard = (keys % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shard, kind="stable")
+    shards, starts = np.unique(shard[order], return_index=True)
+    records = np.column_stack([keys, *values])[order]
+    packed = slices(records.ravel(), np.append(starts, len(records)) * records.shape[1])
+    return pa.record_batch({"shard": shards.astype(np.int64), "records": packed.cast(pa.binary())})
+
+
+def _unpacked(parcels: pa.Table, width: int) -> np.ndarray:
+    return flat_bytes(parcels["records"].combine_chunks())[0].view(np.int64).reshape(-1, width).T
+
+
+def _sums_by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    distinct, numbered = np.unique(keys, return_inverse=True)
+    return [distinct, *(np.bincount(numbered, column).astype(np.int64) for column in values)]
+
+
 def _plausible_members(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The bucket members whose shared shingles would be enough for a link, each with its bucket's ``leader``.
 
