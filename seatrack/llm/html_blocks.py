@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 BLOCKS_TYPE = "ARRAY<STRUCT<text: STRING, words: INT, link_density: DOUBLE, heading: INT, region: INT, core: INT>>"
@@ -48,6 +49,8 @@ _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A headline says as much about where the article is as this many words.
 _HEADLINE_WORDS = 30
+# An article's running text begins within so many blocks of its headline.
+_LEAD_BLOCKS = 4
 
 
 class Block(NamedTuple):
@@ -76,6 +79,7 @@ class _Element(NamedTuple):
 @dataclass
 class _Container:
     first_block: int
+    number: int = 0
     score: float = 0.0
 
 
@@ -83,13 +87,21 @@ def text_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and white space made single spaces."""
     reader = _BlockReader()
     reader.read(html)
+    if wrappers := reader.wrappers():
+        reader = _BlockReader(wrappers)
+        reader.read(html)
     if len(reader.core) in (0, len(reader.blocks)):
         return reader.blocks
     return [block._replace(core=1 if place in reader.core else -1) for place, block in enumerate(reader.blocks)]
 
 
 class _BlockReader:
-    def __init__(self):
+    """Containers are numbered as they begin. The names of those that are ``unmarked`` mark no side part."""
+
+    def __init__(self, unmarked: frozenset[int] = frozenset()):
+        self._unmarked = unmarked
+        self._n_containers = 0
+        self._sealed: dict[int, range] = {}
         self.blocks: list[Block] = []
         self.core = range(0)
         self._core_score = 0.0
@@ -118,6 +130,26 @@ class _BlockReader:
             self._close(self._path[-1].tag)
         self._leave_container(self._path[0])
 
+    def wrappers(self) -> frozenset[int]:
+        """The containers whose names, such as "content-sidebar-wrap", hide what can only be the article.
+
+        If next to no text is left outside the side parts, they are those around the first headline that
+        has running text after it.
+        """
+        words = [block.words * (1 - block.link_density) for block in self.blocks]
+        outside = [(block, count) for block, count in zip(self.blocks, words) if block.region >= 0]
+        if sum(count for _, count in outside) >= _HEADLINE_WORDS or any(block.region for block, _ in outside):
+            return frozenset()
+        words_up_to = [0, *accumulate(words)]
+        for place, block in enumerate(self.blocks):
+            if block.heading == 1 and sum(words[place + 1 : place + 1 + _LEAD_BLOCKS]) >= _HEADLINE_WORDS:
+                return frozenset(
+                    number
+                    for number, held in self._sealed.items()
+                    if place in held and words_up_to[held.stop] - words_up_to[place + 1] >= _HEADLINE_WORDS
+                )
+        return frozenset()
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
@@ -131,10 +163,11 @@ class _BlockReader:
                 self._close(self._path[-1].tag)
         if tag not in _VOID:
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-            self._path.append(_entered(self._path[-1], tag, values))
+            self._n_containers += tag not in _INLINE
+            self._path.append(_entered(self._path[-1], tag, values, self._n_containers in self._unmarked))
             self._open[tag] += 1
             if tag not in _INLINE:
-                self._containers.append(_Container(len(self.blocks)))
+                self._containers.append(_Container(len(self.blocks), self._n_containers))
 
     def _end(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -168,11 +201,14 @@ class _BlockReader:
 
     def _leave_container(self, element: _Element) -> None:
         container = self._containers.pop()
+        held = range(container.first_block, len(self.blocks))
+        if element.sealed:
+            self._sealed[container.number] = held
         if container.score >= self._core_score and element.region >= 0:
-            self.core, self._core_score = range(container.first_block, len(self.blocks)), container.score
+            self.core, self._core_score = held, container.score
 
 
-def _entered(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _entered(parent: _Element, tag: str, attributes: dict[str, str], is_wrapper: bool) -> _Element:
     """What holds inside an element: the nearest mark decides, but nothing in a sealed side part is the article."""
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     unseen = parent.unseen or hidden or tag in _UNSEEN
@@ -187,7 +223,7 @@ def _entered(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element
             if words and words[0] not in _LAYOUT_WORDS:
                 marks.update(words)
     heading = int(tag[1]) if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else parent.heading
-    if side := marks & _SIDE_MARKS:
+    if side := ({tag} if is_wrapper else marks) & _SIDE_MARKS:
         # A form may wrap a whole page, and an article's own header holds its headline.
         opens = side == {"form"} or (side == {"header"} and parent.region > 0)
         return _Element(tag, unseen, heading, -1, parent.sealed or not opens)

@@ -43,6 +43,21 @@ def test_the_same_story_comes_out_of_different_layouts(spark):
     assert extract(spark, layouts) == [STORY_TEXT] * len(layouts)
 
 
+def test_a_wrapper_that_is_named_like_a_side_part_does_not_hide_the_story(spark):
+    sides = f"<div class=sidebar><p>{OTHER}</div>"
+    layouts = [
+        f"<nav>{MENU}</nav><div class=content-sidebar-wrap><article>{STORY}</article>{sides}</div>",
+        f"<div id=menu-container><div class='page sidebar-right'><div class=post>{STORY}</div>{sides}</div></div>",
+        f"{MENU}<article class='post comments-open'>{STORY}</article><div id=comments>{f'<p>{OTHER}' * 20}</div>",
+    ]
+    no_story = [
+        f"<div class=header><h1>Site</h1><p>All the news</div><div id=comments><article><p>{OTHER}</article></div>",
+        f"<aside><h1>Popular</h1><p>{FIRST}<p>{SECOND}</aside>",
+    ]
+    beside = f"<div class=modal><h1>Subscribe</h1><p>{OTHER}</div><div>{STORY}</div>"
+    assert extract(spark, [*layouts, beside, *no_story]) == [STORY_TEXT] * 4 + [""] * 2
+
+
 def test_references_white_space_and_unseen_content():
     page = (
         "<title>T</title><style>p{}</style><p> a&amp;b\n\t&lt;i&gt; &#233;&#x1F6A2;<b>bo</b>ld<br>next"
