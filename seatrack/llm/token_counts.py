@@ -15,6 +15,8 @@ from seatrack.llm.batches import BATCH_BYTES, map_texts, share, strings, word_ru
 _WORD_MARK = "▁"
 # Strings per call of a tokenizer, which holds all their encodings at once.
 _CALL_SIZE = 10_000
+# A stretch without spaces is encoded in parts of about so many characters.
+_PART_CHARS = 4096
 
 
 def count_tokens(
@@ -28,8 +30,9 @@ def count_tokens(
 
     Texts are encoded in batches of about ``batch_bytes``, and only lengths leave the task. They are
     split at spaces across which no token can reach, so that a long text spreads over many batches
-    and a batch encodes each distinct word once. A tokenizer whose tokens may span spaces gets its
-    texts whole, as does any tokenizer a stretch without spaces.
+    and a batch encodes each distinct word once. A SentencePiece model that changes no characters and
+    falls back on bytes also gets long stretches without spaces in parts, cut between two characters that
+    no token joins. Where neither kind of cut is safe, a text or stretch is encoded whole.
     An empty table gives no rows, and other columns are ignored whatever their names.
     """
     path = Path(tokenizer_file)
@@ -50,14 +53,31 @@ class _SentencePieceCounter:
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         marks_first_word = self._model.normalize("a") == f"{_WORD_MARK}a"
         self.works_by_word = marks_first_word and not any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in pieces)
+        # Spaces, a capital, a ligature, a combining accent and a control character: what normalisers change.
+        probe = " A  \ufb01e\u0301\x01 "
+        keeps_characters = self._model.normalize(probe) == f" {probe}".replace(" ", _WORD_MARK)
+        self._works_by_part = keeps_characters and self._model.is_byte(self._model.piece_to_id("<0x00>"))
+        self._joined_pairs = {piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1)}
 
     def lengths(self, texts: list[str]) -> list[int]:
-        return [len(ids) for ids in self._model.encode(texts, num_threads=1)]
+        short = self._model.encode([text if len(text) <= _PART_CHARS else "" for text in texts], num_threads=1)
+        return [len(ids) if len(text) <= _PART_CHARS else self._long_length(text) for text, ids in zip(texts, short)]
 
     def continued(self, words: list[str]) -> list[str]:
         """The model puts a space before its input, which stands in for the one that these words begin with."""
         return [word[1:] for word in words]
 
+    def _long_length(self, text: str) -> int:
+        """A part begins with the character before its cut, which takes the model's leading space and is counted off."""
+        total, start, cut = 0, 0, _PART_CHARS
+        while self._works_by_part and cut < len(text):
+            if text[cut - 1 : cut + 1].replace(" ", _WORD_MARK) in self._joined_pairs:
+                cut += 1
+            else:
+                total += len(self._model.encode(text[start:cut])) - len(self._model.encode(text[cut - 1]))
+                start, cut = cut - 1, cut + _PART_CHARS
+        return total + len(self._model.encode(text[start:]))
+
 
 class _TokenizersCounter:
     def __init__(self, path: Path):

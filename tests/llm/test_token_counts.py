@@ -1,5 +1,7 @@
 """Token counts equal those of the tokenizers' own libraries on whole texts."""
 
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +33,16 @@ def test_counts_survive_splitting_into_small_batches(spark, name):
     assert sorted(counts.collect()) == [(n, len((t or "").encode()), expected(t or "")) for n, t in enumerate(texts)]
 
 
+def test_long_stretches_without_spaces_are_counted_in_parts(spark):
+    rng = random.Random(4)
+    alphabets = ["日本語のテキスト。", "the-ring", "ab\n\t🚢e\u0301", ["  ", "▁", "=", "the", "<s>", "0"], "a", ["  "]]
+    texts = ["".join(rng.choices(alphabet, k=60_000)) for alphabet in alphabets]
+    texts.append(" ".join(texts))
+    counts = count_tokens(documents(spark, texts), queries.tokenizer_file(queries.COUNTING_TOKENIZER))
+    expected = library_count(queries.COUNTING_TOKENIZER)
+    assert [row.n_tokens for row in sorted(counts.collect())] == [expected(text) for text in texts]
+
+
 def test_every_document_is_counted_against_the_limit(spark, sample_data):
     expected = library_count(queries.COUNTING_TOKENIZER)
     table = pq.read_table(sample_data / "sf0.001/documents.parquet").to_pylist()
