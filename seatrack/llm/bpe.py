@@ -8,16 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.llm.batches import flat_bytes, map_texts, share, strings, word_runs
 from seatrack.llm.transducers import MergeTransducer, Utf8Stream
+from seatrack.llm.unicode_classes import compile_spelled_out
 
 # The pieces that are encoded separately: contractions, then runs of letters, digits, other signs and spaces.
-# What is a letter or a digit follows the Unicode version of the installed regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DECODE_WINDOW = 8192
@@ -32,7 +31,7 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("Byte-level ranks must have a token for every byte")
         self._transducer = MergeTransducer(ranks)
-        self._splitter = regex.compile(SPLIT_PATTERN)
+        self._splitter = compile_spelled_out(SPLIT_PATTERN)
         self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
         by_id = {rank: token for token, rank in ranks.items()}
         # The extra entry at the end stands for every id that is no token.

@@ -46,6 +46,15 @@ def test_any_text_is_encoded_as_by_the_library(codec_and_library, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_letters_and_digits_of_every_script_are_split_as_by_the_library(ranks_file):
+    # A contraction is a piece of its own only after a letter, a digit or a space.
+    characters = [chr(code) for code in range(0, 0x40000, 7) if not 0xD800 <= code < 0xE000]
+    texts = [f"{character}'s 1{character}0" for character in characters]
+    ids = bpe.Codec.from_file(ranks_file).encode(pa.array(texts)).to_pylist()
+    expected = library(read_ranks(ranks_file))
+    assert sum(own != expected.encode_ordinary(text) for own, text in zip(ids, texts)) == 0
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_any_ranks_compile_also_when_the_table_keeps_overflowing(seed):
     rng = random.Random(seed)
