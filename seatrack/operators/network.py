@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from seatrack.functions.clock import HOUR_S, time_slots
-from seatrack.functions.sql import BEFORE, exprs, over
+from seatrack.functions.sql import exprs
 from seatrack.operators.episodes import EPISODE_KEY
 from seatrack.operators.graph import connected_components, page_rank
 from seatrack.operators.pairs import VESSEL_PAIR, per_vessel
+from seatrack.operators.timeline import Timeline
 from seatrack.sources.scratch import materialize
 
+# Each vessel's episodes in the order in which they start.
+EPISODE_TIMELINE = Timeline(["mmsi"], ["start_ts", "node"])
+
 
 def vessel_groups(pairs: DataFrame) -> DataFrame:
     """Each vessel with a close pair, with the group that chains of such pairs connect it to."""
@@ -27,14 +30,14 @@ def centrality(episodes: DataFrame) -> DataFrame:
     return page_rank(episodes.groupBy(*VESSEL_PAIR).count()).toDF("mmsi", "n_episodes", "score")
 
 
-def situations(episodes: DataFrame, min_vessels: int = 3) -> DataFrame:
+def situations(episodes: DataFrame, min_vessels: int = 3, timeline: Timeline = EPISODE_TIMELINE) -> DataFrame:
     """Sets of episodes that are chained by sharing a vessel at the same instant."""
     numbered = materialize(
         episodes.selectExpr(*EPISODE_KEY, "end_ts", "distance_m", "monotonically_increasing_id() AS node")
     )
     sides = per_vessel(numbered)
     return (
-        sides.join(connected_components(_overlaps(sides)), "node", "left")
+        sides.join(connected_components(_overlaps(sides, timeline)), "node", "left")
         .groupBy(*exprs("coalesce(component, node) AS situation"))
         .agg(*exprs(
             "min(struct(start_ts, mmsi_a AS first_mmsi_a, mmsi_b AS first_mmsi_b)) AS first",
@@ -48,16 +51,12 @@ def situations(episodes: DataFrame, min_vessels: int = 3) -> DataFrame:
     )
 
 
-def _overlaps(sides: DataFrame) -> DataFrame:
-    """Links that connect the same episodes as all overlapping pairs would, but one per episode and hour.
+def _overlaps(sides: DataFrame, timeline: Timeline) -> DataFrame:
+    """Links that connect the same episodes as all overlapping pairs would, but at most one per episode and vessel.
 
     An episode that starts while an earlier one of its vessel is still going on is linked to the one
-    that started just before it. Overlapping episodes share an hour, so each hour is swept alone.
+    that started just before it.
     """
-    sweep = (("mmsi", "hour"), ("start_ts", "node"))
-    return (
-        sides.selectExpr("*", f"explode({time_slots('start_ts', 'end_ts', HOUR_S)}) AS hour")
-        .selectExpr("*", f"lag(node) {over(*sweep)} AS earlier", f"max(end_ts) {over(*sweep, BEFORE)} AS busy_until")
-        .where("start_ts <= busy_until")
-        .select("node", "earlier")
-    )
+    busy = timeline.with_running_max(sides.select("mmsi", "start_ts", "node", "end_ts"), busy_until="end_ts")
+    followed = timeline.with_previous(busy, ["node", "busy_until"])
+    return followed.where("start_ts <= prev_busy_until").select("node", "prev_node")
