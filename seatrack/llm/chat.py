@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatrack.functions.sql import SO_FAR, WHOLE, exprs, literal, over
 
@@ -140,34 +141,55 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), par
     )
 
 
-def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def sole_parts(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """The ``conv_id`` and ``part`` of each conversation whose events all lie in one part. It reads no text."""
+    part = f"turn DIV {part_turns}"
+    return (
+        events.groupBy("conv_id")
+        .agg(*exprs(f"min({part}) AS part", f"max({part}) AS last_part", "bool_and(turn IS NOT NULL) AS numbered"))
+        .where("numbered AND part = last_part")
+        .select("conv_id", "part")
+    )
+
+
+def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate(), sole: DataFrame | None = None) -> DataFrame:
     """Read formatted parts back and sum up each conversation, to prove that rendering lost nothing.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line end. ``loss_chars`` and
     ``loss_sha256`` cover the text under the loss mask. SHA-256 cannot be put together from parts, so
-    unlike the formatting this holds one conversation's text in one row.
+    unlike the formatting this holds one conversation's text in one row. Given the log's ``sole_parts``,
+    those are digested where they were rendered, and only the text of longer conversations is shuffled.
     """
+    if sole is None:
+        flagged = parts.withColumn("is_sole", F.lit(False))
+    else:
+        flagged = parts.join(sole.withColumn("is_sole", F.lit(True)).hint("merge"), ["conv_id", "part"], "left")
     lines = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
-    read_back = parts.selectExpr("*", f"{template.turns('text')} AS turns").selectExpr(
-        "conv_id",
-        "size(turns) AS n_turns",
-        "length(text) AS n_chars",
-        f"struct(isnull(part), part, {lines} AS lines, {template.loss_text('text', 'loss_spans')} AS loss) AS piece",
-    )
-    totals = ["sum(n_turns) AS n_turns", "sum(n_chars) AS formatted_chars", "sort_array(collect_list(piece)) AS pieces"]
-    return (
-        read_back.groupBy("conv_id")
-        .agg(*exprs(*totals))
-        .selectExpr("*", "array_join(pieces.loss, '') AS loss")
+    digests = """struct(
+        sha2(lines, 256) AS turns_sha256, bigint(length(loss)) AS loss_chars, sha2(loss, 256) AS loss_sha256)"""
+    read_back = (
+        flagged.selectExpr("*", f"{template.turns('text')} AS turns")
+        .selectExpr("*", f"{lines} AS lines", f"{template.loss_text('text', 'loss_spans')} AS loss")
         .selectExpr(
             "conv_id",
-            "n_turns",
-            "sha2(array_join(pieces.lines, ''), 256) AS turns_sha256",
-            "bigint(length(loss)) AS loss_chars",
-            "sha2(loss, 256) AS loss_sha256",
-            "formatted_chars",
+            "size(turns) AS n_turns",
+            "length(text) AS n_chars",
+            f"IF(is_sole, {digests}, NULL) AS digests",
+            "IF(is_sole, NULL, struct(isnull(part), part, lines, loss)) AS piece",
         )
     )
+    return (
+        read_back.groupBy("conv_id")
+        .agg(*exprs(
+            "sum(n_turns) AS n_turns",
+            "sum(n_chars) AS formatted_chars",
+            "first(digests) AS digests",
+            "sort_array(collect_list(piece)) AS pieces",
+        ))
+        .selectExpr("*", "array_join(pieces.lines, '') AS lines", "array_join(pieces.loss, '') AS loss")
+        .withColumn("digests", F.expr(f"coalesce(digests, {digests})"))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars")
+    )
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:

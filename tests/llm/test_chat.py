@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from seatrack.llm import queries
-from seatrack.llm.chat import ChatTemplate, chat_digests, final_messages, format_chats, turns_as_events
+from seatrack.llm.chat import ChatTemplate, chat_digests, final_messages, format_chats, sole_parts, turns_as_events
 from tests.made_up import frame
 
 EVENTS = "conv_id BIGINT, turn BIGINT, message_id BIGINT, seq BIGINT, kind STRING, role STRING, text STRING"
@@ -66,6 +66,16 @@ def test_any_conversation_reads_back_whole(spark, template):
     assert parts.where("n_turns > 60").isEmpty()
 
 
+def test_digesting_sole_parts_in_place_changes_nothing(spark):
+    turns_of = {1: [0, 1, 1], 2: [1, 2], 3: [0, None], 4: [None], 5: [6, 7], None: [0, 1]}
+    rows = [(conv_id, turn, "assistant", f"</turn> {turn}") for conv_id, turns in turns_of.items() for turn in turns]
+    events = turns_as_events(frame(spark, TURNS, rows))
+    parts, sole = format_chats(events, part_turns=2), sole_parts(events.selectExpr("*", "9 AS part"), part_turns=2)
+    assert dict(sole.collect()) == {1: 0, 5: 3, None: 0}
+    digests = chat_digests(parts, sole=sole).orderBy("conv_id").collect()
+    assert len(digests) == len(turns_of) and digests == chat_digests(parts).orderBy("conv_id").collect()
+
+
 def test_formatting_is_one_shuffle_without_python(spark, sample_data):
     parts = queries.formatted_chats(spark, str(sample_data / "sf0.001"))
     plan = parts._jdf.queryExecution().executedPlan().toString()
