@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seatrack.functions.sql import BEFORE, SO_FAR, exprs, over
+from seatrack.functions.sql import SO_FAR, exprs, literal, over
 from seatrack.sources.scratch import materialize
 
 # The number of runs of characters other than ASCII white space.
@@ -44,7 +45,8 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``share`` times all tokens, from documents with a ``doc_id``, a ``source`` and an SQL ``size``.
 
-    ``weigh`` adds a ``weight`` to a table with one row per ``source``. Targets follow the weights but stop
+    ``weigh`` adds a ``weight`` to a table with one row per ``source``, which has its ``source_size`` and its
+    ``source_no`` from 1 in order of names. Sources may be as many as hosts. Targets follow the weights but stop
     at ``max_repeats`` times their source; the others share the excess. Each source's documents are laid
     end to end in a seeded order and cut into blocks as near to ``block_tokens`` as its size allows. Seat
     after seat goes to the source with the highest quotient target / (2 * seats so far + 1), and every
@@ -68,7 +70,7 @@ def mix_sources(
         .selectExpr("*", f"shiftright(draw, {64 - lane_bits}) AS lane")
     )
     lanes = materialize(drawn.groupBy("source", "lane").agg(*exprs("sum(size) AS lane_size")))
-    totals = lanes.groupBy("source").agg(*exprs("sum(lane_size) AS source_size"))
+    totals = _numbered(lanes.groupBy("source").agg(*exprs("sum(lane_size) AS source_size")))
     sources = materialize(_with_blocks(_with_targets(weigh(totals), share, max_repeats), block_tokens, seed))
     quotas = materialize(_quotas(sources, shard_blocks, max_repeats, n_tiers=2**lane_bits))
     placed = materialize(_placed(drawn, lanes, sources))
@@ -96,7 +98,7 @@ def fixed_weights(weights: dict[str | None, float]) -> Callable[[DataFrame], Dat
 
 def repeating_weights(*weights: float) -> Callable[[DataFrame], DataFrame]:
     """Deal these weights, over and over, to the sources in order of code points, with null last."""
-    turn = f"int((row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(weights)})"
+    turn = f"int((source_no - 1) % {len(weights)})"
     return lambda sources: sources.selectExpr("*", f"array({', '.join(f'{w}D' for w in weights)})[{turn}] AS weight")
 
 
@@ -119,25 +121,41 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def _with_targets(weighted: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Fill the sources up to one level of tokens per weight. These windows hold one row per source."""
-    by_room = "ORDER BY try_divide(cap, weight) NULLS LAST, source"
-    # The level that results if all sources with less room per weight are full. The true level is the highest.
-    level = f"""try_divide(
-        {share}D * sum(source_size) OVER () - coalesce(sum(cap) OVER ({by_room} {BEFORE}), 0),
-        sum(weight) OVER () - coalesce(sum(weight) OVER ({by_room} {BEFORE}), 0))"""
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add ``source_no``. Each range of names is numbered by itself, on from the sizes of the ranges before it."""
+    ranges = sources.repartitionByRange(F.asc_nulls_last("source"))
+    ranged = materialize(ranges.selectExpr("*", "spark_partition_id() AS tier"))
     return (
-        weighted.selectExpr(
-            "source", "source_size", "greatest(double(weight), 0) AS weight", f"{max_repeats} * source_size AS cap"
-        )
-        .selectExpr("*", f"IF(weight > 0, {level}, 0) AS level")
-        .selectExpr(
-            "source",
-            "source_size",
-            "least(cap, weight * max(level) OVER ()) AS target",
-            "row_number() OVER (ORDER BY source NULLS LAST) AS source_no",
-        )
+        ranged.join(_rows_above(ranged), "tier")
+        .selectExpr("*", f"above + row_number() {over(['tier'], ['source NULLS LAST'])} AS source_no")
+        .drop("tier", "above")
+    )
+
+
+def _rows_above(rows: DataFrame) -> DataFrame:
+    """For each of a few ``tier`` numbers, how many rows are ``above`` it, in tiers with smaller numbers."""
+    return rows.groupBy("tier").count().selectExpr("tier", f"sum(count) OVER (ORDER BY tier {SO_FAR}) - count AS above")
+
+
+def _with_targets(weighted: DataFrame, share: float, max_repeats: int) -> DataFrame:
+    """Fill the sources up to one level of tokens per weight, raising it until no further source runs full."""
+    sources = materialize(
+        weighted.selectExpr("source", "source_no", "source_size", "greatest(double(weight), 0) AS weight")
     )
+    total, heaviest = sources.selectExpr("coalesce(sum(source_size), 0)", "max(weight)").first()
+    # Weights are summed as decimal fractions of the heaviest, since a sum of doubles depends on its order.
+    weight, cap = f"CAST(weight / {literal(heaviest or 1.0)} AS DECIMAL(28, 24))", f"{max_repeats} * source_size"
+    level, known_full = 0.0, None
+    while True:
+        filled = f"double({weight}) * {literal(level)}"
+        n_full, in_full, open_weight = (
+            sources.selectExpr("*", f"{cap} <= {filled} AS is_full")
+            .selectExpr("count_if(is_full)", f"sum(IF(is_full, {cap}, 0))", f"sum(IF(is_full, NULL, {weight}))")
+            .first()
+        )
+        if n_full == known_full or not open_weight:
+            return sources.selectExpr("source", "source_no", "source_size", f"least({cap}, {filled}) AS target")
+        level, known_full = max(level, (share * total - in_full) / float(open_weight)), n_full
 
 
 def _with_blocks(sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
@@ -168,8 +186,7 @@ def _quotas(sources: DataFrame, shard_blocks: int, max_repeats: int, n_tiers: in
         .selectExpr("source_no", "seat", "votes / (2 * seat + 1) AS quotient")
         .selectExpr("*", f"floor({n_tiers} / (2 * quotient)) AS tier")
     )
-    above = f"sum(count) OVER (ORDER BY tier {SO_FAR}) - count AS above"
-    tiers = materialize(claims.groupBy("tier").count().selectExpr("tier", above))
+    tiers = materialize(_rows_above(claims))
     return (
         claims.selectExpr("*", f"row_number() {over(['tier'], ['quotient DESC', 'source_no'])} AS place")
         .join(tiers, "tier")

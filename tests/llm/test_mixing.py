@@ -57,6 +57,23 @@ def test_a_hot_source_capped_sources_and_odd_rows_mix_alike_in_any_layout(spark)
     assert Counter(again) == Counter(mixed)
 
 
+def test_thousands_of_sources_are_numbered_and_weighed_in_several_tasks(spark):
+    rng = random.Random(2)
+    rows = [(n, f"host{n % 3_000}" if n else None, int(rng.paretovariate(1.2) * 10)) for n in range(4_000)]
+    table = frame(spark, "doc_id BIGINT, source STRING, n_words BIGINT", rows)
+    tasks = set()
+
+    def weigh(sources):
+        weighted = repeating_weights(5, 2, 1)(sources)
+        tasks.update(row.task for row in weighted.selectExpr("*", "spark_partition_id() AS task").collect())
+        return weighted
+
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        mixed = mix_sources(table, weigh, size="n_words", block_tokens=16).documents.collect()
+    assert len(tasks) > 1
+    assert_meets_targets(mixed, rows)
+
+
 def test_each_shard_gets_the_next_seats_by_highest_quotient(spark):
     weights = {"a": 53, "b": 24, "c": 11, "d": 11, "e": 1}
     table = spark.range(600).selectExpr("id AS doc_id", "chr(97 + id % 6) AS source")
