@@ -49,6 +49,8 @@ _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A headline says as much about where the article is as this many words.
 _HEADLINE_WORDS = 30
+# Text beside a headline counts so many times, which lets a short article outweigh a long thread of comments.
+_HEADED_WEIGHT = 3
 # An article's running text begins within so many blocks of its headline.
 _LEAD_BLOCKS = 4
 
@@ -81,6 +83,7 @@ class _Container:
     first_block: int
     number: int = 0
     score: float = 0.0
+    headed: bool = False
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -90,9 +93,13 @@ def text_blocks(html: str) -> list[Block]:
     if wrappers := reader.wrappers():
         reader = _BlockReader(wrappers)
         reader.read(html)
-    if len(reader.core) in (0, len(reader.blocks)):
-        return reader.blocks
-    return [block._replace(core=1 if place in reader.core else -1) for place, block in enumerate(reader.blocks)]
+    blocks, core = reader.blocks, reader.core
+    # A headline often stands just before the element that holds the running text.
+    if core and core.start and blocks[core.start - 1].heading == 1 and not blocks[core.start].heading:
+        core = range(core.start - 1, core.stop)
+    if len(core) in (0, len(blocks)):
+        return blocks
+    return [block._replace(core=1 if place in core else -1) for place, block in enumerate(blocks)]
 
 
 class _BlockReader:
@@ -187,8 +194,12 @@ class _BlockReader:
             density = self._linked / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, len(words), density, element.heading, element.region))
             # A block's words count for its element's parent, and half for the grandparent.
-            for container, share in zip(self._containers[-2:-4:-1], (1, 0.5)):
-                container.score += share * (1 - density) * (len(words) + _HEADLINE_WORDS * (element.heading == 1))
+            score = (1 - density) * (len(words) + _HEADLINE_WORDS * (element.heading == 1))
+            for parent in self._containers[-2:-1]:
+                parent.score += score * (_HEADED_WEIGHT if parent.headed else 1)
+                parent.headed |= element.heading == 1
+            for grandparent in self._containers[-3:-2]:
+                grandparent.score += score / 2
         self._pieces, self._linked = [], 0
 
     def _close(self, tag: str) -> None:

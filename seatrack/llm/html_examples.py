@@ -54,6 +54,35 @@ _LAYOUTS = {
         (1, 1.0, 0, "side"), (2, 1.0, 0, "side"), (7, 1.0, 1, "main"), (49, 0.0, 0, "main"), (36, 0.0, 0, "main"),
         (2, 1.0, 0, "links"), (8, 0.2, 0, "side"),
     ],
+    "feature broken up by teasers": [
+        (1, 1.0, 0, "side"), (2, 1.0, 0, "side"), (4, 0.0, 1, "main"), (16, 0.0, 0, "main"), (6, 1.0, 0, "links"),
+        (88, 0.0, 0, "main"), (3, 1.0, 0, "links"), (49, 0.0, 0, "main"), (8, 1.0, 0, "links"), (3, 0.0, 2, "main"),
+        (5, 0.0, 0, "main"), (7, 1.0, 0, "links"), (52, 0.1, 0, "main"), (4, 1.0, 0, "links"), (1, 0.0, 0, "main"),
+        (6, 0.0, 0, "main"), (9, 1.0, 0, "links"), (21, 0.0, 0, "main"), (5, 1.0, 0, "links"), (4, 0.0, 0, "main"),
+        (2, 0.0, 3, "side"), (4, 0.55, 0, "side"), (58, 0.0, 0, "side"), (3, 0.7, 0, "side"), (47, 0.0, 0, "side"),
+    ],
+    "list with a linked headline": [
+        (2, 1.0, 0, "side"), (5, 1.0, 1, "main"), (12, 0.0, 0, "main"), (4, 0.0, 0, "main"), (6, 1.0, 0, "links"),
+        (7, 0.0, 0, "main"), (2, 0.0, 0, "main"), (4, 1.0, 0, "links"), (2, 0.0, 0, "main"), (9, 0.0, 0, "main"),
+        (3, 1.0, 0, "links"), (33, 0.0, 0, "main"), (1, 1.0, 0, "side"),
+    ],
+    "note under a linked site name": [
+        (5, 1.0, 1, "side"), (1, 1.0, 0, "side"), (1, 1.0, 0, "side"), (2, 1.0, 1, "main"), (27, 0.0, 0, "main"),
+        (11, 0.0, 0, "main"), (2, 1.0, 0, "side"), (10, 0.0, 0, "side"),
+    ],
+    "guide with many headings": [
+        (1, 1.0, 0, "side"), (10, 0.0, 1, "main"), (19, 0.0, 0, "main"), (5, 1.0, 0, "links"), (6, 0.0, 2, "main"),
+        (73, 0.0, 0, "main"), (4, 1.0, 0, "links"), (4, 0.0, 2, "main"), (2, 0.0, 3, "main"), (41, 0.0, 0, "main"),
+        (8, 1.0, 0, "links"), (1, 0.0, 3, "main"), (3, 1.0, 0, "links"), (7, 0.0, 4, "main"), (15, 0.0, 0, "main"),
+        (2, 1.0, 0, "side"),
+    ],
+    "print view": [(8, 0.0, 1, "main"), (66, 0.0, 0, "main"), (25, 0.0, 0, "main")],
+    "paragraphs alone": [(43, 0.0, 0, "main"), (17, 0.0, 0, "main")],
+    "lines alone": [(12, 0.0, 0, "main"), (6, 0.0, 0, "main"), (4, 0.0, 0, "main")],
+    "paragraph under a menu": [(1, 1.0, 0, "side"), (2, 1.0, 0, "side"), (36, 0.0, 0, "main")],
+    "long paragraph under a menu": [(2, 1.0, 0, "side"), (1, 1.0, 0, "side"), (78, 0.0, 0, "main")],
+    "paragraph between menus": [(1, 1.0, 0, "side"), (57, 0.0, 0, "main"), (1, 1.0, 0, "side")],
+    "paragraph above links": [(51, 0.0, 0, "main"), (2, 1.0, 0, "side"), (1, 1.0, 0, "side")],
     "plain letter": [(3, 0.0, 0, "main"), (58, 0.0, 0, "main"), (20, 0.0, 0, "main"), (2, 0.0, 0, "main")],
     "one line": [(5, 0.0, 0, "main")],
     "one paragraph": [(90, 0.0, 0, "main")],

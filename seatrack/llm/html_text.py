@@ -29,6 +29,8 @@ _FEATURES = {
     "next_link_density": "coalesce(get(blocks, i + 1).link_density, 0)",
     "next_words": "coalesce(get(blocks, i + 1).words, 0)",
 }
+# A short block means something else in an article than on a flat page.
+_PARTED_FIRST = ("region", "core")
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,11 @@ def page_blocks(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) ->
     )
 
 
-def train_block_classifier(labelled: DataFrame, max_training_blocks: int = 100_000, max_depth: int = 7) -> Split | bool:
+def train_block_classifier(labelled: DataFrame, max_training_blocks: int = 100_000, max_depth: int = 5) -> Split | bool:
     """Grow a tree by Gini impurity, from rows with ``blocks`` and an array ``is_main`` that labels them.
 
     It learns from at most ``max_training_blocks`` blocks, chosen by hash; those without a label are left out.
-    The regions are parted first, since a short block means something else in a marked article than on a bare page.
+    Regions and the core are parted first, and each part gets a tree of at most ``max_depth`` levels.
     """
     examples = (
         _with_page_features(labelled.select("blocks", "is_main"))
@@ -114,10 +116,12 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
             other_rows, other_main = len(labels) - rows, labels.sum() - main
             impurity = main * (1 - main / rows) + other_main * (1 - other_main / other_rows)
             at = impurity.argmin()
-            cuts.append((name != "region", impurity[at], number, float(values[at] + values[at + 1]) / 2))
+            threshold = float(values[at] + values[at + 1]) / 2
+            cuts.append(([name != first for first in _PARTED_FIRST], impurity[at], number, threshold))
     if not cuts:
         return verdict
     *_, number, threshold = min(cuts)
-    low = features[:, number] <= threshold
-    at_most, above = (_grow(features[side], labels[side], depth - 1) for side in (low, ~low))
-    return at_most if at_most == above else Split(list(_FEATURES)[number], threshold, at_most, above)
+    name, low = list(_FEATURES)[number], features[:, number] <= threshold
+    depth_left = depth if name in _PARTED_FIRST else depth - 1
+    at_most, above = (_grow(features[side], labels[side], depth_left) for side in (low, ~low))
+    return at_most if at_most == above else Split(name, threshold, at_most, above)

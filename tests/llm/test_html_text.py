@@ -10,6 +10,7 @@ from seatrack.llm import queries
 from seatrack.llm.html_blocks import text_blocks
 from seatrack.llm.html_text import Split, extract_main_text, page_blocks, train_block_classifier
 from tests.llm.corpus import words
+from tests.llm.layouts import random_page
 from tests.made_up import frame
 
 FIRST, SECOND, OTHER = (" ".join(words(seed, count)) for seed, count in [(1, 45), (2, 70), (3, 40)])
@@ -58,6 +59,31 @@ def test_a_wrapper_that_is_named_like_a_side_part_does_not_hide_the_story(spark)
     assert extract(spark, [*layouts, beside, *no_story]) == [STORY_TEXT] * 4 + [""] * 2
 
 
+def test_a_row_of_links_goes_also_before_a_long_paragraph(spark):
+    teased = STORY.replace(f"<p>{SECOND}", f"<p><a href=/>Read this next</a><p>{SECOND}")
+    linked = STORY.replace("<h1>", "<h1><a href=/>").replace("</h1>", "</a></h1>")
+    pages = [f"{MENU}<{tag}>{story}</{tag}>{MENU}" for story in (teased, linked) for tag in ("article", "div")]
+    assert extract(spark, pages) == [STORY_TEXT] * 4
+
+
+def test_unmarked_comments_do_not_outweigh_a_short_story_and_a_headline_may_stand_apart(spark):
+    thread = "<div><h3>Replies</h3>" + f"<div><div><a href=/>Someone</a> wrote</div><p>{OTHER}</p></div>" * 6 + "</div>"
+    short = f"{MENU}<div><h1>A headline here</h1><p>{FIRST}</p></div>{thread}"
+    apart = f"{MENU}<div>{STORY.replace('</h1>', '</h1><div>')}</div></div>{MENU}"
+    assert extract(spark, [short, apart]) == [f"A headline here\n{FIRST}", STORY_TEXT]
+
+
+@pytest.mark.parametrize(("style", "least_exact"), [("semantic", 300), ("classes", 300), ("anonymous", 291)])
+def test_random_layouts(spark, style, least_exact):
+    pages, articles = zip(*(random_page(seed, style) for seed in range(1_000, 1_300)))
+    assert sum(text == article for text, article in zip(extract(spark, list(pages)), articles)) >= least_exact
+
+
+def test_text_at_either_end_of_a_bare_page_stays(spark):
+    pages = [f"<h1>A rather long headline</h1><p>{FIRST}", f"<p>{FIRST}<p>{SECOND}", MENU + FIRST, f"<p>{FIRST}{MENU}"]
+    assert extract(spark, pages) == [f"A rather long headline\n{FIRST}", f"{FIRST}\n{SECOND}", FIRST, FIRST]
+
+
 def test_references_white_space_and_unseen_content():
     page = (
         "<title>T</title><style>p{}</style><p> a&amp;b\n\t&lt;i&gt; &#233;&#x1F6A2;<b>bo</b>ld<br>next"
