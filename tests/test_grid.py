@@ -141,3 +141,10 @@ def test_closest_encounter_breaks_ties_by_time_and_then_identity(spark, apart_m)
         for fix in [(one, one, at(second), *CENTRE), (other, other, at(second + gap_s), *moved(apart_m))]
     ]
     assert found(closest_encounters(frame(spark, FIX_SCHEMA, fixes))) == [(5, 6)]
+
+
+def test_finer_cells_mean_fewer_meetings_and_no_more_copies(spark):
+    table = frame(spark, FIX_SCHEMA, scatter(750, 241, per_place=25))
+    fine, coarse = (Grid(500.0, 120, cell_deg=cell_deg) for cell_deg in (0.002, 0.01))
+    assert fine.meetings(table).count() < coarse.meetings(table).count()
+    assert fine.visits(table).count() < 1.5 * Grid(500.0, 120).visits(table).count()
