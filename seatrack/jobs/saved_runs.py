@@ -1,7 +1,8 @@
 """The search for every saved configuration at once.
 
 Settings travel as columns, so the archive is parsed once and the number of Spark jobs does not grow
-with the number of runs. Runs that differ only in how they pair fixes share their cleaning.
+with the number of runs. Runs that differ only in how they pair fixes share their cleaning, and a fix
+is stored and paired once for all cleanings that keep it and look about equally far.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from seatrack.functions.clock import DAY_S, time_slot, time_slots
 from seatrack.functions.geo import on_globe
-from seatrack.functions.sql import all_of, exprs, literal
+from seatrack.functions.sql import all_of, any_of, exprs, literal
 from seatrack.jobs.report_text import NO_RESULT_TEXT, REPORT_TEXT
-from seatrack.operators.cleaning import NUMBERED_POSITION, drop_jumps, vessel_timeline
-from seatrack.operators.filters import breaks_a_rule, in_circle, in_period, latitude_span
+from seatrack.operators.cleaning import NUMBERED_POSITION, vessel_timeline, with_steps
+from seatrack.operators.filters import in_circle, in_period, inner_ellipse, latitude_span, row_rules
 from seatrack.operators.pairs import (
     as_report,
     closest_first,
@@ -32,10 +33,15 @@ _CLEANING = (
     "min_sog_kn", "max_sog_kn", "max_implied_kn", "max_gap_h",
 )
 _PAIRING = ("min_distance_m", "max_distance_m", "time_tolerance_s")
-_KEPT = (*NUMBERED_POSITION, "name", "sog")
+# What only a run's report shows. It is left out of cleaning and pairing, and looked up for the closest pair.
+_DETAILS = ("name", "sog")
+_KEPT = (*NUMBERED_POSITION, *_DETAILS)
 
 # Reports meet only the cleanings whose periods touch their slot.
 _PERIOD_SLOT_S = 32 * DAY_S
+# Cleanings share a search if their limits round up to the same power of this base, or are below its least power.
+_SCALE_BASE = 8
+_LEAST_POWER = {"max_distance_m": 1, "time_tolerance_s": 3}
 
 
 def search_runs(reports: DataFrame, saved: DataFrame, source: str) -> DataFrame:
@@ -50,18 +56,20 @@ def search_runs(reports: DataFrame, saved: DataFrame, source: str) -> DataFrame:
             *(f"coalesce({name}, {literal(getattr(DEFAULTS, name))}) AS {name}" for name in _CLEANING + _PAIRING),
         ).selectExpr("*", f"min(run_id) OVER (PARTITION BY {', '.join(_CLEANING)}) AS cleaning_id")
     )
-    tagged = _tagged(reports, runs.where("run_id = cleaning_id").selectExpr("cleaning_id", *_CLEANING))
-    screened = tagged.selectExpr("inline(tags)", *_KEPT).where("reached = 3").drop("reached")
-    cleaned = drop_jumps(screened, FROM_COLUMNS, vessel_timeline(["cleaning_id"]))
-    fixes = materialize(cleaned.select("cleaning_id", *_KEPT))
-
-    tallies = materialize(tagged.groupBy("tags").count())
-    reached = tallies.selectExpr("inline(tags)", "count").selectExpr(
-        "cleaning_id", "count AS n_period", "IF(reached > 1, count, 0) AS n_area"
+    per_slot = _per_slot(runs.where("run_id = cleaning_id").selectExpr("cleaning_id", *_CLEANING))
+    tagged = _tagged(reports, per_slot)
+    fixes = _clean_fixes(tagged)
+
+    tallies = materialize(tagged.groupBy("slot", "reached").count())
+    reached = (
+        tallies.join(per_slot, "slot")
+        .selectExpr("reached", "count", "posexplode(cleanings.cleaning_id) AS (number, cleaning_id)")
+        .selectExpr("cleaning_id", "count", "int(substr(reached, number + 1, 1)) AS stage")
+        .selectExpr("cleaning_id", "IF(stage > 0, count, 0) AS n_period", "IF(stage > 1, count, 0) AS n_area")
     )
     stages = ["n_period", "n_area", "n_clean"]
     counts = (
-        stacked(reached, fixes.selectExpr("cleaning_id", "1 AS n_clean"))
+        stacked(reached, fixes.selectExpr("explode(cleaning_ids) AS cleaning_id", "1 AS n_clean"))
         .groupBy("cleaning_id")
         .agg(*exprs(*(f"sum({column}) AS {column}" for column in stages)))
     )
@@ -69,7 +77,7 @@ def search_runs(reports: DataFrame, saved: DataFrame, source: str) -> DataFrame:
         runs.withColumn("n_raw", tallies.selectExpr("sum(count)").scalar())
         .join(counts, "cleaning_id", "left")
         .fillna(0, ["n_raw", *stages])
-        .join(as_report(_closest_per_run(fixes, runs), "run_id"), "run_id", "left")
+        .join(as_report(_with_details(_closest_per_run(fixes, runs), tagged), "run_id"), "run_id", "left")
     )
     diagnosed = diagnose(results, "mmsi_a IS NOT NULL", source, FROM_COLUMNS)
     return materialize(diagnosed.drop("cleaning_id", *_CLEANING, *_PAIRING))
@@ -81,28 +89,77 @@ def write_reports(results: DataFrame, output_dir: str) -> None:
     texts.write.partitionBy("run_id").text(output_dir)
 
 
-def _tagged(reports: DataFrame, cleanings: DataFrame) -> DataFrame:
-    """One stored row per report, with ``tags`` for the cleanings whose period holds it, and its values if any keeps it.
-
-    A tag has the limits of the jump test and the stage ``reached``: 1 in the period, 2 in the area, 3 past the rules.
-    """
-    own = settings_in_columns("own.")
-    south, north = latitude_span(FROM_COLUMNS)
-    per_slot = materialize(
+def _per_slot(cleanings: DataFrame) -> DataFrame:
+    """For each ``slot`` of time, the list of the ``cleanings`` whose period touches it."""
+    (south, north), (weight, bound) = latitude_span(FROM_COLUMNS), inner_ellipse(FROM_COLUMNS)
+    return materialize(
         cleanings.selectExpr(
             f"explode({time_slots(*_PERIOD, _PERIOD_SLOT_S)}) AS slot",
-            f"struct(*, {south} AS south, {north} AS north) AS own",
+            f"struct(*, {south} AS south, {north} AS north, {weight} AS weight, {bound} AS bound) AS own",
         )
         .groupBy("slot")
         .agg(*exprs("sort_array(collect_list(own)) AS cleanings"))
     )
-    in_area = all_of("lat BETWEEN own.south AND own.north", on_globe(), in_circle(own))
-    reached = f"CASE WHEN {in_area} IS NOT TRUE THEN 1 WHEN {breaks_a_rule(own)} THEN 2 ELSE 3 END AS reached"
-    tag = f"struct(own.cleaning_id, own.max_gap_h, own.max_implied_kn, {reached})"
-    slotted = reports.selectExpr("*", f"{time_slot('ts', _PERIOD_SLOT_S)} AS slot").join(per_slot, "slot", "left")
-    tagged = computed_once(slotted, tags=f"transform(filter(cleanings, own -> {in_period(own)}), own -> {tag})")
-    values = (f"IF(array_contains(tags.reached, 3), {column}, NULL) AS {column}" for column in _KEPT)
-    return materialize(tagged.selectExpr("tags", *values))
+
+
+def _tagged(reports: DataFrame, per_slot: DataFrame) -> DataFrame:
+    """One stored row per report, with ``tags`` for the cleanings that keep it, and its values if there are any.
+
+    A tag has the limits of the jump test. ``reached`` has a digit for each cleaning of the report's ``slot``:
+    0 outside the period, 1 in it, 2 in the area as well, 3 past the rules.
+    """
+    own = settings_in_columns("own.")
+    # Only the speed limits need testing per cleaning. The other rules, which read text, are tested once.
+    rules = row_rules(own.but(exclude_rescue=True))
+    is_rescue, bad_speed = rules.pop("rescue"), any_of(rules.pop("too_fast"), rules.pop("not_moving"))
+    well_inside = "pow(lat - own.center_lat, 2) + own.weight * pow(lon - own.center_lon, 2) < own.bound"
+    in_area = all_of("lat >= own.south AND lat <= own.north AND on_globe", any_of(well_inside, in_circle(own)))
+    stage = f"""CASE WHEN {in_period(own)} IS NOT TRUE THEN '0'
+                     WHEN {in_area} IS NOT TRUE THEN '1'
+                     WHEN is_unusable OR (own.exclude_rescue AND is_rescue) OR {bad_speed} THEN '2'
+                     ELSE '3' END"""
+    judged = computed_once(reports, on_globe=on_globe(), is_unusable=any_of(*rules.values()), is_rescue=is_rescue)
+    slotted = judged.selectExpr("*", f"{time_slot('ts', _PERIOD_SLOT_S)} AS slot").join(per_slot, "slot", "left")
+    keeping = "filter(cleanings, (own, number) -> stages[number] = '3')"
+    return materialize(
+        computed_once(slotted, stages=f"transform(cleanings, own -> {stage})").selectExpr(
+            "monotonically_increasing_id() AS report_no",
+            "slot",
+            "array_join(stages, '') AS reached",
+            f"transform({keeping}, own -> struct(own.cleaning_id, own.max_gap_h, own.max_implied_kn)) AS tags",
+            *(f"IF(array_contains(stages, '3'), {column}, NULL) AS {column}" for column in _KEPT),
+        )
+    )
+
+
+def _clean_fixes(tagged: DataFrame) -> DataFrame:
+    """One stored row per fix, with the ``cleaning_ids`` under which it passes the rules and is no jump."""
+    screened = tagged.selectExpr("inline(tags)", "report_no", *NUMBERED_POSITION)
+    jumps = materialize(
+        with_steps(screened, FROM_COLUMNS, vessel_timeline(["cleaning_id"]))
+        .where("is_jump")
+        .groupBy("report_no")
+        .agg(*exprs("collect_list(cleaning_id) AS jumps"))
+    )
+    cleaning_ids = "coalesce(array_except(kept_by, jumps), kept_by) AS cleaning_ids"
+    kept = tagged.where("size(tags) > 0").selectExpr("report_no", *NUMBERED_POSITION, "tags.cleaning_id AS kept_by")
+    return materialize(kept.join(jumps, "report_no", "left").selectExpr(*NUMBERED_POSITION, cleaning_ids))
+
+
+def _with_details(closest: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Add the ``_DETAILS`` of both fixes to each run's closest pair, in one pass over the reports."""
+
+    def fix(suffix: str = "") -> str:
+        return f"struct({', '.join(f'{column}{suffix} AS {column}' for column in NUMBERED_POSITION)})"
+
+    wanted = materialize(closest.selectExpr("*", f"stack(2, 'a', {fix('_a')}, 'b', {fix('_b')}) AS (side, fix)"))
+    is_same = all_of(
+        "mmsi = fix.mmsi AND ts = fix.ts AND array_contains(tags.cleaning_id, cleaning_id)",
+        "record_id <=> fix.record_id AND lat = fix.lat AND lon = fix.lon",
+    )
+    details = f"struct({', '.join(_DETAILS)})"
+    sides = (f"min(IF(side = '{side}', {details}, NULL)).{name} AS {name}_{side}" for side in "ab" for name in _DETAILS)
+    return tagged.join(wanted, F.expr(is_same)).groupBy(*closest.columns).agg(*exprs(*sides))
 
 
 def _closest_per_run(fixes: DataFrame, runs: DataFrame) -> DataFrame:
@@ -116,22 +173,35 @@ def _closest_per_run(fixes: DataFrame, runs: DataFrame) -> DataFrame:
     narrowed = scouted.withColumn("max_distance_m", F.expr(first_look_m(FROM_COLUMNS, "known_m"))).drop("known_m")
     found = materialize(_closest_within_limits(fixes, narrowed).where(outranks_all_beyond("max_distance_m")))
     remaining = materialize(feasible.join(found, "run_id", "left_anti"))
-    if fixes.join(remaining, "cleaning_id", "left_semi").isEmpty():
+    if fixes.selectExpr("explode(cleaning_ids) AS cleaning_id").join(remaining, "cleaning_id", "left_semi").isEmpty():
         return found
     return found.unionByName(_closest_within_limits(fixes, remaining))
 
 
 def _closest_within_limits(fixes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The runs of one cleaning share a search with their widest limits, and each picks from its pairs."""
-    widest = runs.groupBy("cleaning_id").agg(*exprs(
+    """Cleanings with limits of one scale share a search with the widest of them, and each run picks from its pairs."""
+    widest = exprs(
         "min(min_distance_m) AS min_distance_m",
         "max(max_distance_m) AS max_distance_m",
         "max(time_tolerance_s) AS time_tolerance_s",
-    ))
+    )
+    scale = exprs(*(f"greatest(ceil(log({_SCALE_BASE}, {name})), {least})" for name, least in _LEAST_POWER.items()))
+    searches = materialize(
+        runs.groupBy("cleaning_id")
+        .agg(*widest)
+        .groupBy(*scale)
+        .agg(*widest, *exprs("min(cleaning_id) AS search_id", "collect_list(cleaning_id) AS served"))
+        .select("search_id", *_PAIRING, "served")
+    )
+    # There is one search per scale, so they are few however many runs there are.
+    searched = fixes.join(F.broadcast(searches), F.expr("arrays_overlap(cleaning_ids, served)")).selectExpr(
+        "search_id", *_PAIRING, *NUMBERED_POSITION, "array_intersect(cleaning_ids, served) AS cleaning_ids"
+    )
     candidates = (
-        search_grid(FROM_COLUMNS, by=("cleaning_id", *_PAIRING))
-        .pairs(fixes.join(materialize(widest), "cleaning_id"))
-        .drop(*_PAIRING)
+        search_grid(FROM_COLUMNS, by=("search_id", *_PAIRING), differing_in=["cleaning_ids"])
+        .pairs(searched)
+        .selectExpr("*", "explode(array_intersect(cleaning_ids_a, cleaning_ids_b)) AS cleaning_id")
+        .drop("search_id", *_PAIRING, "cleaning_ids_a", "cleaning_ids_b")
         .join(runs, "cleaning_id")
         .where("distance_m BETWEEN min_distance_m AND max_distance_m AND time_diff_s <= time_tolerance_s")
     )

@@ -53,6 +53,18 @@ def in_circle(settings: SearchSettings = DEFAULTS, lat: str = "lat", lon: str =
     return f"({km_from_centre(settings, lat, lon)} <= {_radius_m(settings)} / 1000)"
 
 
+def inner_ellipse(settings: SearchSettings = DEFAULTS) -> tuple[str, str]:
+    """A ``weight`` and a ``bound`` that tell without trigonometry that most of the study circle's positions are in it.
+
+    They hold within the ``latitude_span``: north ** 2 + weight * east ** 2 < bound, in degrees from the centre.
+    """
+    centre, radius_m = literal(settings.center_lat), _radius_m(settings)
+    south, north = latitude_span(settings)
+    weight = f"cos(radians({centre})) * cos(radians(greatest({south}, -{north}, 0D)))"
+    chord = f"degrees(2 * sin(least({radius_m} / {geo.EARTH_RADIUS_M}, pi()) / 2))"
+    return weight, f"IF(abs({centre}) <= 90 AND {radius_m} > 0, pow({chord}, 2) * 0.999999D, NULL)"
+
+
 def in_study(settings: SearchSettings = DEFAULTS) -> str:
     """Whether a report lies in the study period and circle; null if it has no time or position."""
     return all_of(in_period(settings), in_bounding_box(settings), in_circle(settings))

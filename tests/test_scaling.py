@@ -116,3 +116,9 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_saved_runs_store_a_fix_once_however_many_cleanings_keep_it(spark, awkward):
+    tables = scratch_tables_left_by(spark, lambda: QUERIES["closest_encounter_per_run"](spark, awkward))
+    numbers = [table["record_id"].drop_null() for table in tables if "record_id" in table.column_names]
+    assert numbers and all(len(column) == len(column.unique()) for column in numbers)
