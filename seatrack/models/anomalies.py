@@ -37,7 +37,7 @@ def score_movements(tracks: DataFrame, cell_deg: float = 0.05, min_score: float
     high. If a single score reaches ``min_score``, the highest names the reason: 'wrong_way',
     'evading', 'drifting' or 'unusual_speed'.
     """
-    binned = materialize(_binned(tracks, cell_deg))
+    binned = _binned(tracks, cell_deg)
     scores = [f"{measure}_score" for measure in _MEASURES]
     highest = f"greatest({', '.join(scores)})"
     reason = f"""CASE WHEN {highest} < {min_score} THEN NULL
@@ -53,23 +53,25 @@ def score_movements(tracks: DataFrame, cell_deg: float = 0.05, min_score: float
 
 
 def _binned(tracks: DataFrame, cell_deg: float) -> DataFrame:
+    """The stored tracks with their map cell and bins. Of these only the turn is stored, as it needs another fix."""
+
     def bin_of(value: str, limits: Sequence[float]) -> str:
         return " + ".join(f"int({value} >= {limit})" for limit in limits)
 
     gap_s = seconds_between("prev_ts", "ts")
-    is_measurable = f"sog >= {_STEERAGE_KN} AND prev_sog >= {_STEERAGE_KN} AND {gap_s} <= {_MAX_TURN_GAP_S}"
+    is_measurable = f"sog >= {_STEERAGE_KN} AND prev_sog >= {_STEERAGE_KN}"
     # Over less than half a minute, jitter in the course would pass for a sharp turn.
     turn = f"{geo.angle_between('cog', 'prev_cog')} * {MINUTE_S} / greatest({gap_s}, {MINUTE_S // 2})"
-    return (
-        TRACK_TIMELINE.with_previous(tracks, ("ts", "sog", "cog"))
+    turning = materialize(
+        TRACK_TIMELINE.with_recent(tracks, ("ts", "sog", "cog"), _MAX_TURN_GAP_S)
         .selectExpr("*", f"IF({is_measurable}, {turn}, NULL) AS turn")
-        .selectExpr(
-            *tracks.columns,
-            *geo.map_cell(cell_deg),
-            f"{bin_of('sog', _SPEED_LIMITS_KN)} AS speed_bin",
-            f"IF(sog >= {_STEERAGE_KN}, int(cog * {_N_BINS} / 360), NULL) AS course_bin",
-            f"{bin_of('turn', _TURN_LIMITS_DEG_PER_MIN)} AS turn_bin",
-        )
+        .selectExpr(*tracks.columns, f"{bin_of('turn', _TURN_LIMITS_DEG_PER_MIN)} AS turn_bin")
+    )
+    return turning.selectExpr(
+        "*",
+        *geo.map_cell(cell_deg),
+        f"{bin_of('sog', _SPEED_LIMITS_KN)} AS speed_bin",
+        f"IF(sog >= {_STEERAGE_KN}, int(cog * {_N_BINS} / 360), NULL) AS course_bin",
     )
 
 

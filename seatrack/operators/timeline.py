@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from seatrack.functions.clock import HOUR_S, time_slot
+from seatrack.functions.clock import HOUR_S, seconds_between, shifted, time_slot, time_slots
 from seatrack.functions.sql import BEFORE, SO_FAR, WHOLE, exprs, over
 from seatrack.operators.rows import first_per
 from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize, stored
@@ -81,6 +81,21 @@ class Timeline:
         """
         return self._with_neighbour(rows, "lag", {f"prev_{column}": column for column in columns}, one_per_instant)
 
+    def with_recent(self, rows: DataFrame, columns: Sequence[str], within_s: int) -> DataFrame:
+        """Add ``prev_<column>`` from the row before if that is at most ``within_s`` older, else null.
+
+        Each slice gets a copy of the rows just before it, so the rows are read once and not stored.
+        Floods are not cut, which makes this fit for rows whose slices are bounded, such as a track's.
+        """
+        ts, window = self.order[0], over(self._slice_key, self.order)
+        is_recent = f"{seconds_between(f'lag({ts}) {window}', ts)} <= {within_s}"
+        return (
+            rows.selectExpr("*", f"explode({time_slots(ts, shifted(ts, within_s), self.slice_s)}) AS _slice")
+            .selectExpr("*", *(f"IF({is_recent}, lag({name}) {window}, NULL) AS prev_{name}" for name in columns))
+            .where(f"_slice = {time_slot(ts, self.slice_s)}")
+            .drop("_slice")
+        )
+
     def with_next(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``next_<column>`` from the row after."""
         return self._with_neighbour(rows, "lead", {f"next_{column}": column for column in columns})

@@ -122,3 +122,8 @@ def test_saved_runs_store_a_fix_once_however_many_cleanings_keep_it(spark, awkwa
     tables = scratch_tables_left_by(spark, lambda: QUERIES["closest_encounter_per_run"](spark, awkward))
     numbers = [table["record_id"].drop_null() for table in tables if "record_id" in table.column_names]
     assert numbers and all(len(column) == len(column.unique()) for column in numbers)
+
+
+def test_scoring_a_large_input_stores_no_copy_of_the_tracks_to_find_turns(spark, awkward, large_input):
+    tables = scratch_tables_left_by(spark, lambda: QUERIES["abnormal_movement_scores"](spark, awkward))
+    assert sum("ts" in table.column_names for table in tables) == 2

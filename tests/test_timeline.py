@@ -95,3 +95,10 @@ def test_runs(events, timeline):
     assert_same_rows(
         records(runs.selectExpr("key", "first.id AS begins", "last.id AS ends", "n_rows", "way", "top")), expected
     )
+
+
+@pytest.mark.parametrize("slice_s", [7, 3600])
+def test_the_recent_row_is_the_previous_one_unless_that_is_too_old(events, slice_s):
+    recent = Timeline(["key"], ["ts", "id"], slice_s).with_recent(events, ["id"], within_s=400)
+    previous = f"IF(unix_seconds(ts) - unix_seconds(lag(ts) {PLAIN}) <= 400, lag(id) {PLAIN}, NULL) AS prev_id"
+    assert_same_rows(records(recent), records(events.selectExpr("*", previous)))
