@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampType
 
 from seatrack.sources.files import NewFolder
 
@@ -19,6 +20,8 @@ SMALL_SOURCE_BYTES = 256 * 2**20
 
 # Dictionaries and success markers take time to write and do not pay off in a table read a few times.
 _SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# Time series are the exception: they repeat a few names and slowly changing numbers, which Snappy hardly shrinks.
+_TIME_SERIES = {"parquet.enable.dictionary": True, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 _folders_in_scope: ContextVar[list | None] = ContextVar("folders_in_scope", default=None)
 _folder_of_table: WeakKeyDictionary[DataFrame, "ScratchFolder"] = WeakKeyDictionary()
@@ -64,7 +67,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = ScratchFolder(spark)
-    rows.write.options(**_SHORT_LIVED).parquet(str(folder))
+    is_time_series = any(isinstance(field.dataType, TimestampType) for field in rows.schema)
+    rows.write.options(**_SHORT_LIVED | (_TIME_SERIES if is_time_series else {})).parquet(str(folder))
     folder.remove_later()
     table = spark.read.schema(rows.schema).parquet(str(folder))
     _folder_of_table[table] = folder

@@ -127,3 +127,11 @@ def test_saved_runs_store_a_fix_once_however_many_cleanings_keep_it(spark, awkwa
 def test_scoring_a_large_input_stores_no_copy_of_the_tracks_to_find_turns(spark, awkward, large_input):
     tables = scratch_tables_left_by(spark, lambda: QUERIES["abnormal_movement_scores"](spark, awkward))
     assert sum("ts" in table.column_names for table in tables) == 2
+
+
+def test_intermediate_time_series_are_stored_compactly(spark):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr(
+        "id", "timestamp_seconds(id DIV 9) AS ts", "hash(id) % 99 / 10 AS sog"
+    )
+    (file,) = materialize(rows).inputFiles()
+    assert Path(urlparse(file).path).stat().st_size < 4 * 100_000
