@@ -134,18 +134,7 @@ class Timeline:
         ``first`` and ``last``, ``n_rows`` and the named measures.
         """
         step_sums, maxima = step_sums or {}, maxima or {}
-        rest = [column for column in rows.columns if column not in (*self.keys, *self.order)]
-        row = f"struct({', '.join([*self.order, *rest])})"
-        single_rows = self.sliced(rows).repartition(*self._slice_key).selectExpr(
-            *self._slice_key,
-            f"{row} AS first",
-            f"{row} AS last",
-            "1L AS n_rows",
-            "true AS _opens",
-            *(f"0D AS {name}" for name in step_sums),
-            *(f"{value} AS {name}" for name, value in maxima.items()),
-        )
-        pieces = self._join_pieces(single_rows, continues, step_sums, maxima)
+        pieces = self._pieces(rows, continues, step_sums, maxima)
         # Only a slice's first and last piece can go on elsewhere; they meet in a slice of their own.
         regrouped = pieces.withColumn("_slice", F.expr("IF(_opens OR _closes, NULL, _slice)"))
         whole = self._join_pieces(regrouped.drop("_closes"), continues, step_sums, maxima)
@@ -218,6 +207,44 @@ class Timeline:
         )
         return sliced.join(carried.hint("merge"), self._slice_key).selectExpr(*rows.columns, *running)
 
+    def _pieces(
+        self, rows: DataFrame, continues: str, step_sums: Mapping[str, str], maxima: Mapping[str, str]
+    ) -> DataFrame:
+        """The runs within each slice. The rows are sorted once, as they are, and only a piece has two ends.
+
+        The ends are picked column by column, since an aggregate of structs would sort the rows again.
+        """
+        columns = [*self.order, *(column for column in rows.columns if column not in (*self.keys, *self.order))]
+        row, in_slice = f"struct({', '.join(columns)})", over(self._slice_key, self.order)
+
+        def end(pick: str) -> str:
+            return f"struct({', '.join(f'{pick}({column}, _row_no) AS {column}' for column in columns)})"
+
+        return (
+            self.sliced(rows)
+            .repartition(*self._slice_key)
+            .selectExpr(
+                "*",
+                f"struct({', '.join(f'lag({column}) {in_slice} AS {column}' for column in columns)}) AS earlier",
+                f"row_number() {in_slice} AS _row_no",
+                f"lead(false, 1, true) {in_slice} AS _closes",
+            )
+            .selectExpr("*", f"{row} AS later")
+            .selectExpr("*", f"_row_no > 1 AND coalesce({continues}, false) AS _joins")
+            .selectExpr("*", f"sum(int(NOT _joins)) {over(self._slice_key, self.order, SO_FAR)} AS _run")
+            .groupBy(*self._slice_key, "_run")
+            .agg(*exprs(
+                f"{end('min_by')} AS first",
+                f"{end('max_by')} AS last",
+                "count(*) AS n_rows",
+                "min(_row_no) = 1 AS _opens",
+                "bool_or(_closes) AS _closes",
+                *(f"sum(IF(_joins, {step}, 0D)) AS {name}" for name, step in step_sums.items()),
+                *(f"max({value}) AS {name}" for name, value in maxima.items()),
+            ))
+            .drop("_run")
+        )
+
     def _join_pieces(
         self, pieces: DataFrame, continues: str, step_sums: Mapping[str, str], maxima: Mapping[str, str]
     ) -> DataFrame:

@@ -135,3 +135,12 @@ def test_intermediate_time_series_are_stored_compactly(spark):
     )
     (file,) = materialize(rows).inputFiles()
     assert Path(urlparse(file).path).stat().st_size < 4 * 100_000
+
+
+def sorts_of_runs(result) -> int:
+    """How often rows with both ends of a run are sorted. Joining the slices' pieces takes two such sorts."""
+    return len(re.findall(r" Sort \[[^\]]*(?:first|_run)#", executed_plan(result)))
+
+
+def test_voyages_sort_only_pieces_with_their_ends(spark, awkward):
+    assert sorts_of_runs(QUERIES["voyage_segments"](spark, awkward)) == 2
