@@ -144,3 +144,15 @@ def sorts_of_runs(result) -> int:
 
 def test_voyages_sort_only_pieces_with_their_ends(spark, awkward):
     assert sorts_of_runs(QUERIES["voyage_segments"](spark, awkward)) == 2
+
+
+def rows_stored_by(monkeypatch, module: str, work) -> list:
+    seen = []
+    monkeypatch.setattr(f"{module}.materialize", lambda rows: seen.append(rows) or materialize(rows))
+    work()
+    return seen
+
+
+def test_routes_sort_only_pieces_with_their_ends(spark, awkward, monkeypatch):
+    (points,) = rows_stored_by(monkeypatch, "seatrack.models.routes", lambda: QUERIES["route_clusters"](spark, awkward))
+    assert sorts_of_runs(points) == 2
