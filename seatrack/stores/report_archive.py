@@ -14,6 +14,9 @@ _QUARANTINE = Table("quarantine", _TYPED)
 
 _IS_IDENTIFIABLE = "ts IS NOT NULL AND mmsi IS NOT NULL"
 
+# A vessel's second is flooded if it leaves more than this many rows in a sample of this share.
+_FLOOD_SAMPLED_ROWS, _FLOOD_SAMPLE_SHARE = 50, 1e-4
+
 
 class ReportArchive:
     """Rows that agree in all report fields are copies, stored once under the earliest copy's number."""
@@ -39,10 +42,19 @@ class ReportArchive:
                 "*", "1L AS n_copies", "received_at AS last_received_at", f"{utc_date('ts')} AS report_date"
             )
             dates = distinct_dates(arrivals, "report_date")
-            changes.replace(_REPORTS, _merge_copies(self._store.read(_REPORTS, dates).unionByName(arrivals)), dates)
+            # One shuffle brings copies together, gives each date few files and spreads a heavy date over many tasks.
+            rows = self._store.read(_REPORTS, dates).unionByName(_without_floods(arrivals))
+            merged = _merge_copies(rows.repartitionByRange("report_date", "mmsi", "ts"))
+            changes.replace(_REPORTS, merged, dates, in_ranges=True)
             changes.append(_QUARANTINE, delivered.where(f"NOT ({_IS_IDENTIFIABLE})"))
 
 
+def _without_floods(rows: DataFrame) -> DataFrame:
+    """The rows, with copies merged beforehand if a vessel's second has too many to send to one task."""
+    sampled = rows.sample(_FLOOD_SAMPLE_SHARE, seed=0).groupBy("mmsi", "ts").count()
+    return rows if sampled.where(f"count > {_FLOOD_SAMPLED_ROWS}").isEmpty() else materialize(_merge_copies(rows))
+
+
 def _merge_copies(rows: DataFrame) -> DataFrame:
     """Grouping takes null as equal to null, NaN to NaN and -0 to 0."""
     return (

@@ -54,16 +54,22 @@ class Changes:
             rows = their_rows.unionByName(rows.to(their_rows.schema)).hint("rebalance")
         self._write(table, rows, [], merged)
 
-    def replace(self, table: Table, rows: DataFrame, dates: Collection[date] = ()) -> None:
-        """Let ``rows`` take the place of a whole table, or of some ``dates`` of a partitioned one."""
-        self._write(table, rows, table.partitions(dates) if table.date_column else [_WHOLE_TABLE])
+    def replace(self, table: Table, rows: DataFrame, dates: Collection[date] = (), in_ranges: bool = False) -> None:
+        """Let ``rows`` take the place of a whole table, or of some ``dates`` of a partitioned one.
 
-    def _write(self, table: Table, rows: DataFrame, superseded: list[str], merged: Sequence[str] = ()) -> None:
+        Rows that are already partitioned ``in_ranges`` of their date are written without another shuffle.
+        """
+        self._write(table, rows, table.partitions(dates) if table.date_column else [_WHOLE_TABLE], in_ranges=in_ranges)
+
+    def _write(
+        self, table: Table, rows: DataFrame, superseded: list[str], merged: Sequence[str] = (), in_ranges: bool = False
+    ) -> None:
         version, target = self._store.new_version(table)
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.date_column:
             # Rebalancing gives each date few files, yet spreads a heavy date over many tasks.
-            rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column).parquet(str(target))
+            rows = rows if in_ranges else rows.hint("rebalance", table.date_column)
+            rows.write.partitionBy(table.date_column).parquet(str(target))
             written = [name for name in target.names() if name.startswith(f"{table.date_column}=")]
         else:
             rows.write.parquet(str(target))

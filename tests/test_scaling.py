@@ -156,3 +156,24 @@ def rows_stored_by(monkeypatch, module: str, work) -> list:
 def test_routes_sort_only_pieces_with_their_ends(spark, awkward, monkeypatch):
     (points,) = rows_stored_by(monkeypatch, "seatrack.models.routes", lambda: QUERIES["route_clusters"](spark, awkward))
     assert sorts_of_runs(points) == 2
+
+
+def test_the_archive_shuffles_a_delivery_once(spark, awkward, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def write(rows):
+        if "report_date" in rows.columns and not rows.isEmpty():
+            plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    QUERIES["deduplicated_report_archive"](spark, awkward)
+    assert {plan.count("Exchange ") for plan in plans} == {1}
+
+
+def test_merging_floods_beforehand_changes_no_archived_report(spark, awkward, monkeypatch):
+    monkeypatch.setattr("seatrack.stores.report_archive._FLOOD_SAMPLED_ROWS", 1)
+    monkeypatch.setattr("seatrack.stores.report_archive._FLOOD_SAMPLE_SHARE", 1.0)
+    archive = QUERIES["deduplicated_report_archive"](spark, awkward)
+    assert_matches_sql(archive, awkward, records_sql.DEDUPLICATED_REPORT_ARCHIVE_SQL)
