@@ -32,6 +32,7 @@ class Timeline:
     Keys and the timestamp must not be null. A slice spans ``slice_s``, unless a key floods it with
     more than ``max_slice_rows``; pass None where the data rules that out. Precautions that cost a
     pass over the rows are saved if no source is larger than ``small_source_bytes``, which one task can sort.
+    Rows that are read several times are stored first, unless they come straight ``from_tables``.
     """
 
     keys: Sequence[str]
@@ -39,6 +40,7 @@ class Timeline:
     slice_s: int = HOUR_S
     max_slice_rows: int | None = 2_000_000
     small_source_bytes: int = SMALL_SOURCE_BYTES
+    from_tables: bool = False
 
     def sliced(self, rows: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add ``_slice``, a number that never falls along a key's rows.
@@ -50,7 +52,7 @@ class Timeline:
         if self.max_slice_rows is None or self._fits_one_task(rows):
             return rows
 
-        rows = stored(rows)
+        rows = self._stored(rows)
         share = min(1.0, _SAMPLED_ROWS_PER_SLICE / self.max_slice_rows)
         flooded = materialize(
             rows.sample(share, seed=0)
@@ -144,6 +146,9 @@ class Timeline:
     def _slice_key(self) -> list[str]:
         return [*self.keys, "_slice"]
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows if self.from_tables else stored(rows)
+
     def _fits_one_task(self, rows: DataFrame) -> bool:
         return largest_source_bytes(rows) <= self.small_source_bytes
 
@@ -169,7 +174,7 @@ class Timeline:
             return shifted_within(rows, self.keys).drop("_looks_out")
 
         thin = partial(first_per, keys=[*self.keys, self.order[0]], order=self.order) if one_per_instant else None
-        sliced = self.sliced(stored(rows), thin)
+        sliced = self.sliced(self._stored(rows), thin)
         place = self._place(rows, ties_reversed=one_per_instant)
         candidates = self._first_per_instant(sliced, self._slice_key) if one_per_instant and not place else sliced
         end, place = "max_by" if shift == "lag" else "min_by", place or f"struct({', '.join(self.order)})"
@@ -194,7 +199,7 @@ class Timeline:
         return f"CAST(unix_micros({ts}) AS DECIMAL(18)) * {2**65}BD {'-' if ties_reversed else '+'} {tie}"
 
     def _with_running(self, rows: DataFrame, values: Mapping[str, str], aggregate: str, combined: str) -> DataFrame:
-        sliced = self.sliced(stored(rows))
+        sliced = self.sliced(self._stored(rows))
         earlier_slices, so_far = over(self.keys, ["_slice"], BEFORE), over(self._slice_key, self.order, SO_FAR)
         carried = (
             sliced.groupBy(*self._slice_key)

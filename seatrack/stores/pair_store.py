@@ -1,13 +1,14 @@
 """A table of close pairs that always equals a full search over everything delivered so far."""
 
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.functions.clock import DAY_S, shifted, utc_date
 from seatrack.functions.sql import literals
-from seatrack.operators.cleaning import NUMBERED_POSITION, drop_jumps
+from seatrack.operators.cleaning import NUMBERED_POSITION, VESSEL_TIMELINE, drop_jumps
 from seatrack.operators.filters import screen
 from seatrack.operators.pairs import PAIR_KEY, close_pairs
 from seatrack.operators.tracks import longest_silence_s
@@ -58,14 +59,15 @@ class PairStore:
             dates = distinct_dates(delivered, f"explode({affected})")
             if dates:
                 known = self._store.read(_SCREENED, _widened(dates, math.ceil(reach_s / DAY_S)))
-                unseen = delivered.join(known, "record_id", "left_anti")
+                unseen = _unseen(delivered, known)
                 changes.append(_SCREENED, unseen)
                 changes.replace(_PAIRS, self._search(known.unionByName(unseen), dates, delivery_no), dates)
 
     def _search(self, screened: DataFrame, dates: list[date], delivery_no: int) -> DataFrame:
         seniority = self._store.read(_PAIRS, dates).select(*PAIR_KEY, "since_delivery")
+        fixes = drop_jumps(screened.drop("fix_date"), self._settings, replace(VESSEL_TIMELINE, from_tables=True))
         return (
-            close_pairs(materialize(drop_jumps(screened.drop("fix_date"), self._settings)), self._settings)
+            close_pairs(materialize(fixes), self._settings)
             .selectExpr("*", f"{utc_date('event_ts')} AS event_date")
             .where(f"event_date IN ({literals(dates)})")
             .join(seniority, list(PAIR_KEY), "left")
@@ -73,5 +75,11 @@ class PairStore:
         )
 
 
+def _unseen(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """The delivered reports that are not known. Only their numbers are shuffled, unless many are redelivered."""
+    redelivered = materialize(delivered.select("record_id").join(known, "record_id", "left_semi"))
+    return delivered if redelivered.isEmpty() else delivered.join(redelivered, "record_id", "left_anti")
+
+
 def _widened(dates: list[date], days: int) -> set[date]:
     return {day + timedelta(offset) for day in dates for offset in range(-days, days + 1)}

@@ -177,3 +177,9 @@ def test_merging_floods_beforehand_changes_no_archived_report(spark, awkward, mo
     monkeypatch.setattr("seatrack.stores.report_archive._FLOOD_SAMPLE_SHARE", 1.0)
     archive = QUERIES["deduplicated_report_archive"](spark, awkward)
     assert_matches_sql(archive, awkward, records_sql.DEDUPLICATED_REPORT_ARCHIVE_SQL)
+
+
+def test_a_large_pair_store_does_not_copy_its_reports_to_clean_them(spark, awkward, large_input, monkeypatch):
+    monkeypatch.setattr(timeline, "stored", lambda _: pytest.fail("The reports were copied"))
+    pairs = QUERIES["incremental_pair_store"](spark, awkward)
+    assert_matches_sql(pairs, awkward, records_sql.INCREMENTAL_PAIR_STORE_SQL)
