@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from seatrack.functions import geo
 from seatrack.functions.sql import exprs, literal
+from seatrack.operators.cleaning import POSITION_COLUMNS
 from seatrack.operators.tracks import TRACK_TIMELINE, with_voyage_no
 from seatrack.sources.scratch import materialize
 
 _CELL = ["lat_cell", "lon_cell"]
+_PREVIOUS_CELL = [f"prev_{axis}" for axis in _CELL]
 
 
 def lane_network(tracks: DataFrame, cell_deg: float = 0.03, min_vessels: int = 3, min_sog_kn: float = 3.0) -> DataFrame:
@@ -17,17 +19,22 @@ def lane_network(tracks: DataFrame, cell_deg: float = 0.03, min_vessels: int = 3
     sails a leg when it passes one waypoint and next another. Legs carry their ends, length, bearing,
     passages, vessels and mean speed, and join up into a graph by the names of their waypoints.
     """
-    under_way = materialize(
-        with_voyage_no(tracks).where(f"sog >= {literal(min_sog_kn)}").selectExpr("*", *geo.map_cell(cell_deg))
-    )
-    passing = under_way.join(materialize(_waypoints(under_way, min_vessels)), _CELL)
+    numbered = with_voyage_no(tracks.select(*POSITION_COLUMNS, "sog")).drop("fix_no")
+    under_way = materialize(numbered.where(f"sog >= {literal(min_sog_kn)}")).selectExpr("*", *geo.map_cell(cell_deg))
+    waypoints = materialize(_waypoints(under_way, min_vessels))
+    # A fix carries only the cell of its waypoint's peak; names and positions are added to the finished legs.
+    peak = [f"waypoint.{axis}" for axis in _CELL]
+    passing = under_way.join(waypoints, _CELL).select("mmsi", "ts", "voyage_no", "sog", *peak)
+    peaks = waypoints.select(*peak, "waypoint").distinct()
     ends = ("prev_waypoint.lat", "prev_waypoint.lon", "waypoint.lat", "waypoint.lon")
     return (
-        TRACK_TIMELINE.with_previous(passing, ("voyage_no", "waypoint", "sog"))
-        .where("voyage_no = prev_voyage_no AND waypoint != prev_waypoint")
-        .groupBy("prev_waypoint", "waypoint")
+        TRACK_TIMELINE.with_previous(passing, ("voyage_no", *_CELL, "sog"))
+        .where("voyage_no = prev_voyage_no AND (lat_cell != prev_lat_cell OR lon_cell != prev_lon_cell)")
+        .groupBy(*_PREVIOUS_CELL, *_CELL)
         .agg(*exprs("count(*) AS n_passages", "count(DISTINCT mmsi) AS n_vessels", "avg(prev_sog + sog) / 2 AS sog"))
         .where(f"n_vessels >= {min_vessels}")
+        .join(peaks, _CELL)
+        .join(peaks.toDF(*_PREVIOUS_CELL, "prev_waypoint"), _PREVIOUS_CELL)
         .selectExpr(
             "prev_waypoint.name AS from_waypoint",
             "waypoint.name AS to_waypoint",
@@ -55,7 +62,7 @@ def _waypoints(fixes: DataFrame, min_vessels: int) -> DataFrame:
         fixes.groupBy(*_CELL, "mmsi")
         .agg(*exprs(*mean_position))
         .groupBy(*_CELL)
-        .agg(*exprs(f"struct({rank}, {name} AS name, {', '.join(mean_position)}) AS waypoint"))
+        .agg(*exprs(f"struct({rank}, {name} AS name, {', '.join([*mean_position, *_CELL])}) AS waypoint"))
         .where(f"waypoint.n_vessels >= {min_vessels}")
     )
     return _busiest_around(_busiest_around(candidates).where(f"waypoint.name = {name}"))

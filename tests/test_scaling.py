@@ -183,3 +183,9 @@ def test_a_large_pair_store_does_not_copy_its_reports_to_clean_them(spark, awkwa
     monkeypatch.setattr(timeline, "stored", lambda _: pytest.fail("The reports were copied"))
     pairs = QUERIES["incremental_pair_store"](spark, awkward)
     assert_matches_sql(pairs, awkward, records_sql.INCREMENTAL_PAIR_STORE_SQL)
+
+
+def test_the_fixes_of_a_large_lane_network_carry_no_waypoint_details(spark, awkward, large_input):
+    tables = scratch_tables_left_by(spark, lambda: QUERIES["traffic_lane_network"](spark, awkward))
+    carried = {column for table in tables if "voyage_no" in table.column_names for column in table.column_names}
+    assert carried and not carried & {"waypoint", "record_id", "fix_no"}
