@@ -189,3 +189,9 @@ def test_the_fixes_of_a_large_lane_network_carry_no_waypoint_details(spark, awkw
     tables = scratch_tables_left_by(spark, lambda: QUERIES["traffic_lane_network"](spark, awkward))
     carried = {column for table in tables if "voyage_no" in table.column_names for column in table.column_names}
     assert carried and not carried & {"waypoint", "record_id", "fix_no"}
+
+
+def test_berthing_areas_sort_only_pieces_with_their_ends(spark, awkward, monkeypatch):
+    query = QUERIES["berthing_area_discovery"]
+    (periods,) = rows_stored_by(monkeypatch, "seatrack.plans.traffic", lambda: query(spark, awkward))
+    assert sorts_of_runs(periods) == 2
