@@ -195,3 +195,9 @@ def test_berthing_areas_sort_only_pieces_with_their_ends(spark, awkward, monkeyp
     query = QUERIES["berthing_area_discovery"]
     (periods,) = rows_stored_by(monkeypatch, "seatrack.plans.traffic", lambda: query(spark, awkward))
     assert sorts_of_runs(periods) == 2
+
+
+def test_still_periods_of_a_large_input_sort_only_pieces_with_their_ends(spark, awkward, large_input):
+    periods = QUERIES["stationary_periods"](spark, awkward)
+    assert sorts_of_runs(periods) == 2
+    assert_matches_sql(periods, awkward, traffic_sql.STATIONARY_PERIODS_SQL)
