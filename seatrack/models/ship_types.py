@@ -32,14 +32,17 @@ def movement_features(tracks: DataFrame) -> DataFrame:
     """
     hour = time_slot("ts", HOUR_S)
     gap_s = seconds_between("prev_ts", "ts")
-    measured = TRACK_TIMELINE.with_previous(tracks, ("ts", "sog", "cog")).selectExpr(
+    # Whole hours decide against whole limits, so no position has to be stored and shuffled with the fixes.
+    hours_from_noon = f"int(floor(abs(pmod({hour} + lon / 15, 24) - 12))) AS hours_from_noon"
+    motion = tracks.selectExpr("mmsi", "ts", "sog", "cog", hours_from_noon)
+    measured = TRACK_TIMELINE.with_previous(motion, ("ts", "sog", "cog")).selectExpr(
         "mmsi",
         "sog",
         "IF(sog >= 0.5, sog, NULL) AS moving_sog",
         f"{gap_s} AS gap_s",
         f"IF(sog >= 0.5, {geo.angle_between('cog', 'prev_cog')} * 60 / {gap_s}, NULL) AS turn_deg_per_min",
         "abs(sog - prev_sog) AS sog_change",
-        f"abs(pmod({hour} + lon / 15, 24) - 12) AS hours_from_noon",
+        "hours_from_noon",
     )
     shares = [f"avg(int({measure} < {limit}))" for measure, limits in _LIMITS.items() for limit in limits]
     features = (f"coalesce(double({feature}), -1)" for feature in [*shares, "max(sog)", "count(*)"])

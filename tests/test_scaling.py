@@ -201,3 +201,8 @@ def test_still_periods_of_a_large_input_sort_only_pieces_with_their_ends(spark,
     periods = QUERIES["stationary_periods"](spark, awkward)
     assert sorts_of_runs(periods) == 2
     assert_matches_sql(periods, awkward, traffic_sql.STATIONARY_PERIODS_SQL)
+
+
+def test_ship_types_of_a_large_input_store_positions_only_to_find_jumps(spark, awkward, large_input):
+    tables = scratch_tables_left_by(spark, lambda: QUERIES["ship_type_model"](spark, awkward))
+    assert sum("lon" in table.column_names for table in tables) == 1
