@@ -69,21 +69,22 @@ def companions(
 
 def _proposals(fleets: DataFrame, bands: int, threshold: str) -> DataFrame:
     """Each two fleets of one day that agree in some band and are near enough in size, once."""
-    minima = ", ".join(f"min(xxhash64(cell, band, {number}))" for number in range(_HASHES_PER_BAND))
+    minima = ", ".join(
+        f"array_min(transform(cells, cell -> xxhash64(cell, band, {number})))" for number in range(_HASHES_PER_BAND)
+    )
+    signature = f"transform(sequence(1, {bands}), band -> hash({minima})) AS signature"
     signatures = materialize(
-        fleets.selectExpr("fleet", "fix_date", "size", "explode(cells) AS cell")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("fleet", "fix_date", "size", "band")
-        .agg(*exprs(f"hash({minima}) AS key"))
-        .groupBy("fleet", "fix_date", "size")
-        .agg(*exprs("sort_array(collect_list(struct(band, key))).key AS signature"))
+        fleets.selectExpr("monotonically_increasing_id() AS fleet_no", "fleet", "fix_date", "size", signature)
     )
+    # Most buckets hold a single fleet. They are ruled out by their keys alone, before signatures are copied to them.
     bucket = ["fix_date", "band", "key"]
-    entries = signatures.selectExpr("*", "posexplode(signature) AS (band, key)").selectExpr(
-        *bucket, "fleet", "size", "slice(signature, 1, band) AS earlier"
-    )
-    crowded = materialize(entries.groupBy(*bucket).count().where(f"count >= {_LANE_ROWS}"))
-    entries = entries.join(crowded, bucket, "left").selectExpr("*", f"coalesce(count DIV {_LANE_ROWS}, 0) + 1 AS lanes")
+    keys = signatures.selectExpr("fleet_no", "fix_date", "posexplode(signature) AS (band, key)")
+    shared = materialize(keys.groupBy(*bucket).count().where("count > 1"))
+    entries = materialize(
+        keys.join(shared, bucket)
+        .join(signatures.drop("fix_date"), "fleet_no")
+        .selectExpr(*bucket, "fleet", "size", "slice(signature, 1, band) AS earlier", "count")
+    ).selectExpr("*", f"count DIV {_LANE_ROWS} + 1 AS lanes")
     visitors = entries.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
     a, b = (
         rows.selectExpr(*bucket, "lane", *(f"{column} AS {column}_{suffix}" for column in ("fleet", "size", "earlier")))

@@ -10,6 +10,7 @@ import pytest
 
 from seatrack.cli import QUERIES
 from seatrack.operators import timeline
+from seatrack.operators.companions import companions
 from seatrack.operators.graph import connected_components
 from seatrack.plans import encounters_sql, records_sql, search_sql, traffic_sql
 from seatrack.sources.scratch import materialize, scratch_scope, shared_folder
@@ -206,3 +207,12 @@ def test_still_periods_of_a_large_input_sort_only_pieces_with_their_ends(spark,
 def test_ship_types_of_a_large_input_store_positions_only_to_find_jumps(spark, awkward, large_input):
     tables = scratch_tables_left_by(spark, lambda: QUERIES["ship_type_model"](spark, awkward))
     assert sum("lon" in table.column_names for table in tables) == 1
+
+
+def test_only_vessels_that_share_a_bucket_enter_the_search_for_companions(spark):
+    tracks = spark.range(300).selectExpr(
+        "id DIV 6 AS mmsi", "timestamp_seconds(id % 6 * 600) AS ts", "greatest(id DIV 6, 1D) AS lat", "14D AS lon"
+    )
+    tables = scratch_tables_left_by(spark, lambda: companions(tracks))
+    assert [table.num_rows for table in tables if "earlier" in table.column_names] == [0]
+    assert [table.num_rows for table in tables if "similarity" in table.column_names] == [1]
