@@ -10,12 +10,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from seatrack.functions.clock import utc_date
-from seatrack.functions.sql import literal
+from seatrack.functions.clock import DAY_S, shifted, time_slots, utc_date
+from seatrack.functions.sql import literal, literals
 from seatrack.operators.cleaning import FIX_COLUMNS, POSITION_COLUMNS, drop_jumps
 from seatrack.operators.feed import MAX_DELAY_S
 from seatrack.operators.grid import Grid
-from seatrack.operators.pairs import EVENT_TS, as_report, closest_first, just_beyond, search_grid
+from seatrack.operators.pairs import (
+    EVENT_TS,
+    as_report,
+    closest_first,
+    first_look_m,
+    just_beyond,
+    outranks_all_beyond,
+    search_grid,
+)
 from seatrack.operators.rows import first_per
 from seatrack.operators.timeline import Timeline
 from seatrack.operators.tracks import longest_silence_s
@@ -110,9 +118,7 @@ class DailyClosest(_SearchJob):
         pairable_from_s = arrivals.open_from_s - self.settings.time_tolerance_s
         fixes = _with_recent(released, RECENT_FIXES, pairable_from_s, store, changes)
         standing = store.read(self.output)
-        pairs = search_grid(self._narrowed(fixes, standing)).pairs(fixes, involving="is_new")
-        dated = pairs.selectExpr("*", f"{utc_date(EVENT_TS)} AS encounter_date")
-        challengers = as_report(first_per(dated, ["encounter_date"], closest_first()), "encounter_date")
+        challengers = as_report(_closest_new_pairs(fixes, self._narrowed(fixes, standing)), "encounter_date")
         # All fixes of a second are released together, so a challenger never ties with a stored row.
         contenders = standing.unionByName(challengers)
         changes.replace(self.output, first_per(contenders, ["encounter_date"], closest_first(tie_break=())))
@@ -124,6 +130,24 @@ class DailyClosest(_SearchJob):
         return self.settings.but(max_distance_m=days.selectExpr(f"coalesce(max({to_beat_m}), 0D)").first()[0])
 
 
+def _closest_new_pairs(fixes: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each day's closest pair with a new fix. Only days without one at the band's near end are searched in full."""
+
+    def closest_per_day(fixes: DataFrame, settings: SearchSettings) -> DataFrame:
+        pairs = search_grid(settings).pairs(fixes, involving="is_new")
+        dated = pairs.selectExpr("*", f"{utc_date(EVENT_TS)} AS encounter_date")
+        return first_per(dated, ["encounter_date"], closest_first())
+
+    near_m = first_look_m(settings)
+    found = materialize(closest_per_day(fixes, settings.but(max_distance_m=near_m)).where(outranks_all_beyond(near_m)))
+    settled = [row[0] for row in found.selectExpr("unix_date(encounter_date)").collect()]
+    reached = time_slots(shifted("ts", -settings.time_tolerance_s), shifted("ts", settings.time_tolerance_s), DAY_S)
+    remaining = fixes.where(f"size(array_except({reached}, array({literals(settled)}))) > 0") if settled else fixes
+    if remaining.isEmpty():
+        return found
+    return found.unionByName(closest_per_day(remaining, settings).join(found, "encounter_date", "left_anti"))
+
+
 def _release_clean_fixes(arrivals: Arrivals, store: Store, changes: Changes, settings: SearchSettings) -> DataFrame:
     """The clean fixes of the seconds that have just become complete; the rest is held back."""
     reports = store.read(HELD_BACK).unionByName(arrivals.reports.selectExpr("*", "false AS is_judged"))
@@ -133,7 +157,7 @@ def _release_clean_fixes(arrivals: Arrivals, store: Store, changes: Changes, set
     held_back = reports.where(f"NOT {is_complete}").unionByName(predecessors)
     changes.replace(HELD_BACK, held_back.selectExpr(*FIX_COLUMNS, f"{is_complete} AS is_judged").hint("rebalance"))
 
-    timeline = Timeline(["mmsi"], ["ts", "record_id"], slice_s=arrivals.span_s // _SLICES_PER_BATCH + 1)
+    timeline = Timeline(["mmsi"], ["ts", "record_id"], arrivals.span_s // _SLICES_PER_BATCH + 1, from_tables=True)
     return drop_jumps(reports.where(is_complete), settings, timeline).where("NOT is_judged").drop("is_judged")
 
 

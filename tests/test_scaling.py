@@ -12,8 +12,11 @@ from seatrack.cli import QUERIES
 from seatrack.operators import timeline
 from seatrack.operators.companions import companions
 from seatrack.operators.graph import connected_components
+from seatrack.operators.grid import Grid
 from seatrack.plans import encounters_sql, records_sql, search_sql, traffic_sql
+from seatrack.settings import DEFAULTS
 from seatrack.sources.scratch import materialize, scratch_scope, shared_folder
+from seatrack.streaming.search import _closest_new_pairs
 from tests.compare import assert_matches_sql
 
 
@@ -216,3 +219,19 @@ def test_only_vessels_that_share_a_bucket_enter_the_search_for_companions(spark)
     tables = scratch_tables_left_by(spark, lambda: companions(tracks))
     assert [table.num_rows for table in tables if "earlier" in table.column_names] == [0]
     assert [table.num_rows for table in tables if "similarity" in table.column_names] == [1]
+
+
+def test_the_live_search_spans_the_whole_band_only_on_days_without_a_near_pair(spark, monkeypatch):
+    fixes = spark.range(4).selectExpr(
+        "id AS record_id",
+        "id AS mmsi",
+        "timestamp_seconds(id DIV 2 * 86400 + 3600) AS ts",
+        "55 + id % 2 * IF(id < 2, 1e-4, 3e-3) AS lat",
+        "14D AS lon",
+        "true AS is_new",
+    )
+    searched, pairs = [], Grid.pairs
+    monkeypatch.setattr(Grid, "pairs", lambda grid, rows, **how: searched.append(rows) or pairs(grid, rows, **how))
+    closest = _closest_new_pairs(fixes, DEFAULTS).select("mmsi_a", "mmsi_b").collect()
+    assert sorted(map(tuple, closest)) == [(0, 1), (2, 3)]
+    assert [rows.count() for rows in searched] == [4, 2]
