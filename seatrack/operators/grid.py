@@ -57,7 +57,7 @@ class Grid:
     sides' columns as ``_a`` and ``_b``, ``distance_m`` and ``time_diff_s``.
 
     ``merge_copies`` reduces repeated reports to those that matter to the caller. It costs a
-    shuffle, so it is only applied when some cell is crowded.
+    shuffle, so it is only applied to the rows of crowded cells.
 
     With ``cell_deg``, a row meets only the rows in the map cells of that size that its limits touch.
     Such cells are shuffled in blocks, so a finer size makes no more copies. Blocks, like the cells
@@ -149,7 +149,9 @@ class Grid:
         if not is_crowded:
             return replace(self, layout=Layout()) if is_dense else enlarged, fixes
         if self.merge_copies:
-            fixes = materialize(self.merge_copies(fixes))
+            placed, crowded = self._in_own_cell(fixes), self._shards_of_crowded_cells(fixes)
+            crowd, calm = (placed.join(crowded, "_cell", how).drop("_cell") for how in ("left_semi", "left_anti"))
+            fixes = calm.unionByName(materialize(self.merge_copies(crowd)))
         return replace(self, layout=Layout(crowded=self._shards_of_crowded_cells(fixes))), fixes
 
     def _shards_of_crowded_cells(self, fixes: DataFrame) -> DataFrame:

@@ -148,3 +148,17 @@ def test_finer_cells_mean_fewer_meetings_and_no_more_copies(spark):
     fine, coarse = (Grid(500.0, 120, cell_deg=cell_deg) for cell_deg in (0.002, 0.01))
     assert fine.meetings(table).count() < coarse.meetings(table).count()
     assert fine.visits(table).count() < 1.5 * Grid(500.0, 120).visits(table).count()
+
+
+def test_a_crowded_cell_does_not_send_the_calm_ones_through_the_merge(spark):
+    fixes = spark.range(400).selectExpr(
+        "1L AS mmsi", "timestamp_seconds(greatest(id - 99, 0) * 3600) AS ts", "55D AS lat", "14D AS lon"
+    )
+    merged = []
+
+    def merge(rows):
+        merged.append(rows.count())
+        return rows.distinct()
+
+    _, thinned = Grid(500.0, 120, merge_copies=merge, shard_rows=20).fitted_to(fixes)
+    assert (merged, thinned.count()) == ([100], 301)
