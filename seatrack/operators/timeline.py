@@ -3,6 +3,7 @@
 A window partitioned by vessel alone sends every report of a factory-default identity to one task.
 A ``Timeline`` partitions by key *and* slice of time, and then stitches the slices together from one
 summary row of each. Results are exactly those of the plain window, however the slices are cut.
+The slices of a large table are dealt to as many tasks as its size calls for, so that their sorts stay small.
 """
 
 import math
@@ -17,12 +18,20 @@ from pyspark.sql.types import IntegralType
 from seatrack.functions.clock import HOUR_S, seconds_between, shifted, time_slot, time_slots
 from seatrack.functions.sql import BEFORE, SO_FAR, WHOLE, exprs, over
 from seatrack.operators.rows import first_per
-from seatrack.sources.scratch import SMALL_SOURCE_BYTES, largest_source_bytes, materialize, stored
+from seatrack.sources.scratch import (
+    SMALL_SOURCE_BYTES,
+    largest_source_bytes,
+    materialize,
+    measured_source_bytes,
+    stored,
+)
 
 # Floods are found in a sample in which a slice of the greatest allowed size leaves this many rows.
 _SAMPLED_ROWS_PER_SLICE = 50
 # Slices are numbered this far apart, which leaves room for the parts of those that are cut.
 _MAX_PARTS = 2**20
+# A task sorts the slices of about this many stored bytes, which take several times as much memory.
+_SOURCE_BYTES_PER_TASK = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -139,7 +148,7 @@ class Timeline:
         pieces = self._pieces(rows, continues, step_sums, maxima)
         # Only a slice's first and last piece can go on elsewhere; they meet in a slice of their own.
         regrouped = pieces.withColumn("_slice", F.expr("IF(_opens OR _closes, NULL, _slice)"))
-        whole = self._join_pieces(regrouped.drop("_closes"), continues, step_sums, maxima)
+        whole = self._join_pieces(self._spread(regrouped.drop("_closes")), continues, step_sums, maxima)
         return whole.drop("_slice", "_opens", "_closes")
 
     @property
@@ -152,6 +161,15 @@ class Timeline:
     def _fits_one_task(self, rows: DataFrame) -> bool:
         return largest_source_bytes(rows) <= self.small_source_bytes
 
+    def _spread(self, sliced: DataFrame) -> DataFrame:
+        """Deal the slices to more tasks, rather than larger ones, once every core has a full share.
+
+        Adaptive execution only merges the partitions of a window; it never splits one that has grown.
+        """
+        cores = sliced.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(measured_source_bytes(sliced) / (cores * _SOURCE_BYTES_PER_TASK))
+        return sliced.repartition(waves * cores, *self._slice_key) if waves > 1 else sliced
+
     def _first_per_instant(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         ts = self.order[0]
         flagged = rows.selectExpr("*", f"lag({ts}) {over(keys, self.order)} <=> {ts} AS _repeats")
@@ -185,7 +203,7 @@ class Timeline:
             .selectExpr(*self._slice_key, *(f"{shift}({n}) {over(self.keys, ['_slice'])} AS _{n}" for n in wanted))
         )
         # The window leaves the rows sorted by slice, which is the order that the merge join needs.
-        joined = shifted_within(sliced, self._slice_key).join(handed_over.hint("merge"), self._slice_key)
+        joined = shifted_within(self._spread(sliced), self._slice_key).join(handed_over.hint("merge"), self._slice_key)
         return joined.selectExpr(*rows.columns, *(f"IF(_looks_out, _{name}, {name}) AS {name}" for name in wanted))
 
     def _place(self, rows: DataFrame, ties_reversed: bool) -> str | None:
@@ -210,7 +228,7 @@ class Timeline:
             combined.format(own=f"{aggregate}({value}) {so_far}", earlier=f"_{name}") + f" AS {name}"
             for name, value in values.items()
         )
-        return sliced.join(carried.hint("merge"), self._slice_key).selectExpr(*rows.columns, *running)
+        return self._spread(sliced).join(carried.hint("merge"), self._slice_key).selectExpr(*rows.columns, *running)
 
     def _pieces(
         self, rows: DataFrame, continues: str, step_sums: Mapping[str, str], maxima: Mapping[str, str]
@@ -226,8 +244,7 @@ class Timeline:
             return f"struct({', '.join(f'{pick}({column}, _row_no) AS {column}' for column in columns)})"
 
         return (
-            self.sliced(rows)
-            .repartition(*self._slice_key)
+            self._spread(self.sliced(rows).repartition(*self._slice_key))
             .selectExpr(
                 "*",
                 f"struct({', '.join(f'lag({column}) {in_slice} AS {column}' for column in columns)}) AS earlier",

@@ -17,6 +17,8 @@ _SCRATCH_PREFIX = "/seatrack-scratch-"
 
 # One task can sort a table of this size, so it needs no precautions against skew that cost a pass.
 SMALL_SOURCE_BYTES = 256 * 2**20
+# What Spark gives as the size of a source that cannot tell its own.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # Dictionaries and success markers take time to write and do not pay off in a table read a few times.
 _SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -92,8 +94,19 @@ def release(*tables: DataFrame) -> None:
 
 def largest_source_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that ``rows`` derive from; huge if Spark does not know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return max(size for _, size in _sources(rows))
+
+
+def measured_source_bytes(rows: DataFrame) -> int:
+    """The size of the largest table of files that ``rows`` derive from, or 0. Spark's guesses do not count."""
+    sizes = (size for kind, size in _sources(rows) if kind == "LogicalRelation" and size < _UNKNOWN_BYTES)
+    return max(sizes, default=0)
+
+
+def _sources(rows: DataFrame) -> Iterator[tuple[str, int]]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        yield leaf.nodeName(), int(str(leaf.stats().sizeInBytes()))
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from seatrack.plans import encounters_sql, records_sql, search_sql, traffic_sql
 from seatrack.settings import DEFAULTS
 from seatrack.sources.scratch import materialize, scratch_scope, shared_folder
 from seatrack.streaming.search import _closest_new_pairs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, records
 
 
 def executed_plan(result) -> str:
@@ -235,3 +235,54 @@ def test_the_live_search_spans_the_whole_band_only_on_days_without_a_near_pair(s
     closest = _closest_new_pairs(fixes, DEFAULTS).select("mmsi_a", "mmsi_b").collect()
     assert sorted(map(tuple, closest)) == [(0, 1), (2, 3)]
     assert [rows.count() for rows in searched] == [4, 2]
+
+
+SLICED_WORK = {
+    "neighbours": lambda line, rows: line.with_previous(rows, ["value"]),
+    "running sums": lambda line, rows: line.with_running_sum(rows, total="value"),
+    "runs": lambda line, rows: line.runs(rows, "earlier.value < later.value"),
+}
+
+
+@pytest.mark.parametrize("work", SLICED_WORK)
+def test_a_larger_table_is_sorted_by_more_tasks_not_by_larger_ones(spark, large_input, monkeypatch, work):
+    def table(n_rows: int):
+        columns = "id DIV 10 AS key", "timestamp_seconds(id * 900) AS ts", "hash(id) AS value"
+        return materialize(spark.range(0, n_rows, 1, 1).selectExpr(*columns))
+
+    def most_rows_in_a_task(rows) -> int:
+        result = SLICED_WORK[work](timeline.Timeline(["key"], ["ts"]), rows)
+        return max(pq.read_metadata(urlparse(file).path).num_rows for file in materialize(result).inputFiles())
+
+    small, large = table(20_000), table(80_000)
+    small_bytes = Path(urlparse(*small.inputFiles()).path).stat().st_size
+    monkeypatch.setattr(timeline, "_SOURCE_BYTES_PER_TASK", small_bytes / (1.9 * spark.sparkContext.defaultParallelism))
+    assert most_rows_in_a_task(large) < 1.5 * most_rows_in_a_task(small)
+
+
+@pytest.mark.parametrize("work", SLICED_WORK)
+def test_rows_of_unknown_size_keep_the_tasks_of_the_session(spark, work):
+    values = spark.sparkContext.parallelize([(1, 5), (1, 7)], 1).toDF("key INT, value INT")
+    rows = values.selectExpr("*", "timestamp_seconds(value) AS ts")
+    assert "REPARTITION_BY_NUM" not in executed_plan(SLICED_WORK[work](timeline.Timeline(["key"], ["ts"]), rows))
+
+
+def shrink_task_share(spark, monkeypatch) -> None:
+    """Make any table of more than 16 KB too large for one task per core."""
+    monkeypatch.setattr(timeline, "_SOURCE_BYTES_PER_TASK", 2**14 / spark.sparkContext.defaultParallelism)
+
+
+def sized_shuffles(result) -> int:
+    """How many shuffles of slices take their number of tasks from the size of the data."""
+    return len(re.findall(r"hashpartitioning\(mmsi#\w+, _slice#\w+, \d+\), REPARTITION_BY_NUM", executed_plan(result)))
+
+
+def test_routes_of_a_large_input_size_their_sorts_and_stay_the_same(spark, awkward, large_input, monkeypatch):
+    expected = records(QUERIES["route_clusters"](spark, awkward))
+    shrink_task_share(spark, monkeypatch)
+
+    def cluster() -> None:
+        assert_same_rows(records(QUERIES["route_clusters"](spark, awkward)), expected)
+
+    _, voyages = rows_stored_by(monkeypatch, "seatrack.sources.scratch", cluster)
+    assert expected and sized_shuffles(voyages) == 3
