@@ -286,3 +286,14 @@ def test_routes_of_a_large_input_size_their_sorts_and_stay_the_same(spark, awkwa
 
     _, voyages = rows_stored_by(monkeypatch, "seatrack.sources.scratch", cluster)
     assert expected and sized_shuffles(voyages) == 3
+
+
+def test_berthing_areas_of_a_large_input_size_their_sorts(spark, awkward, large_input, monkeypatch):
+    shrink_task_share(spark, monkeypatch)
+
+    def discover() -> None:
+        areas = QUERIES["berthing_area_discovery"](spark, awkward)
+        assert_matches_sql(areas, awkward, traffic_sql.BERTHING_AREA_DISCOVERY_SQL)
+
+    (periods,) = rows_stored_by(monkeypatch, "seatrack.plans.traffic", discover)
+    assert sized_shuffles(periods) == 3
