@@ -38,6 +38,8 @@ _MIN_SLOT_S = 30
 _SAMPLED_ROWS_PER_SHARD = 20
 # Cells are doubled on every axis if a row would still share its cell with no more than this many.
 _SPARSE_COMPANY = 100
+# Fixed cells that are narrower than this share of the reach are still visited in blocks, which bounds a row's visits.
+_LEAST_BLOCK_PER_REACH = 0.25
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,8 @@ class Grid:
 
     With ``cell_deg``, a row meets only the rows in the map cells of that size that its limits touch.
     Such cells are shuffled in blocks, so a finer size makes no more copies. Blocks, like the cells
-    of a grid without a stated size, are fitted to the limits and the traffic.
+    of a grid without a stated size, are fitted to the limits and the traffic. With ``fixed_cells``,
+    ``cell_deg`` is instead the height of the join's own cells in any traffic, and all rows in one meet.
     """
 
     max_m: float | Sql
@@ -73,6 +76,7 @@ class Grid:
     shard_rows: int = 2_000
     layout: Layout | None = None
     cell_deg: float | None = None
+    fixed_cells: bool = False
 
     @classmethod
     def of(cls, settings: SearchSettings, **options) -> Grid:
@@ -140,7 +144,7 @@ class Grid:
         """This grid with a ``layout`` for the fixes, unless it has one, and the fixes to join."""
         if self.layout:
             return self, fixes
-        enlarged = replace(self, layout=Layout(enlargement=2))
+        enlarged = replace(self, layout=Layout(enlargement=1 if self.fixed_cells else 2))
         loads = enlarged._sample(fixes).groupBy("_cell").count()
         is_crowded, is_dense = loads.selectExpr(
             f"max(count) > {2 * _SAMPLED_ROWS_PER_SHARD}",
@@ -192,7 +196,7 @@ class Grid:
             .join(side(residents, fixes.columns, "b").hint("merge"), keys)
             .drop("_cell", "_shard")
         )
-        if self.cell_deg:
+        if self.cell_deg and not self.fixed_cells:
             met = met.where(self._in_touched_map_cell)
         return met.where(f"{self.sender}_a != {self.sender}_b") if self.sender in places.columns else met
 
@@ -267,7 +271,8 @@ class Grid:
         if not self.cell_deg:
             return fitted
         stated = literal(float(self.cell_deg))
-        return f"({stated} * greatest(rint({fitted} / {stated}), 1))"
+        block = f"{_LEAST_BLOCK_PER_REACH}D * {self._lat_reach}" if self.fixed_cells else fitted
+        return f"({stated} * greatest(rint({block} / {stated}), 1))"
 
     @property
     def _slot_s(self) -> str:

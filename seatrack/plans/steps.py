@@ -143,12 +143,13 @@ def neighbour_expand(spark: SparkSession, data_dir: str, cell_deg: float = _CELL
     A cell is a ``slot`` of 240 s, a latitude ``band`` of ``cell_deg``, and a ``sector`` of that band, counted
     eastward from the date line and at least as wide as the band is high.
     """
-    return Grid.of(DEFAULTS.but(cell_deg=cell_deg)).visits(inputs.stored_fixes(spark, data_dir))
+    return Grid.of(DEFAULTS.but(cell_deg=cell_deg), fixed_cells=True).visits(inputs.stored_fixes(spark, data_dir))
 
 
 def cell_self_join(spark: SparkSession, data_dir: str, cell_deg: float = _CELL_DEG) -> DataFrame:
     """The fixes of different vessels that meet in a search cell, before any test of distance or time."""
-    return Grid.of(DEFAULTS.but(cell_deg=cell_deg)).meetings(inputs.stored_fixes(spark, data_dir)).selectExpr(*_PAIR)
+    grid = Grid.of(DEFAULTS.but(cell_deg=cell_deg), fixed_cells=True)
+    return grid.meetings(inputs.stored_fixes(spark, data_dir)).selectExpr(*_PAIR)
 
 
 def pair_box_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
