@@ -297,3 +297,14 @@ def test_berthing_areas_of_a_large_input_size_their_sorts(spark, awkward, large_
 
     (periods,) = rows_stored_by(monkeypatch, "seatrack.plans.traffic", discover)
     assert sized_shuffles(periods) == 3
+
+
+def test_still_periods_of_a_large_input_size_their_sorts_without_more_shuffles(
+    spark, awkward, large_input, monkeypatch
+):
+    n_shuffles = executed_plan(QUERIES["stationary_periods"](spark, awkward)).count("Exchange ")
+    shrink_task_share(spark, monkeypatch)
+    periods = QUERIES["stationary_periods"](spark, awkward)
+    assert sized_shuffles(periods) == 3
+    assert executed_plan(periods).count("Exchange ") == n_shuffles
+    assert_matches_sql(periods, awkward, traffic_sql.STATIONARY_PERIODS_SQL)
