@@ -247,7 +247,11 @@ def _outsider_blocks(labelled: DataFrame) -> DataFrame:
 
 
 def _verified(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the ``label`` of each set that ``probes`` and those of the similar sets in its ``block``."""
+    """Links between the ``label`` of each set that ``probes`` and those of the similar sets in its ``block``.
+
+    They are stored, because grouping them runs Python too. Two such steps in one task take two workers
+    per core, and an executor keeps them all, each with the models of whatever job comes later.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -261,7 +265,8 @@ def _verified(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
 
     seated = seats.join(sets, "set_id").select("block", "label", "probes", "shingles")
-    return map_batches(seated.repartition("block").sortWithinPartitions("block"), verify, "one BIGINT, other BIGINT")
+    blocks = seated.repartition("block").sortWithinPartitions("block")
+    return materialize(map_batches(blocks, verify, "one BIGINT, other BIGINT"))
 
 
 def _spanning_links(labels: tuple, probes: tuple, sets: list[np.ndarray], similarity: Similarity) -> list[tuple]:

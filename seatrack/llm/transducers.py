@@ -3,6 +3,8 @@
 from itertools import pairwise
 
 _END = 256
+# States that follow each other ask for the same merges, so only recent ones are worth their memory.
+_RECENT_MERGES = 4096
 # For a UTF-8 lead byte whose next byte is restricted, the range that the next byte must lie in.
 _SECOND_BYTE = {0xE0: (0xA0, 0xBF), 0xED: (0x80, 0x9F), 0xF0: (0x90, 0xBF), 0xF4: (0x80, 0x8F)}
 _CONTINUATION = (0x80, 0xBF)
@@ -75,6 +77,8 @@ class MergeTransducer:
     def _merge(self, data: bytes) -> tuple[int, ...]:
         """The ids of a few bytes, by joining the leftmost pair of the lowest rank until none is left."""
         if data not in self._merged:
+            if len(self._merged) >= _RECENT_MERGES:
+                self._merged.clear()
             parts = [data[at : at + 1] for at in range(len(data))]
             ranks = self._ranks
             while joins := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:

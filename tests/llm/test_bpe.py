@@ -74,6 +74,13 @@ def test_the_lookahead_does_not_grow_with_the_piece(ranks_file):
     assert transducer.lookahead() < 256
 
 
+def test_the_merges_behind_compiled_states_do_not_pile_up(ranks_file):
+    ranks = read_ranks(ranks_file)
+    transducer, expected = MergeTransducer(ranks), library(ranks)
+    assert all(transducer.encode(word.encode()) == expected.encode_ordinary(word) for word in words(3, 20_000))
+    assert len(transducer._merged) < len(transducer._transitions) / 10
+
+
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc0\xc3\xe0\xe6\xed\xf0\xf4\xff"), max_size=4).map(bytes)))
 def test_a_stream_decodes_like_the_whole(pieces):
     stream = Utf8Stream()

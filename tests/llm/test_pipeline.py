@@ -1,6 +1,7 @@
 """The corpus pipeline, on sample documents with made-up copies and odd rows added."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -44,3 +45,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_data, tmp_path)
 def test_an_empty_corpus(spark, sample_data, tmp_path):
     pq.write_table(pq.read_table(sample_data / "sf0.001/documents.parquet").slice(0, 0), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def python_steps_in_one_task(node, above: int = 0) -> int:
+    """The most Python steps of a plan that follow each other without a shuffle. Each takes a worker of its own."""
+    name, children = node.nodeName(), node.children()
+    chained = 0 if "Exchange" in name else above + bool(re.search("Arrow|Pandas|Python", name))
+    return max([chained, *(python_steps_in_one_task(children.apply(n), chained) for n in range(children.size()))])
+
+
+def test_no_task_takes_a_second_python_worker(spark, sample_data, monkeypatch):
+    frame_type, workers = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def write(rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        workers.append(python_steps_in_one_task(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan))
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    corpus_pipeline.run(spark, str(sample_data / "sf0.001"))
+    assert max(workers) == 1
